@@ -1,52 +1,74 @@
-"""Filling a missing label from free text, with multinomial naive Bayes."""
+"""Filling a missing label from free text, with a sparse naive Bayes model.
+
+Most words say nothing about the label and would only add noise, so the model keeps just the cues:
+words that occur with a label far more often than chance explains. It is a table like any other, so
+neither the vocabulary nor the number of labels is limited.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.skew import spread
+from tablewright.operators.skew import lookup, spread
+from tablewright.sources.scratch import materialize
 
-# The model is a matrix of labels by hashed words, so these two bound it at 64 MB.
-HASHED_WORDS = 2**16
-MAX_LABELS = 128
+# A word is a cue if its count exceeds the expected one by this many standard deviations.
+CUE_DEVIATIONS = 3
 
-_SMOOTHING = 0.3
+_WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
-def predict_labels(examples: DataFrame, texts: DataFrame) -> DataFrame:
+def predict_labels(examples: DataFrame, texts: DataFrame, fallback: str | None) -> DataFrame:
     """Learn from ``examples`` (``label``, ``text``) and give each ``id`` of ``texts`` a ``prediction``.
 
-    An id may have any number of texts; each is scored on its own and their probabilities are added.
-    Predictions are among the `MAX_LABELS` commonest labels, and null only without examples.
+    An id may have any number of texts, whose evidence is added up. One without any cue gets
+    ``fallback``.
     """
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(MAX_LABELS)]
-    if not labels:
-        return texts.select("id").distinct().withColumn("prediction", F.lit(None).cast("string"))
-
-    known = F.lit(labels)
-    numbered = examples.select("text", (F.array_position(known, F.col("label")) - 1).alias("label"))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(numbered.where("label >= 0")))
-    chances = F.posexplode(vector_to_array(F.col("probability"))).alias("label_no", "chance")
-    # Integer sums don't depend on the order of the rows, and ties go to the commoner label.
+    cues = materialize(learn_cues(examples))
+    words = materialize(_with_words(texts).select("id", "words"))
+    lengths = words.groupBy("id").agg(F.sum(F.array_size("words")).alias("length"))
+    evidence = (
+        lookup(words.select("id", F.explode("words").alias("word")), cues, "word")
+        .groupBy("id", "label", "prior", "cost")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    likeliest = F.expr("min(struct(length * cost - prior - weight, label)).label")
     return (
-        model.transform(_with_features(texts))
-        .select("id", chances)
-        .groupBy("id", "label_no")
-        .agg(F.expr("sum(CAST(chance * 1e6 AS BIGINT)) AS votes"))
+        lengths.join(evidence, "id", "left")
         .groupBy("id")
-        .agg(F.expr(f"max_by(label_no, votes * {MAX_LABELS} - label_no) AS label_no"))
-        .select("id", F.get(known, "label_no").alias("prediction"))
+        .agg(F.coalesce(likeliest, F.lit(fallback)).alias("prediction"))
     )
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
-    words = RegexTokenizer(
-        inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False
+def learn_cues(examples: DataFrame) -> DataFrame:
+    """Each cue ``word`` with its ``label`` and log odds ``weight``.
+
+    The label's log ``prior`` comes with it, and the ``cost`` that every word of a text has under
+    that label, because its cues leave the other words less probable. Weights are decimals, so that
+    their sums don't depend on the order of the rows.
+    """
+    uses = _with_words(examples).select("label", F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("label", "word").agg(F.count("*").alias("found")))
+
+    def totals(column: str) -> DataFrame:
+        return counts.groupBy(column).agg(F.sum("found").alias(f"{column}_total"))
+
+    cues = (
+        lookup(lookup(counts, totals("word"), "word"), totals("label"), "label", keys_like=counts)
+        .withColumn("share", F.col("word_total") / counts.agg(F.sum("found")).scalar())
+        .withColumn("expected", F.expr("share * label_total"))
+        .where(f"found - expected > {CUE_DEVIATIONS} * sqrt(expected + 1)")
+        .withColumn("lift", F.expr("(found + 1) / (expected + 1)"))
+    )
+    costs = cues.groupBy("label").agg(
+        F.expr("log1p(sum(CAST((lift - 1) * share AS DECIMAL(18, 15)))) AS cost")
+    )
+    return lookup(cues, costs, "label", keys_like=counts).selectExpr(
+        "word", "label", "CAST(ln(lift) AS DECIMAL(8, 5)) AS weight", "ln(label_total) AS prior", "cost"
     )
-    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    return counts.transform(words.transform(spread(texts).fillna({"text": ""})))
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    return spread(texts).withColumn("words", words)

@@ -15,7 +15,7 @@ from tablewright.functions.columns import labelled
 from tablewright.functions.text import cleaned
 from tablewright.operators.classify import predict_labels
 from tablewright.operators.recommend import recommend, recommend_popular
-from tablewright.operators.skew import lookup
+from tablewright.operators.skew import lookup, spread
 from tablewright.plans.catalog import with_movie_id
 from tablewright.plans.model import ACCOUNTS, MOVIE_FILE, MOVIES, RENTALS, read_table, working_copy
 from tablewright.session import concurrently
@@ -59,16 +59,17 @@ def store_genre_suggestions(publication: Publication, raw: DataFrame) -> None:
         ],
     )
     training = movies.where("split_name = 'train'")
-    predictions = predict_labels(lookup(texts, training, "id"), texts)
+    by_frequency = training.groupBy("label").count()
+    (commonest,) = by_frequency.selectExpr("min(struct(-count, label)).label").first()
+    predictions = predict_labels(lookup(spread(texts), training, "id"), texts, commonest)
     publication.replace(
         GENRE_SUGGESTIONS,
         movies.join(predictions, "id").selectExpr(
             "id AS movie_id", "split_name", "label AS known_genre", "prediction AS predicted_genre"
         ),
     )
-    commonest = training.groupBy("label").count().selectExpr("min(struct(-count, label)).label")
     tested = publication.read(GENRE_SUGGESTIONS).where("split_name = 'test'")
-    quality = tested.withColumn("commonest", commonest.scalar()).selectExpr(
+    quality = tested.withColumn("commonest", F.lit(commonest)).selectExpr(
         "count(*) AS test_movies",
         "avg(int(known_genre = predicted_genre)) AS accuracy",
         "avg(int(known_genre = commonest)) AS baseline_accuracy",
