@@ -47,6 +47,15 @@ def first_that_applies(*cases: tuple[Column, str]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, label))
 
 
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter on columns that are costly to compute, such as parsed JSON or CSV.
+
+    Spark pushes an ordinary filter below the projection and then parses once more for every
+    mention of such a column. It cannot do that to a generator.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Bag union by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

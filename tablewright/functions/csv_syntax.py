@@ -49,7 +49,8 @@ def record_texts(content: Column, delimiter: Column) -> Column:
 
 def record_fields(record: Column, delimiter: Column) -> Column:
     """The values of one record, or null if its quoting is broken."""
-    is_sound = F.rlike(record, _pattern(rf"\A{_RECORD}\z", delimiter))
+    # Unlike `rlike`, this compiles a pattern that comes from a column only when it changes.
+    is_sound = F.regexp_instr(record, _pattern(rf"\A{_RECORD}\z", delimiter)) > 0
     matched = F.regexp_extract_all(
         F.concat(record, delimiter), _pattern(f"({_FIELD})<d>", delimiter), 1
     )

@@ -22,13 +22,9 @@ from tablewright.functions.images import to_image
 from tablewright.operators.constraints import REASON, require_unique
 from tablewright.operators.history import AuditTrail
 from tablewright.operators.ordering import Timeline
+from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import lookup
-from tablewright.operators.writes import (
-    absent_from,
-    append_numbered,
-    quarantine_of,
-    swap_rows_where,
-)
+from tablewright.operators.writes import append_numbered, quarantine_of, swap_rows_where
 from tablewright.schema import Field, TableSpec
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot

@@ -22,7 +22,6 @@ from tablewright.functions.columns import (
 from tablewright.operators.audit import AuditedTable, log_changes
 from tablewright.operators.constraints import REASON
 from tablewright.operators.ordering import Timeline, last_per_key
-from tablewright.operators.skew import lookup
 from tablewright.operators.writes import swap_rows, upsert
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication
@@ -53,26 +52,22 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
     if highest is None and mark in publication.marks:
         return
     usable = _usable(publication, table.name, feed, table.key_problem)
-    apply_writes(
-        publication,
-        table,
-        usable.dropDuplicates(["change_id"]).withColumnRenamed("changed_at", "logged_at"),
-        ["change_id"],
-        keys_like=feed,
+    writes = usable.distinct().select(
+        "change_id",
+        "operation",
+        F.col("changed_at").alias("logged_at"),
+        struct_of(publication.stored(table.name).columns).alias("row"),
     )
+    apply_writes(publication, table, writes, ["change_id"])
     if highest is not None:
         publication.marks[mark] = highest
 
 
 def apply_writes(
-    publication: Publication,
-    table: AuditedTable,
-    writes: DataFrame,
-    order: Sequence[str],
-    keys_like: DataFrame | None = None,
+    publication: Publication, table: AuditedTable, writes: DataFrame, order: Sequence[str]
 ) -> None:
-    """Carry out ``writes`` (``operation``, ``logged_at`` and a row) as if one by one in ``order``."""
-    effects = materialize(row_effects(publication.read(table.name), writes, table.key, order, keys_like))
+    """Carry out ``writes`` (``operation``, ``logged_at``, ``row``) as if one by one in ``order``."""
+    effects = materialize(row_effects(publication.read(table.name), writes, table.key, order))
     final = last_per_key(effects.select("row_key", *order, "after"), ["row_key"], order)
     swap_rows(
         publication,
@@ -83,13 +78,7 @@ def apply_writes(
     log_changes(publication, table, effects, order)
 
 
-def row_effects(
-    stored: DataFrame,
-    writes: DataFrame,
-    key: str,
-    order: Sequence[str],
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
+def row_effects(stored: DataFrame, writes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The writes that affect a row, each with the row ``before`` and ``after`` it.
 
     ``INSERT`` acts on an absent key, ``UPDATE`` and ``DELETE`` on a present one, ``UPSERT`` always.
@@ -97,20 +86,23 @@ def row_effects(
     ``DELETE`` leaves it absent, so the last of them tells whether a write acts, and the last write
     that acted gives the row before. The stored row takes part as a first, unordered upsert.
     """
-    row_key = named(key).alias("row_key")
-    row = struct_of(stored.columns)
-    operation = F.col("operation")
+    row, operation = F.col("row"), F.col("operation")
+    row_key = row[key].alias("row_key")
     carried = list(dict.fromkeys([*order, "logged_at"]))
     steps = writes.select(
         row_key, *carried, operation, F.when(operation != "DELETE", row).alias("after")
     )
-    positions = (writes if keys_like is None else keys_like).select(row_key, *order)
-    current = stored.select(row_key, F.lit("UPSERT").alias("operation"), row.alias("after"))
-    current = lookup(current, positions.select("row_key").distinct(), "row_key", "left_semi")
+    current = stored.select(
+        named(key).alias("row_key"),
+        F.lit("UPSERT").alias("operation"),
+        struct_of(stored.columns).alias("after"),
+    )
+    affected = current.join(writes.select(row_key).distinct(), "row_key", "left_semi")
+    steps = materialize(union_all([steps, affected]))
 
-    timeline = Timeline(positions, ["row_key"], order)
+    timeline = Timeline(steps, ["row_key"], order)
     leaves_present = F.when(operation != "UPDATE", operation != "DELETE")
-    steps = timeline.previous(union_all([steps, current]), "present", leaves_present)
+    steps = timeline.previous(steps, "present", leaves_present)
     acting = steps.where("operation = 'UPSERT' OR (operation = 'INSERT') != (present <=> true)")
     return (
         timeline.previous(acting, "prior", F.struct("after"))

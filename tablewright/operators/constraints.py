@@ -22,6 +22,7 @@ from tablewright.functions.columns import (
     quoted_all,
 )
 from tablewright.functions.text import fit_width, split_items, used_width
+from tablewright.operators.probing import keys_near
 from tablewright.operators.profiling import cells, measure_columns
 from tablewright.operators.skew import flag_matches
 from tablewright.schema import Field, Reference, TableSpec
@@ -42,7 +43,9 @@ def require_none(violations: DataFrame, message: str) -> None:
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
-    require_none(repeated_values(rows, key), f'"{table}" is not unique on {", ".join(key)}')
+    parts = [f"key_{place}" for place in range(1, len(key) + 1)]
+    repeated = repeated_values(rows.select(*quoted_all(key)).toDF(*parts), parts)
+    require_none(repeated, f'"{table}" is not unique on {", ".join(key)}')
 
 
 def require_same_rows(expected: DataFrame, found: DataFrame, message: str) -> None:
@@ -186,7 +189,7 @@ def with_reason(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame
     judged = with_missing_parents(rows.withColumn(REASON, value_problem(rows, spec)), spec, tables)
     if spec.key:
         key = quoted_all(spec.key)
-        keys = rows.select(*key).union(tables.read(spec.name).select(*key))
+        keys = rows.select(*key).union(keys_near(tables.read(spec.name), rows, spec.key))
         repeated = repeated_values(keys, spec.key).drop("row_count")
         judged = flag_matches(judged, repeated, "_repeated", keys_like=rows)
         judged = refuse_where(judged, F.col("_repeated"), "repeated_key")

@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import all_present, first_that_applies, named, quoted, struct_of
+from tablewright.functions.columns import (
+    all_present,
+    first_that_applies,
+    keep_where,
+    named,
+    quoted,
+    struct_of,
+)
 from tablewright.functions.dates import month_start, write_time
 from tablewright.functions.images import from_image
 from tablewright.operators.components import connected_components
 from tablewright.operators.ordering import Timeline, first_per_key, last_per_key
+from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import lookup, spread
-from tablewright.operators.writes import absent_from
 from tablewright.sources.scratch import materialize
 
 
@@ -196,15 +203,12 @@ class AuditTrail:
         A lineage is all keys linked by changes of key; its size is in ``key_count`` and
         ``change_count``.
         """
-        keys_only = replace(self, schema=StructType([self.schema[self.key]]))
-        key = quoted(self.key)
-        moves = materialize(
-            keys_only.entries().selectExpr(
-                "log_id",
-                f"inline(if(old.{key} != new.{key},"
-                f" array(struct(old.{key} AS source, new.{key} AS target)), NULL))",
-            )
+        key_only = StructType([self.schema[self.key]])
+        source, target = (from_image(side, key_only)[self.key] for side in ("old_data", "new_data"))
+        keys = spread(self.log.where(all_present(["old_data", "new_data"]))).select(
+            "log_id", source.alias("source"), target.alias("target")
         )
+        moves = materialize(keep_where(keys, F.expr("source != target")))
         members = materialize(connected_components(moves))
         arrivals = moves.groupBy(F.col("target").alias("node")).agg(
             F.count("*").alias("moves"), F.max("log_id").alias("log_id")

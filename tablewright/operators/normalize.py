@@ -17,8 +17,9 @@ from tablewright.functions.columns import quoted, quoted_all, struct_of
 from tablewright.functions.text import split_items
 from tablewright.operators.constraints import REASON
 from tablewright.operators.ordering import Timeline
+from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import flag_matches, lookup
-from tablewright.operators.writes import absent_from, append_numbered, append_or_quarantine
+from tablewright.operators.writes import append_numbered, append_or_quarantine
 from tablewright.schema import Field, Reference, TableSpec
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot

@@ -23,9 +23,10 @@ from tablewright.operators.constraints import (
     with_reason,
 )
 from tablewright.operators.ordering import Timeline, first_per_key
+from tablewright.operators.probing import absent_from, within_range_of
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
-from tablewright.session import fits_broadcast, fits_one_split
+from tablewright.session import fits_one_split
 from tablewright.sources.filesystem import path_from_uri
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
@@ -50,13 +51,15 @@ def swap_rows(
 ) -> None:
     """Remove the rows that equal one of ``keys`` in its columns, null matching null; add ``rows``.
 
-    ``keys`` is read twice, so pass it stored.
+    ``keys`` is read several times, so pass it stored. The range of its first column narrows the
+    search for the files to rewrite.
     """
     key = struct_of(keys.columns).alias("_key")
     removed = keys.select(key)
 
     def part(stored: DataFrame, goes: bool) -> DataFrame:
         how = "left_semi" if goes else "left_anti"
+        stored = within_range_of(stored, keys, keys.columns[0]) if goes else stored
         return lookup(stored.select("*", key), removed, "_key", how).drop("_key")
 
     _rewrite(publication, table, part, rows)
@@ -73,21 +76,6 @@ def swap_rows_where(
     _rewrite(publication, table, part, rows)
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``.
-
-    An anti join can only broadcast its right side, so a small batch against a large table would
-    shuffle the table. In that case the batch's keys go to the table first.
-    """
-    stored_keys = stored.select(*quoted_all(key))
-    if not fits_broadcast(stored_keys):
-        offered = rows.select(*quoted_all(key))
-        if fits_broadcast(offered):
-            stored_keys = stored_keys.join(offered, list(key), "left_semi")
-        stored_keys = stored_keys.distinct()
-    return lookup(rows, stored_keys, key, "left_anti").select(*quoted_all(rows.columns))
-
-
 def insert_if_absent(
     publication: Publication, table: str, key: Sequence[str], rows: DataFrame, order: Sequence[str]
 ) -> None:

@@ -23,8 +23,9 @@ from tablewright.operators.constraints import (
 from tablewright.operators.deletes import delete_rows, with_blocking_rows
 from tablewright.operators.normalize import ListColumn
 from tablewright.operators.ordering import first_per_key
+from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import flag_matches, lookup
-from tablewright.operators.writes import absent_from, quarantine_of, require_all_accepted, upsert
+from tablewright.operators.writes import quarantine_of, require_all_accepted, upsert
 from tablewright.plans.model import (
     CATALOG,
     CATALOG_COLUMNS,

@@ -29,8 +29,6 @@ from tablewright.plans.model import (
     working_copy,
 )
 from tablewright.sources import csv_export
-from tablewright.sources.csv_load import positional_columns
-from tablewright.sources.csv_records import scan_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot, Warehouse
 
@@ -103,8 +101,7 @@ def export_report(tables: Snapshot, output: str, single_file: bool = False) -> s
 
 def read_report_files(spark: SparkSession, *folders: str) -> DataFrame:
     """The records of exported report files, every column as text."""
-    records = scan_records(spark, folders).where("record_no > 0")
-    return records.selectExpr(*positional_columns(REPORT_COLUMNS))
+    return csv_export.read_export(spark, folders, REPORT_COLUMNS)
 
 
 def write_monthly_manifest(publication: Publication) -> None:

@@ -5,8 +5,8 @@ Parquet enforces none of these, so they are declared here and checked by Spark j
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -70,6 +70,15 @@ class TableSpec:
         """Declare a table with the column order and types of an existing one."""
         return cls(name, tuple(Field(field.name, field.dataType) for field in schema), tuple(key))
 
+    def renamed(self, names: Mapping[str, str]) -> TableSpec:
+        """The same table with every column under its new name."""
+        return TableSpec(
+            self.name,
+            tuple(replace(field, name=names[field.name]) for field in self.fields),
+            tuple(names[column] for column in self.key),
+            tuple(replace(each, column=names[each.column]) for each in self.references),
+        )
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

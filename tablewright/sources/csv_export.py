@@ -6,9 +6,11 @@ folder. A rerun thus replaces the export at one stroke, and a failed one leaves
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import CsvFormatError
@@ -16,7 +18,9 @@ from tablewright.functions import csv_syntax
 from tablewright.functions.columns import all_present, named
 from tablewright.functions.dates import month_start
 from tablewright.operators.constraints import require_same_rows
+from tablewright.schema import TableSpec
 from tablewright.sources.csv_import import read_csv
+from tablewright.sources.filesystem import literal_path
 from tablewright.sources.warehouse import Publication, Snapshot, group_folders
 
 MONTH_FOLDER = "export_month"
@@ -60,6 +64,25 @@ def export_csv(
     return folder
 
 
+def read_export(spark: SparkSession, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The records of files that this module wrote, as text.
+
+    They are sound, and none is larger than one task's output, so Spark's own reader is enough.
+    """
+    options = {
+        **_DIALECT,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "emptyValue": "",
+        # Every field that equals this text is read as null, so it must match none.
+        "nullValue": uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which is then dropped from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    reader = spark.read.schema(TableSpec.of_text("export", columns).schema).options(**options)
+    return reader.csv([literal_path(folder) for folder in folders], recursiveFileLookup=True)
+
+
 def export_verified(
     publication: Publication, name: str, rows: DataFrame, delimiter: str = ","
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -188,8 +189,8 @@ def _store_files(
 ) -> None:
     """Store files that share a header as one table each, in a single write."""
     rows = records.where(F.col("file_id").isin(list(tables)) & (F.col("record_no") > 0))
-    rows = rows.selectExpr("file_id AS imported_file_id", *positional_columns(header))
-    folders = publication.write_groups("imports", rows, "imported_file_id")
+    rows = rows.selectExpr("sha2(string(file_id), 256) AS _file", *positional_columns(header))
+    folders = publication.write_groups("imports", rows, "_file")
     for file_id, table in tables.items():
-        paths = [folders[str(file_id)]] if str(file_id) in folders else []
-        publication.attach(table, paths, TableSpec.of_text(table, header).schema)
+        folder = folders.get(hashlib.sha256(str(file_id).encode()).hexdigest())
+        publication.attach(table, [folder] if folder else [], TableSpec.of_text(table, header).schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import csv_syntax
-from tablewright.functions.columns import first_that_applies
+from tablewright.functions.columns import first_that_applies, keep_where
 from tablewright.functions.text import join_items, normalized_header_name
 from tablewright.operators.constraints import REASON
 from tablewright.operators.skew import lookup
@@ -94,18 +94,15 @@ def faulty_records(files: DataFrame) -> DataFrame:
     sized = _with_header(files).withColumn("expected_fields", F.array_size("header"))
     found, expected = F.col("found_fields"), F.col("expected_fields")
     problem = F.when(found < expected, "too_few").when(found > expected, "too_many")
-    return (
-        split_records(sized, keep=["expected_fields"])
-        .withColumn("found_fields", F.array_size("fields"))
-        .where(F.coalesce(found != expected, F.lit(True)))
-        .select(
-            "file_id",
-            "record_no",
-            problem.otherwise("broken_quoting").alias("problem"),
-            "expected_fields",
-            "found_fields",
-            "raw_record",
-        )
+    records = split_records(sized, keep=["expected_fields"])
+    counted = records.withColumn("found_fields", F.array_size("fields"))
+    return keep_where(counted, found.isNull() | (found != expected)).select(
+        "file_id",
+        "record_no",
+        problem.otherwise("broken_quoting").alias("problem"),
+        "expected_fields",
+        "found_fields",
+        "raw_record",
     )
 
 

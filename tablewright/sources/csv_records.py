@@ -29,7 +29,9 @@ LARGE_FILE_BYTES = 4 * 2**20
 MAX_RECORD_LINES = 1_000_000
 
 
-def read_inbox(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
+def read_inbox(
+    spark: SparkSession, folder: str, delimiter: str = ",", drop_if_exists: bool = False
+) -> DataFrame:
     """A folder of delivered files as an inbox. Each is read whole; see `scan_records` for huge ones.
 
     A file's id is its path and modification time, so one that is delivered anew counts as new.
@@ -40,7 +42,9 @@ def read_inbox(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFr
         .alias("file_id"),
         F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("string").alias("table_name"),
         F.lit(delimiter).alias("delimiter"),
+        F.lit(drop_if_exists).alias("drop_if_exists"),
         F.col("value").alias("content"),
     )
 

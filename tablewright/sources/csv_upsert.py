@@ -11,13 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_present
+from tablewright.errors import ConstraintError
+from tablewright.functions.casts import to_bigint
+from tablewright.functions.columns import all_present, struct_of
 from tablewright.functions.dates import write_time
 from tablewright.operators.audit import AuditedTable
 from tablewright.operators.changes import apply_writes
 from tablewright.operators.constraints import require_none, require_unique
 from tablewright.operators.ordering import last_per_key
-from tablewright.operators.writes import absent_from, upsert
+from tablewright.operators.probing import absent_from
+from tablewright.operators.writes import upsert
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.csv_import import ARRIVAL_ORDER
@@ -63,23 +66,28 @@ def upsert_records(
 ) -> None:
     """Merge CSV records, which carry their file's ``received_at``, into the table of ``spec``."""
     if log is not None and len(spec.key) != 1:
-        raise ValueError("An audited table needs a key of one column.")
-    audited = AuditedTable(spec.name, spec.key[0], log) if log is not None else None
-    refuse = [(audited.key_number.isNull(), "unloggable_key")] if audited else []
+        raise ConstraintError("An audited table needs a key of one column.")
+    # The table's columns may be called anything, so they travel under neutral names.
+    neutral = spec.renamed({name: f"column_{place}" for place, name in enumerate(spec.columns)})
+    refuse = [] if log is None else [(to_bigint(neutral.key[0]).isNull(), "unloggable_key")]
     load, _ = concurrently(
         publication.spark,
         [
-            lambda: load_by_position(records, spec, publication, refuse),
+            lambda: load_by_position(records, neutral, publication, refuse),
             lambda: require_unique(publication.read(spec.name), spec.key, spec.name),
         ],
     )
     publication.append(rejected_files_of(spec.name), load.rejected)
-    if audited:
-        writes = load.rows.withColumnRenamed("received_at", "logged_at")
-        upserts = writes.withColumn("operation", F.lit("UPSERT"))
-        apply_writes(publication, audited, upserts, ["logged_at", "file_id"])
+    row = struct_of(neutral.columns).cast(spec.schema).alias("row")
+    if log is not None:
+        writes = load.rows.select(
+            F.lit("UPSERT").alias("operation"), F.col("received_at").alias("logged_at"), "file_id", row
+        )
+        audited = AuditedTable(spec.name, spec.key[0], log)
+        apply_writes(publication, audited, writes, ["logged_at", "file_id"])
         return
-    has_key = all_present(spec.key)
-    winners = last_per_key(load.rows.where(has_key), spec.key, ARRIVAL_ORDER)
-    written = winners.unionByName(load.rows.where(~has_key)).drop("received_at")
-    upsert(publication, spec.name, spec.key, materialize(written))
+    has_key = all_present(neutral.key)
+    winners = last_per_key(load.rows.where(has_key), neutral.key, ARRIVAL_ORDER)
+    written = winners.unionByName(load.rows.where(~has_key)).select(row, "file_id")
+    lineage = [] if "file_id" in map(str.lower, spec.columns) else ["file_id"]
+    upsert(publication, spec.name, spec.key, materialize(written.select("row.*", *lineage)))

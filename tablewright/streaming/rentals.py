@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import struct_of
-from tablewright.operators.skew import lookup
+from tablewright.operators.probing import within_range_of
 from tablewright.operators.writes import append_checked, quarantine_of, swap_rows
 from tablewright.plans.model import (
     ACCOUNTS,
@@ -47,7 +47,7 @@ def maintain_report(rentals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     group raises that count and has the group's rows replaced; all others are simply appended.
     """
     credits = materialize(movie_credits(warehouse.snapshot()))
-    group = struct_of(RENTAL_GROUP).alias("_group")
+    group = struct_of(dict.fromkeys(["rental_date", *RENTAL_GROUP])).alias("_group")
 
     def write(publication: Publication, batch: DataFrame) -> None:
         arrived = rental_groups(batch, publication.read(ACCOUNTS.name))
@@ -56,17 +56,15 @@ def maintain_report(rentals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
             publication.declare(TableSpec.like(REPORT, rows.select(*REPORT_COLUMNS).schema))
             publication.append(REPORT, rows)
             return
-        arrived = materialize(arrived).select(group, "rental_count")
-        stored = publication.read(REPORT, lineage=True).select(
-            group, F.col("rental_count").alias("earlier")
-        )
-        joined = materialize(lookup(stored, arrived, "_group", "left_semi").distinct())
-        totals = arrived.join(joined, "_group", "left").selectExpr(
+        arrived = materialize(arrived)
+        stored = within_range_of(publication.read(REPORT, lineage=True), arrived, "rental_date")
+        stored = stored.select(group, F.col("rental_count").alias("earlier"))
+        arrived = arrived.select(group, "rental_count")
+        grown = materialize(stored.join(arrived, "_group", "left_semi").distinct())
+        totals = arrived.join(grown, "_group", "left").selectExpr(
             "_group.*", "rental_count + coalesce(earlier, 0) AS rental_count"
         )
-        swap_rows(
-            publication, REPORT, joined.select("_group.*"), report_rows(totals, credits, batch)
-        )
+        swap_rows(publication, REPORT, grown.select("_group.*"), report_rows(totals, credits, batch))
 
     return publish_batches(rentals, warehouse, REPORT, write)
 
@@ -74,7 +72,8 @@ def maintain_report(rentals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 def replay_rental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rentals into an empty table; return how many got each status, per day."""
     warehouse = working_copy(spark, data_dir, ACCOUNTS, MOVIES)
-    replay(read_table(spark, data_dir, RENTALS), lambda stream: ingest_rentals(stream, warehouse))
+    rentals = read_table(spark, data_dir, RENTALS)
+    replay(rentals, lambda stream: ingest_rentals(stream, warehouse), order_by="rental_id")
     tables = warehouse.snapshot()
     loaded = tables.read(RENTALS.name).selectExpr("rental_date", "'loaded' AS status")
     refused = tables.read(quarantine_of(RENTALS.name)).selectExpr("rental_date", "reason AS status")
@@ -85,5 +84,6 @@ def replay_rental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rentals into a stored rental report, and return it."""
     warehouse = working_copy(spark, data_dir, ACCOUNTS, *CATALOG)
-    replay(read_table(spark, data_dir, RENTALS), lambda stream: maintain_report(stream, warehouse))
+    rentals = read_table(spark, data_dir, RENTALS)
+    replay(rentals, lambda stream: maintain_report(stream, warehouse), order_by="rental_id")
     return warehouse.read(REPORT)

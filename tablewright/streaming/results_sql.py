@@ -6,7 +6,7 @@ The audited table and the stored report end up equal to their batch versions and
 from tablewright.plans.accounts_sql import rental_status
 from tablewright.plans.customers_sql import LATEST_CHANGES
 from tablewright.plans.model import CUSTOMER_LIST
-from tablewright.plans.shared_sql import csv_records
+from tablewright.plans.shared_sql import csv_records, integer, items
 
 NEWEST_STATES_SQL = f"""
 WITH {LATEST_CHANGES}
@@ -33,6 +33,15 @@ SELECT file_id, feed,
 FROM csv_files LEFT JOIN feeds USING (feed) LEFT JOIN records USING (file_id)
 GROUP BY file_id, feed, width, delimiter"""
 
+LINKED_NAMES_SQL = f"""
+WITH titled AS (SELECT {integer("movie_id")} AS id, * FROM movies_raw WHERE title IS NOT NULL)
+SELECT kind, id AS movie_id, name
+FROM (
+    SELECT 'genre' AS kind, id, {items("genre")} AS name FROM titled
+    UNION SELECT 'director', id, {items("director")} FROM titled
+)
+WHERE id IS NOT NULL AND (kind = 'genre' OR name NOT IN ('', 'N/A'))"""
+
 RENTAL_STATUS_COUNTS_SQL = f"""
 SELECT rental_date, status, count(*) AS rental_count
 FROM (SELECT rental_date, {rental_status("rental_customers", "movies")} AS status FROM rentals)
