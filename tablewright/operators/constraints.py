@@ -31,15 +31,12 @@ from tablewright.sources.warehouse import Snapshot
 
 REASON = "reason"
 
-_EXAMPLES_IN_ERROR = 3
-
 
 def require_none(violations: DataFrame, message: str) -> None:
-    """Raise, with a few examples, unless ``violations`` is empty."""
-    examples = violations.take(_EXAMPLES_IN_ERROR)
-    if examples:
-        shown = "; ".join(f"{row.asDict()!s:.300}" for row in examples)
-        raise ConstraintError(f"{message}, for example {shown}")
+    """Raise, with their number and an example, unless ``violations`` is empty."""
+    count, example = violations.selectExpr("count(*)", "min(to_json(struct(*)))").first()
+    if count:
+        raise ConstraintError(f"{message} ({count} found), for example {example:.500}")
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:

@@ -180,6 +180,14 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
     append_numbered(publication, spec.name, id_column, accepted, ["arrival"])
 
 
+def compact(publication: Publication, table: str) -> None:
+    """Rewrite a table that has grown by many small appends into evenly sized files."""
+    rows = publication.read(table, lineage=True).hint("rebalance")
+    last_id = publication.stored(table).highest_id
+    publication.retain_files(table, [])
+    publication.append(table, rows, last_id)
+
+
 def preview_upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """What an upsert would do with each source row, without writing.
 

@@ -165,6 +165,18 @@ def normalize_movie_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_catalog(warehouse.snapshot()).drop("genre_count", "director_count")
 
 
+def refused_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the movie file into an empty catalog; return the movies and links that it set aside."""
+    with working_copy(spark, data_dir).publish() as publication:
+        load_catalog(publication, read_table(spark, data_dir, MOVIE_FILE))
+    return union_all(
+        labelled(publication.read(quarantine_of(spec.name)), table_name=spec.name)
+        .withColumnRenamed("title", "name")
+        .select("table_name", F.col("movie_id").cast("string"), "name", REASON)
+        for spec in (MOVIES, *(listed.links for listed in LISTS))
+    )
+
+
 def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the movie file into the stored catalog; return one row for each row that this adds."""
     with working_copy(spark, data_dir, *CATALOG).publish() as publication:

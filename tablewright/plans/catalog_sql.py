@@ -72,6 +72,22 @@ WITH {LOADED_CATALOG}, {NAME_LISTS}
 SELECT loaded_movies.*, genre_names, director_names
 FROM loaded_movies LEFT JOIN genre_lists USING (movie_id) LEFT JOIN director_lists USING (movie_id)"""
 
+REFUSED_CATALOG_ROWS_SQL = f"""
+WITH {_LOADABLE}, {FILE_NAMES}
+SELECT 'movies' AS table_name, movie_id, title AS name, CASE
+    WHEN movie_id IS NULL THEN 'missing_value'
+    WHEN {integer("movie_id")} IS NULL OR (year IS NULL) <> ({integer("year", "INTEGER")} IS NULL)
+        OR (released IS NULL) <> ({day("released")} IS NULL) THEN 'bad_value'
+    WHEN length(rtrim(rating, ' ')) > 50 OR length(rtrim(runtime, ' ')) > 40 THEN 'too_long'
+END AS reason
+FROM movies_raw WHERE title IS NOT NULL AND reason IS NOT NULL
+UNION ALL
+SELECT table_name, CAST(movie_id AS VARCHAR), name, 'no_parent'
+FROM (
+    SELECT 'movie_genres' AS table_name, movie_id, {items("genre")} AS name FROM keyed
+    UNION SELECT 'movie_directors', movie_id, name FROM keyed JOIN file_directors ON director = name
+) ANTI JOIN loadable USING (movie_id)"""
+
 CATALOG_ADDITIONS_SQL = f"""
 WITH {_LOADABLE}, {STORED_LINKS}, {FILE_NAMES},
 linkable AS (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.casts import to_int
 from tablewright.functions.text import cleaned, join_items
 from tablewright.operators import audit, changes, writes
-from tablewright.operators.ordering import last_per_key
+from tablewright.operators.ordering import first_per_key, last_per_key
 from tablewright.plans.model import (
     AUDIT_LOG,
     AUDITED_CUSTOMERS,
@@ -75,6 +75,18 @@ def insert_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CUSTOMER_LIST.name, lineage=True)
 
 
+def insert_new_customers_audited(
+    spark: SparkSession, data_dir: str, at: datetime = MAINTENANCE_TIME
+) -> DataFrame:
+    """Add each unknown key's first insert in the feed as one write; return the new log entries."""
+    inserts = read_table(spark, data_dir, CUSTOMER_CHANGES).where("operation = 'INSERT'")
+    firsts = first_per_key(inserts, [_KEY], ["change_id"]).select(CUSTOMER_LIST.columns)
+    with working_copy(spark, data_dir, CUSTOMER_LIST, AUDIT_LOG).publish() as publication:
+        unknown = firsts.join(publication.read(CUSTOMER_LIST.name), _KEY, "left_anti")
+        audit.insert_rows(publication, AUDITED_CUSTOMERS, unknown, at)
+    return _new_entries(publication, _KEY_TEXT)
+
+
 def preview_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer's last upsert in the feed would change; nothing is written."""
     upserts = read_table(spark, data_dir, CUSTOMER_CHANGES).where(

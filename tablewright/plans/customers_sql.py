@@ -119,6 +119,13 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY change_id DESC) = 1
 ) s LEFT JOIN customer_master t ON s.customer_id = t.customer_id"""
 
+INSERT_ENTRIES_SQL = _maintenance_entries(
+    "INSERT",
+    "NULL",
+    customer_image(),
+    f"SELECT * FROM ({INSERTED_CUSTOMERS_SQL}) WHERE change_id IS NOT NULL",
+)
+
 SEGMENT_ENTRIES_SQL = _maintenance_entries(
     "UPDATE",
     customer_image(),

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import labelled, union_all
 from tablewright.plans.model import (
     CUSTOMER_LIST,
     FEEDS,
     INBOX,
     MOVIE_FILE,
     RENTALS,
+    open_tables,
     read_feed,
     read_table,
     working_copy,
 )
+from tablewright.session import concurrently
 from tablewright.sources import csv_inspect
 from tablewright.sources.csv_export import export_verified
 from tablewright.sources.csv_import import import_inbox
@@ -55,6 +60,22 @@ def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("record_quarantine")
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier one; upserting them would bring stale values back."""
+    return csv_inspect.resent_files(read_table(spark, data_dir, INBOX))
+
+
+def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that their feed's table would refuse, with the record and reason to send back."""
+    tables = open_tables(spark, data_dir)
+
+    def try_feed(feed: str) -> DataFrame:
+        records = split_records(read_feed(spark, data_dir, feed), ",")
+        return labelled(load_by_position(records, FEEDS[feed], tables).rejected, feed=feed)
+
+    return union_all(concurrently(spark, [partial(try_feed, feed) for feed in FEEDS]))
+
+
 def import_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every delivered file into the table it names, and report what became of each."""
     outcomes = import_inbox(working_copy(spark, data_dir), read_table(spark, data_dir, INBOX))

@@ -140,3 +140,44 @@ WHERE feed = 'customers' AND record_no > 0 AND NOT list_contains(normalized, '')
     AND list_unique(normalized) = len(normalized)"""
 
 MOVIE_FILE_SQL = "SELECT * FROM movies_raw"
+
+RESENT_FILES_SQL = """
+SELECT file_id, received_at, first_value(file_id) OVER w AS first_file_id,
+    first_value(received_at) OVER w AS first_received_at
+FROM csv_files
+WINDOW w AS (PARTITION BY content ORDER BY received_at, file_id)
+QUALIFY file_id <> first_file_id"""
+
+REJECTED_FILES_SQL = f"""
+WITH {csv_records("','")},
+feeds(feed, width) AS (VALUES ('customers', 8), ('rentals', 5), ('movies', 17)),
+typed AS (
+    SELECT feed, file_id, record_no,
+        [{integer("field")} FOR field IN fields[1:3]] AS ids,
+        [{day("field")} FOR field IN fields[4:5]] AS days,
+        CASE feed WHEN 'customers' THEN fields[1] WHEN 'rentals' THEN ids[1]::VARCHAR END AS row_key,
+        CASE WHEN fields IS NULL THEN 'broken_quoting'
+            WHEN len(fields) <> width THEN 'field_count'
+            WHEN feed <> 'rentals' THEN NULL
+            WHEN fields[1] IS NULL OR fields[4] IS NULL THEN 'missing_value'
+            WHEN list_count(ids) + list_count(days) < list_count(fields) THEN 'bad_value'
+        END AS own_fault
+    FROM records JOIN csv_files USING (file_id) JOIN feeds USING (feed)
+    WHERE record_no > 0 OR fields IS NULL
+),
+faults AS (
+    SELECT feed, file_id, record_no, CASE
+        WHEN own_fault IS NOT NULL OR feed <> 'rentals' THEN own_fault
+        WHEN ids[2] IS NOT NULL AND ids[2] NOT IN (SELECT customer_id FROM rental_customers)
+            THEN 'no_customer'
+        WHEN ids[3] IS NOT NULL AND ids[3] NOT IN (SELECT movie_id FROM movies) THEN 'no_movie'
+    END AS reason
+    FROM typed
+    UNION ALL
+    SELECT feed, file_id, max(record_no), 'repeated_key' FROM typed
+    WHERE own_fault IS NULL AND row_key IS NOT NULL
+    GROUP BY feed, file_id, row_key HAVING count(*) > 1
+)
+SELECT feed, file_id, CAST(record_no AS BIGINT) AS record_no, reason
+FROM faults WHERE reason IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY record_no, reason) = 1"""

@@ -29,6 +29,7 @@ from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Snapshot
 
 TOP_DIRECTORS = 10
+REMINDERS = 100
 PERCENTILES = (50, 90, 99)
 
 # A percentile is off by at most one over this share of its group's rows.
@@ -130,6 +131,21 @@ def open_rentals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.select("calendar_date", "rented", "returned", "still_out")
 
 
+def longest_open_rentals(spark: SparkSession, data_dir: str, count: int = REMINDERS) -> DataFrame:
+    """The ``count`` oldest rentals that are still out, with whom to remind of which movie."""
+    tables = open_tables(spark, data_dir)
+    still_out = tables.read(RENTALS.name).where("return_date IS NULL AND rental_date IS NOT NULL")
+    oldest = materialize(still_out.orderBy("rental_date", "rental_id").limit(count))
+    # Only the few wanted customers and movies take part in the outer joins.
+    accounts = tables.read(ACCOUNTS.name).join(oldest, "customer_id", "left_semi")
+    movies = tables.read(MOVIES.name).join(oldest, "movie_id", "left_semi")
+    return (
+        oldest.join(accounts, "customer_id", "left")
+        .join(movies, "movie_id", "left")
+        .select("rental_id", "rental_date", "title", "customer_name", "phone", "email")
+    )
+
+
 def genre_renter_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct renters per genre for each month, each year and overall.
 

@@ -60,6 +60,12 @@ FROM calendar LEFT JOIN spans
     ON calendar_date BETWEEN rental_date AND coalesce(return_date, DATE '9999-12-31')
 GROUP BY calendar_date"""
 
+LONGEST_OPEN_RENTALS_SQL = """
+SELECT rental_id, rental_date, title, customer_name, phone, email
+FROM rentals LEFT JOIN rental_customers USING (customer_id) LEFT JOIN movies USING (movie_id)
+WHERE return_date IS NULL AND rental_date IS NOT NULL
+ORDER BY rental_date, rental_id LIMIT 100"""
+
 EXACT_GENRE_RENTERS_SQL = f"""
 WITH {_NAMES}
 SELECT genre_name, period_name, count(DISTINCT customer_id) AS renters

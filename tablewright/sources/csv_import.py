@@ -21,7 +21,7 @@ from tablewright.schema import TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.csv_inspect import judge_files
 from tablewright.sources.csv_load import positional_columns
-from tablewright.sources.csv_records import scan_records, split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, scan_records, split_records
 from tablewright.sources.filesystem import literal_path
 from tablewright.sources.scratch import discard_later, materialize, new_shared_folder
 from tablewright.sources.warehouse import Publication, Warehouse
@@ -29,9 +29,6 @@ from tablewright.sources.warehouse import Publication, Warehouse
 # What a successful import reports; %s is the table's name.
 SUCCESS_MESSAGE = 'Table "%s" created and data import successfully.'
 
-# The order in which delivered files take effect.
-ARRIVAL_ORDER = ("received_at", "file_id")
-
 
 @dataclass(frozen=True)
 class ImportResult:
@@ -115,7 +112,9 @@ def _convert(spark: SparkSession, path: str, delimiter: str, folder: str) -> Dat
     rows = rows.selectExpr(*positional_columns(names), "_fault")
     rows.write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(literal_path(folder))
-    for file, line, found in written.where("_fault IS NOT NULL").select("_fault.*").take(1):
+    (first_fault,) = written.agg(F.min("_fault")).first()
+    if first_fault:
+        file, line, found = first_fault
         raise CsvFormatError(f"{file}: the record {line} lines below the header {found}.")
     return written.drop("_fault")
 

@@ -9,8 +9,9 @@ from tablewright.functions import csv_syntax
 from tablewright.functions.columns import first_that_applies, keep_where
 from tablewright.functions.text import join_items, normalized_header_name
 from tablewright.operators.constraints import REASON
+from tablewright.operators.ordering import first_per_key
 from tablewright.operators.skew import lookup
-from tablewright.sources.csv_records import split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, split_records
 from tablewright.sources.scratch import materialize
 
 
@@ -123,5 +124,18 @@ def file_cells(files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose content arrived before, with the ``first_file_id`` that brought it.
+
+    Only digests are shuffled, never the contents.
+    """
+    digests = materialize(files.select(*ARRIVAL_ORDER, F.sha2("content", 256).alias("digest")))
+    firsts = first_per_key(digests, ["digest"], ARRIVAL_ORDER).selectExpr(
+        "digest", "file_id AS first_file_id", "received_at AS first_received_at"
+    )
+    repeats = lookup(digests, firsts, "digest").where("file_id != first_file_id")
+    return repeats.select("file_id", "received_at", "first_file_id", "first_received_at")
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", csv_syntax.header_names(F.col("content"), F.col("delimiter")))

@@ -84,7 +84,7 @@ def load_by_position(
     rejected = materialize(
         faults.groupBy("file_id")
         .agg(F.min(F.struct("record_no", REASON)).alias("fault"))
-        .selectExpr("file_id", "CAST(fault.record_no AS BIGINT)", f"fault.{REASON}")
+        .selectExpr("file_id", "bigint(fault.record_no) AS record_no", f"fault.{REASON}")
     )
     rows = parsed.where(is_data).drop("record_no", REASON)
     return CsvLoad(lookup(rows, rejected.select("file_id"), "file_id", "left_anti"), rejected)

@@ -23,9 +23,8 @@ from tablewright.operators.probing import absent_from
 from tablewright.operators.writes import upsert
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently
-from tablewright.sources.csv_import import ARRIVAL_ORDER
 from tablewright.sources.csv_load import load_by_position, rejected_files_of
-from tablewright.sources.csv_records import scan_records, split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, scan_records, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Warehouse
 

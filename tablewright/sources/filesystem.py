@@ -36,7 +36,8 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
-        listing = self._files.listStatus(self._to_path(self.path))
+        location = self._to_path(self.path)
+        listing = self._files.listStatus(location) if self._files.exists(location) else []
         return sorted(entry.getPath().getName() for entry in listing)
 
     def read_text(self, name: str) -> str:

@@ -268,6 +268,19 @@ class Warehouse:
             publication.abandon()
             raise ConcurrentWriteError(f"Another writer changed {self.root} in the meantime.")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not use, for a retention job to judge.
+
+        Readers of earlier versions, and a publication under way, may still need them.
+        """
+        state, data = self.snapshot(), Folder(self.spark, f"{self.root}/data")
+        paths = [path for table in state.tables.values() for path in table.paths]
+        used = {
+            path.removeprefix(f"{data.path}/").partition("/")[0]
+            for path in (*paths, *state.exports.values())
+        }
+        return [data.path_of(name) for name in data.names() if name not in used]
+
     def _state(self, version: int) -> str:
         return self._versions.read_text(_version_file(version)) if version else _EMPTY_STATE
 

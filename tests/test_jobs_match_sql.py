@@ -52,6 +52,7 @@ EXPECTED = {
     catalog.merge_repeated_names: catalog_sql.MERGED_LINKS_SQL,
     catalog.normalize_movie_file: catalog_sql.NORMALIZED_MOVIES_SQL,
     catalog.prune_catalog: catalog_sql.PRUNED_ROWS_SQL,
+    catalog.refused_catalog_rows: catalog_sql.REFUSED_CATALOG_ROWS_SQL,
     catalog.upsert_movie_file: catalog_sql.UPSERTED_MOVIES_SQL,
     change_feed.replay_audited_changes: customers_sql.CHANGE_ENTRIES_SQL,
     change_feed.replay_hourly_counts: results_sql.HOURLY_COUNTS_SQL,
@@ -70,6 +71,7 @@ EXPECTED = {
     customers.clean_segments: customers_sql.SEGMENT_ENTRIES_SQL,
     customers.delete_minors: customers_sql.MINOR_ENTRIES_SQL,
     customers.insert_new_customers: customers_sql.INSERTED_CUSTOMERS_SQL,
+    customers.insert_new_customers_audited: customers_sql.INSERT_ENTRIES_SQL,
     customers.merge_latest_changes: customers_sql.MERGED_CUSTOMERS_SQL,
     customers.preview_upserts: customers_sql.UPSERT_PREVIEW_SQL,
     customers.repair_keys: customers_sql.KEY_REPAIR_ENTRIES_SQL,
@@ -91,6 +93,8 @@ EXPECTED = {
     inbox.header_schemas: inbox_sql.HEADER_SCHEMAS_SQL,
     inbox.import_all_files: inbox_sql.IMPORT_OUTCOMES_SQL,
     inbox.movie_file_round_trip: inbox_sql.MOVIE_FILE_SQL,
+    inbox.rejected_files: inbox_sql.REJECTED_FILES_SQL,
+    inbox.resent_files: inbox_sql.RESENT_FILES_SQL,
     inbox.stage_customer_files: inbox_sql.STAGED_CUSTOMERS_SQL,
     inbox.stage_movie_files: inbox_sql.STAGED_MOVIES_SQL,
     inbox.stage_rental_files: inbox_sql.STAGED_RENTALS_SQL,
@@ -106,6 +110,7 @@ EXPECTED = {
     report.report_from_movie_file: report_sql.MOVIE_FILE_REPORT_SQL,
     statistics.customer_summaries: statistics_sql.CUSTOMER_SUMMARIES_SQL,
     statistics.genre_monthly_rentals: statistics_sql.GENRE_MONTHLY_RENTALS_SQL,
+    statistics.longest_open_rentals: statistics_sql.LONGEST_OPEN_RENTALS_SQL,
     statistics.open_rentals_per_day: statistics_sql.OPEN_RENTALS_SQL,
     statistics.top_directors_per_genre: statistics_sql.TOP_DIRECTORS_SQL,
 }

@@ -12,6 +12,7 @@ from tablewright import (
     TableNotFoundError,
     Warehouse,
 )
+from tablewright.operators.writes import compact
 from tablewright.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import bag, store
 
@@ -93,6 +94,19 @@ def test_a_view_is_stored_and_always_shows_current_rows(spark, warehouse):
     assert not warehouse.snapshot().views
 
 
+def test_compacting_keeps_all_rows_and_frees_the_old_folders(spark, warehouse):
+    for batch in range(3):
+        with warehouse.publish() as publication:
+            publication.append("t", spark.range(2).withColumn(f"batch_{batch}", F.lit(batch)))
+    before = warehouse.snapshot()
+    assert warehouse.unused_folders() == []
+    with warehouse.publish() as publication:
+        compact(publication, "t")
+    assert len(warehouse.read("t").inputFiles()) == 1
+    assert bag(warehouse.read("t", lineage=True)) == bag(before.read("t", lineage=True))
+    assert warehouse.unused_folders() == sorted(before.tables["t"].paths)
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope():
         file = local(materialize(spark.range(3)).inputFiles()[0])
