@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.skew import lookup, spread
 from tablewright.sources.scratch import materialize
 
-# A word is a cue if its count exceeds the expected one by this many standard deviations.
+# A cue's count exceeds the expected one by this factor, and by this many standard deviations.
+CUE_FACTOR = 2
 CUE_DEVIATIONS = 3
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
@@ -58,6 +59,7 @@ def learn_cues(examples: DataFrame) -> DataFrame:
         lookup(lookup(counts, totals("word"), "word"), totals("label"), "label", keys_like=counts)
         .withColumn("share", F.col("word_total") / counts.agg(F.sum("found")).scalar())
         .withColumn("expected", F.expr("share * label_total"))
+        .where(f"found > {CUE_FACTOR} * expected")
         .where(f"found - expected > {CUE_DEVIATIONS} * sqrt(expected + 1)")
         .withColumn("lift", F.expr("(found + 1) / (expected + 1)"))
     )

@@ -133,11 +133,17 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], pick: Callable, rank: Col
 
 
 def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
+    """How many elements of a sorted array are at most ``value``, by binary search.
+
+    The steps are a loop inside one expression; unrolled, the optimiser inlines each into the next.
+    """
     steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))]).cast("array<int>")
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: count
-        + F.when(F.get(ascending, count + step - 1) <= value, step).otherwise(0),
-    )
+
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            further = count + step
+            return F.when(F.try_element_at(ascending, further) <= sought, further).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return F.transform(F.array(value), search)[0]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted_all
-from tablewright.session import fits_broadcast, fits_one_split
+from tablewright.session import SHUFFLE_PARTITIONS, fits_broadcast, fits_one_split
 
 MIN_SLICE_ROWS_SETTING = "spark.tablewright.minSliceRows"
 KEY_HASH = "_key_hash"
@@ -42,7 +42,7 @@ def cut_points(positions: DataFrame, row_count: int) -> list[dict[str, Any]]:
     settings = positions.sparkSession.conf
     slices = min(
         row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
-        _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+        _SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)),
         _MAX_SLICES,
     )
     if slices < 3:

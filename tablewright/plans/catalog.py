@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.casts import to_bigint
-from tablewright.functions.columns import labelled, struct_of, union_all
+from tablewright.functions.columns import all_present, labelled, struct_of, union_all
 from tablewright.functions.text import PLACEHOLDERS, is_placeholder, join_items
 from tablewright.operators import normalize
 from tablewright.operators.constraints import (
     REASON,
     overlong_values,
+    refuse_where,
     require_none,
     stored_values,
     value_problem,
@@ -24,7 +25,7 @@ from tablewright.operators.deletes import delete_rows, with_blocking_rows
 from tablewright.operators.normalize import ListColumn
 from tablewright.operators.ordering import first_per_key
 from tablewright.operators.probing import absent_from
-from tablewright.operators.skew import flag_matches, lookup
+from tablewright.operators.skew import flag_matches
 from tablewright.operators.writes import quarantine_of, require_all_accepted, upsert
 from tablewright.plans.model import (
     CATALOG,
@@ -41,7 +42,7 @@ from tablewright.plans.model import (
 from tablewright.session import concurrently
 from tablewright.sources.csv_export import export_csv
 from tablewright.sources.csv_load import load_by_position
-from tablewright.sources.csv_records import scan_records
+from tablewright.sources.csv_records import read_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
 
@@ -58,7 +59,7 @@ _STORED_NAMES = {"runtime": "runtime_minutes", "released": "release_date"}
 
 def read_movie_csv(spark: SparkSession, path: str) -> DataFrame:
     """The movie file at ``path``, bound to its 17 text columns by position. Raises if it is unsound."""
-    load = load_by_position(scan_records(spark, [path]), MOVIE_FILE)
+    load = load_by_position(read_records(spark, path), MOVIE_FILE)
     require_none(load.rejected, f"{path} is not a sound movie file")
     return load.rows.drop("file_id")
 
@@ -78,14 +79,16 @@ def load_catalog(
     spark = publication.spark
     raw = read_movie_csv(spark, movie_file) if isinstance(movie_file, str) else movie_file
     publication.declare(MOVIES)
-    loadable, unloadable = _typed_movies(raw)
-    publication.append(quarantine_of(MOVIES.name), unloadable.where("title IS NOT NULL"))
-    smallest = first_per_key(loadable, MOVIES.key, MOVIES.columns)
-    publication.append(MOVIES.name, absent_from(smallest, publication.read(MOVIES.name), MOVIES.key))
+    judged = _judged_rows(raw)
+    publication.append(quarantine_of(MOVIES.name), judged.where(all_present(["title", REASON])))
+    smallest = first_per_key(_typed_movies(judged), MOVIES.key, MOVIES.columns)
+    unknown = absent_from(smallest, publication.read(MOVIES.name), MOVIES.key)
+    publication.append(MOVIES.name, unknown)
+    keyed = with_movie_id(raw)
 
     def load_list(listed: ListColumn) -> None:
         normalize.extend_dimension(publication, listed, raw)
-        normalize.extend_links(publication, listed, with_movie_id(raw), publication.read(MOVIES.name))
+        normalize.extend_links(publication, listed, keyed, publication.read(MOVIES.name))
 
     concurrently(spark, [partial(load_list, listed) for listed in lists])
     if strict:
@@ -120,17 +123,16 @@ def revise_movies(publication: Publication, raw: DataFrame, strict: bool = False
     Unloadable rows, and all rows of an id that comes with different values, go to the quarantine;
     with ``strict`` they fail the load.
     """
-    loadable, unloadable = _typed_movies(raw)
+    judged = _judged_rows(raw)
     row = struct_of(MOVIES.columns)
-    per_id = loadable.groupBy("movie_id").agg(
-        F.min(row).alias("movie"), (F.min(row) == F.max(row)).alias("agrees")
-    )
+    by_id = _typed_movies(judged).groupBy("movie_id")
+    per_id = by_id.agg(F.min(row).alias("movie"), (F.min(row) == F.max(row)).alias("agrees"))
     known = publication.read(MOVIES.name).select("movie_id")
     per_id = materialize(flag_matches(per_id, known, "is_known", keys_like=known))
-    disputed = lookup(loadable, per_id.where("NOT agrees"), "movie_id", "left_semi").selectExpr(
-        *(f"string({column})" for column in MOVIES.columns), f"'repeated_key' AS {REASON}"
-    )
-    publication.append(quarantine_of(MOVIES.name), unloadable.union(disputed))
+    disputed = per_id.where("NOT agrees").selectExpr("movie_id AS number")
+    flagged = flag_matches(judged.withColumn("number", to_bigint("movie_id")), disputed, "disputed")
+    refused = refuse_where(flagged, F.col("disputed"), "repeated_key").where(F.isnotnull(REASON))
+    publication.append(quarantine_of(MOVIES.name), refused.select(judged.columns))
     accepted = per_id.where("agrees")
     upsert(publication, MOVIES.name, MOVIES.key, accepted.select("movie.*"))
     if strict:
@@ -283,12 +285,16 @@ def by_kind(parts: dict[ListColumn, DataFrame]) -> DataFrame:
     )
 
 
-def _typed_movies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The loadable rows as typed movies, and the others as text with their ``reason``."""
-    text = raw.withColumnsRenamed(_STORED_NAMES).select(MOVIES.columns)
+def _judged_rows(raw: DataFrame) -> DataFrame:
+    """The file's catalog columns, still as text, with the ``reason`` why a row cannot be loaded."""
+    text = raw.select(CATALOG_COLUMNS).withColumnsRenamed(_STORED_NAMES)
     reason = F.when(F.isnull("title"), "missing_value").otherwise(value_problem(text, MOVIES))
-    loadable = text.where(reason.isNull()).withColumns(stored_values(text, MOVIES))
-    return loadable, text.withColumn(REASON, reason).where(F.isnotnull(REASON))
+    return text.withColumn(REASON, reason).toDF(*CATALOG_COLUMNS, REASON)
+
+
+def _typed_movies(judged: DataFrame) -> DataFrame:
+    text = judged.where(F.isnull(REASON)).withColumnsRenamed(_STORED_NAMES).select(MOVIES.columns)
+    return text.withColumns(stored_values(text, MOVIES))
 
 
 def _require_names_fit(publication: Publication, listed: ListColumn) -> None:

@@ -17,6 +17,7 @@ from tablewright.plans.model import (
     open_tables,
     read_feed,
     read_table,
+    stored_layout,
     working_copy,
 )
 from tablewright.session import concurrently
@@ -40,7 +41,10 @@ def header_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each header differs from its feed's table; a load by position would not notice."""
     expected = F.coalesce(
-        *(F.when(F.col("feed") == feed, F.lit(spec.columns)) for feed, spec in FEEDS.items())
+        *(
+            F.when(F.col("feed") == feed, F.lit(stored_layout(spark, data_dir, spec).columns))
+            for feed, spec in FEEDS.items()
+        )
     )
     files = read_table(spark, data_dir, INBOX).where(F.col("feed").isin(*FEEDS))
     return csv_inspect.header_drift(files, expected)
@@ -85,7 +89,8 @@ def import_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rental files by position into the types and key of the rentals table."""
     records = split_records(read_feed(spark, data_dir, "rentals"), ",")
-    return _staged(spark, data_dir, "staged_rentals", load_by_position(records, RENTALS))
+    load = load_by_position(records, stored_layout(spark, data_dir, RENTALS))
+    return _staged(spark, data_dir, "staged_rentals", load)
 
 
 def stage_movie_files(spark: SparkSession, data_dir: str) -> DataFrame:

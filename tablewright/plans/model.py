@@ -9,7 +9,7 @@ from tablewright.functions.text import PLACEHOLDERS
 from tablewright.operators.audit import AuditedTable
 from tablewright.operators.normalize import ListColumn
 from tablewright.schema import Field, Reference, TableSpec
-from tablewright.sources.filesystem import Folder
+from tablewright.sources.filesystem import Folder, literal_path
 from tablewright.sources.scratch import new_shared_folder
 from tablewright.sources.warehouse import Snapshot, StoredTable, Warehouse
 
@@ -141,6 +141,12 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return open_tables(spark, data_dir).read(spec.name)
 
 
+def stored_layout(spark: SparkSession, data_dir: str, spec: TableSpec) -> TableSpec:
+    """The declared constraints, on the column order and types that the table's files really have."""
+    (path,) = open_tables(spark, data_dir).stored(spec.name).paths
+    return spec.with_layout(spark.read.parquet(literal_path(path)).schema)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The delivered files of one feed."""
     files = read_table(spark, data_dir, INBOX)

@@ -68,7 +68,13 @@ class TableSpec:
     @classmethod
     def like(cls, name: str, schema: StructType, key: Sequence[str] = ()) -> TableSpec:
         """Declare a table with the column order and types of an existing one."""
-        return cls(name, tuple(Field(field.name, field.dataType) for field in schema), tuple(key))
+        return cls(name, (), tuple(key)).with_layout(schema)
+
+    def with_layout(self, schema: StructType) -> TableSpec:
+        """The same constraints on the column order and types of ``schema``."""
+        declared = {field.name: field for field in self.fields}
+        fields = (replace(declared.get(f.name, Field(f.name)), type=f.dataType) for f in schema)
+        return replace(self, fields=tuple(fields))
 
     def renamed(self, names: Mapping[str, str]) -> TableSpec:
         """The same table with every column under its new name."""

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_BYTES_PER_STATE_PARTITION = 2**19
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def build_session(
@@ -31,6 +38,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_for_state(rows: DataFrame) -> SparkSession:
+    """A copy of the session for a stream whose state grows to about the size of ``rows``.
+
+    The state lies on disk and not on the executors' heaps. Its partitions are fixed at the first
+    start and each costs a commit per batch, so small input gets few of them.
+    """
+    spark = rows.sparkSession
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    needed = 2 + estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION
+    session.conf.set(SHUFFLE_PARTITIONS, min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    session.conf.set(*_STATE_ON_DISK)
+    return session
+
+
 def submit(spark: SparkSession, pool: Executor, job: Callable[[], Result]) -> Future[Result]:
     """Start ``job`` on a thread that keeps the caller's job group, tags and scratch scope."""
     return pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))

@@ -21,7 +21,7 @@ from tablewright.schema import TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.csv_inspect import judge_files
 from tablewright.sources.csv_load import positional_columns
-from tablewright.sources.csv_records import ARRIVAL_ORDER, scan_records, split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, read_records, split_records
 from tablewright.sources.filesystem import literal_path
 from tablewright.sources.scratch import discard_later, materialize, new_shared_folder
 from tablewright.sources.warehouse import Publication, Warehouse
@@ -29,6 +29,8 @@ from tablewright.sources.warehouse import Publication, Warehouse
 # What a successful import reports; %s is the table's name.
 SUCCESS_MESSAGE = 'Table "%s" created and data import successfully.'
 
+_EXCERPT_IN_ERROR = 200
+
 
 @dataclass(frozen=True)
 class ImportResult:
@@ -101,21 +103,22 @@ def import_inbox(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def _convert(spark: SparkSession, path: str, delimiter: str, folder: str) -> DataFrame:
     """Write the CSV as Parquet and check it in the same pass, through a column of faults."""
-    records = scan_records(spark, [path], delimiter)
+    records = read_records(spark, path, delimiter)
     names = _common_header(records, path)
     problem = first_that_applies(
         (F.isnull("fields"), "has broken quoting"),
         (F.array_size("fields") != len(names), f"does not have {len(names)} fields"),
     )
-    fault = F.when(problem.isNotNull(), F.struct("file_id", "record_no", problem))
+    excerpt = F.substring("raw_record", 1, _EXCERPT_IN_ERROR)
+    fault = F.when(problem.isNotNull(), F.struct("file_id", "record_no", problem, excerpt))
     rows = records.where("record_no > 0").withColumn("_fault", fault)
     rows = rows.selectExpr(*positional_columns(names), "_fault")
     rows.write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(literal_path(folder))
     (first_fault,) = written.agg(F.min("_fault")).first()
     if first_fault:
-        file, line, found = first_fault
-        raise CsvFormatError(f"{file}: the record {line} lines below the header {found}.")
+        file, _, found, text = first_fault
+        raise CsvFormatError(f"{file}: a record {found}: {text!r}")
     return written.drop("_fault")
 
 

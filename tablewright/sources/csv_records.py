@@ -1,7 +1,7 @@
 """CSV input as a table of records, so that later steps are ordinary joins and aggregates.
 
 There are two ways in. `split_records` takes an inbox: a table with one delivered file per row, in
-``file_id`` and ``content``. `scan_records` takes files on storage, of any size. Both give
+``file_id`` and ``content``. `read_records` takes files on storage, of any size. Both give
 
 * ``file_id``,
 * ``record_no``: 0 for the header, and rising through the file,
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import csv_syntax
+from tablewright.session import estimated_bytes
 from tablewright.sources.filesystem import literal_path
 from tablewright.sources.scratch import materialize
 
@@ -26,16 +27,19 @@ RECORD_COLUMNS = ("record_no", "raw_record", "fields")
 ARRIVAL_ORDER = ("received_at", "file_id")
 
 # A delivered file beyond this size has its records spread over the cluster before they are parsed.
-LARGE_FILE_BYTES = 4 * 2**20
+LARGE_FILE_BYTES = 8 * 2**20
 
 # A quote that stays open for more lines than this counts as never closed.
 MAX_RECORD_LINES = 1_000_000
 
+# A file that is read whole, without the byte order mark that some editors put first.
+_CONTENT = r"if(startswith(value, '\uFEFF'), substring(value, 2), value) AS content"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, delimiter: str = ",", drop_if_exists: bool = False
 ) -> DataFrame:
-    """A folder of delivered files as an inbox. Each is read whole; see `scan_records` for huge ones.
+    """A folder of delivered files as an inbox. Each is read whole, by one task.
 
     A file's id is its path and modification time, so one that is delivered anew counts as new.
     """
@@ -48,7 +52,7 @@ def read_inbox(
         F.lit(None).cast("string").alias("table_name"),
         F.lit(delimiter).alias("delimiter"),
         F.lit(drop_if_exists).alias("drop_if_exists"),
-        F.col("value").alias("content"),
+        F.expr(_CONTENT),
     )
 
 
@@ -82,8 +86,23 @@ def split_records(
     return _with_fields(records_where(~is_large).union(spread), own_delimiter).drop("delimiter")
 
 
-def scan_records(spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DataFrame:
-    """The records of CSV files or folders on storage; ``file_id`` is the file's URI.
+def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """The records of a CSV file or folder on storage; ``file_id`` is the file's URI.
+
+    Small files are read whole, in one pass. If any is large, all go through `scan_records`.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    listing = reader.format("binaryFile").load(literal_path(path))
+    if estimated_bytes(listing) > LARGE_FILE_BYTES:
+        (largest,) = listing.agg(F.max("length")).first()
+        if largest > LARGE_FILE_BYTES:
+            return scan_records(spark, path, delimiter)
+    files = reader.text(literal_path(path), wholetext=True)
+    return split_records(files.selectExpr("_metadata.file_path AS file_id", _CONTENT), delimiter)
+
+
+def scan_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """As `read_records`, with any number of tasks per file.
 
     Spark's reader needs one task per file once fields may span lines. This reads plain lines from
     any number of splits. A record spans lines exactly from one line with an odd number of quotes
@@ -91,7 +110,7 @@ def scan_records(spark: SparkSession, paths: Sequence[str], delimiter: str = ","
     distance of the record's first line from the header.
     """
     csv_syntax.require_delimiter(delimiter)
-    lines = _scan_lines(spark, paths)
+    lines = _scan_lines(spark, path)
     spanned = materialize(_lines_of_long_records(lines))
     place = ["file_id", "line_no"]
     short = lines.join(spanned, place, "left_anti").select(*place, "text")
@@ -114,15 +133,15 @@ def _with_fields(records: DataFrame, delimiter: Column) -> DataFrame:
     return records.withColumn("fields", csv_syntax.record_fields(F.col("raw_record"), delimiter))
 
 
-def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines, numbered from each file's first non-empty one.
 
     A task numbers the lines of its own split; one summary row per split then gives the offsets.
     """
     text = F.col("value")
+    unnumbered = spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-        .select(
+        unnumbered.select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),

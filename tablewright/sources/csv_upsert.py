@@ -24,7 +24,7 @@ from tablewright.operators.writes import upsert
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.csv_load import load_by_position, rejected_files_of
-from tablewright.sources.csv_records import ARRIVAL_ORDER, scan_records, split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, read_records, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Warehouse
 
@@ -39,7 +39,7 @@ def upsert_csv(
     """
     with warehouse.publish() as publication:
         spec = TableSpec.like(table, publication.read(table).schema, key)
-        records = scan_records(warehouse.spark, [path]).withColumn("received_at", write_time())
+        records = read_records(warehouse.spark, path).withColumn("received_at", write_time())
         upsert_records(publication, spec, records, log)
         require_none(publication.added(rejected_files_of(table)), f'"{table}" cannot take {path}')
 

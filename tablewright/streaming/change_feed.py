@@ -19,6 +19,7 @@ from tablewright.plans.model import (
     working_copy,
 )
 from tablewright.schema import TableSpec
+from tablewright.session import session_for_state
 from tablewright.sources.warehouse import Publication, Warehouse
 from tablewright.streaming.batches import publish_batches, replay
 
@@ -53,7 +54,7 @@ def maintain_hourly_counts(feed: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     A stream cannot count distinct values, so each change becomes two sightings, one of its id and
     one of its customer, and only first sightings are counted. Repeats may come at any distance, so
-    there is no watermark; use the RocksDB state store for a long feed.
+    there is no watermark; read a long feed in a `session_for_state`.
     """
     group = ["hour_start", "operation"]
     sightings = feed.select(
@@ -99,6 +100,7 @@ def replay_newest_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed; return the writes and customers per hour and operation."""
     warehouse = working_copy(spark, data_dir)
-    feed = read_table(spark, data_dir, CUSTOMER_CHANGES)
+    session = session_for_state(read_table(spark, data_dir, CUSTOMER_CHANGES))
+    feed = read_table(session, data_dir, CUSTOMER_CHANGES)
     replay(feed, lambda stream: maintain_hourly_counts(stream, warehouse))
     return warehouse.read(HOURLY_COUNTS)

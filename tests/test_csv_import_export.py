@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tablewright import CsvFormatError, TableExistsError, Warehouse
 from tablewright.plans.model import RENTALS
-from tablewright.sources import csv_export
+from tablewright.sources import csv_export, csv_records
 from tablewright.sources.csv_import import import_csv, import_inbox
 from tablewright.sources.csv_load import load_by_name, load_by_position
 from tablewright.sources.csv_records import read_inbox, split_records
@@ -20,11 +20,17 @@ from tests.test_csv_records import FEW_LARGE_EXAMPLES
 CELLS = st.none() | st.text(' \t\r\n,;"\\#\x00\ufeffaé😀', max_size=6)
 
 
+@pytest.fixture(params=["small", "large"])
+def any_file_size(request, monkeypatch):
+    if request.param == "large":
+        monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 1)
+
+
 def part_files(folder):
     return sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
 
 
-def test_import_names_the_table_and_keeps_every_value_as_text(warehouse, tmp_path):
+def test_import_names_the_table_and_keeps_every_value_as_text(warehouse, tmp_path, any_file_size):
     content = '\ufeff"a;b";x.`y`\r\n007;\r\n"";"1\r\n""2"""\r\n'
     result = import_csv(warehouse, text_file(tmp_path, "2026 [a].v2.csv", content), delimiter=";")
     assert result.message == 'Table "_2026__a__v2" created and data import successfully.'
@@ -50,12 +56,13 @@ def test_import_replaces_a_table_only_on_request(warehouse, tmp_path):
         (["a,A\n1,2\n"], "repeated name"),
         (["a,,b\n"], "empty or repeated"),
         (['"a\n1\n'], "header .* broken quoting"),
-        (["a,b\n1,2\n3\n"], "2 lines below the header does not have 2 fields"),
+        (["a,b\n1,2\n3\n"], "does not have 2 fields: '3'"),
         (["a,b\n1,2,3\n"], "does not have 2 fields"),
         (['a,b\n1,"2\n3,4\n'], "broken quoting"),
         (["a,b\n1,2\n", "b,a\n1,2\n"], "different headers"),
     ],
 )
+@pytest.mark.usefixtures("any_file_size")
 def test_a_failed_import_leaves_the_earlier_table(spark, warehouse, tmp_path, contents, complaint):
     with warehouse.publish() as publication:
         publication.store("t", frame(spark, "a string", [("kept",)]))

@@ -67,7 +67,7 @@ def test_stored_files_scan_as_by_hand_however_they_are_split(spark, tmp_path_fac
         text_file(folder, str(number), content + "\n")
     tiny_splits = {"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"}
     with settings(spark, tiny_splits | {"spark.sql.files.maxPartitionNum": "8"}):
-        records = scan_records(spark, [str(folder)])
+        records = scan_records(spark, str(folder))
     found = [[] for _ in contents]
     for record in records.orderBy("record_no").collect():
         of_file = found[int(record.file_id.rpartition("/")[2])]

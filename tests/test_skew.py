@@ -64,6 +64,12 @@ def test_numbers_follow_code_points_whatever_the_layout(spark, as_if_large, part
     assert bag(numbered.select("id", "name")) == bag(enumerate(sorted(names), start=2**40 + 1))
 
 
+def test_numbering_works_with_the_slices_of_a_large_cluster(spark, skewed, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        timeline = Timeline(skewed, (), ["id"])
+    assert timeline.number(skewed, "number").where("number != id + 1").isEmpty()
+
+
 def test_the_first_row_of_a_key_has_nulls_last(spark):
     rows = frame(spark, "k int, a string, b int", [(1, None, 0), (1, "x", None), (1, "x", 5)])
     assert bag(first_per_key(rows, ["k"], ["a", "b"])) == bag([(1, "x", 5)])
