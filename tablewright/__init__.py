@@ -8,7 +8,7 @@ from tablewright.errors import (
     TableNotFoundError,
     TablewrightError,
 )
-from tablewright.schema import Field, Reference, TableSpec
+from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.sources.warehouse import Warehouse
 
 __all__ = [
@@ -16,7 +16,7 @@ __all__ = [
     "ConstraintError",
     "CsvFormatError",
     "Field",
-    "Reference",
+    "ForeignKey",
     "TableExistsError",
     "TableNotFoundError",
     "TableSpec",

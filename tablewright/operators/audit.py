@@ -23,7 +23,7 @@ from tablewright.operators.constraints import REASON, require_unique
 from tablewright.operators.history import AuditTrail
 from tablewright.operators.ordering import Timeline
 from tablewright.operators.probing import absent_from
-from tablewright.operators.skew import lookup
+from tablewright.operators.skew import lookup, measured
 from tablewright.operators.writes import append_numbered, quarantine_of, swap_rows_where
 from tablewright.schema import Field, TableSpec
 from tablewright.sources.scratch import materialize
@@ -211,15 +211,15 @@ def unloggable_keys(rows: DataFrame, table: AuditedTable) -> DataFrame:
         table.key_problem.alias("problem"),
         table.key_number.alias("log_key"),
     )
-    judged = lookup(keys, _shared_numbers(rows, table), "log_key", "left")
-    return judged.where("problem IS NOT NULL OR spellings IS NOT NULL").selectExpr(
+    checked = lookup(keys, _shared_numbers(rows, table), "log_key", "left")
+    return checked.where("problem IS NOT NULL OR spellings IS NOT NULL").selectExpr(
         "row_key", "coalesce(problem, 'shared_number') AS problem", "log_key", "spellings"
     )
 
 
 def _shared_numbers(rows: DataFrame, table: AuditedTable) -> DataFrame:
     counts = rows.groupBy(table.key_number.alias("log_key")).agg(F.count("*").alias("spellings"))
-    return counts.where("log_key IS NOT NULL AND spellings > 1")
+    return measured(counts.where("log_key IS NOT NULL AND spellings > 1"))
 
 
 def _loggable(publication: Publication, table: AuditedTable, rows: DataFrame) -> DataFrame:

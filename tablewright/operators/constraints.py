@@ -22,11 +22,11 @@ from tablewright.functions.columns import (
     quoted_all,
 )
 from tablewright.functions.text import fit_width, split_items, used_width
-from tablewright.operators.probing import keys_near
+from tablewright.operators.probing import absent_from, keys_near
 from tablewright.operators.profiling import cells, measure_columns
-from tablewright.operators.skew import flag_matches
-from tablewright.schema import Field, Reference, TableSpec
-from tablewright.session import concurrently
+from tablewright.operators.skew import flag_matches, measured
+from tablewright.schema import Field, ForeignKey, TableSpec
+from tablewright.session import concurrently, fits_broadcast
 from tablewright.sources.warehouse import Snapshot
 
 REASON = "reason"
@@ -71,10 +71,10 @@ def primary_key_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     problem = first_that_applies(
         (~all_present(columns), "null_key"), (F.col("row_count") > 1, "repeated")
     )
-    judged = _counts(rows, columns).select(
+    checked = _counts(rows, columns).select(
         *quoted_all(columns), problem.alias("problem"), "row_count"
     )
-    return judged.where("problem IS NOT NULL")
+    return checked.where("problem IS NOT NULL")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -130,14 +130,14 @@ def cast_failures(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     return _counts(failures, failures.columns)
 
 
-def missing_parents(child: DataFrame, reference: Reference, parent: DataFrame) -> DataFrame:
+def missing_parents(child: DataFrame, reference: ForeignKey, parent: DataFrame) -> DataFrame:
     """Each ``missing_id`` with its ``row_count``. Counting first leaves no hot key to join."""
     used = _counts(child.where(all_present([reference.column])), [reference.column])
     missing = used.join(parent_keys(parent, reference), reference.column, "left_anti")
     return missing.withColumnRenamed(reference.column, "missing_id")
 
 
-def parent_keys(parent: DataFrame, reference: Reference) -> DataFrame:
+def parent_keys(parent: DataFrame, reference: ForeignKey) -> DataFrame:
     """The keys of ``parent``, under the name of the column that refers to them."""
     return parent.select(named(reference.parent_column).alias(reference.column))
 
@@ -167,14 +167,22 @@ def value_problem(rows: DataFrame, spec: TableSpec) -> Column:
 
 
 def with_missing_parents(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame:
-    """Give rows that have no ``reason`` yet that of their first reference without a parent."""
-    judged = rows
+    """Give rows that have no ``reason`` yet that of their first reference without a parent.
+
+    Against a large parent only the distinct ids are checked. Few of them are usually missing, and
+    then the rows themselves need no shuffle.
+    """
+    checked = rows
     for reference in spec.references:
         parents = parent_keys(tables.read(reference.parent.name), reference)
-        judged = flag_matches(judged, parents, "_found", keys_like=rows)
-        orphan = named(reference.column).isNotNull() & ~F.col("_found")
-        judged = refuse_where(judged, orphan, reference.problem).drop("_found")
-    return judged.select(*quoted_all(rows.columns))
+        if fits_broadcast(parents):
+            listed, orphan = parents, named(reference.column).isNotNull() & ~F.col("_listed")
+        else:
+            used = rows.select(named(reference.column)).dropna().distinct()
+            listed, orphan = measured(absent_from(used, parents, used.columns)), F.col("_listed")
+        checked = flag_matches(checked, listed, "_listed", keys_like=rows)
+        checked = refuse_where(checked, orphan, reference.problem).drop("_listed")
+    return checked.select(*quoted_all(rows.columns))
 
 
 def with_reason(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame:
@@ -183,14 +191,14 @@ def with_reason(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame
     Values are checked first, then references, then the key: ``repeated_key`` refuses a key that
     is stored already, and all rows that offer the same one.
     """
-    judged = with_missing_parents(rows.withColumn(REASON, value_problem(rows, spec)), spec, tables)
+    checked = with_missing_parents(rows.withColumn(REASON, value_problem(rows, spec)), spec, tables)
     if spec.key:
         key = quoted_all(spec.key)
         keys = rows.select(*key).union(keys_near(tables.read(spec.name), rows, spec.key))
-        repeated = repeated_values(keys, spec.key).drop("row_count")
-        judged = flag_matches(judged, repeated, "_repeated", keys_like=rows)
-        judged = refuse_where(judged, F.col("_repeated"), "repeated_key")
-    return judged.select(*quoted_all(rows.columns), REASON)
+        repeated = measured(repeated_values(keys, spec.key).drop("row_count"))
+        checked = flag_matches(checked, repeated, "_repeated", keys_like=rows)
+        checked = refuse_where(checked, F.col("_repeated"), "repeated_key")
+    return checked.select(*quoted_all(rows.columns), REASON)
 
 
 def refuse_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tablewright.operators.ordering import Timeline
 from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import flag_matches, lookup
 from tablewright.operators.writes import append_numbered, append_or_quarantine
-from tablewright.schema import Field, Reference, TableSpec
+from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
 
@@ -57,8 +57,8 @@ class ListColumn:
             dimension, (name_id, Field("name", required=True, width=width)), (name_id.name,)
         )
         references = (
-            Reference(key.name, entity, cascade=True),
-            Reference(name_id.name, names, cascade=True),
+            ForeignKey(key.name, entity, cascade=True),
+            ForeignKey(name_id.name, names, cascade=True),
         )
         link_table = TableSpec(links, (key, name_id), (key.name, name_id.name), references)
         return cls(column, names, link_table, tuple(placeholders), whole_cell)
@@ -135,9 +135,9 @@ def extend_links(
     if entities is None:
         publication.append(listed.links.name, links)
         return
-    judged = flag_matches(links, entities.select(quoted(listed.key)), "_found", keys_like=rows)
-    judged = judged.withColumn(REASON, F.when(~F.col("_found"), "no_parent")).drop("_found")
-    append_or_quarantine(publication, listed.links.name, judged)
+    checked = flag_matches(links, entities.select(quoted(listed.key)), "_found", keys_like=rows)
+    checked = checked.withColumn(REASON, F.when(~F.col("_found"), "no_parent")).drop("_found")
+    append_or_quarantine(publication, listed.links.name, checked)
 
 
 def linked_names(tables: Snapshot, listed: ListColumn) -> DataFrame:

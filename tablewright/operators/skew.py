@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted_all
-from tablewright.session import SHUFFLE_PARTITIONS, fits_broadcast, fits_one_split
+from tablewright.session import SHUFFLE_PARTITIONS, estimated_bytes, fits_broadcast
+from tablewright.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.tablewright.minSliceRows"
 KEY_HASH = "_key_hash"
@@ -25,6 +26,7 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 40
+_FEW_TASKS_BYTES = 8 * 2**20
 _SALT = "_salt"
 
 
@@ -85,6 +87,14 @@ def lookup(
     return salted.join(copied, [*key, _SALT], how).drop(_SALT)
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """A derived dimension whose true size is known, so that it is broadcast if it is small.
+
+    Left to find that out at run time, Spark has begun to shuffle the facts by then.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension)
+
+
 def flag_matches(
     rows: DataFrame, keys: DataFrame, flag: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -94,7 +104,7 @@ def flag_matches(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share input that would be a single task among all cores, ahead of heavy work per row."""
-    if not fits_one_split(rows):
+    """Share input too small to be read in parallel among all cores, ahead of heavy work per row."""
+    if estimated_bytes(rows) > _FEW_TASKS_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

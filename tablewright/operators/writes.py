@@ -109,13 +109,13 @@ def append_numbered(
     publication.append(table, numbered, highest_id=last + timeline.row_count)
 
 
-def append_or_quarantine(publication: Publication, table: str, judged: DataFrame) -> None:
+def append_or_quarantine(publication: Publication, table: str, checked: DataFrame) -> None:
     """Append rows without a ``reason`` to the table and the others to its quarantine, in one pass."""
-    routed = judged.withColumn("accepted", F.isnull(REASON))
+    routed = checked.withColumn("accepted", F.isnull(REASON))
     folders = publication.write_groups(table, routed, "accepted")
     for name, accepted, schema in (
-        (table, "true", judged.drop(REASON).schema),
-        (quarantine_of(table), "false", judged.schema),
+        (table, "true", checked.drop(REASON).schema),
+        (quarantine_of(table), "false", checked.schema),
     ):
         publication.append_files(name, [folders[accepted]] if accepted in folders else [], schema)
 
@@ -135,8 +135,8 @@ def append_checked(
     Refused rows go to the quarantine; with ``strict`` any of them fails the publication.
     """
     publication.declare(spec)
-    judged = with_reason(rows, spec, publication).withColumns(stored_values(rows, spec))
-    append_or_quarantine(publication, spec.name, judged)
+    checked = with_reason(rows, spec, publication).withColumns(stored_values(rows, spec))
+    append_or_quarantine(publication, spec.name, checked)
     if strict:
         require_all_accepted(publication, spec.name)
 
@@ -166,7 +166,7 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
             "_offered": struct_of(rows.columns),
         }
     )
-    judged = materialize(
+    checked = materialize(
         with_missing_parents(typed, given, publication).withColumns(
             {
                 "_offered": F.when(F.isnotnull(REASON), F.col("_offered")),
@@ -174,9 +174,9 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
             }
         )
     )
-    refused = judged.where(F.isnotnull(REASON)).select("_offered.*", REASON)
+    refused = checked.where(F.isnotnull(REASON)).select("_offered.*", REASON)
     publication.append(quarantine_of(spec.name), refused)
-    accepted = judged.where(F.isnull(REASON)).drop("_offered", REASON)
+    accepted = checked.where(F.isnull(REASON)).drop("_offered", REASON)
     append_numbered(publication, spec.name, id_column, accepted, ["arrival"])
 
 

@@ -69,7 +69,7 @@ def upsert_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_out_delete_requests(publication: Publication) -> DataFrame:
     """Carry out each of `DELETE_REQUESTS` unless a rental refers to any of its rows.
 
-    All are judged against the unchanged tables. Returns every chosen row with its
+    All are checked against the unchanged tables. Returns every chosen row with its
     ``blocking_rentals`` and whether it was ``deleted``.
     """
     chosen = materialize(
@@ -94,7 +94,7 @@ def carry_out_delete_requests(publication: Publication) -> DataFrame:
     return chosen.withColumn("deleted", F.col("request").isin(granted))
 
 
-def judge_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing clean-up requests, and show what blocks those that are refused."""
     with working_copy(spark, data_dir, *RENTAL_MODEL).publish() as publication:
         return carry_out_delete_requests(publication)

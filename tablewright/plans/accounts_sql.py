@@ -2,8 +2,8 @@
 
 from tablewright.plans.inbox_sql import ACCEPTED_RENTAL_ROWS
 
-JUDGED_ACCOUNTS = """
-judged_accounts AS (
+CHECKED_ACCOUNTS = """
+checked_accounts AS (
     SELECT *, CASE WHEN customer_name IS NULL THEN 'missing_value'
         WHEN length(rtrim(customer_name, ' ')) > 100 OR length(rtrim(gender, ' ')) > 1
             OR length(rtrim(phone, ' ')) > 20 OR length(rtrim(email, ' ')) > 100 THEN 'too_long'
@@ -11,7 +11,7 @@ judged_accounts AS (
     END AS status
     FROM rental_customers
 ),
-loaded_accounts AS (SELECT * FROM judged_accounts WHERE status = 'loaded')"""
+loaded_accounts AS (SELECT * FROM checked_accounts WHERE status = 'loaded')"""
 
 
 def rental_status(accounts: str, movies: str) -> str:
@@ -24,8 +24,8 @@ def rental_status(accounts: str, movies: str) -> str:
 
 
 LOAD_STATUSES_SQL = f"""
-WITH {JUDGED_ACCOUNTS}
-SELECT 'rental_customers' AS table_name, customer_id AS row_id, status FROM judged_accounts
+WITH {CHECKED_ACCOUNTS}
+SELECT 'rental_customers' AS table_name, customer_id AS row_id, status FROM checked_accounts
 UNION ALL
 SELECT 'rentals', rental_id, {rental_status("loaded_accounts", "movies")} FROM rentals"""
 

@@ -79,9 +79,9 @@ def load_catalog(
     spark = publication.spark
     raw = read_movie_csv(spark, movie_file) if isinstance(movie_file, str) else movie_file
     publication.declare(MOVIES)
-    judged = _judged_rows(raw)
-    publication.append(quarantine_of(MOVIES.name), judged.where(all_present(["title", REASON])))
-    smallest = first_per_key(_typed_movies(judged), MOVIES.key, MOVIES.columns)
+    checked = _checked_rows(raw)
+    publication.append(quarantine_of(MOVIES.name), checked.where(all_present(["title", REASON])))
+    smallest = first_per_key(_typed_movies(checked), MOVIES.key, MOVIES.columns)
     unknown = absent_from(smallest, publication.read(MOVIES.name), MOVIES.key)
     publication.append(MOVIES.name, unknown)
     keyed = with_movie_id(raw)
@@ -123,16 +123,16 @@ def revise_movies(publication: Publication, raw: DataFrame, strict: bool = False
     Unloadable rows, and all rows of an id that comes with different values, go to the quarantine;
     with ``strict`` they fail the load.
     """
-    judged = _judged_rows(raw)
+    checked = _checked_rows(raw)
     row = struct_of(MOVIES.columns)
-    by_id = _typed_movies(judged).groupBy("movie_id")
+    by_id = _typed_movies(checked).groupBy("movie_id")
     per_id = by_id.agg(F.min(row).alias("movie"), (F.min(row) == F.max(row)).alias("agrees"))
     known = publication.read(MOVIES.name).select("movie_id")
     per_id = materialize(flag_matches(per_id, known, "is_known", keys_like=known))
     disputed = per_id.where("NOT agrees").selectExpr("movie_id AS number")
-    flagged = flag_matches(judged.withColumn("number", to_bigint("movie_id")), disputed, "disputed")
+    flagged = flag_matches(checked.withColumn("number", to_bigint("movie_id")), disputed, "disputed")
     refused = refuse_where(flagged, F.col("disputed"), "repeated_key").where(F.isnotnull(REASON))
-    publication.append(quarantine_of(MOVIES.name), refused.select(judged.columns))
+    publication.append(quarantine_of(MOVIES.name), refused.select(checked.columns))
     accepted = per_id.where("agrees")
     upsert(publication, MOVIES.name, MOVIES.key, accepted.select("movie.*"))
     if strict:
@@ -285,15 +285,15 @@ def by_kind(parts: dict[ListColumn, DataFrame]) -> DataFrame:
     )
 
 
-def _judged_rows(raw: DataFrame) -> DataFrame:
+def _checked_rows(raw: DataFrame) -> DataFrame:
     """The file's catalog columns, still as text, with the ``reason`` why a row cannot be loaded."""
     text = raw.select(CATALOG_COLUMNS).withColumnsRenamed(_STORED_NAMES)
     reason = F.when(F.isnull("title"), "missing_value").otherwise(value_problem(text, MOVIES))
     return text.withColumn(REASON, reason).toDF(*CATALOG_COLUMNS, REASON)
 
 
-def _typed_movies(judged: DataFrame) -> DataFrame:
-    text = judged.where(F.isnull(REASON)).withColumnsRenamed(_STORED_NAMES).select(MOVIES.columns)
+def _typed_movies(checked: DataFrame) -> DataFrame:
+    text = checked.where(F.isnull(REASON)).withColumnsRenamed(_STORED_NAMES).select(MOVIES.columns)
     return text.withColumns(stored_values(text, MOVIES))
 
 

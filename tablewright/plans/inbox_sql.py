@@ -91,7 +91,7 @@ files AS (
         ) AS is_sound
     FROM csv_files LEFT JOIN sound_files USING (file_id) LEFT JOIN headers USING (file_id)
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT is_sound THEN 'malformed'
         WHEN row_number() OVER (PARTITION BY target_table, is_sound ORDER BY received_at, file_id) = 1
             THEN 'created'
@@ -105,7 +105,7 @@ SELECT file_id, target_table, status, if(imported, data_records, NULL) AS row_co
     imported AND row_number() OVER (
         PARTITION BY target_table, imported ORDER BY received_at DESC, file_id DESC
     ) = 1 AS is_live
-FROM (SELECT *, status IN ('created', 'replaced') AS imported FROM judged)"""
+FROM (SELECT *, status IN ('created', 'replaced') AS imported FROM checked)"""
 
 ACCEPTED_RENTAL_ROWS = f"""{positional_rows("rentals", RENTALS.columns)},
 typed AS (

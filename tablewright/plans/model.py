@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Time
 from tablewright.functions.text import PLACEHOLDERS
 from tablewright.operators.audit import AuditedTable
 from tablewright.operators.normalize import ListColumn
-from tablewright.schema import Field, Reference, TableSpec
+from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.sources.filesystem import Folder, literal_path
 from tablewright.sources.scratch import new_shared_folder
 from tablewright.sources.warehouse import Snapshot, StoredTable, Warehouse
@@ -115,8 +115,8 @@ RENTALS = TableSpec(
     ),
     key=("rental_id",),
     references=(
-        Reference("customer_id", ACCOUNTS, problem="no_customer"),
-        Reference("movie_id", MOVIES, problem="no_movie"),
+        ForeignKey("customer_id", ACCOUNTS, problem="no_customer"),
+        ForeignKey("movie_id", MOVIES, problem="no_movie"),
     ),
 )
 RENTAL_MODEL = (*CATALOG, ACCOUNTS, RENTALS)

@@ -14,7 +14,7 @@ from tablewright.functions.dates import month_start
 from tablewright.functions.text import LIST_SEPARATOR
 from tablewright.operators.constraints import REASON
 from tablewright.operators.normalize import ListColumn, linked_names
-from tablewright.operators.skew import flag_matches, lookup
+from tablewright.operators.skew import flag_matches, lookup, measured
 from tablewright.operators.writes import quarantine_of
 from tablewright.plans.catalog import flat_catalog, load_catalog
 from tablewright.plans.model import (
@@ -29,7 +29,6 @@ from tablewright.plans.model import (
     working_copy,
 )
 from tablewright.sources import csv_export
-from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot, Warehouse
 
 REPORT = "rental_report"
@@ -71,7 +70,7 @@ def movie_credits(tables: Snapshot) -> DataFrame:
     """Per movie and director name: the number of ``director_links`` and the sorted ``genres``."""
     genres = linked_names(tables, GENRE).groupBy("movie_id")
     directors = linked_names(tables, DIRECTOR).groupBy("movie_id", F.expr("name AS director_name"))
-    return (
+    return measured(
         tables.read(MOVIES.name)
         .selectExpr("movie_id", "title AS movie_title", "release_date")
         .join(genres.agg(F.sort_array(F.collect_list("name")).alias("genres")), "movie_id")
@@ -162,7 +161,7 @@ def rental_details(spark: SparkSession, data_dir: str) -> DataFrame:
         "movie_id", "title AS movie_title", "release_date", "director_names", "genre_names"
     )
     with_names = _with_customer(rentals, tables.read(ACCOUNTS.name), "left")
-    return lookup(with_names, movies, "movie_id", "left", keys_like=rentals).select(
+    return lookup(with_names, measured(movies), "movie_id", "left", keys_like=rentals).select(
         "rental_id",
         "movie_title",
         "release_date",
@@ -199,8 +198,8 @@ def missing_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.isnull("has_director"), "no_director"),
         (F.isnull("has_genre"), "no_genre"),
     )
-    judged = lookup(flagged, movies, "movie_id", "left", keys_like=rentals)
-    return judged.select(*rentals.columns, reason.alias(REASON)).where(F.isnotnull(REASON))
+    checked = lookup(flagged, measured(movies), "movie_id", "left", keys_like=rentals)
+    return checked.select(*rentals.columns, reason.alias(REASON)).where(F.isnotnull(REASON))
 
 
 def merged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

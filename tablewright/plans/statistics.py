@@ -14,7 +14,7 @@ from tablewright.functions.text import is_placeholder
 from tablewright.operators.normalize import ListColumn, linked_names
 from tablewright.operators.ordering import Timeline
 from tablewright.operators.profiling import SKETCH_PRECISION
-from tablewright.operators.skew import lookup
+from tablewright.operators.skew import lookup, measured
 from tablewright.plans.model import (
     ACCOUNTS,
     DIRECTOR,
@@ -44,7 +44,7 @@ def genre_monthly_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     rentals = tables.read(RENTALS.name).where("rental_date IS NOT NULL")
     dated = rentals.withColumns({"month_start": month_start("rental_date"), "days": _days_out()})
     return (
-        lookup(dated, _names(tables, GENRE), "movie_id")
+        lookup(dated, measured(_names(tables, GENRE)), "movie_id")
         .groupBy("genre_name", "month_start")
         .agg(
             F.count("*").alias("rental_count"),
@@ -85,7 +85,7 @@ def customer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("rental_date").alias("first_rental"),
         F.max("rental_date").alias("last_rental"),
     )
-    genres = _names(tables, GENRE).where(~is_placeholder("genre_name"))
+    genres = measured(_names(tables, GENRE).where(~is_placeholder("genre_name")))
     favourites = (
         lookup(rentals.select("rental_id", "customer_id", "movie_id"), genres, "movie_id")
         .groupBy("customer_id", "genre_name")
@@ -157,7 +157,7 @@ def genre_renter_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         "rental_id", "customer_id", "movie_id", month_start("rental_date").alias("month_start")
     )
     sketches = (
-        lookup(dated, _names(tables, GENRE), "movie_id")
+        lookup(dated, measured(_names(tables, GENRE)), "movie_id")
         .groupBy("genre_name", "month_start")
         .agg(F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("renters"))
     )

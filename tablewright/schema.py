@@ -29,7 +29,7 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A foreign key from ``column`` to the one-column key of ``parent``.
 
     ``problem`` is the reason given to a row without a parent. With ``cascade``, deleting a parent
@@ -58,7 +58,7 @@ class TableSpec:
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    references: tuple[Reference, ...] = ()
+    references: tuple[ForeignKey, ...] = ()
 
     @classmethod
     def of_text(cls, name: str, columns: Sequence[str], key: Sequence[str] = ()) -> TableSpec:

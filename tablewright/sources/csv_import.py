@@ -19,7 +19,7 @@ from tablewright.operators.constraints import REASON, refuse_where
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently
-from tablewright.sources.csv_inspect import judge_files
+from tablewright.sources.csv_inspect import assess_files
 from tablewright.sources.csv_load import positional_columns
 from tablewright.sources.csv_records import ARRIVAL_ORDER, read_records, split_records
 from tablewright.sources.filesystem import literal_path
@@ -87,7 +87,7 @@ def import_inbox(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     records = materialize(split_records(files).drop("raw_record"))
     with warehouse.publish() as publication:
-        outcomes = materialize(_outcomes(judge_files(files, records), list(publication.tables)))
+        outcomes = materialize(_outcomes(assess_files(files, records), list(publication.tables)))
         tables_by_header: dict[tuple[str, ...], dict[object, str]] = defaultdict(dict)
         for live in outcomes.where("is_live").select("file_id", "target_table", "header").collect():
             tables_by_header[tuple(live.header)][live.file_id] = live.target_table
@@ -142,19 +142,19 @@ def _common_header(records: DataFrame, path: str) -> list[str]:
     return names
 
 
-def _outcomes(judged: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
+def _outcomes(checked: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
     """Each file's status, from two facts per table: its first sound file and its last replacement."""
     target = F.col("target_table")
-    judged = judged.withColumns(
+    checked = checked.withColumns(
         {
             "target_table": F.coalesce("table_name", table_name_from_path("file_path")),
             "arrival": struct_of(ARRIVAL_ORDER),
         }
     )
-    judged = refuse_where(judged, csv_syntax.has_bad_names(F.col("header")), "bad_header")
-    judged = materialize(refuse_where(judged, target == "", "no_table_name"))
+    checked = refuse_where(checked, csv_syntax.has_bad_names(F.col("header")), "bad_header")
+    checked = materialize(refuse_where(checked, target == "", "no_table_name"))
     per_table = (
-        judged.where(F.isnull(REASON))
+        checked.where(F.isnull(REASON))
         .groupBy(target)
         .agg(
             F.when(~target.isin(list(existing_tables)), F.min("arrival")).alias("creator"),
@@ -168,7 +168,7 @@ def _outcomes(judged: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
     )
     imported = F.col("status").isin("created", "replaced")
     return (
-        lookup(judged, per_table, "target_table", "left")
+        lookup(checked, per_table, "target_table", "left")
         .withColumn("status", status.otherwise("exists"))
         .select(
             "file_id",

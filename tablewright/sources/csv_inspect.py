@@ -35,7 +35,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
+def assess_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """All delivered files with their layout; ``reason`` may also be ``bad_delimiter`` or ``no_header``."""
     reason = F.when(~csv_syntax.is_delimiter(F.col("delimiter")), "bad_delimiter").when(
         F.isnull("row_count"), "no_header"

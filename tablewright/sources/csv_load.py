@@ -20,7 +20,7 @@ from tablewright.operators.constraints import (
 )
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
-from tablewright.sources.csv_inspect import judge_files
+from tablewright.sources.csv_inspect import assess_files
 from tablewright.sources.csv_records import RECORD_COLUMNS, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
@@ -75,10 +75,10 @@ def load_by_position(
     reason = F.coalesce(REASON, F.when(is_data, F.coalesce(*problems)))
     parsed = materialize(text.withColumns({**stored_values(text, spec), REASON: reason}))
 
-    judged = parsed.where(is_data | F.isnotnull(REASON))
+    checked = parsed.where(is_data | F.isnotnull(REASON))
     if tables is not None:
-        judged = with_missing_parents(judged, spec, tables)
-    faults = judged.where(F.isnotnull(REASON)).select("file_id", "record_no", REASON)
+        checked = with_missing_parents(checked, spec, tables)
+    faults = checked.where(F.isnotnull(REASON)).select("file_id", "record_no", REASON)
     if spec.key:
         faults = faults.union(_repeated_keys(parsed.where(is_data), spec.key))
     rejected = materialize(
@@ -97,22 +97,22 @@ def load_by_name(files: DataFrame, columns: Sequence[str]) -> CsvLoad:
     fields are ignored.
     """
     records = materialize(split_records(files).drop("raw_record"))
-    judged = judge_files(files, records).select(
+    checked = assess_files(files, records).select(
         "file_id", REASON, F.transform("header", normalized_header_name).alias("header")
     )
     indexes = F.transform(
         F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    judged = materialize(
-        refuse_where(judged, csv_syntax.has_bad_names(F.col("header")), "bad_header").select(
+    checked = materialize(
+        refuse_where(checked, csv_syntax.has_bad_names(F.col("header")), "bad_header").select(
             "file_id", REASON, indexes.alias("indexes")
         )
     )
-    rows = lookup(records.where("record_no > 0"), judged.where(F.isnull(REASON)), "file_id")
+    rows = lookup(records.where("record_no > 0"), checked.where(F.isnull(REASON)), "file_id")
     values = [
         f"get(fields, indexes[{index}]) AS {name}" for index, name in enumerate(quoted_all(columns))
     ]
-    rejected = judged.where(F.isnotnull(REASON)).drop("indexes")
+    rejected = checked.where(F.isnotnull(REASON)).drop("indexes")
     return CsvLoad(rows.selectExpr("file_id", *values), rejected)
 
 

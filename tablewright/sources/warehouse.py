@@ -269,7 +269,7 @@ class Warehouse:
             raise ConcurrentWriteError(f"Another writer changed {self.root} in the meantime.")
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the current version does not use, for a retention job to judge.
+        """The data folders that the current version does not use, for a retention job.
 
         Readers of earlier versions, and a publication under way, may still need them.
         """

@@ -46,7 +46,7 @@ def maintain_report(rentals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     The stored rows carry their group's ``rental_count`` as lineage. A rental that joins an earlier
     group raises that count and has the group's rows replaced; all others are simply appended.
     """
-    credits = materialize(movie_credits(warehouse.snapshot()))
+    credits = movie_credits(warehouse.snapshot())
     group = struct_of(dict.fromkeys(["rental_date", *RENTAL_GROUP])).alias("_group")
 
     def write(publication: Publication, batch: DataFrame) -> None:

@@ -30,8 +30,8 @@ from tablewright.streaming import change_feed, files, rentals, results_sql
 from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
 EXPECTED = {
-    accounts.judge_delete_requests: accounts_sql.DELETE_VERDICTS_SQL,
     accounts.load_accounts_and_rentals: accounts_sql.LOAD_STATUSES_SQL,
+    accounts.run_delete_requests: accounts_sql.DELETE_VERDICTS_SQL,
     accounts.upsert_rental_files: accounts_sql.UPSERTED_RENTALS_SQL,
     audit_log.chain_breaks: audit_log_sql.CHAIN_BREAKS_SQL,
     audit_log.customer_history: audit_log_sql.CUSTOMER_HISTORY_SQL,
