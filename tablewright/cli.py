@@ -89,7 +89,10 @@ def _list(warehouse: Warehouse, options: argparse.Namespace) -> str:
     state = warehouse.snapshot()
     return "\n".join(
         [
-            *(f"table {name}: {', '.join(at.columns)}" for name, at in sorted(state.tables.items())),
+            *(
+                f"table {name}: {', '.join(at.columns)}"
+                for name, at in sorted(state.tables.items())
+            ),
             *(f"view {name}" for name in sorted(state.views)),
             *(f"export {name}: {folder}" for name, folder in sorted(state.exports.items())),
         ]
@@ -122,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     loading = add("full-load", _full_load)
-    loading.add_argument("--input", required=True, help="the folder of the delivered Parquet tables")
+    loading.add_argument(
+        "--input", required=True, help="the folder of the delivered Parquet tables"
+    )
     loading.add_argument("--customer-csv", required=True, help="the customer list to import")
     loading.add_argument("--movie-csv", help="default: the table movies_raw in the input folder")
     loading.add_argument("--stop-after", choices=full_load.STAGES)

@@ -1,8 +1,8 @@
 """RFC 4180 as column expressions.
 
-Spark's CSV reader takes one delimiter per job, repairs broken quoting without saying so and rewrites
-line breaks inside quotes. A load that must refuse a bad file, and lose nothing from a good one,
-needs the strict grammar, and that is three regular expressions.
+Spark's CSV reader takes one delimiter per job, repairs broken quoting without saying so and
+rewrites line breaks inside quotes. A load that must refuse a bad file, and lose nothing from a good
+one, needs the strict grammar, and that is three regular expressions.
 
 Lines end in LF or CRLF, and empty ones are skipped. An unquoted empty field is null and ``""`` is
 the empty string. Spaces and backslashes are ordinary characters.

@@ -49,7 +49,7 @@ def used_width(text: Column | str) -> Column:
 
 
 def fit_width(text: Column | str, width: int, padded: bool = False) -> Column:
-    """Cut trailing spaces beyond ``width``, or pad up to it. Text that is too wide is left whole."""
+    """Cut trailing spaces beyond ``width``, or pad up to it. Text that is too wide stays whole."""
     text = named(text)
     fitted = F.rpad(text, width, " ") if padded else F.substring(text, 1, width)
     return F.when(used_width(text) <= width, fitted).otherwise(text)

@@ -76,7 +76,7 @@ def log_changes(
     order: Sequence[str] = (),
     lineage: Sequence[str] = (),
 ) -> None:
-    """Append an entry per row of ``changes``: the structs ``before`` and ``after``, and ``logged_at``.
+    """Log each row of ``changes``: the structs ``before`` and ``after``, and ``logged_at``.
 
     Log ids rise with ``order``, then with the key. A column ``logged_under`` supplies the number
     for keys that are none. ``changes`` is read several times, so pass it stored.
@@ -205,7 +205,7 @@ def restore_deleted(
 
 
 def unloggable_keys(rows: DataFrame, table: AuditedTable) -> DataFrame:
-    """Each ``row_key`` that the log cannot take, or cannot tell from another (``shared_number``)."""
+    """Each ``row_key`` that the log cannot take, or cannot tell from another."""
     keys = rows.select(
         named(table.key).alias("row_key"),
         table.key_problem.alias("problem"),
@@ -243,7 +243,7 @@ def _write_changes(
     changes: DataFrame,
     at: datetime | None,
 ) -> None:
-    """Put the ``after`` rows in place of the loggable rows that meet ``condition``, and log them."""
+    """Replace the loggable rows that meet ``condition`` by the ``after`` rows, and log them."""
     changes = materialize(changes)
     written = changes.where("after IS NOT NULL").select("after.*")
     swap_rows_where(publication, table.name, condition & table.key_number.isNotNull(), written)

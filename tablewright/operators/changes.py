@@ -35,7 +35,7 @@ RECENCY = ("changed_at", "change_id")
 
 
 def refused_changes_of(table: str) -> str:
-    """The name of the table that keeps the changes which ``table`` refused, each with its reason."""
+    """The table that keeps the changes which ``table`` refused, each with its reason."""
     return f"{table}_refused_changes"
 
 
@@ -66,7 +66,7 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
 def apply_writes(
     publication: Publication, table: AuditedTable, writes: DataFrame, order: Sequence[str]
 ) -> None:
-    """Carry out ``writes`` (``operation``, ``logged_at``, ``row``) as if one by one in ``order``."""
+    """Carry out ``writes`` (``operation``, ``logged_at``, ``row``) as if singly, in ``order``."""
     effects = materialize(row_effects(publication.read(table.name), writes, table.key, order))
     final = last_per_key(effects.select("row_key", *order, "after"), ["row_key"], order)
     swap_rows(

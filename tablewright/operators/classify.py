@@ -21,7 +21,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
 def predict_labels(examples: DataFrame, texts: DataFrame, fallback: str | None) -> DataFrame:
-    """Learn from ``examples`` (``label``, ``text``) and give each ``id`` of ``texts`` a ``prediction``.
+    """Give each ``id`` of ``texts`` a ``prediction``, from examples of ``label`` and ``text``.
 
     An id may have any number of texts, whose evidence is added up. One without any cue gets
     ``fallback``.
@@ -67,7 +67,11 @@ def learn_cues(examples: DataFrame) -> DataFrame:
         F.expr("log1p(sum(CAST((lift - 1) * share AS DECIMAL(18, 15)))) AS cost")
     )
     return lookup(cues, costs, "label", keys_like=counts).selectExpr(
-        "word", "label", "CAST(ln(lift) AS DECIMAL(8, 5)) AS weight", "ln(label_total) AS prior", "cost"
+        "word",
+        "label",
+        "CAST(ln(lift) AS DECIMAL(8, 5)) AS weight",
+        "ln(label_total) AS prior",
+        "cost",
     )
 
 

@@ -178,7 +178,9 @@ def _rejoin(publication: Publication, part: Part) -> DataFrame:
 
 def _list_cells(publication: Publication, listed: ListColumn) -> DataFrame:
     item = "concat(space(spaces_before), name, space(spaces_after))"
-    cell = F.expr(f"array_join(sort_array(collect_list(struct(item_no, {item} AS item))).item, ',')")
+    cell = F.expr(
+        f"array_join(sort_array(collect_list(struct(item_no, {item} AS item))).item, ',')"
+    )
     links = linked_names(publication, listed)
     return links.groupBy(quoted(listed.key)).agg(cell.alias(listed.column))
 

@@ -22,7 +22,7 @@ from tablewright.sources.warehouse import Publication, Snapshot
 def with_blocking_rows(
     tables: Snapshot, model: Sequence[TableSpec], parent: TableSpec, rows: DataFrame
 ) -> DataFrame:
-    """Add to rows of ``parent`` the number of ``blocking_rows`` that refer to them without cascade."""
+    """Add ``blocking_rows``: how many rows refer to each row of ``parent`` without cascade."""
     (key,) = parent.key
     references = [
         tables.read(child.name).select(named(reference.column).alias(key))
@@ -50,7 +50,9 @@ def delete_rows(
     parents_first.prepare()
     removed: dict[str, DataFrame] = {}
     while level := parents_first.get_ready():
-        jobs = [partial(_delete, publication, specs[name], keys.get(name), removed) for name in level]
+        jobs = [
+            partial(_delete, publication, specs[name], keys.get(name), removed) for name in level
+        ]
         gone = concurrently(publication.spark, jobs)
         removed |= {name: rows for name, rows in zip(level, gone) if rows is not None}
         parents_first.done(*level)

@@ -46,7 +46,9 @@ def pairwise_dependencies(rows: DataFrame) -> DataFrame:
     counts = (
         _as_array(rows)
         .selectExpr("cells", each_pair)
-        .groupBy("one", "other", F.expr("cells[one] AS value"), F.expr("cells[other] AS other_value"))
+        .groupBy(
+            "one", "other", F.expr("cells[one] AS value"), F.expr("cells[other] AS other_value")
+        )
         .agg(F.count("*").alias("weight"))
     )
     # A weightless row per pair gives an empty table its results too.
@@ -54,7 +56,9 @@ def pairwise_dependencies(rows: DataFrame) -> DataFrame:
     names = F.lit(rows.columns)
     return (
         counts.unionByName(every_pair, allowMissingColumns=True)
-        .selectExpr("stack(2, one, other, value, other, one, other_value) AS (x, y, value)", "weight")
+        .selectExpr(
+            "stack(2, one, other, value, other, one, other_value) AS (x, y, value)", "weight"
+        )
         .groupBy("x", "y", "value")
         .agg(F.sum("weight").alias("size"), F.max("weight").alias("majority"))
         .groupBy("x", "y")

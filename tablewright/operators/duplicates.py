@@ -77,11 +77,11 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     """
     patterns = (
         texts.selectExpr("id", "text", "explode(sequence(0, 2 * length(text))) AS slot")
-        .selectExpr("id", "text", "int(slot div 2) AS prefix", "slot & 1 AS letters")
+        .selectExpr("id", "text", "int(slot div 2) AS cut", "slot & 1 AS letters")
         .selectExpr(
             "id",
             "letters",
-            "xxhash64(prefix, left(text, prefix), substring(text, prefix + letters + 1)) AS pattern",
+            "xxhash64(cut, left(text, cut), substring(text, cut + letters + 1)) AS pattern",
         )
     )
     ones = patterns.where("letters = 1").select("pattern", "id")

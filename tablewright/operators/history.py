@@ -68,7 +68,7 @@ class AuditTrail:
         return last_per_key(self.states(*columns), ["row_key"], ["log_id"])
 
     def replay(self) -> DataFrame:
-        """The table that all entries in order make of an empty one, with each row's ``last_log_id``."""
+        """The table that the entries make of an empty one, with each row's ``last_log_id``."""
         last = self.last_states("after").where("after IS NOT NULL")
         return last.selectExpr("after.*", "log_id AS last_log_id")
 
@@ -104,7 +104,7 @@ class AuditTrail:
         )
 
     def field_changes(self) -> DataFrame:
-        """Every field that an ``UPDATE`` changed, with its ``old_value`` and ``new_value`` as text."""
+        """Every field that an ``UPDATE`` changed, with its old and new value as text."""
         updates = replace(self, log=self.log.where("operation_type = 'UPDATE'")).entries()
         old_values, new_values = (
             F.expr(f"array({', '.join(f'string({side}.{quoted(n)})' for n in self.schema.names)})")
@@ -122,7 +122,7 @@ class AuditTrail:
         )
 
     def daily_activity(self) -> DataFrame:
-        """Entries and distinct ``keys`` per day and operation; how many changed nothing, or the key."""
+        """Per day and operation: entries, keys, and the entries that changed nothing or the key."""
         key = quoted(self.key)
         has_both = all_present(["old", "new"])
         day = F.col("logged_at").cast("date").alias("log_date")
@@ -156,7 +156,7 @@ class AuditTrail:
         )
 
     def reconcile(self, current: DataFrame) -> DataFrame:
-        """For each key in the table or the log, the ``status`` of its row against its last entry."""
+        """For each key in table or log, the ``status`` of its row against its last entry."""
         rows = current.where(all_present([self.key])).select(
             named(self.key).alias("row_key"), struct_of(self.schema.names).alias("stored")
         )

@@ -87,9 +87,10 @@ def flatten_lists(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def list_items(rows: DataFrame, listed: ListColumn, keep: Sequence[str] = ()) -> DataFrame:
-    """Each ``name`` in each cell, with the ``item_index`` it had before placeholders were dropped."""
+    """Each ``name`` in each cell, with its ``item_index`` among all items of the cell."""
     items = F.posexplode(split_items(listed.column)).alias("item_index", "name")
-    return rows.select(*quoted_all(keep), items).where(~F.col("name").isin(list(listed.placeholders)))
+    is_name = ~F.col("name").isin(list(listed.placeholders))
+    return rows.select(*quoted_all(keep), items).where(is_name)
 
 
 def extend_dimension(publication: Publication, listed: ListColumn, rows: DataFrame) -> None:
@@ -184,8 +185,8 @@ def split_off(
     numbered = Timeline(combinations, (), columns).number(combinations, id_column)
     parent = materialize(numbered.select(*quoted_all([id_column, *columns])))
     others = quoted_all(name for name in rows.columns if name not in columns)
-    child = lookup(rows.select(*others, values), parent.select(quoted(id_column), values), "_values")
-    return parent, child.drop("_values")
+    ids = parent.select(quoted(id_column), values)
+    return parent, lookup(rows.select(*others, values), ids, "_values").drop("_values")
 
 
 def _lowest_ids(tables: Snapshot, listed: ListColumn) -> DataFrame:

@@ -49,7 +49,7 @@ class Timeline:
         return self._nearest(rows, name, value, F.desc, F.min_by)
 
     def running_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the non-null ``value`` over the key's rows up to and including this one."""
+        """Add the sum of the non-null ``value`` over this row and the key's earlier ones."""
         rows = self._sliced(rows)
         totals = rows.withColumn(name, F.sum(value).over(self._within(F.asc, Window.currentRow)))
         if not self._hot:
@@ -112,7 +112,7 @@ class Timeline:
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the highest ``order``. Each task keeps one row per key before shuffling."""
+    """Each key's row with the highest ``order``. A task shuffles only one row per key."""
     return _pick_per_key(rows, key, F.max_by, struct_of(order))
 
 

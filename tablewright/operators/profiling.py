@@ -29,7 +29,8 @@ def measure_columns(
     """One row per column with its ``column_name`` and the given aggregates, from a single scan."""
     per_column = [measures(named(name)) for name in rows.columns]
     structs = [
-        F.struct(F.lit(name), *measured.values()) for name, measured in zip(rows.columns, per_column)
+        F.struct(F.lit(name), *measured.values())
+        for name, measured in zip(rows.columns, per_column)
     ]
     totals = rows.agg(F.array(*structs).alias("columns"))
     return totals.select(F.inline("columns").alias("column_name", *per_column[0]))
@@ -91,7 +92,7 @@ def value_lists(rows: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
-    """Each column's ``filled_count`` and a HyperLogLog ``distinct_estimate``; no row is shuffled."""
+    """Each column's ``filled_count`` and a HyperLogLog ``distinct_estimate``, in one scan."""
 
     def measures(column: Column) -> dict[str, Column]:
         # Sketches take few types and skip empty strings, so they are fed hashes.

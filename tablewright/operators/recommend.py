@@ -1,13 +1,13 @@
 """Recommendations from taste segments.
 
 Users are clustered by what they took (a mixture of multinomials, fitted by hard EM), and each gets
-the favourites of their segment that they have not had yet. All work is linear in the history and the
-catalog: users are never scored against every item, nor items paired with each other.
+the favourites of their segment that they have not had yet. All work is linear in the history and
+the catalog: users are never scored against every item, nor items paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import Timeline
@@ -76,18 +76,22 @@ def _reassign(history: DataFrame, members: DataFrame, segments: int) -> DataFram
     fit = ", ".join(
         f"sum(ln(weights[{segment}] - int(segment = {segment})))" for segment in range(segments)
     )
-    likelihoods = F.transform(
-        F.lit(totals),
-        lambda total, segment: F.get("fit", segment)
-        - F.col("seen") * F.ln(total - F.when(F.col("segment") == segment, F.col("seen")).otherwise(0)),
-    )
+    seen = F.col("seen")
+
+    def likelihood(total: Column, segment: Column) -> Column:
+        own_picks = F.when(F.col("segment") == segment, seen).otherwise(0)
+        return F.get("fit", segment) - seen * F.ln(total - own_picks)
+
+    likelihoods = F.transform(F.lit(totals), likelihood)
     return (
         lookup(picks, tastes, "item", keys_like=history)
         .groupBy("user", "seen", "segment")
         .agg(F.expr(f"array({fit}) AS fit"))
         .select("user", "seen", likelihoods.alias("likelihoods"))
         .selectExpr(
-            "`user`", "seen", "int(array_position(likelihoods, array_max(likelihoods))) - 1 AS segment"
+            "`user`",
+            "seen",
+            "int(array_position(likelihoods, array_max(likelihoods))) - 1 AS segment",
         )
     )
 

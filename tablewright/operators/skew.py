@@ -50,7 +50,8 @@ def cut_points(positions: DataFrame, row_count: int) -> list[dict[str, Any]]:
     if slices < 3:
         return []
     sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
-    points = json.loads(sample.selectExpr("to_json(sort_array(collect_list(struct(*))))").first()[0])
+    (text,) = sample.selectExpr("to_json(sort_array(collect_list(struct(*))))").first()
+    points = json.loads(text)
     return [points[len(points) * cut // slices] for cut in range(1, slices)]
 
 

@@ -110,7 +110,7 @@ def append_numbered(
 
 
 def append_or_quarantine(publication: Publication, table: str, checked: DataFrame) -> None:
-    """Append rows without a ``reason`` to the table and the others to its quarantine, in one pass."""
+    """In one pass, append rows without a ``reason`` to the table and quarantine the others."""
     routed = checked.withColumn("accepted", F.isnull(REASON))
     folders = publication.write_groups(table, routed, "accepted")
     for name, accepted, schema in (

@@ -59,7 +59,7 @@ def load_accounts_and_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered returns and new rentals; return all rentals with their last ``file_id``."""
+    """Merge the delivered rental files; return all rentals with their last ``file_id``."""
     warehouse = working_copy(spark, data_dir, RENTALS, ACCOUNTS, MOVIES)
     with warehouse.publish() as publication:
         upsert_files(publication, RENTALS, read_feed(spark, data_dir, "rentals"))

@@ -18,7 +18,8 @@ def rental_status(accounts: str, movies: str) -> str:
     return f"""CASE WHEN rental_date IS NULL THEN 'missing_value'
         WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM {accounts})
             THEN 'no_customer'
-        WHEN movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM {movies}) THEN 'no_movie'
+        WHEN movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM {movies})
+            THEN 'no_movie'
         ELSE 'loaded'
     END"""
 
@@ -35,14 +36,17 @@ refused AS (
     SELECT file_id FROM accepted WHERE {rental_status("rental_customers", "movies")} <> 'loaded'
 )
 SELECT rental_id, customer_id, movie_id, rental_date, return_date, file_id
-FROM (SELECT * FROM accepted ANTI JOIN refused USING (file_id) UNION ALL BY NAME SELECT * FROM rentals)
+FROM (
+    SELECT * FROM accepted ANTI JOIN refused USING (file_id) UNION ALL BY NAME SELECT * FROM rentals
+)
 QUALIFY row_number() OVER (
     PARTITION BY rental_id ORDER BY received_at DESC NULLS LAST, file_id DESC
 ) = 1"""
 
 DELETE_VERDICTS_SQL = """
 WITH accounts AS (
-    SELECT *, (SELECT count(*) FROM rentals r WHERE r.customer_id = c.customer_id) AS blocking_rentals
+    SELECT *, (SELECT count(*) FROM rentals r WHERE r.customer_id = c.customer_id)
+        AS blocking_rentals
     FROM rental_customers c
 )
 SELECT *, max(blocking_rentals) OVER (PARTITION BY request) = 0 AS deleted

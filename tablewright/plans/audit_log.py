@@ -25,7 +25,9 @@ def replayed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "replayed_customers", _trail(spark, data_dir).replay())
 
 
-def customers_as_of(spark: SparkSession, data_dir: str, time: datetime = START_OF_2025) -> DataFrame:
+def customers_as_of(
+    spark: SparkSession, data_dir: str, time: datetime = START_OF_2025
+) -> DataFrame:
     """Restore the list as it was at ``time``, beside the current one."""
     past = _trail(spark, data_dir).as_of(read_table(spark, data_dir, CUSTOMER_LIST), time)
     return _stored(spark, data_dir, f"customers_as_of_{time:%Y%m%d_%H%M%S}", past)

@@ -4,7 +4,9 @@ from tablewright.plans.model import CUSTOMER_LIST
 
 
 def _parsed(image: str) -> str:
-    fields = ", ".join(f"{c} := json_extract_string({image}, '$.{c}')" for c in CUSTOMER_LIST.columns)
+    fields = ", ".join(
+        f"{c} := json_extract_string({image}, '$.{c}')" for c in CUSTOMER_LIST.columns
+    )
     return f"""CASE WHEN NOT json_valid({image}) THEN NULL
         WHEN json_type({image}) = 'OBJECT' THEN struct_pack({fields}) END"""
 
@@ -25,7 +27,9 @@ states AS (
         FROM entries
     )
 ),
-last_states AS (SELECT * FROM states QUALIFY log_id = max(log_id) OVER (PARTITION BY customer_key))"""
+last_states AS (
+    SELECT * FROM states QUALIFY log_id = max(log_id) OVER (PARTITION BY customer_key)
+)"""
 
 REPLAYED_CUSTOMERS_SQL = f"""
 WITH {KEY_STATES}

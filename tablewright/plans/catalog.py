@@ -58,7 +58,7 @@ _STORED_NAMES = {"runtime": "runtime_minutes", "released": "release_date"}
 
 
 def read_movie_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The movie file at ``path``, bound to its 17 text columns by position. Raises if it is unsound."""
+    """The movie file at ``path``, bound to its columns by position. Raises if it is unsound."""
     load = load_by_position(read_records(spark, path), MOVIE_FILE)
     require_none(load.rejected, f"{path} is not a sound movie file")
     return load.rows.drop("file_id")
@@ -130,7 +130,8 @@ def revise_movies(publication: Publication, raw: DataFrame, strict: bool = False
     known = publication.read(MOVIES.name).select("movie_id")
     per_id = materialize(flag_matches(per_id, known, "is_known", keys_like=known))
     disputed = per_id.where("NOT agrees").selectExpr("movie_id AS number")
-    flagged = flag_matches(checked.withColumn("number", to_bigint("movie_id")), disputed, "disputed")
+    numbered = checked.withColumn("number", to_bigint("movie_id"))
+    flagged = flag_matches(numbered, disputed, "disputed")
     refused = refuse_where(flagged, F.col("disputed"), "repeated_key").where(F.isnotnull(REASON))
     publication.append(quarantine_of(MOVIES.name), refused.select(checked.columns))
     accepted = per_id.where("agrees")
@@ -184,8 +185,8 @@ def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     with working_copy(spark, data_dir, *CATALOG).publish() as publication:
         load_catalog(publication, read_table(spark, data_dir, MOVIE_FILE))
     added = (
-        labelled(publication.added(spec.name).withColumnRenamed("title", "name"), table_name=spec.name)
-        for spec in CATALOG
+        labelled(publication.added(table), table_name=table).withColumnRenamed("title", "name")
+        for table in (spec.name for spec in CATALOG)
     )
     return union_all(added).select("table_name", "movie_id", "name")
 
@@ -210,9 +211,8 @@ def build_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, MOVIE_FILE)
     warehouse = working_copy(spark, data_dir)
     with warehouse.publish() as publication:
-        concurrently(
-            spark, [partial(normalize.extend_dimension, publication, listed, raw) for listed in LISTS]
-        )
+        jobs = [partial(normalize.extend_dimension, publication, listed, raw) for listed in LISTS]
+        concurrently(spark, jobs)
     dimensions = {listed: warehouse.read(listed.dimension.name) for listed in LISTS}
     return by_kind(dimensions).select("kind", "name", "name_id")
 
@@ -247,9 +247,8 @@ def link_languages_and_countries(spark: SparkSession, data_dir: str) -> DataFram
 def merge_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair dimensions that hold a name twice; return the links that remain."""
     with working_copy(spark, data_dir, *CATALOG).publish() as publication:
-        concurrently(
-            spark, [partial(normalize.merge_repeated_names, publication, listed) for listed in LISTS]
-        )
+        jobs = [partial(normalize.merge_repeated_names, publication, listed) for listed in LISTS]
+        concurrently(spark, jobs)
     links = {listed: publication.added(listed.links.name) for listed in LISTS}
     return by_kind(links).select("kind", "movie_id", "name_id", "name", "merged_links")
 
@@ -278,7 +277,7 @@ def export_flat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def by_kind(parts: dict[ListColumn, DataFrame]) -> DataFrame:
-    """Rows about several lists as one table, with the list as ``kind`` and its id as ``name_id``."""
+    """Rows about several lists as one table, told apart by ``kind``, with ids as ``name_id``."""
     return union_all(
         labelled(rows.withColumnRenamed(listed.id_column, "name_id"), kind=listed.column)
         for listed, rows in parts.items()

@@ -70,7 +70,8 @@ WHERE movie_id IN (SELECT movie_id FROM keyed WHERE title IS NOT NULL)"""
 NORMALIZED_MOVIES_SQL = f"""
 WITH {LOADED_CATALOG}, {NAME_LISTS}
 SELECT loaded_movies.*, genre_names, director_names
-FROM loaded_movies LEFT JOIN genre_lists USING (movie_id) LEFT JOIN director_lists USING (movie_id)"""
+FROM loaded_movies LEFT JOIN genre_lists USING (movie_id)
+    LEFT JOIN director_lists USING (movie_id)"""
 
 REFUSED_CATALOG_ROWS_SQL = f"""
 WITH {_LOADABLE}, {FILE_NAMES}
@@ -110,9 +111,11 @@ UNION ALL SELECT 'movie_directors', * FROM (
 UPSERTED_MOVIES_SQL = f"""
 WITH {_LOADABLE},
 agreed AS (
-    SELECT * FROM (SELECT DISTINCT * FROM loadable) QUALIFY count(*) OVER (PARTITION BY movie_id) = 1
+    SELECT * FROM (SELECT DISTINCT * FROM loadable)
+    QUALIFY count(*) OVER (PARTITION BY movie_id) = 1
 )
-SELECT *, if(movie_id IN (SELECT movie_id FROM movies), 'updated', 'inserted') AS outcome FROM agreed
+SELECT *, if(movie_id IN (SELECT movie_id FROM movies), 'updated', 'inserted') AS outcome
+FROM agreed
 UNION ALL
 SELECT *, 'untouched' FROM movies ANTI JOIN agreed USING (movie_id)"""
 

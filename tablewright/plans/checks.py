@@ -53,11 +53,11 @@ def repeated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     return union_all(
         constraints.repeated_values(tables.read(spec.name), columns).select(
-            F.lit(name).alias("check_name"),
-            F.concat_ws("|", *(F.col(column).cast("string") for column in columns)).alias("key_text"),
+            F.lit(check).alias("check_name"),
+            F.concat_ws("|", *(F.col(name).cast("string") for name in columns)).alias("key_text"),
             "row_count",
         )
-        for name, (spec, columns) in UNIQUE_CONSTRAINTS.items()
+        for check, (spec, columns) in UNIQUE_CONSTRAINTS.items()
     )
 
 

@@ -17,7 +17,8 @@ SELECT check_name, movie_id, genre,
         AS problem,
     count(*) AS row_count
 FROM (
-    SELECT 'movie_genre' AS check_name, movie_id, {items("movies_raw.genre")} AS genre FROM movies_raw
+    SELECT 'movie_genre' AS check_name, movie_id, {items("movies_raw.genre")} AS genre
+    FROM movies_raw
     UNION ALL SELECT 'movie_genre', movie_id, NULL FROM movies_raw WHERE genre IS NULL
     UNION ALL SELECT 'movie', movie_id, NULL FROM movies_raw
 )
@@ -114,7 +115,8 @@ reach(customer_id, reached) AS (
     UNION
     SELECT customer_id, steps.reached FROM reach JOIN steps ON origin = reach.reached
 )
-SELECT customer_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY customer_id"""
+SELECT customer_id, min(reached) AS group_id, count(*) AS group_size
+FROM reach GROUP BY customer_id"""
 
 DIRECTOR_NAME_VARIANTS_SQL = """
 WITH spelled AS (

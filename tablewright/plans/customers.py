@@ -92,18 +92,19 @@ def preview_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     upserts = read_table(spark, data_dir, CUSTOMER_CHANGES).where(
         "operation = 'UPSERT' AND customer_id IS NOT NULL"
     )
-    source = last_per_key(upserts.select(*CUSTOMER_LIST.columns, "change_id"), [_KEY], ["change_id"])
+    source = last_per_key(upserts.drop("changed_at", "operation"), [_KEY], ["change_id"])
     preview = writes.preview_upsert(read_table(spark, data_dir, CUSTOMER_LIST), source, [_KEY])
     changed = join_items("changed_columns").alias("changed_columns")
     return preview.select(_KEY, "change_id", "outcome", changed, "erased")
 
 
-def clean_segments(spark: SparkSession, data_dir: str, at: datetime = MAINTENANCE_TIME) -> DataFrame:
+def clean_segments(
+    spark: SparkSession, data_dir: str, at: datetime = MAINTENANCE_TIME
+) -> DataFrame:
     """Trim every segment and erase the placeholders among them; return the new log entries."""
     with working_copy(spark, data_dir, CUSTOMER_LIST, AUDIT_LOG).publish() as publication:
-        audit.update_where(
-            publication, AUDITED_CUSTOMERS, F.isnotnull("segment"), {"segment": cleaned("segment")}, at
-        )
+        assignments = {"segment": cleaned("segment")}
+        audit.update_where(publication, AUDITED_CUSTOMERS, F.isnotnull("segment"), assignments, at)
     return _new_entries(publication, _KEY_TEXT)
 
 
@@ -128,7 +129,9 @@ def backfill_log(spark: SparkSession, data_dir: str, at: datetime = MAINTENANCE_
     return _new_entries(publication, _KEY_TEXT)
 
 
-def restore_deleted(spark: SparkSession, data_dir: str, at: datetime = MAINTENANCE_TIME) -> DataFrame:
+def restore_deleted(
+    spark: SparkSession, data_dir: str, at: datetime = MAINTENANCE_TIME
+) -> DataFrame:
     """Bring deleted customers back from their last logged image; return the restored rows."""
     with working_copy(spark, data_dir, CUSTOMER_LIST, AUDIT_LOG).publish() as publication:
         audit.restore_deleted(publication, AUDITED_CUSTOMERS, at)

@@ -17,7 +17,8 @@ _NUMBER = integer("customer_id")
 _UNIQUE_FILES = f"""{positional_rows("customers", CUSTOMER_LIST.columns)},
 accepted AS (
     SELECT * FROM delivered WHERE file_id IN (
-        SELECT file_id FROM delivered GROUP BY 1 HAVING count(DISTINCT customer_id) = count(customer_id)
+        SELECT file_id FROM delivered GROUP BY 1
+        HAVING count(DISTINCT customer_id) = count(customer_id)
     )
 )"""
 
@@ -28,7 +29,8 @@ SELECT {_LAST_LOG_ID} + row_number() OVER (ORDER BY r.customer_id) AS log_id,
     r.customer_id AS customer_key, {integer("r.customer_id")} AS customer_id,
     '{operation}' AS operation_type, old_data, new_data, TIMESTAMP '2026-02-01' AS logged_at
 FROM (
-    SELECT customer_id, CAST({old_data} AS VARCHAR) AS old_data, CAST({new_data} AS VARCHAR) AS new_data
+    SELECT customer_id, CAST({old_data} AS VARCHAR) AS old_data,
+        CAST({new_data} AS VARCHAR) AS new_data
     FROM ({rows}) WHERE {_NUMBER} IS NOT NULL
 ) r"""
 
@@ -87,7 +89,9 @@ FROM walk JOIN changes USING (customer_key, step) WHERE acted"""
 LATEST_CHANGES = f"""
 latest AS (
     SELECT * FROM customer_changes WHERE customer_id IS NOT NULL AND {KNOWN_OPERATION}
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC
+    ) = 1
 )"""
 
 MERGED_CUSTOMERS_SQL = f"""
@@ -104,8 +108,12 @@ QUALIFY customer_id IS NULL OR change_id = min(change_id) OVER (PARTITION BY cus
 UNION ALL
 SELECT *, NULL FROM customer_master"""
 
-_CHANGED = ", ".join(f"if(s.{c} IS DISTINCT FROM t.{c}, '{c}', NULL)" for c in CUSTOMER_LIST.columns)
-_ERASED = " + ".join(f"(s.{c} IS NULL AND t.{c} IS NOT NULL)::INTEGER" for c in CUSTOMER_LIST.columns)
+_CHANGED = ", ".join(
+    f"if(s.{c} IS DISTINCT FROM t.{c}, '{c}', NULL)" for c in CUSTOMER_LIST.columns
+)
+_ERASED = " + ".join(
+    f"(s.{c} IS NULL AND t.{c} IS NOT NULL)::INTEGER" for c in CUSTOMER_LIST.columns
+)
 
 UPSERT_PREVIEW_SQL = f"""
 SELECT s.customer_id, change_id,
@@ -162,7 +170,9 @@ BACKFILL_ENTRIES_SQL = _maintenance_entries(
     "INSERT",
     "NULL",
     customer_image(),
-    f"SELECT * FROM customer_master WHERE {_NUMBER} NOT IN (SELECT customer_id FROM customer_audit_log)",
+    f"""
+    SELECT * FROM customer_master
+    WHERE {_NUMBER} NOT IN (SELECT customer_id FROM customer_audit_log)""",
 )
 
 RESTORED_CUSTOMERS_SQL = f"""

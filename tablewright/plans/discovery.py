@@ -133,7 +133,7 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_customer_places(publication: Publication, customers: DataFrame) -> None:
-    """Store a customer list as ``customers``, ``cities`` and ``states``; fail if that loses anything."""
+    """Store a customer list as ``customers``, ``cities`` and ``states``; fail on any loss."""
     places, residents = split_off(customers, ["city", "state", "country"], "city_id")
     publication.replace("customers", residents)
     states, cities = split_off(places, ["state", "country"], "state_id")
@@ -162,9 +162,8 @@ def decompose_flat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise both flat tables by what their data shows; return one row per written table."""
     tables = open_tables(spark, data_dir)
     with working_copy(spark, data_dir).publish() as publication:
-        parts = concurrently(
-            spark, [partial(decompose, publication, name, tables.read(name)) for name in FLAT_TABLES]
-        )
+        jobs = [partial(decompose, publication, name, tables.read(name)) for name in FLAT_TABLES]
+        parts = concurrently(spark, jobs)
     return union_all(labelled(rows, source_table=name) for name, rows in zip(FLAT_TABLES, parts))
 
 

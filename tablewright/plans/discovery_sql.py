@@ -101,7 +101,8 @@ FROM (
     )
     SELECT list_where({columns}, picks) AS chosen FROM unique_subsets whole
     WHERE NOT EXISTS (
-        FROM unique_subsets part WHERE part.mask <> whole.mask AND part.mask & whole.mask = part.mask
+        FROM unique_subsets part
+        WHERE part.mask <> whole.mask AND part.mask & whole.mask = part.mask
     )
 )"""
     for table, columns in _MODELLED_COLUMNS.items()
@@ -109,7 +110,8 @@ FROM (
 
 CITIES_SQL = """
 SELECT city, state, country,
-    row_number() OVER (ORDER BY city NULLS FIRST, state NULLS FIRST, country NULLS FIRST) AS city_id,
+    row_number() OVER (ORDER BY city NULLS FIRST, state NULLS FIRST, country NULLS FIRST)
+        AS city_id,
     dense_rank() OVER (ORDER BY state NULLS FIRST, country NULLS FIRST) AS state_id,
     count(*) AS customers
 FROM customer_master GROUP BY city, state, country"""

@@ -48,7 +48,8 @@ def _import_customers(publication: Publication, delivery: Delivery) -> None:
 
 
 def _upsert_customers(publication: Publication, delivery: Delivery) -> None:
-    spec = TableSpec.like(CUSTOMER_TABLE, publication.read(CUSTOMER_TABLE).schema, CUSTOMER_LIST.key)
+    imported = publication.read(CUSTOMER_TABLE)
+    spec = TableSpec.like(CUSTOMER_TABLE, imported.schema, CUSTOMER_LIST.key)
     upsert_files(publication, spec, delivery.customer_files, log=LOG_TABLE)
 
 
@@ -90,7 +91,7 @@ def run_full_load(
 
 
 def output_counts(tables: Snapshot) -> DataFrame:
-    """The ``row_count`` of each table of a finished load, and of the report as read from its files."""
+    """The ``row_count`` of each table of a finished load, and of its exported report."""
     names = [CUSTOMER_TABLE, LOG_TABLE, *(spec.name for spec in RENTAL_MODEL)]
     outputs = {name: tables.read(name) for name in names}
     outputs["report"] = read_report_files(tables.spark, tables.exports[REPORT])

@@ -93,8 +93,9 @@ files AS (
 ),
 checked AS (
     SELECT *, CASE WHEN NOT is_sound THEN 'malformed'
-        WHEN row_number() OVER (PARTITION BY target_table, is_sound ORDER BY received_at, file_id) = 1
-            THEN 'created'
+        WHEN row_number() OVER (
+            PARTITION BY target_table, is_sound ORDER BY received_at, file_id
+        ) = 1 THEN 'created'
         WHEN drop_if_exists THEN 'replaced' ELSE 'exists'
     END AS status
     FROM files
@@ -120,7 +121,8 @@ accepted AS (
     SELECT * EXCLUDE (given) FROM typed WHERE file_id IN (
         SELECT file_id FROM typed GROUP BY file_id
         HAVING count(DISTINCT rental_id) = count(*) AND count(rental_date) = count(*)
-            AND sum(given) = 2 * count(*) + count(customer_id) + count(movie_id) + count(return_date)
+            AND sum(given)
+                = 2 * count(*) + count(customer_id) + count(movie_id) + count(return_date)
     )
 )"""
 
@@ -155,7 +157,8 @@ typed AS (
     SELECT feed, file_id, record_no,
         [{integer("field")} FOR field IN fields[1:3]] AS ids,
         [{day("field")} FOR field IN fields[4:5]] AS days,
-        CASE feed WHEN 'customers' THEN fields[1] WHEN 'rentals' THEN ids[1]::VARCHAR END AS row_key,
+        CASE feed WHEN 'customers' THEN fields[1] WHEN 'rentals' THEN ids[1]::VARCHAR END
+            AS row_key,
         CASE WHEN fields IS NULL THEN 'broken_quoting'
             WHEN len(fields) <> width THEN 'field_count'
             WHEN feed <> 'rentals' THEN NULL

@@ -142,7 +142,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 
 def stored_layout(spark: SparkSession, data_dir: str, spec: TableSpec) -> TableSpec:
-    """The declared constraints, on the column order and types that the table's files really have."""
+    """The declared constraints, on the column order and types of the table's files."""
     (path,) = open_tables(spark, data_dir).stored(spec.name).paths
     return spec.with_layout(spark.read.parquet(literal_path(path)).schema)
 

@@ -91,7 +91,7 @@ def report_rows(groups: DataFrame, credits: DataFrame, keys_like: DataFrame) ->
 
 
 def export_report(tables: Snapshot, output: str, single_file: bool = False) -> str:
-    """Publish the report as CSV under ``output``, in place of an earlier export; return its folder."""
+    """Publish the report as CSV under ``output``, in place of the last; return its folder."""
     with Warehouse(tables.spark, output).publish() as publication:
         return csv_export.export_csv(
             publication, REPORT, build_report(tables), single_file=single_file
@@ -126,7 +126,7 @@ def exported_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the report by month, refresh the latest month for late rows, and return the manifest."""
+    """Export the report by month, refresh the latest month, and return the manifest."""
     report = build_report(open_tables(spark, data_dir))
     warehouse = working_copy(spark, data_dir)
     with warehouse.publish() as publication:
@@ -147,7 +147,9 @@ def report_from_movie_file(spark: SparkSession, data_dir: str) -> DataFrame:
         rentals = publication.read(RENTALS.name).where("movie_id IS NOT NULL")
         movies = publication.read(MOVIES.name).select("movie_id")
         unknown = lookup(rentals, movies, "movie_id", "left_anti").select(RENTALS.columns)
-        publication.append(quarantine_of(RENTALS.name), unknown.withColumn(REASON, F.lit("no_movie")))
+        publication.append(
+            quarantine_of(RENTALS.name), unknown.withColumn(REASON, F.lit("no_movie"))
+        )
         publication.replace(REPORT, build_report(publication))
         csv_export.export_csv(publication, REPORT, publication.read(REPORT))
     return warehouse.read(REPORT)
@@ -220,4 +222,5 @@ def merged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_customer(rentals: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
-    return lookup(rentals, accounts.select("customer_id", "customer_name", "age"), "customer_id", how)
+    customers = accounts.select("customer_id", "customer_name", "age")
+    return lookup(rentals, customers, "customer_id", how)

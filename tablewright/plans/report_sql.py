@@ -4,11 +4,12 @@ from tablewright.plans.catalog_sql import FLAT_CATALOG_SQL, LOADED_CATALOG, STOR
 
 
 def report_over(rentals: str, accounts: str, movies: str) -> str:
-    """The report as one plain grouping of all matches, given ``genre_links`` and ``director_links``."""
+    """The report as a plain grouping, given ``genre_links`` and ``director_links``."""
     return f"""
 SELECT * EXCLUDE (movie_id) FROM (
     SELECT movie_id, title AS movie_title, release_date, director_links.name AS director_name,
-        customer_name, age, string_agg(genre_links.name, ', ' ORDER BY genre_links.name) AS genre_names,
+        customer_name, age,
+            string_agg(genre_links.name, ', ' ORDER BY genre_links.name) AS genre_names,
         rental_date, return_date
     FROM {rentals} JOIN {accounts} USING (customer_id) JOIN {movies} USING (movie_id)
         JOIN director_links USING (movie_id) JOIN genre_links USING (movie_id)

@@ -44,14 +44,15 @@ def by_position(columns: Sequence[str]) -> str:
 
 
 def csv_records(delimiter: str = "delimiter", feed: str | None = None) -> str:
-    """The CTE ``records``: ``file_id``, ``record_no``, ``raw_record`` and ``fields`` (null if broken).
+    """The CTE ``records``: ``file_id``, ``record_no``, ``raw_record`` and ``fields``.
 
     Lines are joined while the quotes so far are odd in number. The first record that is not sound
     takes the rest of its file.
     """
     return rf"""
 lines AS (
-    SELECT file_id, {delimiter} AS sep, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    SELECT file_id, {delimiter} AS sep, unnest(parts) AS line,
+        generate_subscripts(parts, 1) AS line_no
     FROM (SELECT *, regexp_extract_all(content, '[^\n]*\n|[^\n]+') AS parts FROM csv_files)
     WHERE length({delimiter}) = 1 AND {f"feed = '{feed}'" if feed else "true"}
 ),
@@ -64,7 +65,8 @@ quoted_lines AS (
 chunks AS (
     SELECT file_id, sep, first_line, string_agg(line, '' ORDER BY line_no) AS chunk,
         regexp_replace(chunk, '\r?\n$', '') AS body,
-        printf('("(?:[^"]|"")*"|[^"\x{{%x}}]*)\x{{%x}}', unicode(sep), unicode(sep)) AS field_pattern,
+        printf('("(?:[^"]|"")*"|[^"\x{{%x}}]*)\x{{%x}}', unicode(sep), unicode(sep))
+            AS field_pattern,
         regexp_full_match(body || sep, '(?:' || field_pattern || ')+') AS is_sound
     FROM (
         SELECT *, max(line_no) FILTER (WHERE quotes_before % 2 = 0)
@@ -76,10 +78,12 @@ chunks AS (
 breaks AS (SELECT file_id, min(first_line) AS broken_at FROM chunks WHERE NOT is_sound GROUP BY 1),
 records AS (
     SELECT file_id, raw_record, fields,
-        CAST(row_number() OVER (PARTITION BY file_id ORDER BY first_line) - 1 AS INTEGER) AS record_no
+        CAST(row_number() OVER (PARTITION BY file_id ORDER BY first_line) - 1 AS INTEGER)
+            AS record_no
     FROM (
         SELECT file_id, first_line, body AS raw_record, [
-            CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
+            CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                ELSE nullif(field, '') END
             FOR field IN regexp_extract_all(body || sep, field_pattern, 1)
         ] AS fields
         FROM chunks LEFT JOIN breaks USING (file_id)

@@ -115,7 +115,8 @@ def open_rentals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     daily = materialize(
         events.groupBy("calendar_date").agg(
-            F.expr("count_if(is_return = 0) AS rented"), F.expr("count_if(is_return = 1) AS returned")
+            F.expr("count_if(is_return = 0) AS rented"),
+            F.expr("count_if(is_return = 1) AS returned"),
         )
     )
     calendar = daily.where("rented > 0").selectExpr(
@@ -188,7 +189,9 @@ def days_out_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("rental_count"),
             F.percentile_approx("days", shares, _PERCENTILE_ACCURACY).alias("days"),
         )
-        .select("*", F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "days")).alias("pct", "days_out"))
+        .select(
+            "*", F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "days")).alias("pct", "days_out")
+        )
         .select("rating", "pct", "rental_count", "days_out")
     )
 

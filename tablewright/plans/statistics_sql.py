@@ -21,7 +21,7 @@ WHERE rental_date IS NOT NULL GROUP BY 1, 2"""
 TOP_DIRECTORS_SQL = f"""
 WITH {_NAMES}
 SELECT genre_name,
-    CAST(row_number() OVER (PARTITION BY genre_name ORDER BY count(*) DESC, director_name) AS INTEGER)
+    row_number() OVER (PARTITION BY genre_name ORDER BY count(*) DESC, director_name)::INTEGER
         AS place,
     director_name, count(*) AS rental_count, count(DISTINCT movie_id) AS movie_count
 FROM rentals JOIN genre_names USING (movie_id) JOIN director_names USING (movie_id)

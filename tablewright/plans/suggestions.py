@@ -78,7 +78,7 @@ def store_genre_suggestions(publication: Publication, raw: DataFrame) -> None:
 
 
 def store_recommendations(publication: Publication, until: date = EVALUATION_START) -> None:
-    """Recommend movies from the rentals before ``until``, and count the hits among the later ones."""
+    """Recommend movies from the rentals before ``until``, and count the hits in later ones."""
     rentals = publication.read(RENTALS.name).where("rental_date IS NOT NULL")
     known = rentals
     for reference in RENTALS.references:

@@ -148,5 +148,7 @@ def _writer(rows: DataFrame, delimiter: str) -> DataFrameWriter:
     csv_syntax.require_delimiter(delimiter)
     columns = [name for name in rows.columns if name != MONTH_FOLDER]
     if len(columns) == 1 and not rows.where(~all_present(columns)).isEmpty():
-        raise CsvFormatError("A null in the only column would be an empty line, which is no record.")
+        raise CsvFormatError(
+            "A null in the only column would be an empty line, which is no record."
+        )
     return rows.write.options(sep=delimiter, **_DIALECT)

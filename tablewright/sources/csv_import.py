@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
 
 
 def import_inbox(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Import every delivered file with its own ``table_name``, ``delimiter`` and ``drop_if_exists``.
+    """Import each file with its own ``table_name``, ``delimiter`` and ``drop_if_exists``.
 
     The outcome is that of importing them one by one in order of arrival, but it is worked out
     first, so only each table's last import is written. Returns one row per file: its
@@ -143,7 +143,7 @@ def _common_header(records: DataFrame, path: str) -> list[str]:
 
 
 def _outcomes(checked: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
-    """Each file's status, from two facts per table: its first sound file and its last replacement."""
+    """Each file's status, from its table's first sound file and last replacement."""
     target = F.col("target_table")
     checked = checked.withColumns(
         {
@@ -195,4 +195,5 @@ def _store_files(
     folders = publication.write_groups("imports", rows, "_file")
     for file_id, table in tables.items():
         folder = folders.get(hashlib.sha256(str(file_id).encode()).hexdigest())
-        publication.attach(table, [folder] if folder else [], TableSpec.of_text(table, header).schema)
+        schema = TableSpec.of_text(table, header).schema
+        publication.attach(table, [folder] if folder else [], schema)

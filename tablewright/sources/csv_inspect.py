@@ -36,7 +36,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
 
 
 def assess_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """All delivered files with their layout; ``reason`` may also be ``bad_delimiter`` or ``no_header``."""
+    """All files with their layout; ``reason`` may also be ``bad_delimiter`` or ``no_header``."""
     reason = F.when(~csv_syntax.is_delimiter(F.col("delimiter")), "bad_delimiter").when(
         F.isnull("row_count"), "no_header"
     )
@@ -113,7 +113,9 @@ def file_cells(files: DataFrame) -> DataFrame:
     headers = file_layouts(records).where(F.isnull(REASON)).select("file_id", "header")
     return (
         lookup(records.where("record_no > 0"), materialize(headers), "file_id")
-        .selectExpr("file_id", "record_no", "posexplode(arrays_zip(header, fields)) AS (index, cell)")
+        .selectExpr(
+            "file_id", "record_no", "posexplode(arrays_zip(header, fields)) AS (index, cell)"
+        )
         .selectExpr(
             "file_id",
             "record_no",

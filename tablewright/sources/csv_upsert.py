@@ -80,7 +80,10 @@ def upsert_records(
     row = struct_of(neutral.columns).cast(spec.schema).alias("row")
     if log is not None:
         writes = load.rows.select(
-            F.lit("UPSERT").alias("operation"), F.col("received_at").alias("logged_at"), "file_id", row
+            F.lit("UPSERT").alias("operation"),
+            F.col("received_at").alias("logged_at"),
+            "file_id",
+            row,
         )
         audited = AuditedTable(spec.name, spec.key[0], log)
         apply_writes(publication, audited, writes, ["logged_at", "file_id"])

@@ -178,7 +178,7 @@ class Publication(Snapshot):
         return bool(found)
 
     def define_view(self, name: str, query: str) -> None:
-        """Create or replace a view: Spark SQL that names tables as ``{table}``, run on each read."""
+        """Create or replace a view: Spark SQL with tables as ``{table}``, run on each read."""
         if name in self.tables:
             raise TableExistsError(f'"{name}" is a table.')
         self.views[name] = query

@@ -60,7 +60,9 @@ def maintain_hourly_counts(feed: DataFrame, warehouse: Warehouse) -> DataStreamW
     sightings = feed.select(
         hour_start("changed_at").alias("hour_start"),
         "operation",
-        F.expr("explode(map('change', string(change_id), 'customer', customer_id)) AS (kind, seen)"),
+        F.expr(
+            "explode(map('change', string(change_id), 'customer', customer_id)) AS (kind, seen)"
+        ),
     )
     counts = (
         sightings.where("seen IS NOT NULL")

@@ -64,7 +64,8 @@ def maintain_report(rentals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         totals = arrived.join(grown, "_group", "left").selectExpr(
             "_group.*", "rental_count + coalesce(earlier, 0) AS rental_count"
         )
-        swap_rows(publication, REPORT, grown.select("_group.*"), report_rows(totals, credits, batch))
+        rows = report_rows(totals, credits, keys_like=batch)
+        swap_rows(publication, REPORT, grown.select("_group.*"), rows)
 
     return publish_batches(rentals, warehouse, REPORT, write)
 

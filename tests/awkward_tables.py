@@ -24,6 +24,7 @@ SKIPPED_HOUR = datetime(2025, 3, 30, 2, 30)
 _CUSTOMERS = ",".join(CUSTOMER_LIST.columns)
 _RENTALS = ",".join(RENTALS.columns)
 _MOVIES = ",".join(MOVIE_FILE.columns)
+_LONG_FIELD = '"' + '""x\r\n' * 20_000 + '"'
 
 
 def customer(key, name="Ann", gender="F", segment="Home", place=("Nord", "Aby", "Lake"), age="30"):
@@ -72,7 +73,7 @@ _FILES = [
     ("r.csv", "rentals", None, ",", f"{_RENTALS}\n904,77,1,2024-01-01,\n905,1,1,2024-01-01,\n"),
     ("r.csv", "rentals", None, ",", f"{_RENTALS}\n\"906\n\",1,1,2024-01-01,\n"),
     ("r.csv", "rentals", None, ",", "movie_id,customer_id,rental_id,rental_date,return_date\n"),
-    ("m.csv", "movies", None, ",", f"{_MOVIES}\n{',' * 16}\n1,\"{'""x\r\n' * 20_000}\"{',' * 15}\n"),
+    ("m.csv", "movies", None, ",", f"{_MOVIES}\n{',' * 16}\n1,{_LONG_FIELD}{',' * 15}\n"),
 ]
 
 _CHANGES = [
@@ -115,7 +116,12 @@ _ENTRIES = [
     (77, "UPDATE", "{'customer_id':'77'}", '{"customer_id":"77"'),
     (78, "UPDATE", "{}", image(None)),
     *[
-        (5, "UPDATE", image("5", f"v{step // 3}"), None if step % 7 == 0 else image("5", f"v{step // 2}"))
+        (
+            5,
+            "UPDATE",
+            image("5", f"v{step // 3}"),
+            None if step % 7 == 0 else image("5", f"v{step // 2}"),
+        )
         for step in range(30)
     ],
 ]
@@ -191,7 +197,9 @@ ROWS: dict[str, list[Sequence]] = {
         (9, "N/A"),
         (2**40, "A. Vael"),
     ],
-    "movie_genres": [(1, 1), (1, 9), (1, 5), (1, 6), (2, 2), (4, 3), (4, 1), (5, 77), (6, 1), (88, 3)],
+    "movie_genres": [
+        (1, 1), (1, 9), (1, 5), (1, 6), (2, 2), (4, 3), (4, 1), (5, 77), (6, 1), (88, 3)
+    ],
     "movie_directors": [(1, 1), (1, 2), (1, 3), (2, 7), (4, 1), (5, 1), (6, 77), (88, 1)],
     "rental_customers": [
         (1, "Ann", "F", 30, "01-2", " A@example.com"),
@@ -200,7 +208,10 @@ ROWS: dict[str, list[Sequence]] = {
         (4, "", "MF", None, "", "N/A"),
         (5, "", None, None, "9" * 21, "N/A"),
         (6, "Idle", None, None, None, None),
-        *[(20 + n, "Chain", "M", n, str(100 + n // 2), f"{(n + 1) // 2}@example.com") for n in range(20)],
+        *[
+            (20 + n, "Chain", "M", n, str(100 + n // 2), f"{(n + 1) // 2}@example.com")
+            for n in range(20)
+        ],
     ],
     "rentals": [
         (n + 1, *row)

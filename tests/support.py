@@ -10,6 +10,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from hypothesis import HealthCheck, Phase
+from hypothesis import settings as hypothesis_settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,16 @@ from tablewright import Warehouse
 from tablewright.operators.skew import MIN_SLICE_ROWS_SETTING
 from tablewright.plans.model import ALL_TABLES, INBOX
 
+# Each example is a Spark job, so there are few of them, and each holds many cases.
+FEW_LARGE_EXAMPLES = hypothesis_settings(
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+
 AS_IF_LARGE = {
     MIN_SLICE_ROWS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,23 +1,25 @@
 """Audited writes keep table and log in step, and the log gives the table back."""
 
-import json
-import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright import ConstraintError, TableSpec
+from tablewright import ConstraintError
 from tablewright.operators import audit, changes
 from tablewright.sources.csv_upsert import upsert_csv, upsert_files
+from tests.feeds import (
+    FEED_SCHEMA,
+    SPEC,
+    START,
+    STORED,
+    TABLE,
+    apply_one_by_one,
+    entries,
+    random_feed,
+)
 from tests.support import bag, frame, inbox, store, text_file
 
-TABLE = audit.AuditedTable("people", "id", log="log")
-SPEC = TableSpec.of_text("people", ["id", "name"], key=["id"])
-FEED_SCHEMA = "change_id long, changed_at timestamp_ntz, operation string, id string, name string"
-START = datetime(2025, 1, 1)
-STORED = [("1", "Ann"), ("01", None), ("x", "Odd")]
-
 
 @pytest.fixture
 def people(spark, warehouse):
@@ -25,38 +27,6 @@ def people(spark, warehouse):
     return warehouse
 
 
-def entries(warehouse):
-    """The log in order, as (number, operation, old row, new row)."""
-
-    def row(image):
-        return image and tuple(json.loads(image).values())
-
-    log = warehouse.read("log").orderBy("log_id").collect()
-    assert [entry.log_id for entry in log] == list(range(1, len(log) + 1))
-    return [(e.id, e.operation_type, row(e.old_data), row(e.new_data)) for e in log]
-
-
-def random_feed(length):
-    """Changes of which half concern one key."""
-    draw = random.Random(length)
-    keys = ["1"] * 6 + ["01", "2", "3", " 4", "x", None]
-    return [
-        (n, START + timedelta(days=n), draw.choice(changes.OPERATIONS), draw.choice(keys), f"v{n}")
-        for n in range(1, length + 1)
-    ]
-
-
-def apply_one_by_one(feed):
-    table, log = {row[0]: row for row in STORED}, []
-    for _, _, operation, key, name in feed:
-        old = table.get(key)
-        if key in ("x", None) or (operation != "UPSERT" and (operation == "INSERT") == bool(old)):
-            continue
-        table[key] = new = None if operation == "DELETE" else (key, name)
-        log.append((int(key), "DELETE" if not new else "UPDATE" if old else "INSERT", old, new))
-    return [row for row in table.values() if row], log
-
-
 def test_a_feed_acts_as_if_applied_row_by_row_and_only_once(spark, people, as_if_large):
     feed = random_feed(300)
     for delivered in (feed[:120], feed + feed[200:], feed):
@@ -65,7 +35,11 @@ def test_a_feed_acts_as_if_applied_row_by_row_and_only_once(spark, people, as_if
     table, log = apply_one_by_one(feed)
     assert bag(people.read("people")) == bag(table)
     assert entries(people) == log
-    refused = [(n, "null_key" if key is None else "not_integer") for n, _, _, key, _ in feed if key in ("x", None)]
+    refused = [
+        (n, "null_key" if key is None else "not_integer")
+        for n, _, _, key, _ in feed
+        if key in ("x", None)
+    ]
     assert bag(people.read("people_refused_changes").select("change_id", "reason")) == bag(refused)
 
 
@@ -77,7 +51,8 @@ def test_a_complete_log_is_unbroken_and_restores_any_past_state(spark, people):
     trail, current = TABLE.trail(people.snapshot()), people.read("people")
     assert trail.chain_breaks().isEmpty()
     assert bag(trail.replay().drop("last_log_id")) == bag(current.where("id != 'x'"))
-    assert bag(trail.as_of(current, START + timedelta(days=25))) == bag(apply_one_by_one(feed[:25])[0])
+    earlier, _ = apply_one_by_one(feed[:25])
+    assert bag(trail.as_of(current, START + timedelta(days=25))) == bag(earlier)
 
 
 def test_a_file_is_logged_once_even_if_it_changes_nothing(spark, people):
@@ -103,7 +78,9 @@ def test_a_key_that_the_log_cannot_take_fails_a_single_upsert(people, tmp_path):
 def test_inserts_updates_and_deletes_are_logged_under_the_old_key(spark, people):
     with people.publish() as publication:
         audit.insert_rows(publication, TABLE, frame(spark, "id int", [(5,)]))
-        audit.update_where(publication, TABLE, F.col("id") == "5", {"id": F.lit(6), "name": F.col("id")})
+        audit.update_where(
+            publication, TABLE, F.col("id") == "5", {"id": F.lit(6), "name": F.col("id")}
+        )
         audit.delete_where(publication, TABLE, F.col("name") != "5")
     assert entries(people) == [
         (5, "INSERT", None, ("5", None)),

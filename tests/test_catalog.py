@@ -22,7 +22,9 @@ MOVIE_ROWS = [
 
 def load(warehouse, rows, **options):
     with warehouse.publish() as publication:
-        catalog.load_catalog(publication, frame(warehouse.spark, MOVIE_FILE.schema, rows), **options)
+        catalog.load_catalog(
+            publication, frame(warehouse.spark, MOVIE_FILE.schema, rows), **options
+        )
 
 
 def sizes(warehouse):
@@ -89,10 +91,13 @@ def test_a_strict_load_publishes_none_of_the_tables(warehouse, row, complaint):
 
 def test_an_id_with_differing_rows_is_not_upserted(spark, warehouse):
     store(warehouse, movies=frame(spark, MOVIES.schema, [(1, "Old", *[None] * 4)]))
-    raw = frame(spark, MOVIE_FILE.schema, [movie("1", "A"), movie("01", "B"), movie("2"), movie("+2")])
+    raw = frame(
+        spark, MOVIE_FILE.schema, [movie("1", "A"), movie("01", "B"), movie("2"), movie("+2")]
+    )
     with pytest.raises(ConstraintError, match="repeated_key"), warehouse.publish() as publication:
         catalog.revise_movies(publication, raw, strict=True)
     with warehouse.publish() as publication:
         assert bag(catalog.revise_movies(publication, raw)) == bag([(2, "inserted")])
-    assert bag(warehouse.read("movies").select("movie_id", "title")) == bag([(1, "Old"), (2, "Kite")])
+    titles = warehouse.read("movies").select("movie_id", "title")
+    assert bag(titles) == bag([(1, "Old"), (2, "Kite")])
     assert bag(warehouse.read("movies_quarantine").select("title")) == bag([("A",), ("B",)])

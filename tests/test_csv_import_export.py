@@ -14,8 +14,7 @@ from tablewright.sources import csv_export, csv_records
 from tablewright.sources.csv_import import import_csv, import_inbox
 from tablewright.sources.csv_load import load_by_name, load_by_position
 from tablewright.sources.csv_records import read_inbox, split_records
-from tests.support import bag, frame, inbox, text_file
-from tests.test_csv_records import FEW_LARGE_EXAMPLES
+from tests.support import FEW_LARGE_EXAMPLES, bag, frame, inbox, text_file
 
 CELLS = st.none() | st.text(' \t\r\n,;"\\#\x00\ufeffaé😀', max_size=6)
 
@@ -76,7 +75,11 @@ def test_a_failed_import_leaves_the_earlier_table(spark, warehouse, tmp_path, co
 def test_an_inbox_stores_the_last_sound_import_of_each_table(spark, warehouse):
     outcomes = import_inbox(warehouse, inbox(spark, ["a\n1\n", "b c,d\n2,\n", "e\n3,4\n"]))
     assert bag(outcomes.select("file_id", "status", "is_live", "reason")) == bag(
-        [(1, "created", False, None), (2, "replaced", True, None), (3, "malformed", False, "field_count")]
+        [
+            (1, "created", False, None),
+            (2, "replaced", True, None),
+            (3, "malformed", False, "field_count"),
+        ]
     )
     assert warehouse.read("customers").collect()[0].asDict() == {"b c": "2", "d": None}
     again = import_inbox(warehouse, inbox(spark, ["z\n"]))
@@ -100,7 +103,9 @@ def test_a_rejected_file_is_listed_with_its_first_fault(spark):
     load = load_by_position(split_records(files), RENTALS)
     assert bag(load.rows) == bag([(1, 1, None, None, date(2024, 1, 1), None)])
     reasons = ["field_count", "broken_quoting", "bad_value", "missing_value", "repeated_key"]
-    assert bag(load.rejected) == bag((file, 2, reason) for file, reason in enumerate(reasons, start=2))
+    assert bag(load.rejected) == bag(
+        (file, 2, reason) for file, reason in enumerate(reasons, start=2)
+    )
 
 
 def test_loading_by_name_ignores_the_order_of_columns(spark):

@@ -1,26 +1,17 @@
 """Both ways of reading CSV records agree with a parser that goes one character at a time."""
 
-from hypothesis import HealthCheck, Phase, given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.sources import csv_records
 from tablewright.sources.csv_records import read_inbox, scan_records, split_records
-from tests.support import bag, inbox, settings, text_file
-
-# Each example is a Spark job, so there are few of them, and each holds many files.
-FEW_LARGE_EXAMPLES = hypothesis_settings(
-    max_examples=5,
-    deadline=None,
-    derandomize=True,
-    database=None,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
+from tests.support import FEW_LARGE_EXAMPLES, bag, inbox, settings, text_file
 
 # Made-up CSV, much of it broken on purpose.
-PIECES = ["a", "é😀", " ", "\\", ",", ",", "\n", "\r\n", "\r", '"', '""', ',"x,\r\n""y""",', '\n"\n\n"\n']
+PIECES = [
+    "a", "é😀", " ", "\\", ",", ",", "\n", "\r\n", "\r", '"', '""', ',"x,\r\n""y""",', '\n"\n\n"\n'
+]
 CONTENTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=60)
 
 
@@ -65,7 +56,9 @@ def test_stored_files_scan_as_by_hand_however_they_are_split(spark, tmp_path_fac
     folder = tmp_path_factory.mktemp("files")
     for number, content in enumerate(contents):
         text_file(folder, str(number), content + "\n")
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"
+    }
     with settings(spark, tiny_splits | {"spark.sql.files.maxPartitionNum": "8"}):
         records = scan_records(spark, str(folder))
     found = [[] for _ in contents]

@@ -19,7 +19,9 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, other_letter in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other_letter)))
+            costs.append(
+                min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other_letter))
+            )
     return costs[-1]
 
 
@@ -39,7 +41,9 @@ def test_minimal_keys_are_those_of_a_full_search(spark, row_count):
 
 def test_name_variants_are_all_pairs_within_one_edit(spark):
     draw = random.Random(1)
-    names = list(dict.fromkeys("".join(draw.choices("aAbé😀", k=draw.randrange(6))) for _ in range(300)))
+    names = list(
+        dict.fromkeys("".join(draw.choices("aAbé😀", k=draw.randrange(6))) for _ in range(300))
+    )
     expected = [
         (first, second, one, other, distance)
         for (first, one), (second, other) in combinations(enumerate(names), 2)
@@ -54,15 +58,24 @@ def test_components_span_long_chains_stars_and_cycles(spark):
     star = [(1000, n) for n in range(1001, 1200)]
     edges = [*chain, *star, (-1, -2), (-2, -3), (-3, -1), (-1, -2), (-9, -9)]
     groups = {}
-    for node, component in connected_components(frame(spark, "source long, target long", edges)).collect():
+    members = connected_components(frame(spark, "source long, target long", edges))
+    for node, component in members.collect():
         groups.setdefault(component, []).append(node)
-    assert sorted(map(sorted, groups.values())) == [[-3, -2, -1], [*range(401)], [*range(1000, 1200)]]
+    expected = [[-3, -2, -1], [*range(401)], [*range(1000, 1200)]]
+    assert sorted(map(sorted, groups.values())) == expected
 
 
 def test_decomposition_finds_lists_and_a_chain_of_near_dependencies(spark, warehouse):
     draw = random.Random(2)
     rows = [
-        (str(n), f"city {n % 20}", f"state {n % 10}", f"land {n % 2}", f"one, {n}", " , ".join(draw.sample("abcde", 2)))
+        (
+            str(n),
+            f"city {n % 20}",
+            f"state {n % 10}",
+            f"land {n % 2}",
+            f"one, {n}",
+            " , ".join(draw.sample("abcde", 2)),
+        )
         for n in range(200)
     ]
     rows += [rows[0], ("200", "city 0", "state 1", "land 1", "", " ,"), (None,) * 6]

@@ -80,7 +80,8 @@ def test_held_out_genres_do_not_affect_any_prediction(spark, warehouse, medium_d
 
 def test_recommendations_are_new_ranked_and_better_than_the_charts(spark, data_dir):
     seen, later, charts = defaultdict(set), set(), Counter()
-    for customer, movie, is_past in bag(run_sql(data_dir, suggestions_sql.KNOWN_RENTALS_SQL)).elements():
+    rentals = bag(run_sql(data_dir, suggestions_sql.KNOWN_RENTALS_SQL))
+    for customer, movie, is_past in rentals.elements():
         if is_past:
             seen[customer].add(movie)
             charts[movie] += 1

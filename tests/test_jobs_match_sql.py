@@ -124,7 +124,7 @@ INPUTS = {
 
 @pytest.fixture(scope="module", params=INPUTS)
 def results(request, spark):
-    """The folder of one input and the selected jobs' results, computed side by side to save time."""
+    """The folder of one input and the selected jobs' results, computed side by side."""
     fixture, values = INPUTS[request.param]
     data_dir = request.getfixturevalue(fixture)
     selected = [

@@ -19,7 +19,9 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def skewed(spark):
     """Half of the rows have the key 7, and a quarter have none."""
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id % 97 END AS key"
-    return materialize(spark.range(ROWS).selectExpr("id", key, "if(id % 301 < 2, id, NULL) AS value"))
+    return materialize(
+        spark.range(ROWS).selectExpr("id", key, "if(id % 301 < 2, id, NULL) AS value")
+    )
 
 
 def largest_task(rows):
@@ -58,7 +60,9 @@ def test_a_timeline_equals_the_plain_window(skewed, as_if_large):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_follow_code_points_whatever_the_layout(spark, as_if_large, partitions):
-    names = [f"{letter}{number}" for letter in ("", " ", "Z", "a", "\uffff", "😀") for number in range(40)]
+    names = [
+        f"{letter}{number}" for letter in ("", " ", "Z", "a", "\uffff", "😀") for number in range(40)
+    ]
     rows = frame(spark, "name string", [(name,) for name in names]).repartition(partitions)
     numbered = Timeline(rows, (), ["name"]).number(rows, "id", after=2**40)
     assert bag(numbered.select("id", "name")) == bag(enumerate(sorted(names), start=2**40 + 1))
@@ -76,7 +80,8 @@ def test_the_first_row_of_a_key_has_nulls_last(spark):
 
 
 def test_a_date_filter_on_the_report_reaches_the_rentals_scan(spark, small_dir, capsys):
-    report.rental_report(spark, small_dir).where("rental_date >= DATE '2025-12-01'").explain("formatted")
+    december = report.rental_report(spark, small_dir).where("rental_date >= DATE '2025-12-01'")
+    december.explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(rental_date,2025-12-01)" in plan
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "email"))

@@ -9,8 +9,16 @@ from tablewright.plans.model import CUSTOMER_CHANGES, INBOX, MOVIE_FILE
 from tablewright.streaming import change_feed, files, results_sql
 from tablewright.streaming.batches import drain, publish_batches
 from tests.awkward_tables import SKIPPED_HOUR, customer, movie
+from tests.feeds import (
+    FEED_SCHEMA,
+    SPEC,
+    STORED,
+    TABLE,
+    apply_one_by_one,
+    entries,
+    random_feed,
+)
 from tests.support import bag, frame, inbox, run_sql, store
-from tests.test_audit import FEED_SCHEMA, SPEC, STORED, TABLE, apply_one_by_one, entries, random_feed
 
 
 @pytest.fixture
@@ -36,7 +44,9 @@ def test_a_batch_that_comes_again_is_not_stored_again(spark, warehouse, arrivals
         if len(attempts) == 1:
             raise RuntimeError("made to fail")
 
-    writer = publish_batches(spark.readStream.schema("id long").parquet(arrivals), warehouse, "t", write)
+    writer = publish_batches(
+        spark.readStream.schema("id long").parquet(arrivals), warehouse, "t", write
+    )
     spark.range(3).write.mode("append").parquet(arrivals)
     with pytest.raises(StreamingQueryException):
         drain(writer)

@@ -30,7 +30,8 @@ def test_a_name_is_created_kept_replaced_and_dropped(spark, warehouse):
         assert publication.store("t", spark.range(9), "keep") == "kept"
     assert warehouse.version() == 1
     with warehouse.publish() as publication:
-        assert publication.store("t", publication.read("t").where("id > 0"), "replace") == "replaced"
+        from_itself = publication.read("t").where("id > 0")
+        assert publication.store("t", from_itself, "replace") == "replaced"
     assert bag(warehouse.read("t")) == bag([(1,), (2,)])
     with warehouse.publish() as publication:
         assert publication.drop("t") and not publication.drop("t", missing_ok=True)

@@ -60,7 +60,9 @@ def test_a_large_table_has_only_its_affected_files_rewritten(spark, warehouse, a
     store(warehouse, t=spark.range(0, 400, numPartitions=4).withColumn("v", F.lit("old")))
     files = set(warehouse.read("t").inputFiles())
     with warehouse.publish() as publication:
-        writes.upsert(publication, "t", ["id"], frame(spark, "id long, v string", [(5, "new"), (900, "new")]))
+        writes.upsert(
+            publication, "t", ["id"], frame(spark, "id long, v string", [(5, "new"), (900, "new")])
+        )
         writes.swap_rows_where(publication, "t", F.col("id") == 399)
     assert len(files & set(warehouse.read("t").inputFiles())) == 2
     expected = [(n, "new" if n in (5, 900) else "old") for n in [*range(399), 900]]
@@ -85,7 +87,9 @@ def test_an_append_fills_omitted_columns_and_generates_ids(spark, warehouse):
     spec = TableSpec("t", fields, key=("id",))
     store(warehouse, t=frame(spark, spec.schema, [(40, 1, "old")]))
     with warehouse.publish() as publication:
-        writes.append_with_defaults(publication, spec, frame(spark, "age string", [("7",), ("7",), ("x",)]))
+        writes.append_with_defaults(
+            publication, spec, frame(spark, "age string", [("7",), ("7",), ("x",)])
+        )
         writes.append_with_defaults(publication, spec, frame(spark, "shop string", [(None,)]))
     expected = [(40, 1, "old"), (41, 7, "main"), (42, 7, "main"), (43, None, None)]
     assert bag(warehouse.read("t")) == bag(expected)
@@ -119,13 +123,16 @@ def test_a_delete_cascades_unless_a_rental_blocks_it(spark, awkward_dir):
     warehouse = working_copy(spark, awkward_dir, *RENTAL_MODEL)
     before = warehouse.snapshot()
     with pytest.raises(ConstraintError, match="rentals"), warehouse.publish() as publication:
-        delete_rows(publication, RENTAL_MODEL, {"movies": frame(spark, "movie_id long", [(1,), (4,)])})
+        delete_rows(
+            publication, RENTAL_MODEL, {"movies": frame(spark, "movie_id long", [(1,), (4,)])}
+        )
     assert warehouse.version() == 1
     with warehouse.publish() as publication:
         accounts.carry_out_delete_requests(publication)
     for table in ("movies", "movie_genres", "movie_directors"):
         assert bag(warehouse.read(table)) == bag(before.read(table).where("movie_id != 4"))
-    assert bag(warehouse.read(ACCOUNTS.name).select("customer_id")) == bag((n,) for n in range(1, 6))
+    remaining = warehouse.read(ACCOUNTS.name).select("customer_id")
+    assert bag(remaining) == bag((n,) for n in range(1, 6))
     assert bag(warehouse.read("rentals")) == bag(before.read("rentals"))
 
 
