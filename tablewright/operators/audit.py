@@ -22,7 +22,7 @@ from tablewright.functions.images import to_image
 from tablewright.operators.constraints import REASON, require_unique
 from tablewright.operators.history import AuditTrail
 from tablewright.operators.ordering import Timeline
-from tablewright.operators.probing import absent_from
+from tablewright.operators.probing import absent_from, keys_near
 from tablewright.operators.skew import lookup, measured
 from tablewright.operators.writes import append_numbered, quarantine_of, swap_rows_where
 from tablewright.schema import Field, TableSpec
@@ -110,7 +110,8 @@ def insert_rows(
     inserted = materialize(_loggable(publication, table, complete))
     publication.append(table.name, inserted)
     log_changes(publication, table, _as_inserts(inserted, stored.columns, at))
-    require_unique(publication.read(table.name), [table.key], table.name)
+    rivals = keys_near(publication.read(table.name), inserted, [table.key])
+    require_unique(rivals, [table.key], table.name)
 
 
 def update_where(

@@ -20,7 +20,7 @@ from tablewright.functions.columns import (
     union_all,
 )
 from tablewright.operators.audit import AuditedTable, log_changes
-from tablewright.operators.constraints import REASON
+from tablewright.operators.constraints import REASON, keeping_unique
 from tablewright.operators.ordering import Timeline, last_per_key
 from tablewright.operators.writes import swap_rows, upsert
 from tablewright.sources.scratch import materialize
@@ -58,7 +58,8 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
         F.col("changed_at").alias("logged_at"),
         struct_of(publication.stored(table.name).columns).alias("row"),
     )
-    apply_writes(publication, table, writes, ["change_id"])
+    with keeping_unique(publication, table.name, [table.key]):
+        apply_writes(publication, table, writes, ["change_id"])
     if highest is not None:
         publication.marks[mark] = highest
 

@@ -6,7 +6,9 @@ reason why it cannot be stored, and `require_none` turns any violation into an e
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from tablewright.operators.profiling import cells, measure_columns
 from tablewright.operators.skew import flag_matches, measured
 from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.session import concurrently, fits_broadcast
-from tablewright.sources.warehouse import Snapshot
+from tablewright.sources.warehouse import Publication, Snapshot
 
 REASON = "reason"
 
@@ -45,6 +47,18 @@ def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
     require_none(repeated, f'"{table}" is not unique on {", ".join(key)}')
 
 
+@contextmanager
+def keeping_unique(publication: Publication, table: str, key: Sequence[str]) -> Iterator[None]:
+    """Wrap a write that needs the table to be unique on ``key`` and leaves it so.
+
+    The table is checked before the first such write, and again only after another kind of write.
+    """
+    if publication.stored(table).unique_on != list(key):
+        publication.require(partial(require_unique, publication.read(table), key, table))
+    yield
+    publication.vouch_unique(table, key)
+
+
 def require_same_rows(expected: DataFrame, found: DataFrame, message: str) -> None:
     """Raise unless both hold the same bag of rows.
 

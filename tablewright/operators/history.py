@@ -21,7 +21,6 @@ from tablewright.functions.dates import month_start, write_time
 from tablewright.functions.images import from_image
 from tablewright.operators.components import connected_components
 from tablewright.operators.ordering import Timeline, first_per_key, last_per_key
-from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import lookup, spread
 from tablewright.sources.scratch import materialize
 
@@ -79,8 +78,9 @@ class AuditTrail:
         """
         later = replace(self, log=self.log.where(F.col("logged_at") > write_time(time)))
         first = materialize(first_per_key(later.states("before"), ["row_key"], ["log_id"]))
-        untouched = absent_from(current, first.select(F.col("row_key").alias(self.key)), [self.key])
-        return untouched.unionByName(first.where("before IS NOT NULL").select("before.*"))
+        touched = first.select(F.col("row_key").alias(self.key))
+        restored = first.where("before IS NOT NULL").select("before.*")
+        return restored.unionByName(lookup(current, touched, self.key, "left_anti"))
 
     def versions(self) -> DataFrame:
         """One row per version of each key, with ``valid_from``, ``valid_to`` and ``is_current``.

@@ -132,7 +132,8 @@ def extend_links(
     if publication.stored(listed.links.name).paths:
         links = materialize(links)
         links = absent_from(links, linked_names(publication, listed), [listed.key, "name"])
-    links = lookup(links, _lowest_ids(publication, listed), "name")
+    ids = _lowest_ids(publication, listed)
+    links = lookup(links, ids, "name", keys_like=list_items(rows, listed))
     if entities is None:
         publication.append(listed.links.name, links)
         return

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named, quoted_all
-from tablewright.operators.skew import lookup
-from tablewright.session import fits_broadcast, fits_one_split
+from tablewright.session import estimated_bytes, fits_broadcast, fits_one_split
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """``stored`` without rows whose ``column`` lies outside the batch's range; nulls stay.
 
     The range reaches the Parquet scan, which skips the row groups that it rules out. Where ids or
-    dates grow with time, that is nearly all of the table. A small table is not worth the effort.
+    dates grow with time, that is nearly all of the table. Finding the range costs a pass over the
+    batch, so a table that is small, or no larger than the batch, is returned as it is.
     """
-    if fits_one_split(stored):
+    if fits_one_split(stored) or estimated_bytes(stored) <= estimated_bytes(batch):
         return stored
     value = named(column)
     lowest, highest = (batch.agg(bound(value)).scalar() for bound in (F.min, F.max))
@@ -33,12 +33,12 @@ def keys_near(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     keys = stored.select(*quoted_all(key))
     if fits_broadcast(keys):
         return keys
-    keys = within_range_of(keys, batch, key[0])
     offered = batch.select(*quoted_all(key))
+    keys = within_range_of(keys, offered, key[0])
     return keys.join(offered, list(key), "left_semi") if fits_broadcast(offered) else keys
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``, which should hold each key about once."""
-    absent = lookup(rows, keys_near(stored, rows, key), key, "left_anti")
+    """The rows whose key is not in ``stored``. Neither side should have a hot key."""
+    absent = rows.join(keys_near(stored, rows, key), list(key), "left_anti")
     return absent.select(*quoted_all(rows.columns))

@@ -54,13 +54,13 @@ def swap_rows(
     ``keys`` is read several times, so pass it stored. The range of its first column narrows the
     search for the files to rewrite.
     """
-    key = struct_of(keys.columns).alias("_key")
+    key = struct_of(keys.columns).alias("_swapped_key")
     removed = keys.select(key)
 
     def part(stored: DataFrame, goes: bool) -> DataFrame:
         how = "left_semi" if goes else "left_anti"
         stored = within_range_of(stored, keys, keys.columns[0]) if goes else stored
-        return lookup(stored.select("*", key), removed, "_key", how).drop("_key")
+        return lookup(stored.select("*", key), removed, "_swapped_key", how).drop("_swapped_key")
 
     _rewrite(publication, table, part, rows)
 
@@ -223,8 +223,8 @@ def _rewrite(
     """
     affected, untouched = publication.read(table, lineage=True), []
     if not fits_one_split(affected):
-        located = affected.withColumn("_file", F.col("_metadata.file_path"))
-        holders = part(located, True).select("_file").distinct().collect()
+        located = affected.withColumn("_holding_file", F.col("_metadata.file_path"))
+        holders = part(located, True).select("_holding_file").distinct().collect()
         touched = {path_from_uri(file) for (file,) in holders}
         untouched = sorted(set(map(path_from_uri, affected.inputFiles())) - touched)
         affected = publication.read_files(table, sorted(touched))

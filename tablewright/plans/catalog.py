@@ -25,7 +25,7 @@ from tablewright.operators.deletes import delete_rows, with_blocking_rows
 from tablewright.operators.normalize import ListColumn
 from tablewright.operators.ordering import first_per_key
 from tablewright.operators.probing import absent_from
-from tablewright.operators.skew import flag_matches
+from tablewright.operators.skew import flag_matches, measured
 from tablewright.operators.writes import quarantine_of, require_all_accepted, upsert
 from tablewright.plans.model import (
     CATALOG,
@@ -129,7 +129,7 @@ def revise_movies(publication: Publication, raw: DataFrame, strict: bool = False
     per_id = by_id.agg(F.min(row).alias("movie"), (F.min(row) == F.max(row)).alias("agrees"))
     known = publication.read(MOVIES.name).select("movie_id")
     per_id = materialize(flag_matches(per_id, known, "is_known", keys_like=known))
-    disputed = per_id.where("NOT agrees").selectExpr("movie_id AS number")
+    disputed = measured(per_id.where("NOT agrees").selectExpr("movie_id AS number"))
     numbered = checked.withColumn("number", to_bigint("movie_id"))
     flagged = flag_matches(numbered, disputed, "disputed")
     refused = refuse_where(flagged, F.col("disputed"), "repeated_key").where(F.isnotnull(REASON))

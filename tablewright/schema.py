@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tablewright.errors import ConstraintError
+
 
 @dataclass(frozen=True)
 class Field:
@@ -60,6 +62,11 @@ class TableSpec:
     key: tuple[str, ...] = ()
     references: tuple[ForeignKey, ...] = ()
 
+    def __post_init__(self) -> None:
+        for column in (*self.key, *(reference.column for reference in self.references)):
+            if column not in self.columns:
+                raise ConstraintError(f'"{self.name}" has no column {column}.')
+
     @classmethod
     def of_text(cls, name: str, columns: Sequence[str], key: Sequence[str] = ()) -> TableSpec:
         """Declare a table whose columns are all unconstrained text."""
@@ -68,7 +75,7 @@ class TableSpec:
     @classmethod
     def like(cls, name: str, schema: StructType, key: Sequence[str] = ()) -> TableSpec:
         """Declare a table with the column order and types of an existing one."""
-        return cls(name, (), tuple(key)).with_layout(schema)
+        return cls(name, tuple(Field(field.name, field.dataType) for field in schema), tuple(key))
 
     def with_layout(self, schema: StructType) -> TableSpec:
         """The same constraints on the column order and types of ``schema``."""

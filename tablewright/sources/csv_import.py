@@ -30,6 +30,8 @@ from tablewright.sources.warehouse import Publication, Warehouse
 SUCCESS_MESSAGE = 'Table "%s" created and data import successfully.'
 
 _EXCERPT_IN_ERROR = 200
+_FAULT = "_tablewright_fault"
+_FILE_DIGEST = "_tablewright_file"
 
 
 @dataclass(frozen=True)
@@ -111,15 +113,15 @@ def _convert(spark: SparkSession, path: str, delimiter: str, folder: str) -> Dat
     )
     excerpt = F.substring("raw_record", 1, _EXCERPT_IN_ERROR)
     fault = F.when(problem.isNotNull(), F.struct("file_id", "record_no", problem, excerpt))
-    rows = records.where("record_no > 0").withColumn("_fault", fault)
-    rows = rows.selectExpr(*positional_columns(names), "_fault")
+    rows = records.where("record_no > 0").withColumn(_FAULT, fault)
+    rows = rows.selectExpr(*positional_columns(names), _FAULT)
     rows.write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(literal_path(folder))
-    (first_fault,) = written.agg(F.min("_fault")).first()
+    (first_fault,) = written.agg(F.min(_FAULT)).first()
     if first_fault:
         file, _, found, text = first_fault
         raise CsvFormatError(f"{file}: a record {found}: {text!r}")
-    return written.drop("_fault")
+    return written.drop(_FAULT)
 
 
 def _common_header(records: DataFrame, path: str) -> list[str]:
@@ -191,8 +193,9 @@ def _store_files(
 ) -> None:
     """Store files that share a header as one table each, in a single write."""
     rows = records.where(F.col("file_id").isin(list(tables)) & (F.col("record_no") > 0))
-    rows = rows.selectExpr("sha2(string(file_id), 256) AS _file", *positional_columns(header))
-    folders = publication.write_groups("imports", rows, "_file")
+    digest = f"sha2(string(file_id), 256) AS {_FILE_DIGEST}"
+    rows = rows.selectExpr(digest, *positional_columns(header))
+    folders = publication.write_groups("imports", rows, _FILE_DIGEST)
     for file_id, table in tables.items():
         folder = folders.get(hashlib.sha256(str(file_id).encode()).hexdigest())
         schema = TableSpec.of_text(table, header).schema

@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.errors import CsvFormatError
 from tablewright.functions import csv_syntax
 from tablewright.session import estimated_bytes
-from tablewright.sources.filesystem import literal_path
+from tablewright.sources.filesystem import Folder, literal_path
 from tablewright.sources.scratch import materialize
 
 RECORD_COLUMNS = ("record_no", "raw_record", "fields")
@@ -32,8 +33,7 @@ LARGE_FILE_BYTES = 8 * 2**20
 # A quote that stays open for more lines than this counts as never closed.
 MAX_RECORD_LINES = 1_000_000
 
-# A file that is read whole, without the byte order mark that some editors put first.
-_CONTENT = r"if(startswith(value, '\uFEFF'), substring(value, 2), value) AS content"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_inbox(
@@ -52,7 +52,7 @@ def read_inbox(
         F.lit(None).cast("string").alias("table_name"),
         F.lit(delimiter).alias("delimiter"),
         F.lit(drop_if_exists).alias("drop_if_exists"),
-        F.expr(_CONTENT),
+        _whole_content(),
     )
 
 
@@ -91,6 +91,11 @@ def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFr
 
     Small files are read whole, in one pass. If any is large, all go through `scan_records`.
     """
+    location = Folder(spark, path)
+    if not location.exists():
+        raise CsvFormatError(f"{path} does not exist.")
+    if location.path.rpartition("/")[2].startswith(("_", ".")):
+        raise CsvFormatError(f"Spark would skip {path}, because its name starts with _ or a dot.")
     reader = spark.read.option("recursiveFileLookup", True)
     listing = reader.format("binaryFile").load(literal_path(path))
     if estimated_bytes(listing) > LARGE_FILE_BYTES:
@@ -98,7 +103,8 @@ def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFr
         if largest > LARGE_FILE_BYTES:
             return scan_records(spark, path, delimiter)
     files = reader.text(literal_path(path), wholetext=True)
-    return split_records(files.selectExpr("_metadata.file_path AS file_id", _CONTENT), delimiter)
+    file_id = F.col("_metadata.file_path").alias("file_id")
+    return split_records(files.select(file_id, _whole_content()), delimiter)
 
 
 def scan_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
@@ -129,6 +135,18 @@ def scan_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFr
     return _with_fields(records, F.lit(delimiter))
 
 
+def _valid_text() -> Column:
+    """What the text reader read. Bytes that are not UTF-8 fail the job and are never replaced."""
+    complaint = F.concat("_metadata.file_path", F.lit(" is not UTF-8."))
+    return F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.raise_error(complaint))
+
+
+def _whole_content() -> Column:
+    text = _valid_text()
+    has_mark = F.col("value").startswith(_BYTE_ORDER_MARK)
+    return F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text).alias("content")
+
+
 def _with_fields(records: DataFrame, delimiter: Column) -> DataFrame:
     return records.withColumn("fields", csv_syntax.record_fields(F.col("raw_record"), delimiter))
 
@@ -147,7 +165,7 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
             text.isin("", "\r").alias("is_empty"),
             csv_syntax.has_odd_quotes(text).alias("is_odd"),
-            text.alias("text"),
+            _valid_text().alias("text"),
         )
     )
     in_file = Window.partitionBy("file_id")

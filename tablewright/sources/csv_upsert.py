@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintError
 from tablewright.functions.casts import to_bigint
@@ -17,12 +16,11 @@ from tablewright.functions.columns import all_present, struct_of
 from tablewright.functions.dates import write_time
 from tablewright.operators.audit import AuditedTable
 from tablewright.operators.changes import apply_writes
-from tablewright.operators.constraints import require_none, require_unique
+from tablewright.operators.constraints import keeping_unique, require_none
 from tablewright.operators.ordering import last_per_key
 from tablewright.operators.probing import absent_from
 from tablewright.operators.writes import upsert
 from tablewright.schema import TableSpec
-from tablewright.session import concurrently
 from tablewright.sources.csv_load import load_by_position, rejected_files_of
 from tablewright.sources.csv_records import ARRIVAL_ORDER, read_records, split_records
 from tablewright.sources.scratch import materialize
@@ -69,27 +67,24 @@ def upsert_records(
     # The table's columns may be called anything, so they travel under neutral names.
     neutral = spec.renamed({name: f"column_{place}" for place, name in enumerate(spec.columns)})
     refuse = [] if log is None else [(to_bigint(neutral.key[0]).isNull(), "unloggable_key")]
-    load, _ = concurrently(
-        publication.spark,
-        [
-            lambda: load_by_position(records, neutral, publication, refuse),
-            lambda: require_unique(publication.read(spec.name), spec.key, spec.name),
-        ],
-    )
-    publication.append(rejected_files_of(spec.name), load.rejected)
-    row = struct_of(neutral.columns).cast(spec.schema).alias("row")
-    if log is not None:
-        writes = load.rows.select(
-            F.lit("UPSERT").alias("operation"),
-            F.col("received_at").alias("logged_at"),
-            "file_id",
-            row,
-        )
-        audited = AuditedTable(spec.name, spec.key[0], log)
-        apply_writes(publication, audited, writes, ["logged_at", "file_id"])
-        return
-    has_key = all_present(neutral.key)
-    winners = last_per_key(load.rows.where(has_key), neutral.key, ARRIVAL_ORDER)
-    written = winners.unionByName(load.rows.where(~has_key)).select(row, "file_id")
+    with keeping_unique(publication, spec.name, spec.key):
+        load = load_by_position(records, neutral, publication, refuse)
+        publication.append(rejected_files_of(spec.name), load.rejected)
+        row = struct_of(neutral.columns).cast(spec.schema).alias("row")
+        rows = load.rows.select(*neutral.key, *ARRIVAL_ORDER, row)
+        if log is None:
+            _upsert_last_arrivals(publication, spec, rows, neutral.key)
+        else:
+            writes = rows.selectExpr("*", "'UPSERT' AS operation", "received_at AS logged_at")
+            audited = AuditedTable(spec.name, spec.key[0], log)
+            apply_writes(publication, audited, writes, ["logged_at", "file_id"])
+
+
+def _upsert_last_arrivals(
+    publication: Publication, spec: TableSpec, rows: DataFrame, key: Sequence[str]
+) -> None:
+    """Write each key's last ``row`` and all that have no key, with their file as lineage."""
+    winners = last_per_key(rows.where(all_present(key)), key, ARRIVAL_ORDER)
+    written = winners.unionByName(rows.where(~all_present(key)))
     lineage = [] if "file_id" in map(str.lower, spec.columns) else ["file_id"]
     upsert(publication, spec.name, spec.key, materialize(written.select("row.*", *lineage)))

@@ -32,12 +32,14 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._files.exists(self._to_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
-        location = self._to_path(self.path)
-        listing = self._files.listStatus(location) if self._files.exists(location) else []
+        listing = self._files.listStatus(self._to_path(self.path)) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in listing)
 
     def read_text(self, name: str) -> str:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -44,13 +44,15 @@ class StoredTable:
     """Where a table lies.
 
     ``schema`` may hold more than the table's own ``columns``: lineage columns, such as the file or
-    change that wrote a row. ``highest_id`` is the last generated id, where it is known.
+    change that wrote a row. The last two fields spare later writes a scan: the highest generated
+    id, and a key on which the rows are unique. A write that cannot vouch for them clears them.
     """
 
     paths: list[str]
     schema: StructType
     columns: list[str]
     highest_id: int | None = None
+    unique_on: list[str] | None = None
 
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
@@ -123,6 +125,7 @@ class Publication(Snapshot):
         self._root = root
         self._pool = ThreadPoolExecutor(CONCURRENT_JOBS)
         self._writes: dict[str, list[Future]] = defaultdict(list)
+        self._checks: list[Future] = []
         self._new_paths: dict[str, list[str]] = defaultdict(list)
         self._new_folders: list[NewFolder] = []
 
@@ -184,6 +187,14 @@ class Publication(Snapshot):
         self.views[name] = query
         self.read(name)
 
+    def vouch_unique(self, name: str, key: Sequence[str]) -> None:
+        """Record that the table, as written so far, is unique on ``key``."""
+        self.tables[name] = replace(self.tables[name], unique_on=list(key))
+
+    def require(self, check: Callable[[], None]) -> None:
+        """Run a check beside the writes. If it raises, the publication fails."""
+        self._checks.append(submit(self.spark, self._pool, check))
+
     def added(self, name: str) -> DataFrame:
         """The rows that this publication wrote to a table, with their lineage columns."""
         return self.read_files(name, self._new_paths[name])
@@ -206,11 +217,11 @@ class Publication(Snapshot):
         return super().stored(name)
 
     def finish(self) -> None:
-        """Wait for all writes and raise the first failure."""
+        """Wait for all checks and writes, and raise the first failure."""
         self._pool.shutdown()
-        for writes in self._writes.values():
-            for write in writes:
-                write.result()
+        for jobs in (self._checks, *self._writes.values()):
+            for job in jobs:
+                job.result()
 
     def abandon(self) -> None:
         """Remove what this publication wrote."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from tablewright import ConstraintError, Field, TableSpec
+from tablewright import ConstraintError, CsvFormatError, Field, TableSpec
 from tablewright.operators import writes
 from tablewright.operators.constraints import require_same_rows
 from tablewright.operators.deletes import delete_rows
@@ -56,6 +56,31 @@ def test_a_failed_upsert_changes_nothing(spark, warehouse, tmp_path, stored, rec
     assert warehouse.version() == 1
 
 
+def test_uniqueness_is_checked_again_after_a_plain_append(spark, warehouse, tmp_path):
+    store(warehouse, t=spark.range(2))
+    path = text_file(tmp_path, "in.csv", "id\n5\n")
+    upsert_csv(warehouse, "t", ["id"], path)
+    assert warehouse.snapshot().stored("t").unique_on == ["id"]
+    with warehouse.publish() as publication:
+        publication.append("t", spark.range(1))
+    with pytest.raises(ConstraintError, match="not unique"):
+        upsert_csv(warehouse, "t", ["id"], path)
+
+
+def test_input_that_cannot_be_read_faithfully_is_an_error(spark, warehouse, tmp_path):
+    store(warehouse, t=frame(spark, "k string", []))
+    with pytest.raises(CsvFormatError, match="would skip"):
+        upsert_csv(warehouse, "t", ["k"], text_file(tmp_path, "_in.csv", "k\n1\n"))
+    with pytest.raises(CsvFormatError, match="does not exist"):
+        upsert_csv(warehouse, "t", ["k"], str(tmp_path / "latin.csv"))
+    (tmp_path / "latin.csv").write_bytes("k\ncafé\n".encode("latin-1"))
+    with pytest.raises(Exception, match="not UTF-8"):
+        upsert_csv(warehouse, "t", ["k"], str(tmp_path / "latin.csv"))
+    with pytest.raises(ConstraintError, match="no column"):
+        upsert_csv(warehouse, "t", ["other"], text_file(tmp_path, "in.csv", "k\n1\n"))
+    assert warehouse.version() == 1
+
+
 def test_a_large_table_has_only_its_affected_files_rewritten(spark, warehouse, as_if_large):
     store(warehouse, t=spark.range(0, 400, numPartitions=4).withColumn("v", F.lit("old")))
     files = set(warehouse.read("t").inputFiles())
