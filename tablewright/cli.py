@@ -14,11 +14,13 @@ from tablewright.plans import catalog, full_load, model, report
 from tablewright.session import build_session
 from tablewright.sources.csv_export import export_csv
 from tablewright.sources.csv_import import import_csv
-from tablewright.sources.csv_upsert import upsert_csv
+from tablewright.sources.csv_upsert import upsert_csv, upsert_path
 from tablewright.sources.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], str]
 
+_LOADABLE = {spec.name: spec for spec in (model.ACCOUNTS, model.RENTALS)}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print its outcome. Returns 1 if it was refused, with nothing changed."""
@@ -56,6 +58,13 @@ def _normalize(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return f"Loaded {options.path} into the catalog."
 
 
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    """Merge a CSV file of accounts or rentals into its table, under the model's constraints."""
+    with warehouse.publish() as publication:
+        upsert_path(publication, _LOADABLE[options.table], options.path)
+    return f'Loaded {options.path} into "{options.table}".'
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """Export the rental report as CSV and print its folder."""
     output = options.output or warehouse.root
@@ -132,12 +141,15 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--movie-csv", help="default: the table movies_raw in the input folder")
     loading.add_argument("--stop-after", choices=full_load.STAGES)
 
+    merging = add("load", _load)
+    merging.add_argument("--table", required=True, choices=_LOADABLE)
+
     reporting = add("report", _report)
     exporting = add("export", _export)
     exporting.add_argument("--table", required=True)
     add("list", _list)
 
-    for command in (importing, upserting, normalizing):
+    for command in (importing, upserting, normalizing, merging):
         command.add_argument("path", help="a CSV file with a header, or a folder of them")
     for command in (importing, exporting, loading):
         command.add_argument("--delimiter", default=",")

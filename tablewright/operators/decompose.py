@@ -1,13 +1,13 @@
-"""Decomposing a flat, all-text table into third normal form by what its data shows.
+"""Decomposing a flat, all-text table into third normal form by the structure its data shows.
 
-Delivered data rarely obeys a dependency exactly, so near dependencies count too. Nothing is lost by
-that: every part is linked by a generated id, and the parts are joined again to prove it.
+A dependency that only nearly holds loses nothing: parts are linked by generated ids, so an
+exception just gets a row of its own. The parts are joined again to prove it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,66 +15,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tablewright.functions.columns import quoted, quoted_all, union_all
-from tablewright.functions.text import LIST_SEPARATOR, split_items
+from tablewright.functions.text import LIST_SEPARATOR
 from tablewright.operators.constraints import require_same_rows
-from tablewright.operators.dependencies import pairwise_dependencies
 from tablewright.operators.normalize import ListColumn, extend_dimension, linked_names, split_off
 from tablewright.operators.ordering import Timeline
-from tablewright.operators.profiling import cells
-from tablewright.operators.skew import lookup, spread
+from tablewright.operators.skew import lookup
+from tablewright.operators.structure import Columns, discover_structure
 from tablewright.schema import Field, TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication
 
-# A column is a list if this share of its cells has several items, and splitting leaves fewer
-# different values than it found. Prose has commas too, but its pieces do not recur.
-MIN_LIST_SHARE = 0.05
-
-# A dependency may fail in this share of the rows where it could, and a key repeat in this share.
-TOLERANCE = 0.1
-
-_CONSTANT = "_constant"
-
 
 @dataclass(frozen=True)
 class Part:
-    """One table of a decomposition. ``natural_key`` is the discovered column behind its key."""
+    """One table of a decomposition. ``natural_key`` is what its generated ``key`` stands for."""
 
     name: str
     kind: str
-    key: tuple[str, ...]
-    natural_key: str | None = None
+    key: Columns
+    natural_key: Columns = ()
     parents: tuple[Part, ...] = ()
 
 
 def decompose(publication: Publication, name: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as tables whose names begin with ``name``, and describe them, one per row.
 
-    * The ``entity`` has one row per distinct input row, with its number of ``copies``.
+    * The ``entity`` has one row per distinct input row, with its number of ``row_copies``.
     * Each list column becomes a ``dimension`` of names and a table of ``links``.
-    * Each column that repeats, together with all it determines, becomes a ``lookup`` table.
+    * Columns that repeat, together with all they determine, become a ``lookup`` table.
     """
-    row_id = f"{name}_id"
-    numbered, lists = concurrently(
-        publication.spark, [partial(_distinct_rows, rows, row_id), partial(list_columns, rows)]
-    )
-    scalars = [column for column in rows.columns if column not in lists]
+    row_id = f"{name}_row_id"
+    numbered = _distinct_rows(rows, row_id)
+    structure = discover_structure(numbered.select(*quoted_all(rows.columns)))
     spec = TableSpec(name, (Field(row_id, LongType(), required=True),), (row_id,))
-    listed = [ListColumn.of(spec, c, f"{name}_{c}", f"{name}_{c}_links") for c in lists]
-
-    def store_entity() -> list[Part]:
-        keys, determined = discover(numbered.select(*quoted_all(scalars)))
-        entity = Part(name, "entity", (row_id,), next(iter(keys), None))
-        return [_store(publication, name, entity, numbered.drop(*lists), determined)]
-
-    (entity,), *list_parts = concurrently(
+    lists = [ListColumn.of(spec, c, f"{name}_{c}", f"{name}_{c}_links") for c in structure.lists]
+    whole = Part(name, "entity", (row_id,), structure.key)
+    scalars = numbered.drop(*structure.lists)
+    entity, *list_parts = concurrently(
         publication.spark,
-        [store_entity, *(partial(_store_list, publication, column, numbered) for column in listed)],
+        [
+            partial(_store, publication, name, whole, scalars, structure.dependencies),
+            *(partial(_store_list, publication, listed, numbered) for listed in lists),
+        ],
     )
     rejoined = _rejoin(publication, entity)
-    for column in listed:
-        rejoined = rejoined.join(_list_cells(publication, column), row_id, "left")
+    for listed in lists:
+        rejoined = rejoined.join(_list_cells(publication, listed), row_id, "left")
     require_same_rows(
         numbered, rejoined.select(*quoted_all(numbered.columns)), f'The parts of "{name}" lose data'
     )
@@ -82,49 +69,11 @@ def decompose(publication: Publication, name: str, rows: DataFrame) -> DataFrame
     return union_all(_describe(publication, part) for part in parts)
 
 
-def list_columns(rows: DataFrame) -> list[str]:
-    """The columns whose cells are lists of recurring names."""
-    items = cells(spread(rows)).select(
-        "column_name",
-        F.xxhash64("cell").alias("cell"),
-        F.posexplode(split_items("cell")).alias("index", "item"),
-    )
-    measured = items.groupBy("column_name").agg(
-        F.expr("count_if(index = 1) / count_if(index = 0) AS list_share"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(cell, 14)) AS different_cells"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(item), 14)) AS different_items"),
-    )
-    found = measured.where(f"list_share >= {MIN_LIST_SHARE} AND different_items < different_cells")
-    names = {row.column_name for row in found.collect()}
-    return [column for column in rows.columns if column in names]
-
-
-def discover(rows: DataFrame) -> tuple[list[str], dict[str, set[str]]]:
-    """The columns that nearly identify a row, and what each repeating column nearly determines.
-
-    A dependent must be explained far better than by its commonest value alone, which is what a
-    constant determinant achieves.
-    """
-    row_count = rows.count()
-    measured = pairwise_dependencies(rows.withColumn(_CONSTANT, F.lit(""))).collect()
-    groups = {pair.determinant: pair.group_count for pair in measured}
-    unexplained = {p.dependent: p.rows_to_fix for p in measured if p.determinant == _CONSTANT}
-    determined: dict[str, set[str]] = {column: set() for column in rows.columns}
-    for pair in measured:
-        if _CONSTANT in (pair.determinant, pair.dependent) or 2 * pair.group_count > row_count:
-            continue
-        chances = min(row_count - pair.group_count, unexplained[pair.dependent])
-        if pair.rows_to_fix < TOLERANCE * chances:
-            determined[pair.determinant].add(pair.dependent)
-    keys = [column for column in rows.columns if groups[column] >= (1 - TOLERANCE) * row_count]
-    return keys, determined
-
-
 def _distinct_rows(rows: DataFrame, row_id: str) -> DataFrame:
-    counted = rows.groupBy(*quoted_all(rows.columns)).agg(F.count("*").alias("copies"))
-    counted = materialize(counted.withColumn("_arrival", F.monotonically_increasing_id()))
-    numbered = Timeline(counted, (), ["_arrival"]).number(counted, row_id)
-    return materialize(numbered.select(*quoted_all([row_id, *rows.columns, "copies"])))
+    counted = rows.groupBy(*quoted_all(rows.columns)).agg(F.count("*").alias("row_copies"))
+    placed = materialize(counted.withColumn("_arrival", F.monotonically_increasing_id()))
+    numbered = Timeline(placed, (), ["_arrival"]).number(placed, row_id)
+    return materialize(numbered.select(*quoted_all([row_id, *counted.columns])))
 
 
 def _store(
@@ -132,21 +81,28 @@ def _store(
     prefix: str,
     part: Part,
     rows: DataFrame,
-    determined: Mapping[str, set[str]],
+    dependencies: Mapping[Columns, set[str]],
 ) -> Part:
-    """Write a table, after splitting off its widest dependencies into tables of their own."""
+    """Write a table, after splitting off what does not depend on its whole key alone."""
     parents = []
-    for column in sorted(determined, key=lambda column: -len(determined[column])):
-        dependents = [c for c in rows.columns if c in determined[column] and c != part.natural_key]
-        if column == part.natural_key or column not in rows.columns or not dependents:
-            continue
-        if part.natural_key in determined[column]:
-            continue
-        parent = Part(f"{prefix}_{column}", "lookup", (f"{prefix}_{column}_id",), column)
-        parent_rows, rows = split_off(rows, [column, *dependents], *parent.key)
-        parents.append(_store(publication, prefix, parent, parent_rows, determined))
+    closures = {determinant: _closure(determinant, dependencies) for determinant in dependencies}
+    for determinant, closure in sorted(closures.items(), key=lambda entry: -len(entry[1])):
+        moved = [column for column in rows.columns if column in closure]
+        is_another_key = bool(part.natural_key) and closure >= set(part.natural_key)
+        if set(moved) > set(determinant) and not is_another_key:
+            table = "_".join([prefix, *determinant])
+            parent = Part(table, "lookup", (f"{table}_id",), determinant)
+            parent_rows, rows = split_off(rows, moved, *parent.key)
+            parents.append(_store(publication, prefix, parent, parent_rows, dependencies))
     publication.replace(part.name, rows)
-    return Part(part.name, part.kind, part.key, part.natural_key, tuple(parents))
+    return replace(part, parents=tuple(parents))
+
+
+def _closure(columns: Sequence[str], dependencies: Mapping[Columns, set[str]]) -> set[str]:
+    """The columns and all that they determine, directly or through others."""
+    given = set(columns)
+    reached = given.union(*(decided for by, decided in dependencies.items() if given >= set(by)))
+    return given if reached == given else _closure(list(reached), dependencies)
 
 
 def _store_list(publication: Publication, listed: ListColumn, rows: DataFrame) -> list[Part]:
@@ -165,8 +121,8 @@ def _store_list(publication: Publication, listed: ListColumn, rows: DataFrame) -
     links = lookup(items, publication.read(listed.dimension.name), "name").drop("name")
     publication.replace(listed.links.name, links)
     entity = Part(listed.links.references[0].parent.name, "entity", (listed.key,))
-    names = Part(listed.dimension.name, "dimension", (listed.id_column,), "name")
-    return [names, Part(listed.links.name, "links", (listed.key, "item_no"), None, (entity, names))]
+    names = Part(listed.dimension.name, "dimension", (listed.id_column,), ("name",))
+    return [names, Part(listed.links.name, "links", (listed.key, "item_no"), (), (entity, names))]
 
 
 def _rejoin(publication: Publication, part: Part) -> DataFrame:
@@ -195,7 +151,7 @@ def _describe(publication: Publication, part: Part) -> DataFrame:
         "table_name": part.name,
         "kind": part.kind,
         "key_columns": LIST_SEPARATOR.join(part.key),
-        "natural_key": part.natural_key,
+        "natural_key": LIST_SEPARATOR.join(part.natural_key) or None,
         "column_names": LIST_SEPARATOR.join(rows.columns),
         "refers_to": LIST_SEPARATOR.join(parent.name for parent in part.parents) or None,
     }

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import Timeline
-from tablewright.operators.skew import lookup, spread
+from tablewright.operators.skew import lookup
 from tablewright.sources.scratch import materialize
 
 SEGMENTS = 32
@@ -57,13 +57,22 @@ def _users(history: DataFrame) -> DataFrame:
 
 def _tastes(picks: DataFrame, segments: int) -> tuple[DataFrame, list[float]]:
     """Each item's smoothed number of users in every segment, and the segments' totals."""
-    weights = ", ".join(
-        f"count_if(segment = {segment}) + count(*) * {_COMMON_TASTE / segments}D"
-        for segment in range(segments)
+    counts = (
+        picks.groupBy("item", "segment")
+        .count()
+        .groupBy("item")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("segment", "count"))).alias("counts"),
+            (F.sum("count") * (_COMMON_TASTE / segments)).alias("common"),
+        )
+    )
+    weights = F.transform(
+        F.sequence(F.lit(0), F.lit(segments - 1)),
+        lambda segment: F.coalesce(F.try_element_at("counts", segment), F.lit(0)) + F.col("common"),
     )
-    tastes = materialize(picks.groupBy("item").agg(F.expr(f"array({weights}) AS weights")))
-    totals = tastes.selectExpr(*(f"sum(weights[{segment}])" for segment in range(segments))).first()
-    return tastes, [total or 1.0 for total in totals]
+    tastes = materialize(counts.select("item", weights.alias("weights")))
+    sums = tastes.selectExpr(*(f"sum(weights[{segment}])" for segment in range(segments)))
+    return tastes, [total or 1.0 for total in sums.first()]
 
 
 def _reassign(history: DataFrame, members: DataFrame, segments: int) -> DataFrame:
@@ -71,23 +80,22 @@ def _reassign(history: DataFrame, members: DataFrame, segments: int) -> DataFram
 
     A user's own picks are left out of their segment's counts; they would tie the user to it.
     """
-    picks = lookup(spread(history), members, "user", keys_like=history)
+    picks = lookup(history, members, "user")
     tastes, totals = _tastes(picks, segments)
-    fit = ", ".join(
-        f"sum(ln(weights[{segment}] - int(segment = {segment})))" for segment in range(segments)
-    )
+    tastes = tastes.withColumn("logs", F.transform("weights", lambda weight: F.ln(weight)))
+    fit = ", ".join(f"sum(logs[{segment}])" for segment in range(segments))
     seen = F.col("seen")
 
     def likelihood(total: Column, segment: Column) -> Column:
-        own_picks = F.when(F.col("segment") == segment, seen).otherwise(0)
-        return F.get("fit", segment) - seen * F.ln(total - own_picks)
+        staying = F.col("own_fit") - seen * F.ln(total - seen)
+        moving = F.get("fit", segment) - seen * F.ln(total)
+        return F.when(F.col("segment") == segment, staying).otherwise(moving)
 
-    likelihoods = F.transform(F.lit(totals), likelihood)
     return (
         lookup(picks, tastes, "item", keys_like=history)
         .groupBy("user", "seen", "segment")
-        .agg(F.expr(f"array({fit}) AS fit"))
-        .select("user", "seen", likelihoods.alias("likelihoods"))
+        .agg(F.expr(f"array({fit}) AS fit"), F.expr("sum(ln(weights[segment] - 1)) AS own_fit"))
+        .select("user", "seen", F.transform(F.lit(totals), likelihood).alias("likelihoods"))
         .selectExpr(
             "`user`",
             "seen",

@@ -37,9 +37,18 @@ def upsert_csv(
     """
     with warehouse.publish() as publication:
         spec = TableSpec.like(table, publication.read(table).schema, key)
-        records = read_records(warehouse.spark, path).withColumn("received_at", write_time())
-        upsert_records(publication, spec, records, log)
-        require_none(publication.added(rejected_files_of(table)), f'"{table}" cannot take {path}')
+        upsert_path(publication, spec, path, log)
+
+
+def upsert_path(
+    publication: Publication, spec: TableSpec, path: str, log: str | None = None
+) -> None:
+    """As `upsert_csv`, under all constraints of ``spec``; an absent table is created."""
+    publication.declare(spec)
+    records = read_records(publication.spark, path).withColumn("received_at", write_time())
+    upsert_records(publication, spec, records, log)
+    rejected = publication.added(rejected_files_of(spec.name))
+    require_none(rejected, f'"{spec.name}" cannot take {path}')
 
 
 def upsert_files(

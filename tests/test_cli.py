@@ -8,7 +8,7 @@ from tablewright.cli import main
 from tablewright.plans import full_load
 from tablewright.plans.model import CUSTOMER_LIST, MOVIE_FILE, read_table
 from tablewright.sources.csv_export import write_csv
-from tests.support import bag, text_file
+from tests.support import text_file
 
 
 @pytest.fixture
@@ -33,11 +33,18 @@ def test_import_upsert_and_export(run, tmp_path):
     assert {"table members: id, name", f"export members: {folder}"} < set(run("list").splitlines())
 
 
-def test_the_movie_csv_is_bound_by_position(run, warehouse, tmp_path):
-    path = text_file(tmp_path, "movies.csv", 'header\n7,Kite,,,,Drama,,"A, B"' + "," * 9)
-    run("normalize", path, "--strict", "--every-director")
-    assert bag(warehouse.read("movie_directors")) == bag([(7, 1), (7, 2)])
+def test_three_csv_files_give_the_report(run, tmp_path):
+    movies = text_file(tmp_path, "movies.csv", 'header\n7,Kite,,,,"Silent,Drama",,"A, B"' + "," * 9)
+    run("normalize", movies, "--strict", "--every-director")
     assert "field_count" in run("normalize", text_file(tmp_path, "short.csv", "h\n8,x\n"), expect=1)
+    rentals = text_file(tmp_path, "rentals.csv", "h\n1,1,7,2024-5-1,\n")
+    run("load", text_file(tmp_path, "none.csv", "h\n"), "--table", "rental_customers")
+    assert "no_customer" in run("load", rentals, "--table", "rentals", expect=1)
+    run("load", text_file(tmp_path, "one.csv", "h\n1,Ada,F,30,,\n"), "--table", "rental_customers")
+    run("load", rentals, "--table", "rentals")
+    (file,) = Path(run("report", "--single-file").removeprefix("file:")).glob("*.csv")
+    records = sorted(file.read_text().splitlines()[1:])
+    assert records == [f'Kite,,{name},Ada,30,"Drama, Silent",2024-05-01,' for name in "AB"]
 
 
 def test_a_full_load_resumes_after_a_stop_and_after_a_failure(run, warehouse, tmp_path, small_dir):

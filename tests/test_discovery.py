@@ -1,7 +1,7 @@
 """Searches that take short cuts give the same answers as trying everything."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -91,7 +91,26 @@ def test_decomposition_finds_lists_and_a_chain_of_near_dependencies(spark, wareh
             ("t_tags_links", "links", None, "t, t_tags", 402),
         ]
     )
-    assert warehouse.read("t").columns == ["t_id", "id", "remark", "copies", "t_city_id"]
+    assert warehouse.read("t").columns == ["t_row_id", "id", "remark", "row_copies", "t_city_id"]
+
+
+def test_decomposition_finds_composite_keys_and_determinants(spark, warehouse):
+    draw = random.Random(3)
+    prices = {pair: draw.randrange(1_000) for pair in product(range(5), range(4))}
+    rows = [
+        (str(shop), str(kind), str(day), f"owner {shop % 3}", str(prices[shop, kind] % 7))
+        for shop, kind, day in product(range(5), range(4), range(30))
+    ]
+    schema = TableSpec.of_text("t", ["shop", "kind", "day", "owner", "price"]).schema
+    with warehouse.publish() as publication:
+        parts = decompose(publication, "t", frame(spark, schema, rows))
+    assert bag(parts.select("table_name", "natural_key", "column_names", "row_count")) == bag(
+        [
+            ("t", "shop, kind, day", "t_row_id, day, row_copies, t_shop_kind_id", 600),
+            ("t_shop_kind", "shop, kind", "t_shop_kind_id, kind, price, t_shop_id", 20),
+            ("t_shop", "shop", "t_shop_id, shop, owner", 5),
+        ]
+    )
 
 
 def test_the_flat_tables_decompose_into_their_lists_and_places(spark, medium_dir):
