@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted_all
-from tablewright.operators.skew import spread
+from tablewright.operators.profiling import distinct_estimates
+from tablewright.operators.skew import KEY_HASH, key_hash, lookup, measured, spread
+from tablewright.sources.scratch import materialize
 
 ColumnSet = frozenset[int]
 
@@ -84,15 +86,22 @@ def minimal_keys(rows: DataFrame) -> list[list[str]]:
     Testing every subset would take 2**n groupings. Instead, two rows that break a candidate also
     rule out every set within the columns they agree on, and only the smallest sets not yet ruled
     out are tested next. The search ends when all of those hold.
+
+    Most keys include the column with the most values, the pivot. Such sets are tested on just the
+    rows that share their pivot value with another, and those are usually few.
     """
     everything = frozenset(range(len(rows.columns)))
+    pivot, contested = _contested_rows(rows)
     candidates = {frozenset([index]) for index in everything}
     proven = {everything}
-    # Rows that differ in a single column rule out the most, so the first scan looks for them too.
-    untested = (candidates | {everything - single for single in candidates}) - proven
+    # Rows that differ in a single column rule out the most, so the first scan looks for them.
+    untested = {frozenset([pivot]), *(everything - single for single in candidates)} - {frozenset()}
     while untested:
         tested = sorted(untested, key=sorted)[:SETS_PER_SCAN]
-        agreements = _agreements(rows, tested)
+        agreements = [
+            *_agreements(contested, [columns for columns in tested if pivot in columns]),
+            *_agreements(rows, [columns for columns in tested if pivot not in columns]),
+        ]
         proven |= {columns for columns in tested if not any(columns <= a for a in agreements)}
         for agreed in agreements:
             candidates = _smallest(
@@ -104,12 +113,23 @@ def minimal_keys(rows: DataFrame) -> list[list[str]]:
     return [[rows.columns[index] for index in key] for key in sorted(map(sorted, candidates))]
 
 
+def _contested_rows(rows: DataFrame) -> tuple[int, DataFrame]:
+    """The index of the column with the most values, and all rows whose value in it repeats."""
+    (pivot,) = distinct_estimates(rows).selectExpr("max_by(column_name, distinct_estimate)").first()
+    hashed = rows.withColumn(KEY_HASH, key_hash([pivot]))
+    repeated = measured(hashed.groupBy(KEY_HASH).count().where("count > 1"))
+    contested = lookup(hashed, repeated, KEY_HASH, "left_semi").drop(KEY_HASH)
+    return rows.columns.index(pivot), materialize(contested.distinct())
+
+
 def _agreements(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> list[ColumnSet]:
     """Sets of columns on which two different rows agree; each given set that is no key is in one.
 
     A group's lowest and highest row are its witnesses. Only their distinct patterns of agreement
     are collected, whose number depends on the columns and not on the rows.
     """
+    if not column_sets:
+        return []
     projections = ", ".join(
         f"array({', '.join(f'cells[{index}]' for index in sorted(columns))})"
         for columns in column_sets

@@ -81,7 +81,7 @@ def movie_credits(tables: Snapshot) -> DataFrame:
 def report_rows(groups: DataFrame, credits: DataFrame, keys_like: DataFrame) -> DataFrame:
     """The report's columns for counted rental groups, beside ``movie_id`` and ``rental_count``."""
     repeats = F.expr("int(rental_count * director_links)")
-    repeated = F.flatten(F.transform("genres", lambda name: F.array_repeat(name, repeats)))
+    repeated = F.sort_array(F.flatten(F.array_repeat("genres", repeats)))
     genres = F.when(repeats == 1, F.col("genres")).otherwise(repeated)
     return (
         lookup(groups, credits, "movie_id", keys_like=keys_like)
