@@ -100,7 +100,7 @@ def extend_dimension(publication: Publication, listed: ListColumn, rows: DataFra
     names = list_items(rows, listed).select("name").distinct()
     known = publication.read(table).select("name").distinct()
     unseen = materialize(names.join(known, "name", "left_anti"))
-    append_numbered(publication, table, listed.id_column, unseen, ["name"])
+    append_numbered(publication, table, listed.id_column, unseen, ["name"], listed.links.name)
 
 
 def wanted_links(rows: DataFrame, listed: ListColumn) -> DataFrame:

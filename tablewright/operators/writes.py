@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintError
 from tablewright.functions.columns import all_present, named, quoted_all, struct_of, union_all
+from tablewright.functions.images import to_image
 from tablewright.operators.constraints import (
     REASON,
     require_none,
@@ -97,13 +98,21 @@ def highest_id(tables: Snapshot, table: str, id_column: str) -> int:
 
 
 def append_numbered(
-    publication: Publication, table: str, id_column: str, rows: DataFrame, order: Sequence[str]
+    publication: Publication,
+    table: str,
+    id_column: str,
+    rows: DataFrame,
+    order: Sequence[str],
+    used_by: str | None = None,
 ) -> None:
     """Append rows with gapless ids that continue after the highest and rise with ``order``.
 
-    The ids don't depend on how the input is partitioned. ``rows`` is read several times.
+    The ids don't depend on how the input is partitioned. ``rows`` is read several times. Ids that
+    the table ``used_by`` already mentions are passed over, or its orphans would gain false parents.
     """
     last = highest_id(publication, table, id_column)
+    if used_by in publication.tables and publication.stored(table).highest_id is None:
+        last = max(last, highest_id(publication, used_by, id_column))
     timeline = Timeline(rows, (), order)
     numbered = timeline.number(rows, id_column, after=last)
     publication.append(table, numbered, highest_id=last + timeline.row_count)
@@ -111,8 +120,8 @@ def append_numbered(
 
 def append_or_quarantine(publication: Publication, table: str, checked: DataFrame) -> None:
     """In one pass, append rows without a ``reason`` to the table and quarantine the others."""
-    routed = checked.withColumn("accepted", F.isnull(REASON))
-    folders = publication.write_groups(table, routed, "accepted")
+    routed = checked.withColumn("_accepted", F.isnull(REASON))
+    folders = publication.write_groups(table, routed, "_accepted")
     for name, accepted, schema in (
         (table, "true", checked.drop(REASON).schema),
         (quarantine_of(table), "false", checked.schema),
@@ -145,7 +154,7 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
     """Append rows that give only some columns, typed or as text; the one-column key is generated.
 
     An omitted column takes its default or else null, while a given null stays null. Refused rows
-    go to the quarantine, with the values as they were offered.
+    go to the quarantine, with an image of what was ``offered``.
     """
     (id_column,) = spec.key
     if id_column in rows.columns:
@@ -163,20 +172,20 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
         {
             **stored_values(offered, given),
             REASON: value_problem(offered, given),
-            "_offered": struct_of(rows.columns),
+            "offered": struct_of(rows.columns),
         }
     )
     checked = materialize(
         with_missing_parents(typed, given, publication).withColumns(
             {
-                "_offered": F.when(F.isnotnull(REASON), F.col("_offered")),
+                "offered": F.when(F.isnotnull(REASON), to_image("offered")),
                 "arrival": F.monotonically_increasing_id(),
             }
         )
     )
-    refused = checked.where(F.isnotnull(REASON)).select("_offered.*", REASON)
+    refused = checked.where(F.isnotnull(REASON)).drop("arrival")
     publication.append(quarantine_of(spec.name), refused)
-    accepted = checked.where(F.isnull(REASON)).drop("_offered", REASON)
+    accepted = checked.where(F.isnull(REASON)).drop("offered", REASON)
     append_numbered(publication, spec.name, id_column, accepted, ["arrival"])
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintError
 from tablewright.functions.casts import to_bigint
@@ -22,7 +23,7 @@ from tablewright.operators.probing import absent_from
 from tablewright.operators.writes import upsert
 from tablewright.schema import TableSpec
 from tablewright.sources.csv_load import load_by_position, rejected_files_of
-from tablewright.sources.csv_records import ARRIVAL_ORDER, read_records, split_records
+from tablewright.sources.csv_records import read_records, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Warehouse
 
@@ -76,24 +77,27 @@ def upsert_records(
     # The table's columns may be called anything, so they travel under neutral names.
     neutral = spec.renamed({name: f"column_{place}" for place, name in enumerate(spec.columns)})
     refuse = [] if log is None else [(to_bigint(neutral.key[0]).isNull(), "unloggable_key")]
+    # Inbox numbers and URIs go to different columns, so that one table can take both kinds of file.
+    source = "file_uri" if dict(records.dtypes)["file_id"] == "string" else "file_id"
     with keeping_unique(publication, spec.name, spec.key):
         load = load_by_position(records, neutral, publication, refuse)
-        publication.append(rejected_files_of(spec.name), load.rejected)
+        rejected = load.rejected.withColumnRenamed("file_id", source)
+        publication.append(rejected_files_of(spec.name), rejected)
         row = struct_of(neutral.columns).cast(spec.schema).alias("row")
-        rows = load.rows.select(*neutral.key, *ARRIVAL_ORDER, row)
+        rows = load.rows.select(*neutral.key, "received_at", F.col("file_id").alias(source), row)
         if log is None:
-            _upsert_last_arrivals(publication, spec, rows, neutral.key)
+            _upsert_last_arrivals(publication, spec, rows, neutral.key, source)
         else:
             writes = rows.selectExpr("*", "'UPSERT' AS operation", "received_at AS logged_at")
             audited = AuditedTable(spec.name, spec.key[0], log)
-            apply_writes(publication, audited, writes, ["logged_at", "file_id"])
+            apply_writes(publication, audited, writes, ["logged_at", source])
 
 
 def _upsert_last_arrivals(
-    publication: Publication, spec: TableSpec, rows: DataFrame, key: Sequence[str]
+    publication: Publication, spec: TableSpec, rows: DataFrame, key: Sequence[str], source: str
 ) -> None:
-    """Write each key's last ``row`` and all that have no key, with their file as lineage."""
-    winners = last_per_key(rows.where(all_present(key)), key, ARRIVAL_ORDER)
+    """Write each key's last ``row`` and all that have no key, with their ``source`` as lineage."""
+    winners = last_per_key(rows.where(all_present(key)), key, ["received_at", source])
     written = winners.unionByName(rows.where(~all_present(key)))
-    lineage = [] if "file_id" in map(str.lower, spec.columns) else ["file_id"]
+    lineage = [] if source in map(str.lower, spec.columns) else [source]
     upsert(publication, spec.name, spec.key, materialize(written.select("row.*", *lineage)))

@@ -69,6 +69,15 @@ def test_a_file_is_logged_once_even_if_it_changes_nothing(spark, people):
     assert bag(people.read("people")) == bag([*STORED, ("2", None)])
 
 
+def test_one_table_takes_files_from_an_inbox_and_from_a_path(spark, people, tmp_path):
+    with people.publish() as publication:
+        upsert_files(publication, SPEC, inbox(spark, ["h\n2,Bo\n"]), log="log")
+    path = text_file(tmp_path, "in.csv", "h\n2,Cy\n")
+    upsert_csv(people, "people", ["id"], path, "log")
+    sources = people.read("log", lineage=True).select("operation_type", "file_id", "file_uri")
+    assert bag(sources) == bag([("INSERT", 1, None), ("UPDATE", None, f"file:{path}")])
+
+
 def test_a_key_that_the_log_cannot_take_fails_a_single_upsert(people, tmp_path):
     with pytest.raises(ConstraintError, match="unloggable_key"):
         upsert_csv(people, "people", ["id"], text_file(tmp_path, "in.csv", "h\n5,a\n,b\n"), "log")

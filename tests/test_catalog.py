@@ -66,6 +66,16 @@ def test_a_later_load_keeps_stored_rows_and_ids(warehouse):
     assert bag(warehouse.read("movie_genres")) == bag([(1, 1), (1, 2)])
 
 
+def test_a_new_name_does_not_inherit_a_dangling_link(spark, warehouse):
+    store(
+        warehouse,
+        genres=frame(spark, GENRE.dimension.schema, [(1, "Drama")]),
+        movie_genres=frame(spark, GENRE.links.schema, [(9, 2)]),
+    )
+    load(warehouse, [movie("1", genre="Comedy")])
+    assert bag(warehouse.read("genres")) == bag([(1, "Drama"), (3, "Comedy")])
+
+
 def test_bad_rows_and_their_links_are_set_aside(warehouse):
     load(warehouse, [movie("1", year="2001x"), movie("2", None), movie("3")])
     refused = warehouse.read("movies_quarantine").select("movie_id", "year", "reason")

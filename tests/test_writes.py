@@ -118,7 +118,8 @@ def test_an_append_fills_omitted_columns_and_generates_ids(spark, warehouse):
         writes.append_with_defaults(publication, spec, frame(spark, "shop string", [(None,)]))
     expected = [(40, 1, "old"), (41, 7, "main"), (42, 7, "main"), (43, None, None)]
     assert bag(warehouse.read("t")) == bag(expected)
-    assert bag(warehouse.read("t_quarantine").select("age", "reason")) == bag([("x", "bad_value")])
+    refused = warehouse.read("t_quarantine").select("offered", "reason")
+    assert bag(refused) == bag([('{"age":"x"}', "bad_value")])
 
 
 def test_a_checked_append_fits_widths_and_refuses_repeated_keys(spark, warehouse, as_if_large):
