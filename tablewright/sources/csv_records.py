@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tablewright.errors import CsvFormatError
 from tablewright.functions import csv_syntax
@@ -37,18 +38,24 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, delimiter: str = ",", drop_if_exists: bool = False
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    delimiter: str = ",",
+    drop_if_exists: bool = False,
 ) -> DataFrame:
-    """A folder of delivered files as an inbox. Each is read whole, by one task.
+    """A folder of delivered files as an inbox, through ``spark.read`` or ``spark.readStream``.
 
-    A file's id is its path and modification time, so one that is delivered anew counts as new.
+    Each file is read whole, by one task. Its ``feed`` is the name of the folder it lies in. Its id
+    is its URI and modification time, so a file that is delivered anew counts as new.
     """
-    files = spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
+    files = reader.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
+    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.expr("concat(_metadata.file_path, '@', unix_millis(_metadata.file_modification_time))")
-        .alias("file_id"),
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.concat_ws("@", uri, F.unix_millis(modified)).alias("file_id"),
+        path.alias("file_path"),
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
+        modified.cast("timestamp_ntz").alias("received_at"),
         F.lit(None).cast("string").alias("table_name"),
         F.lit(delimiter).alias("delimiter"),
         F.lit(drop_if_exists).alias("drop_if_exists"),

@@ -90,9 +90,11 @@ def test_an_inbox_stores_the_last_sound_import_of_each_table(spark, warehouse):
 def test_a_folder_of_different_files_gives_a_table_each(spark, warehouse, tmp_path):
     text_file(tmp_path / "in", "the first.csv", "a\n1\n")
     text_file(tmp_path / "in", "two.csv", "a\n2\n")
-    import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in")))
+    import_inbox(warehouse, read_inbox(spark.read, str(tmp_path / "in")))
     assert bag(warehouse.read("two")) == bag([("2",)])
-    statuses = import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in"))).select("status")
+    statuses = import_inbox(
+        warehouse, read_inbox(spark.read, str(tmp_path / "in"))
+    ).select("status")
     assert set(bag(statuses)) == {("exists",)}
 
 

@@ -81,6 +81,6 @@ def test_a_large_delivered_file_is_parsed_by_many_tasks(spark, monkeypatch):
 
 def test_a_folder_reads_as_an_inbox(spark, tmp_path):
     path = text_file(tmp_path / "shop", "a+b 1%.csv", 'x;y\r\n1;"\r\n"')
-    files = read_inbox(spark, str(tmp_path), ";")
+    files = read_inbox(spark.read, str(tmp_path), ";")
     assert files.first().file_path == f"file:{path}"
     assert bag(split_records(files).select("fields")) == bag([(["x", "y"],), (["1", "\r\n"],)])

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewright.plans.model import CUSTOMER_CHANGES, INBOX, MOVIE_FILE
+from tablewright.plans.model import CUSTOMER_CHANGES, MOVIE_FILE
+from tablewright.sources.csv_records import read_inbox
 from tablewright.streaming import change_feed, files, results_sql
 from tablewright.streaming.batches import drain, publish_batches
 from tests.awkward_tables import SKIPPED_HOUR, customer, movie
@@ -18,7 +19,7 @@ from tests.feeds import (
     entries,
     random_feed,
 )
-from tests.support import bag, frame, inbox, run_sql, store
+from tests.support import bag, frame, run_sql, store, text_file
 
 
 @pytest.fixture
@@ -88,12 +89,14 @@ def test_counting_state_survives_a_repeated_batch(spark, warehouse, arrivals):
     assert bag(counts) == bag([(4, 2)])
 
 
-def test_files_are_staged_whole_or_quarantined(spark, warehouse, arrivals):
+def test_files_are_staged_whole_or_quarantined_as_they_land(spark, warehouse, arrivals):
     # The second file is cut short on purpose.
     contents = ["h\n1,2,3,x,\n", "h\n4,5,6,x,\n7\n"]
-    inbox(spark, contents, "rentals").write.mode("append").parquet(arrivals)
-    drain(files.ingest_files(spark.readStream.schema(INBOX.schema).parquet(arrivals), warehouse))
-    assert bag(warehouse.read("staged_rentals")) == bag([(1, "1", "2", "3", "x", None)])
+    for number, content in enumerate(contents):
+        text_file(Path(arrivals) / "rentals", f"{number}.csv", content)
+        drain(files.ingest_files(read_inbox(spark.readStream, arrivals), warehouse))
+    staged = warehouse.read("staged_rentals").join(warehouse.read(files.LEDGER), "file_id")
+    assert bag(staged.drop("file_id")) == bag([("1", "2", "3", "x", None, "rentals", "loaded", 1)])
     assert bag(warehouse.read("csv_files_quarantine").select("content")) == bag([contents[1:]])
 
 
