@@ -22,6 +22,7 @@ from tablewright.functions.columns import (
 from tablewright.operators.audit import AuditedTable, log_changes
 from tablewright.operators.constraints import REASON, keeping_unique
 from tablewright.operators.ordering import Timeline, last_per_key
+from tablewright.operators.probing import absent_from
 from tablewright.operators.writes import swap_rows, upsert
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication
@@ -42,15 +43,21 @@ def refused_changes_of(table: str) -> str:
 def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame) -> None:
     """Apply the feed in ``change_id`` order and log every change that affects a row.
 
-    The publication records the highest id it has seen. Ids up to that are repeats and are skipped,
-    so the same feed, or a longer one, can be applied again.
+    The publication records the ids it has seen and skips them from then on, so the same feed, or a
+    longer one, can be applied again. An unseen change that comes after a higher id was applied is
+    set aside as ``out_of_order``.
     """
-    mark = f"{table.name}.change_id"
-    if mark in publication.marks:
-        feed = feed.where(F.col("change_id") > publication.marks[mark])
-    highest = feed.agg(F.max("change_id")).first()[0]
-    if highest is None and mark in publication.marks:
-        return
+    mark, seen = f"{table.name}.change_id", f"{table.name}_seen_changes"
+    lowest, highest = feed.agg(F.min("change_id"), F.max("change_id")).first()
+    reached = publication.marks.get(mark)
+    if reached is not None:
+        if lowest is not None and lowest <= reached:
+            _refuse_unseen(publication, table.name, feed.where(F.col("change_id") <= reached), seen)
+        if highest is None or highest <= reached:
+            return
+        feed = feed.where(F.col("change_id") > reached)
+    publication.marks[mark] = highest
+    publication.append(seen, feed.select("change_id").distinct())
     usable = _usable(publication, table.name, feed, table.key_problem)
     writes = usable.distinct().select(
         "change_id",
@@ -60,8 +67,6 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
     )
     with keeping_unique(publication, table.name, [table.key]):
         apply_writes(publication, table, writes, ["change_id"])
-    if highest is not None:
-        publication.marks[mark] = highest
 
 
 def apply_writes(
@@ -146,6 +151,14 @@ def keep_newest_state(publication: Publication, table: str, key: str, feed: Data
     upsert(publication, table, [key], newest)
 
 
+def _refuse_unseen(publication: Publication, table: str, overtaken: DataFrame, seen: str) -> None:
+    unseen = materialize(absent_from(overtaken.distinct(), publication.read(seen), ["change_id"]))
+    if not unseen.isEmpty():
+        refused = unseen.withColumn(REASON, F.lit("out_of_order"))
+        publication.append(refused_changes_of(table), refused)
+        publication.append(seen, unseen.select("change_id"))
+
+
 def _null_key(key: str) -> Column:
     return F.when(named(key).isNull(), "null_key")
 

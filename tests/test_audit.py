@@ -43,6 +43,15 @@ def test_a_feed_acts_as_if_applied_row_by_row_and_only_once(spark, people, as_if
     assert bag(people.read("people_refused_changes").select("change_id", "reason")) == bag(refused)
 
 
+def test_an_overtaken_change_is_set_aside_once(spark, people):
+    first, second, third = ((n, START, "UPSERT", "1", f"v{n}") for n in (1, 2, 3))
+    for delivered in ([], [first, third], [first, second], [second]):
+        with people.publish() as publication:
+            changes.apply_changes(publication, TABLE, frame(spark, FEED_SCHEMA, delivered))
+    assert [new for *_, new in entries(people)] == [("1", "v1"), ("1", "v3")]
+    assert bag(people.read("people_refused_changes")) == bag([(*second, "out_of_order")])
+
+
 def test_a_complete_log_is_unbroken_and_restores_any_past_state(spark, people):
     feed = random_feed(60)
     with people.publish() as publication:
