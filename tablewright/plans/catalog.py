@@ -127,8 +127,8 @@ def revise_movies(publication: Publication, raw: DataFrame, strict: bool = False
     row = struct_of(MOVIES.columns)
     by_id = _typed_movies(checked).groupBy("movie_id")
     per_id = by_id.agg(F.min(row).alias("movie"), (F.min(row) == F.max(row)).alias("agrees"))
-    known = publication.read(MOVIES.name).select("movie_id")
-    per_id = materialize(flag_matches(per_id, known, "is_known", keys_like=known))
+    known = publication.read(MOVIES.name).selectExpr("movie_id", "true AS is_known")
+    per_id = materialize(per_id.join(known, "movie_id", "left"))
     disputed = measured(per_id.where("NOT agrees").selectExpr("movie_id AS number"))
     numbered = checked.withColumn("number", to_bigint("movie_id"))
     flagged = flag_matches(numbered, disputed, "disputed")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import string
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -236,13 +237,17 @@ class Publication(Snapshot):
 
 
 class Warehouse:
-    """A folder of named tables, for any number of readers and one writer at a time."""
+    """A folder of named tables, for any number of readers and one writer at a time.
+
+    Threads and streams that share this object take turns to publish.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._versions = Folder(spark, f"{root}/_versions")
         self.root = self._versions.path.removesuffix("/_versions")
         self._seen_version = 0
+        self._turn = threading.RLock()
 
     def version(self) -> int:
         """The number of publications so far, found by probing instead of listing them all."""
@@ -265,19 +270,20 @@ class Warehouse:
     @contextmanager
     def publish(self) -> Iterator[Publication]:
         """Change any number of tables. Readers see all changes when the block ends, or none."""
-        version = self.version()
-        before = self._state(version)
-        publication = Publication(self.spark, before, self.root)
-        try:
-            yield publication
-            publication.finish()
-        except BaseException:
-            publication.abandon()
-            raise
-        after = publication.to_json()
-        if after != before and not self._versions.create_text(_version_file(version + 1), after):
-            publication.abandon()
-            raise ConcurrentWriteError(f"Another writer changed {self.root} in the meantime.")
+        with self._turn:
+            version = self.version()
+            before = self._state(version)
+            publication = Publication(self.spark, before, self.root)
+            try:
+                yield publication
+                publication.finish()
+            except BaseException:
+                publication.abandon()
+                raise
+            after, file = publication.to_json(), _version_file(version + 1)
+            if after != before and not self._versions.create_text(file, after):
+                publication.abandon()
+                raise ConcurrentWriteError(f"Another writer changed {self.root} in the meantime.")
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention job.

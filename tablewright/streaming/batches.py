@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablewright.errors import TablewrightError
 from tablewright.functions.columns import named, quoted
 from tablewright.sources.filesystem import literal_path
 from tablewright.sources.scratch import discard_later, materialize, new_shared_folder, scratch_scope
@@ -32,16 +33,19 @@ def publish_batches(
     Spark's own checkpoint, the batch comes again and is skipped. Set ``stateful`` if the stream
     keeps state, which must be advanced once and only once per batch, skipped or not.
     """
-    mark = f"stream.{job}"
+    mark, checkpoint = f"stream.{job}", f"{warehouse.root}/_streams/{job}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), warehouse.publish() as publication:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            last_query_id, last_batch_id = publication.marks.get(mark, (query_id, -1))
+            if query_id != last_query_id:
+                raise TablewrightError(f"{checkpoint} is not the checkpoint that {job} began with.")
             rows = materialize(batch) if stateful else batch
-            if batch_id > publication.marks.get(mark, -1):
+            if batch_id > last_batch_id:
                 write(publication, rows)
-                publication.marks[mark] = batch_id
+                publication.marks[mark] = (query_id, batch_id)
 
-    checkpoint = f"{warehouse.root}/_streams/{job}"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(publish)
 

@@ -61,6 +61,23 @@ def test_a_batch_that_comes_again_is_not_stored_again(spark, warehouse, arrivals
     assert bag(warehouse.read("t")) == bag((n,) for n in range(5))
 
 
+def test_two_streams_take_turns_and_a_foreign_checkpoint_is_refused(spark, warehouse, arrivals):
+    def writer(table):
+        stream = spark.readStream.schema("id long").parquet(arrivals)
+        return publish_batches(stream, warehouse, table, lambda to, rows: to.append(table, rows))
+
+    spark.range(3).write.mode("append").parquet(arrivals)
+    for query in [writer(table).trigger(availableNow=True).start() for table in "ab"]:
+        query.awaitTermination()
+    assert [warehouse.read(table).count() for table in "ab"] == [3, 3]
+
+    with warehouse.publish() as publication:
+        publication.marks["stream.a"] = publication.marks["stream.b"]
+    spark.range(1).write.mode("append").parquet(arrivals)
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        drain(writer("a"))
+
+
 def test_table_and_log_are_current_after_every_batch(spark, warehouse, arrivals):
     store(warehouse, people=frame(spark, SPEC.schema, STORED))
     stream = spark.readStream.schema(FEED_SCHEMA).parquet(arrivals)
