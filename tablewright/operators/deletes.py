@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of, named, quoted_all, union_all
 from tablewright.operators.constraints import parent_keys, require_none
-from tablewright.operators.skew import flag_matches, lookup
+from tablewright.operators.skew import flag_matches
 from tablewright.operators.writes import swap_rows
 from tablewright.schema import TableSpec
 from tablewright.session import concurrently
@@ -84,6 +84,7 @@ def _delete(
         swap_rows(publication, spec.name, gone)
     for reference, parents in lost:
         if not reference.cascade:
-            blocking = lookup(publication.read(spec.name), parents, reference.column, "left_semi")
+            used = publication.read(spec.name).select(named(reference.column)).distinct()
+            blocking = used.join(parents, reference.column, "left_semi")
             require_none(blocking, f'"{spec.name}" still refers to "{reference.parent.name}"')
     return gone

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted_all
+from tablewright.operators.duplicates import possibly_repeated
 from tablewright.operators.profiling import distinct_estimates
-from tablewright.operators.skew import KEY_HASH, key_hash, lookup, measured, spread
+from tablewright.operators.skew import spread
 from tablewright.sources.scratch import materialize
 
 ColumnSet = frozenset[int]
@@ -91,7 +92,9 @@ def minimal_keys(rows: DataFrame) -> list[list[str]]:
     rows that share their pivot value with another, and those are usually few.
     """
     everything = frozenset(range(len(rows.columns)))
-    pivot, contested = _contested_rows(rows)
+    (name,) = distinct_estimates(rows).selectExpr("max_by(column_name, distinct_estimate)").first()
+    pivot = rows.columns.index(name)
+    contested = materialize(possibly_repeated(rows, [name]).distinct())
     candidates = {frozenset([index]) for index in everything}
     proven = {everything}
     # Rows that differ in a single column rule out the most, so the first scan looks for them.
@@ -113,15 +116,6 @@ def minimal_keys(rows: DataFrame) -> list[list[str]]:
     return [[rows.columns[index] for index in key] for key in sorted(map(sorted, candidates))]
 
 
-def _contested_rows(rows: DataFrame) -> tuple[int, DataFrame]:
-    """The index of the column with the most values, and all rows whose value in it repeats."""
-    (pivot,) = distinct_estimates(rows).selectExpr("max_by(column_name, distinct_estimate)").first()
-    hashed = rows.withColumn(KEY_HASH, key_hash([pivot]))
-    repeated = measured(hashed.groupBy(KEY_HASH).count().where("count > 1"))
-    contested = lookup(hashed, repeated, KEY_HASH, "left_semi").drop(KEY_HASH)
-    return rows.columns.index(pivot), materialize(contested.distinct())
-
-
 def _agreements(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> list[ColumnSet]:
     """Sets of columns on which two different rows agree; each given set that is no key is in one.
 

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.components import connected_components
-from tablewright.operators.skew import lookup
+from tablewright.operators.skew import key_hash, lookup, measured
 from tablewright.sources.scratch import materialize
 
 
+def possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with another in ``columns``, and the rare ones whose hash collides.
+
+    Only hashes are grouped, so where repeats are few this spares an exact step most of its work.
+    """
+    hashed = rows.withColumn("_digest", key_hash(columns))
+    repeated = measured(hashed.groupBy("_digest").count().where("count > 1").select("_digest"))
+    return lookup(hashed, repeated, "_digest", "left_semi").drop("_digest")
+
+
 def linked_groups(rows: DataFrame, id_column: str, values: Sequence[Column]) -> DataFrame:
     """Group rows that share any of the non-null ``values``, directly or through other rows.
 

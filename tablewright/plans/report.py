@@ -13,6 +13,7 @@ from tablewright.functions.columns import first_that_applies
 from tablewright.functions.dates import month_start
 from tablewright.functions.text import LIST_SEPARATOR
 from tablewright.operators.constraints import REASON
+from tablewright.operators.duplicates import possibly_repeated
 from tablewright.operators.normalize import ListColumn, linked_names
 from tablewright.operators.skew import flag_matches, lookup, measured
 from tablewright.operators.writes import quarantine_of
@@ -207,8 +208,9 @@ def missing_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of rentals that share a report row, such as those entered twice."""
     tables = open_tables(spark, data_dir)
+    with_names = _with_customer(tables.read(RENTALS.name), tables.read(ACCOUNTS.name), "inner")
     groups = (
-        _with_customer(tables.read(RENTALS.name), tables.read(ACCOUNTS.name), "inner")
+        possibly_repeated(with_names, RENTAL_GROUP)
         .groupBy(*RENTAL_GROUP)
         .agg(
             F.count("*").alias("rental_count"),
