@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, TimestampNTZType
 
@@ -126,6 +128,8 @@ FEEDS = {"customers": CUSTOMER_LIST, "rentals": RENTALS, "movies": MOVIE_FILE}
 
 ALL_TABLES = (INBOX, CUSTOMER_LIST, AUDIT_LOG, CUSTOMER_CHANGES, MOVIE_FILE, *RENTAL_MODEL)
 
+_log = logging.getLogger(__name__)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """The tables ``<data_dir>/<name>.parquet``, read-only. Only those that are read must exist."""
@@ -156,6 +160,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def working_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
     """A new warehouse in the shared folder that starts out with these tables; no data is copied."""
     warehouse = Warehouse(spark, new_shared_folder(spark, "warehouse").path)
+    _log.info("Writing to the warehouse %s.", warehouse.root)
     given = open_tables(spark, data_dir)
     with warehouse.publish() as publication:
         for spec in specs:
