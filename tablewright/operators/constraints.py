@@ -31,7 +31,8 @@ from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.session import concurrently, fits_broadcast
 from tablewright.sources.warehouse import Publication, Snapshot
 
-REASON = "reason"
+# The column that says why a row or file was refused. It stands beside the table's own columns.
+REASON = "refused_for"
 
 
 def require_none(violations: DataFrame, message: str) -> None:
@@ -181,7 +182,7 @@ def value_problem(rows: DataFrame, spec: TableSpec) -> Column:
 
 
 def with_missing_parents(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame:
-    """Give rows that have no ``reason`` yet that of their first reference without a parent.
+    """Give rows that have no `REASON` yet that of their first reference without a parent.
 
     Against a large parent only the distinct ids are checked. Few of them are usually missing, and
     then the rows themselves need no shuffle.
@@ -200,7 +201,7 @@ def with_missing_parents(rows: DataFrame, spec: TableSpec, tables: Snapshot) ->
 
 
 def with_reason(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame:
-    """Add the first ``reason`` why a row cannot be appended to its table, or null.
+    """Add the first `REASON` why a row cannot be appended to its table, or null.
 
     Values are checked first, then references, then the key: ``repeated_key`` refuses a key that
     is stored already, and all rows that offer the same one.
@@ -216,7 +217,7 @@ def with_reason(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame
 
 
 def refuse_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
-    """Set ``reason`` where the condition holds and the row has none yet."""
+    """Set `REASON` where the condition holds and the row has none yet."""
     return rows.withColumn(REASON, F.coalesce(REASON, F.when(condition, reason)))
 
 

@@ -119,7 +119,7 @@ def append_numbered(
 
 
 def append_or_quarantine(publication: Publication, table: str, checked: DataFrame) -> None:
-    """In one pass, append rows without a ``reason`` to the table and quarantine the others."""
+    """In one pass, append rows without a `REASON` to the table and quarantine the others."""
     routed = checked.withColumn("_accepted", F.isnull(REASON))
     folders = publication.write_groups(table, routed, "_accepted")
     for name, accepted, schema in (
@@ -154,7 +154,7 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
     """Append rows that give only some columns, typed or as text; the one-column key is generated.
 
     An omitted column takes its default or else null, while a given null stays null. Refused rows
-    go to the quarantine, with an image of what was ``offered``.
+    go to the quarantine, with an image of the ``offered_row``.
     """
     (id_column,) = spec.key
     if id_column in rows.columns:
@@ -172,21 +172,21 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
         {
             **stored_values(offered, given),
             REASON: value_problem(offered, given),
-            "offered": struct_of(rows.columns),
+            "offered_row": struct_of(rows.columns),
         }
     )
     checked = materialize(
         with_missing_parents(typed, given, publication).withColumns(
             {
-                "offered": F.when(F.isnotnull(REASON), to_image("offered")),
-                "arrival": F.monotonically_increasing_id(),
+                "offered_row": F.when(F.isnotnull(REASON), to_image("offered_row")),
+                "append_order": F.monotonically_increasing_id(),
             }
         )
     )
-    refused = checked.where(F.isnotnull(REASON)).drop("arrival")
+    refused = checked.where(F.isnotnull(REASON)).drop("append_order")
     publication.append(quarantine_of(spec.name), refused)
-    accepted = checked.where(F.isnull(REASON)).drop("offered", REASON)
-    append_numbered(publication, spec.name, id_column, accepted, ["arrival"])
+    accepted = checked.where(F.isnull(REASON)).drop("offered_row", REASON)
+    append_numbered(publication, spec.name, id_column, accepted, ["append_order"])
 
 
 def compact(publication: Publication, table: str) -> None:

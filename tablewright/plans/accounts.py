@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import labelled, union_all
+from tablewright.operators.constraints import REASON
 from tablewright.operators.deletes import delete_rows, with_blocking_rows
 from tablewright.operators.writes import append_checked, quarantine_of
 from tablewright.plans.model import (
@@ -54,7 +55,7 @@ def load_accounts_and_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
             table_name=spec.name,
         )
         for spec in (ACCOUNTS, RENTALS)
-        for table, status in ((spec.name, "'loaded'"), (quarantine_of(spec.name), "reason"))
+        for table, status in ((spec.name, "'loaded'"), (quarantine_of(spec.name), REASON))
     )
 
 

@@ -174,8 +174,8 @@ def refused_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         load_catalog(publication, read_table(spark, data_dir, MOVIE_FILE))
     return union_all(
         labelled(publication.read(quarantine_of(spec.name)), table_name=spec.name)
-        .withColumnRenamed("title", "name")
-        .select("table_name", F.col("movie_id").cast("string"), "name", REASON)
+        .withColumnsRenamed({"title": "name", REASON: "reason"})
+        .select("table_name", F.col("movie_id").cast("string"), "name", "reason")
         for spec in (MOVIES, *(listed.links for listed in LISTS))
     )
 
@@ -285,7 +285,7 @@ def by_kind(parts: dict[ListColumn, DataFrame]) -> DataFrame:
 
 
 def _checked_rows(raw: DataFrame) -> DataFrame:
-    """The file's catalog columns, still as text, with the ``reason`` why a row cannot be loaded."""
+    """The file's catalog columns, still as text, with the reason why a row cannot be loaded."""
     text = raw.select(CATALOG_COLUMNS).withColumnsRenamed(_STORED_NAMES)
     reason = F.when(F.isnull("title"), "missing_value").otherwise(value_problem(text, MOVIES))
     return text.withColumn(REASON, reason).toDF(*CATALOG_COLUMNS, REASON)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import labelled, union_all
+from tablewright.operators.constraints import REASON
 from tablewright.plans.model import (
     CUSTOMER_LIST,
     FEEDS,
@@ -75,7 +76,8 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def try_feed(feed: str) -> DataFrame:
         records = split_records(read_feed(spark, data_dir, feed), ",")
-        return labelled(load_by_position(records, FEEDS[feed], tables).rejected, feed=feed)
+        rejected = load_by_position(records, FEEDS[feed], tables).rejected
+        return labelled(rejected.withColumnRenamed(REASON, "reason"), feed=feed)
 
     return union_all(concurrently(spark, [partial(try_feed, feed) for feed in FEEDS]))
 
@@ -83,7 +85,7 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every delivered file into the table it names, and report what became of each."""
     outcomes = import_inbox(working_copy(spark, data_dir), read_table(spark, data_dir, INBOX))
-    return outcomes.drop("reason")
+    return outcomes.drop(REASON)
 
 
 def stage_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,7 +202,7 @@ def missing_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.isnull("has_genre"), "no_genre"),
     )
     checked = lookup(flagged, measured(movies), "movie_id", "left", keys_like=rentals)
-    return checked.select(*rentals.columns, reason.alias(REASON)).where(F.isnotnull(REASON))
+    return checked.select(*rentals.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def merged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def import_inbox(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     The outcome is that of importing them one by one in order of arrival, but it is worked out
     first, so only each table's last import is written. Returns one row per file: its
-    ``target_table``, ``status``, ``row_count``, ``message``, ``is_live`` and ``reason``.
+    ``target_table``, ``status``, ``row_count``, ``message``, ``is_live`` and `REASON`.
     """
     records = materialize(split_records(files).drop("raw_record"))
     with warehouse.publish() as publication:

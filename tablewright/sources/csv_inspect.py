@@ -18,7 +18,7 @@ from tablewright.sources.scratch import materialize
 def file_layouts(records: DataFrame) -> DataFrame:
     """Per file with records: its ``header`` names and the ``row_count`` of its data records.
 
-    ``reason`` is ``broken_quoting``, or ``field_count`` if a record is not as wide as the header.
+    `REASON` is ``broken_quoting``, or ``field_count`` if a record is not as wide as the header.
     """
     is_header = F.col("record_no") == 0
     widths = records.select(
@@ -36,7 +36,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
 
 
 def assess_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """All files with their layout; ``reason`` may also be ``bad_delimiter`` or ``no_header``."""
+    """All files with their layout; `REASON` may also be ``bad_delimiter`` or ``no_header``."""
     reason = F.when(~csv_syntax.is_delimiter(F.col("delimiter")), "bad_delimiter").when(
         F.isnull("row_count"), "no_header"
     )

@@ -60,7 +60,7 @@ def load_by_position(
     A file is rejected for broken quoting, a wrong field count, a value that its column cannot take,
     a key that it holds twice, a record that meets one of the conditions in ``refuse`` or, given
     ``tables``, a reference without a parent there. ``rejected`` has the ``record_no`` and
-    ``reason`` of the first fault.
+    `REASON` of the first fault.
     """
     of_file = [name for name in records.columns if name not in RECORD_COLUMNS]
     is_data = F.col("record_no") > 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import struct_of
+from tablewright.operators.constraints import REASON
 from tablewright.operators.probing import within_range_of
 from tablewright.operators.writes import append_checked, quarantine_of, swap_rows
 from tablewright.plans.model import (
@@ -77,7 +78,7 @@ def replay_rental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(rentals, lambda stream: ingest_rentals(stream, warehouse), order_by="rental_id")
     tables = warehouse.snapshot()
     loaded = tables.read(RENTALS.name).selectExpr("rental_date", "'loaded' AS status")
-    refused = tables.read(quarantine_of(RENTALS.name)).selectExpr("rental_date", "reason AS status")
+    refused = tables.read(quarantine_of(RENTALS.name)).select("rental_date", REASON)
     by_day = loaded.union(refused).groupBy("rental_date", "status")
     return by_day.agg(F.count("*").alias("rental_count"))
 

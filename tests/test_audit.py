@@ -40,7 +40,8 @@ def test_a_feed_acts_as_if_applied_row_by_row_and_only_once(spark, people, as_if
         for n, _, _, key, _ in feed
         if key in ("x", None)
     ]
-    assert bag(people.read("people_refused_changes").select("change_id", "reason")) == bag(refused)
+    set_aside = people.read("people_refused_changes").select("change_id", "refused_for")
+    assert bag(set_aside) == bag(refused)
 
 
 def test_an_overtaken_change_is_set_aside_once(spark, people):

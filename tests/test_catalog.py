@@ -78,7 +78,7 @@ def test_a_new_name_does_not_inherit_a_dangling_link(spark, warehouse):
 
 def test_bad_rows_and_their_links_are_set_aside(warehouse):
     load(warehouse, [movie("1", year="2001x"), movie("2", None), movie("3")])
-    refused = warehouse.read("movies_quarantine").select("movie_id", "year", "reason")
+    refused = warehouse.read("movies_quarantine").select("movie_id", "year", "refused_for")
     assert bag(refused) == bag([("1", "2001x", "bad_value")])
     orphans = warehouse.read("movie_genres_quarantine").select("movie_id", "name")
     assert bag(orphans) == bag([(1, "Drama"), (2, "Drama")])

@@ -74,7 +74,7 @@ def test_a_failed_import_leaves_the_earlier_table(spark, warehouse, tmp_path, co
 
 def test_an_inbox_stores_the_last_sound_import_of_each_table(spark, warehouse):
     outcomes = import_inbox(warehouse, inbox(spark, ["a\n1\n", "b c,d\n2,\n", "e\n3,4\n"]))
-    assert bag(outcomes.select("file_id", "status", "is_live", "reason")) == bag(
+    assert bag(outcomes.select("file_id", "status", "is_live", "refused_for")) == bag(
         [
             (1, "created", False, None),
             (2, "replaced", True, None),

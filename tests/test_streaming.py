@@ -124,7 +124,7 @@ def test_streamed_names_keep_their_ids(spark, warehouse, arrivals):
         drain(files.maintain_movie_lists(stream, warehouse))
     assert bag(warehouse.read("genres")) == bag([(1, "Drama"), (2, "Comedy")])
     assert bag(warehouse.read("movie_genres")) == bag([(1, 1), (1, 2)])
-    refused = warehouse.read("movies_raw_quarantine").select("movie_id", "reason")
+    refused = warehouse.read("movies_raw_quarantine").select("movie_id", "refused_for")
     assert bag(refused) == bag([("x", "bad_value")])
 
 

@@ -118,7 +118,7 @@ def test_an_append_fills_omitted_columns_and_generates_ids(spark, warehouse):
         writes.append_with_defaults(publication, spec, frame(spark, "shop string", [(None,)]))
     expected = [(40, 1, "old"), (41, 7, "main"), (42, 7, "main"), (43, None, None)]
     assert bag(warehouse.read("t")) == bag(expected)
-    refused = warehouse.read("t_quarantine").select("offered", "reason")
+    refused = warehouse.read("t_quarantine").select("offered_row", "refused_for")
     assert bag(refused) == bag([('{"age":"x"}', "bad_value")])
 
 
@@ -132,10 +132,19 @@ def test_a_checked_append_fits_widths_and_refuses_repeated_keys(spark, warehouse
     append((2, "M"), (3, "M"), (3, "F"), (4, None))
     stored = warehouse.read(ACCOUNTS.name).select("customer_id", "gender")
     assert bag(stored) == bag([(1, "F"), (2, " "), (4, None)])
-    refused = warehouse.read("rental_customers_quarantine").select("customer_id", "reason")
+    refused = warehouse.read("rental_customers_quarantine").select("customer_id", "refused_for")
     assert bag(refused) == bag((key, "repeated_key") for key in (2, 3, 3))
 
 
+def test_a_table_may_have_its_own_column_named_reason(spark, warehouse):
+    spec = TableSpec("t", (Field("reason", width=4),))
+    rows = frame(spark, spec.schema, [("late",), ("broken",)])
+    with warehouse.publish() as publication:
+        writes.append_checked(publication, spec, rows)
+    assert bag(warehouse.read("t")) == bag([("late",)])
+    assert bag(warehouse.read("t_quarantine")) == bag([("broken", "too_long")])
+
+
 def test_a_strict_load_writes_nothing_on_any_violation(spark, warehouse):
     store(warehouse, movies=frame(spark, MOVIES.schema, []))
     customers = frame(spark, ACCOUNTS.schema, [(1, "Ann", None, None, None, None)])
