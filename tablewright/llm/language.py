@@ -26,7 +26,6 @@ UNDETERMINED = "und"
 _SAMPLE_PIECE_BYTES = 256
 # Deep inside a long text, the text itself is the best dictionary and the margins would fade.
 _CHUNK_BYTES = 2048
-_LEVEL = 3
 _SLICE_SIZE = 2**23
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOISE = (string.digits + string.punctuation).encode()
@@ -58,7 +57,7 @@ def learn_dictionaries(
 def identify_languages(
     docs: DataFrame,
     dictionaries: Mapping[str, bytes],
-    min_margin: float = 0.01,
+    min_margin: float = 0.05,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, judged from the whole ``text`` alone.
@@ -99,11 +98,13 @@ def _lowest_pieces(count: int, part: pa.RecordBatch) -> list:
 
 def _compressed_sizes(content: bytes, chunks: list[bytes]) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
-        source_size=_CHUNK_BYTES,
-        dict_size=2**16,
-        min_match=4,
+    # The fastest mode stores unmatched bytes as they are, so the size reflects the matches alone.
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=5,
+        hash_log=16,
+        window_log=(len(content) + _CHUNK_BYTES).bit_length(),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tablewright.llm.arrays import bounds_of, changes, owners_of, ranges, scrambled
+from tablewright.llm.arrays import bounds_of, owners_of, ranges, scrambled
 from tablewright.llm.frames import annotate
 from tablewright.llm.license_templates import LICENSE_TEMPLATES
 from tablewright.llm.words import Phrases, Words

@@ -2,7 +2,8 @@
 
 The rule (Csirik and others, 2006) keeps the number of open sequences per remaining gap, and places
 each piece where the sum of the squares of those numbers becomes smallest. Gaps of every size then
-stay available, so most sequences are closed by a piece that fits exactly.
+stay available, so most sequences are closed by a piece that fits exactly. As all pieces are known
+beforehand, the longest go first, and a sequence is opened only for a piece that fits no open one.
 """
 
 from __future__ import annotations
@@ -94,9 +95,10 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every length must be between 1 and {capacity}.")
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
-    # What the sum gains when a bin leaves or enters a gap's count. Empty and full bins don't count.
+    # What the sum gains when a bin leaves or enters a gap's count. Full bins are not counted, and
+    # an empty one is priced above any open one.
     leaving, entering = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
-    leaving[capacity] = entering[0] = 0
+    leaving[capacity], entering[0] = 2 * len(lengths), 0
     bins, offsets, opened = [], [], 0
     for length in lengths:
         rest = int((leaving[length:] + entering[: capacity + 1 - length]).argmin())
