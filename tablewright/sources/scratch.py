@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.errors import TablewrightError
 from tablewright.sources.filesystem import NewFolder, literal_path
 
+LOCAL_FOLDER_VARIABLE = "TABLEWRIGHT_LOCAL_DIR"
+
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses the folder in the environment variable
+    ``TABLEWRIGHT_LOCAL_DIR``, or else ``spark.sql.warehouse.dir``.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise TablewrightError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> NewFolder:

@@ -16,10 +16,11 @@ from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
