@@ -92,7 +92,7 @@ def _with_smallest_id(documents: DataFrame, group: Column, name: str) -> DataFra
     """Add the smallest id of each row's ``group``. Rows that link with nothing keep their own."""
     linkable = F.expr("size > 0 AND doc_id IS NOT NULL")
     grouped = store(documents.withColumn("group", F.when(linkable, group)))
-    ends = grouped.dropna().groupBy("group").agg(F.min("doc_id"), F.max("doc_id"))
+    ends = grouped.dropna(subset="group").groupBy("group").agg(F.min("doc_id"), F.max("doc_id"))
     shared = ends.toDF("group", name, "last_id").where(f"{name} < last_id")
     return lookup(grouped, shared, "group", "left").withColumn(name, F.coalesce(name, "doc_id"))
 
