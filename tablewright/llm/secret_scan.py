@@ -94,16 +94,15 @@ class SecretLedger:
         ``findings`` is replaced. A null text is the empty blob. Texts are scanned whole.
         """
         self.update(versions)
-        addressed = versions.select(bundle(versions, keep, ["findings"]), _blob())
-        found = lookup(addressed, materialize(self._findings_by_blob()), "blob", "left")
+        addressed = versions.select(bundle(versions, keep, ["findings"]), *_address(versions))
+        findings = materialize(self._findings_by_blob())
+        found = lookup(addressed, findings, "blob", "left", spread_by=["path"])
         return found.select("row.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def update(self, versions: DataFrame) -> int:
         """Scan and record the pairs of blob and rule version that are new. Returns their number."""
         # One path carries each blob to its scan, so the copies of a blob never meet in one task.
-        hashable = [field.name for field in versions.schema if field.name != "text"]
-        path = F.xxhash64(F.to_json(bundle(versions, hashable, []))).alias("path")
-        addressed = versions.select(_blob(), path, "text")
+        addressed = versions.select(*_address(versions), "text")
         with scratch_scope(), self._warehouse.publish() as publication:
             publication.declare(TableSpec.like(self._name, StructType.fromDDL(_LEDGER_SCHEMA)))
             pending = materialize(self._pending(addressed, publication.read(self._name)))
@@ -152,8 +151,11 @@ def redact(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     return annotate(scanned, compute, "text string", keep, ["text", "findings"])
 
 
-def _blob() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
+def _address(versions: DataFrame) -> tuple[Column, Column]:
+    """A row's ``blob``, and a hash of all its other columns as its ``path``."""
+    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    path = F.xxhash64(F.to_json(bundle(versions, None, ["text"])))
+    return blob.alias("blob"), path.alias("path")
 
 
 def _find(rules: Sequence[Rule], texts: pa.Array, wanted: pa.Array) -> list:
