@@ -27,6 +27,14 @@ def named(column: Column | str) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with as many underscores appended as keep it apart from the ``taken`` names."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def struct_of(names: Iterable[str]) -> Column:
     """The named columns as one struct. Structs sort field by field and their nulls are equal."""
     return F.expr(f"struct({', '.join(quoted_all(names))})")

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tablewright.functions.columns import quoted, quoted_all, union_all
+from tablewright.functions.columns import quoted, quoted_all, union_all, unused_name
 from tablewright.functions.text import LIST_SEPARATOR
 from tablewright.operators.constraints import require_same_rows
 from tablewright.operators.normalize import ListColumn, extend_dimension, linked_names, split_off
 from tablewright.operators.ordering import Timeline
 from tablewright.operators.skew import lookup
-from tablewright.operators.structure import Columns, discover_structure
+from tablewright.operators.structure import Columns, ColumnSet, Structure, discover_structure
 from tablewright.schema import Field, TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
@@ -36,6 +36,7 @@ class Part:
     key: Columns
     natural_key: Columns = ()
     parents: tuple[Part, ...] = ()
+    key_violations: int = 0
 
 
 def decompose(publication: Publication, name: str, rows: DataFrame) -> DataFrame:
@@ -44,6 +45,9 @@ def decompose(publication: Publication, name: str, rows: DataFrame) -> DataFrame
     * The ``entity`` has one row per distinct input row, with its number of ``row_copies``.
     * Each list column becomes a ``dimension`` of names and a table of ``links``.
     * Columns that repeat, together with all they determine, become a ``lookup`` table.
+
+    ``key_violations`` counts the rows of a table beyond one per value of its ``natural_key``. It is
+    0 for an exact key or dependency, and the number of exceptions for one that nearly holds.
     """
     row_id = f"{name}_row_id"
     numbered = _distinct_rows(rows, row_id)
@@ -52,10 +56,11 @@ def decompose(publication: Publication, name: str, rows: DataFrame) -> DataFrame
     lists = [ListColumn.of(spec, c, f"{name}_{c}", f"{name}_{c}_links") for c in structure.lists]
     whole = Part(name, "entity", (row_id,), structure.key)
     scalars = numbered.drop(*structure.lists)
+    stands_for = {column: frozenset([column]) for column in (row_id, *structure.columns)}
     entity, *list_parts = concurrently(
         publication.spark,
         [
-            partial(_store, publication, name, whole, scalars, structure.dependencies),
+            partial(_store, publication, name, whole, scalars, structure, stands_for),
             *(partial(_store_list, publication, listed, numbered) for listed in lists),
         ],
     )
@@ -81,21 +86,44 @@ def _store(
     prefix: str,
     part: Part,
     rows: DataFrame,
-    dependencies: Mapping[Columns, set[str]],
+    structure: Structure,
+    stands_for: Mapping[str, ColumnSet],
 ) -> Part:
-    """Write a table, after splitting off what does not depend on its whole key alone."""
-    parents = []
-    closures = {determinant: _closure(determinant, dependencies) for determinant in dependencies}
+    """Write a table, after splitting off what does not depend on its whole key alone.
+
+    The well-supported dependencies go first, the widest of them first. Then any exact one that
+    still breaks third normal form follows, however few rows bear it out.
+    """
+    parents, table = [], dict(stands_for)
+
+    def split(rows: DataFrame, determinant: Columns, moved: list[str]) -> DataFrame:
+        meant = frozenset().union(*(table[column] for column in determinant))
+        natural_key = tuple(column for column in structure.columns if column in meant)
+        name = unused_name("_".join([prefix, *natural_key]), [part.name, *publication.written_tables()])
+        parent = Part(name, "lookup", (f"{name}_id",), natural_key)
+        parent_rows, rows = split_off(rows, moved, *parent.key)
+        own = {column: table.pop(column) for column in moved}
+        table[f"{name}_id"] = frozenset().union(*own.values())
+        parents.append(_store(publication, prefix, parent, parent_rows, structure, own))
+        return rows
+
+    violations = _key_violations(rows, part.natural_key, table)
+    closures = {by: _closure(by, structure.dependencies) for by in structure.dependencies}
     for determinant, closure in sorted(closures.items(), key=lambda entry: -len(entry[1])):
-        moved = [column for column in rows.columns if column in closure]
+        moved = [column for column in table if column in closure]
         is_another_key = bool(part.natural_key) and closure >= set(part.natural_key)
-        if set(moved) > set(determinant) and not is_another_key:
-            table = "_".join([prefix, *determinant])
-            parent = Part(table, "lookup", (f"{table}_id",), determinant)
-            parent_rows, rows = split_off(rows, moved, *parent.key)
-            parents.append(_store(publication, prefix, parent, parent_rows, dependencies))
+        if set(table) > set(moved) > set(determinant) and not is_another_key:
+            rows = split(rows, determinant, moved)
+    while violation := structure.violation(table):
+        rows = split(materialize(rows), *violation)
     publication.replace(part.name, rows)
-    return replace(part, parents=tuple(parents))
+    return replace(part, parents=tuple(parents), key_violations=violations)
+
+
+def _key_violations(rows: DataFrame, key: Columns, table: Mapping[str, ColumnSet]) -> int:
+    columns = quoted_all(name for name, meant in table.items() if meant <= set(key))
+    groups = rows.groupBy(*columns).agg((F.count("*") - 1).alias("_surplus"))
+    return groups.agg(F.sum("_surplus")).first()[0] or 0
 
 
 def _closure(columns: Sequence[str], dependencies: Mapping[Columns, set[str]]) -> set[str]:
@@ -156,4 +184,5 @@ def _describe(publication: Publication, part: Part) -> DataFrame:
         "refers_to": LIST_SEPARATOR.join(parent.name for parent in part.parents) or None,
     }
     described = [F.lit(value).cast("string").alias(name) for name, value in facts.items()]
-    return rows.agg(F.count("*").alias("row_count")).select(*described, "row_count")
+    violations = F.lit(part.key_violations).cast("long").alias("key_violations")
+    return rows.agg(F.count("*").alias("row_count")).select(*described, "row_count", violations)

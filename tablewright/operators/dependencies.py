@@ -5,15 +5,15 @@ Throughout, null is a value that equals itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted_all
+from tablewright.functions.columns import labelled, named, quoted_all, union_all
 from tablewright.operators.duplicates import possibly_repeated
-from tablewright.operators.profiling import distinct_estimates
+from tablewright.operators.profiling import cells, distinct_estimates
 from tablewright.operators.skew import spread
 from tablewright.sources.scratch import materialize
 
@@ -106,16 +106,62 @@ def minimal_keys(rows: DataFrame) -> list[list[str]]:
             *_agreements(rows, [columns for columns in tested if pivot not in columns]),
         ]
         proven |= {columns for columns in tested if not any(columns <= a for a in agreements)}
-        for agreed in agreements:
-            candidates = _smallest(
-                columns | {index} if columns <= agreed else columns
-                for columns in candidates
-                for index in everything - agreed
-            )
+        candidates = smallest_outside(agreements, everything, candidates)
         untested = candidates - proven
     return [[rows.columns[index] for index in key] for key in sorted(map(sorted, candidates))]
 
 
+def smallest_outside(
+    agreements: Iterable[frozenset], columns: frozenset, start: Iterable[frozenset] = (frozenset(),)
+) -> set[frozenset]:
+    """The smallest supersets of the ``start`` sets, within ``columns``, that no agreement holds."""
+    candidates = set(start)
+    for agreed in sorted(agreements, key=len, reverse=True):
+        refuted = {candidate for candidate in candidates if candidate <= agreed}
+        candidates -= refuted
+        grown = {candidate | {column} for candidate in refuted for column in columns - agreed}
+        candidates |= {new for new in grown if not any(old <= new for old in candidates)}
+    return candidates
+
+
+def inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How far the values of each column lie in each column of another table, compared as text.
+
+    Every table is scanned once. The values are counted per column, which leaves no hot key, and a
+    value then meets only the columns that hold it. Pairs that share no value have no row.
+    """
+    as_text = {
+        name: rows.select(*(named(column).cast("string") for column in rows.columns))
+        for name, rows in tables.items()
+    }
+    values = union_all(labelled(cells(rows), table=name) for name, rows in as_text.items()).dropna()
+    column = F.struct("table", "column_name").alias("column")
+    counts = materialize(values.groupBy(column, "cell").agg(F.count("*").alias("rows")))
+    totals = counts.groupBy("column").agg(F.count("*").alias("values"), F.sum("rows").alias("rows"))
+    holders = counts.groupBy("cell").agg(F.collect_list(F.struct("column", "rows")).alias("holders"))
+    shared = (
+        holders.where("size(holders) > 1")
+        .selectExpr("holders", "inline(holders) AS (child, rows)")
+        .selectExpr("child", "rows", "explode(holders.column) AS parent")
+        .where("child.table != parent.table")
+        .groupBy("child", "parent")
+        .agg(F.count("*").alias("shared_values"), F.sum("rows").alias("matched_rows"))
+    )
+    for side in ("child", "parent"):
+        shared = shared.join(totals.toDF(side, f"{side}_values", f"{side}_rows"), side)
+    return shared.selectExpr(
+        "child.table AS child_table",
+        "child.column_name AS child_column",
+        "parent.table AS parent_table",
+        "parent.column_name AS parent_column",
+        "child_values",
+        "shared_values",
+        "child_rows - matched_rows AS orphan_rows",
+        "parent_values = parent_rows AS parent_unique",
+        "parent_values = parent_rows AND child_rows = matched_rows AS can_declare",
+    )
+
+
 def _agreements(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> list[ColumnSet]:
     """Sets of columns on which two different rows agree; each given set that is no key is in one.
 
@@ -143,10 +189,5 @@ def _agreements(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> list[Colum
     ]
 
 
-def _smallest(column_sets: Iterable[ColumnSet]) -> set[ColumnSet]:
-    distinct = set(column_sets)
-    return {columns for columns in distinct if not any(other < columns for other in distinct)}
-
-
 def _as_array(rows: DataFrame) -> DataFrame:
     return spread(rows).selectExpr(f"array({', '.join(quoted_all(rows.columns))}) AS cells")

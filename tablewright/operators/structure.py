@@ -1,65 +1,105 @@
-"""Guessing the structure of a flat, all-text table: its lists, its key and its dependencies.
+"""Finding the structure of a flat, all-text table: its lists, keys and dependencies.
 
-Delivered data rarely obeys a rule exactly, so rules that nearly hold count too. The guesses only
-decide how a table is split, which lets them rest on hashes and sketches.
+Exact keys and dependencies are found in full, with determinants of any size. Delivered data rarely
+obeys a rule exactly, so rules that nearly hold are found too. Values are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
+from itertools import batched, combinations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted_all
+from tablewright.functions.columns import quoted, quoted_all
 from tablewright.functions.text import split_items
-from tablewright.operators.dependencies import minimal_keys
+from tablewright.operators.dependencies import smallest_outside
 from tablewright.operators.profiling import SKETCH_PRECISION, cells
 from tablewright.operators.skew import spread
+from tablewright.session import concurrently
+from tablewright.sources.scratch import materialize_with
 
 Columns = tuple[str, ...]
+ColumnSet = frozenset[str]
 
 # A column is a list if this share of its cells has several items, and splitting leaves fewer
 # different values than it found. Prose has commas too, but its pieces do not recur.
 MIN_LIST_SHARE = 0.05
 
-# A dependency may fail in this share of the rows where it could, and a key repeat in this share.
+# A near key repeats in at most this share of the rows, and a near dependency fails in at most this
+# share of the rows in which it would fail by chance.
 TOLERANCE = 0.1
 
-MAX_DETERMINANT_COLUMNS = 2
+# How many candidates one scan tests; it bounds the copies of the table that are shuffled at once.
+_CANDIDATES_PER_SCAN = 128
 
 
 @dataclass(frozen=True)
 class Structure:
-    """The ``lists``, a smallest ``key`` of the other columns, and what each determinant decides."""
+    """A table's ``lists``, and how its other ``columns`` hang together.
+
+    Each of the ``agreements`` is a set of columns on which some different rows agree, and on no
+    others. Together they refute every exact key and dependency that does not hold. ``dependencies``
+    are the exact and near ones whose determinant repeats often enough to be no near key.
+    """
 
     lists: Columns
-    key: Columns
+    columns: Columns
+    agreements: Collection[ColumnSet]
     dependencies: Mapping[Columns, set[str]]
+    near_keys: Sequence[Columns]
+
+    @property
+    def key(self) -> Columns:
+        """A smallest exact key, or else the best near key, or else nothing."""
+        keys = smallest_outside(self.agreements, frozenset(self.columns))
+        return next(iter([*_smallest_first(keys, self.columns), *self.near_keys]), ())
+
+    def violation(self, table: Mapping[str, ColumnSet]) -> tuple[Columns, list[str]] | None:
+        """A determinant that keeps a table from third normal form, and the columns to split off.
+
+        ``table`` maps each of its columns to the original ones that it stands for. Columns that are
+        the same in all rows depend on nothing, and stay where they are.
+        """
+        names = frozenset(table)
+        agreements = {
+            frozenset(name for name in names if table[name] <= agreed) for agreed in self.agreements
+        } - {names}
+        constant = names.intersection(*agreements)
+        prime = frozenset().union(*smallest_outside(agreements, names))
+        determinants = {
+            determinant
+            for dependent in names - prime - constant
+            for determinant in _determinants(dependent, names, agreements)
+            if any(determinant <= agreed for agreed in agreements)
+        }
+        for determinant in _smallest_first(determinants, list(table)):
+            decided = names.intersection(*(a for a in agreements if a.issuperset(determinant)))
+            return determinant, [name for name in table if name in decided - constant]
+        return None
 
 
 def discover_structure(rows: DataFrame) -> Structure:
-    """Examine a stored table without repeated rows. Only figures per column are collected."""
-    row_count, profile = rows.count(), _profile(rows)
+    """Examine a stored table without repeated rows. Only figures per column set are collected."""
+    profile = _profile(rows)
     lists = tuple(name for name in rows.columns if name in profile and profile[name].is_list)
-    values = {
-        name: profile[name].different if name in profile else 0
-        for name in rows.columns
-        if name not in lists
-    }
-    keys = [[name] for name, count in values.items() if count >= (1 - TOLERANCE) * row_count]
-    if values and not keys:
-        keys = minimal_keys(rows.select(*quoted_all(values)))
-    key = tuple(min(keys, key=len, default=()))
-    return Structure(lists, key, _dependencies(rows, row_count, values))
+    columns = tuple(name for name in rows.columns if name not in lists)
+    if not columns:
+        return Structure(lists, columns, (), {}, ())
+    hashed = rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in quoted_all(columns)))
+    hashed, row_count = materialize_with(hashed, F.count("*"))
+    agreements, (dependencies, near_keys) = concurrently(
+        rows.sparkSession, [partial(_agreements, hashed), partial(_dependencies, hashed, row_count)]
+    )
+    return Structure(lists, columns, agreements, dependencies, near_keys)
 
 
 def _profile(rows: DataFrame) -> dict[str, Row]:
-    """For each column with values: about how many are ``different``, and whether it ``is_list``."""
+    """For each column with values: whether it ``is_list``."""
     items = cells(spread(rows)).select(
         "column_name",
         F.xxhash64("cell").alias("cell"),
@@ -71,59 +111,115 @@ def _profile(rows: DataFrame) -> dict[str, Row]:
     )
     list_share = F.expr("count_if(index = 1) / count_if(index = 0)")
     is_list = (list_share >= MIN_LIST_SHARE) & (different_items < different_cells)
-    columns = items.groupBy("column_name").agg(
-        different_cells.alias("different"), is_list.alias("is_list")
-    )
+    columns = items.groupBy("column_name").agg(is_list.alias("is_list"))
     return {column.column_name: column for column in columns.collect()}
 
 
-def _dependencies(
-    rows: DataFrame, row_count: int, values: Mapping[str, int]
-) -> dict[Columns, set[str]]:
-    """The smallest determinants of each column, among those whose values repeat.
+def _smallest_first(sets: Collection[ColumnSet], order: Sequence[str]) -> list[Columns]:
+    places = sorted((sorted(map(order.index, each)) for each in sets), key=lambda p: (len(p), p))
+    return [tuple(order[place] for place in each) for each in places]
+
+
+def _determinants(
+    dependent: str, columns: ColumnSet, agreements: Collection[ColumnSet]
+) -> set[ColumnSet]:
+    """The smallest sets of other columns that no agreement shows to leave ``dependent`` open."""
+    refuting = [agreed for agreed in agreements if dependent not in agreed]
+    return smallest_outside(refuting, columns - {dependent})
+
+
+def _hash_of(columns: Collection[str]) -> str:
+    return f"xxhash64({', '.join(quoted_all(sorted(columns))) or 0})"
+
+
+def _agreements(hashed: DataFrame) -> set[ColumnSet]:
+    """Enough agreements to refute every false key and dependency.
 
-    A determinant that hardly repeats decides everything by accident. One that does must explain its
-    dependent far better than the commonest value does alone, as measured by the empty determinant.
+    Rows that break one candidate refute all others within the columns they agree on. Only the
+    smallest candidates not yet refuted are tested next, until all of those have held.
     """
-    repeating = [name for name, count in values.items() if 1 < count <= row_count / 2]
-    candidates = [
-        (determinant, dependent)
-        for size in range(MAX_DETERMINANT_COLUMNS + 1)
-        for determinant in combinations(repeating, size)
-        if math.prod(values[name] for name in determinant) <= row_count / 2
-        for dependent in repeating
-        if dependent not in determinant
-    ]
-    found: dict[Columns, set[str]] = defaultdict(set)
-    unexplained: dict[str, int] = {}
-    for (determinant, dependent), fit in zip(candidates, _measure(rows, candidates)):
-        unexplained.setdefault(dependent, fit.rows_to_fix)
-        chances = min(row_count - fit.groups, unexplained[dependent])
-        is_smallest = not any(dependent in found.get((name,), ()) for name in determinant)
-        if is_smallest and fit.rows_to_fix < TOLERANCE * chances:
-            found[determinant].add(dependent)
-    return dict(found)
+    columns = frozenset(hashed.columns)
+    agreements: set[ColumnSet] = set()
+    tested: set[ColumnSet] = set()
+    untested = {frozenset(), columns, *(frozenset([name]) for name in columns)}
+    while untested:
+        for sets in batched(sorted(untested, key=sorted), _CANDIDATES_PER_SCAN):
+            agreements.update(_agreed_within_groups(hashed, sets))
+        tested |= untested
+        keys = [each for each in tested if not any(each <= agreed for agreed in agreements)]
+        candidates = smallest_outside(agreements, columns).union(
+            *(_determinants(name, columns, agreements) for name in columns)
+        )
+        untested = {each for each in candidates - tested if not any(key <= each for key in keys)}
+    return agreements
+
+
+def _agreed_within_groups(hashed: DataFrame, sets: Sequence[ColumnSet]) -> Iterator[ColumnSet]:
+    """For the groups of rows that agree on one of ``sets``: all the columns they agree on."""
+    neutral = [f"column_{place}" for place in range(len(hashed.columns))]
+    grouped = spread(hashed).selectExpr("*", f"posexplode(array({', '.join(map(_hash_of, sets))}))")
+    patterns = (
+        grouped.toDF(*neutral, "set_no", "value")
+        .groupBy("set_no", "value")
+        .agg(F.count("*").alias("rows"), *(F.min(name) == F.max(name) for name in neutral))
+        .where("rows > 1")
+        .drop("set_no", "value", "rows")
+        .distinct()
+    )
+    for pattern in patterns.collect():
+        yield frozenset(name for name, agrees in zip(hashed.columns, pattern) if agrees)
 
 
-def _measure(rows: DataFrame, candidates: list[tuple[Columns, str]]) -> list[Row]:
+def _dependencies(hashed: DataFrame, row_count: int) -> tuple[dict[Columns, set[str]], list[Columns]]:
+    """What each smallest determinant decides, exactly or nearly, and the smallest near keys.
+
+    The search goes level by level until no candidate is left. It passes over the supersets of a
+    near key, and of a determinant together with or for what it decides.
+    """
+    columns = hashed.columns
+    found: dict[Columns, set[str]] = defaultdict(set)
+    near_keys: dict[Columns, int] = {}
+    unexplained: dict[str, int] = {}
+    level: list[Columns] = [()]
+
+    def decided_within(given: Columns) -> set[str]:
+        return set().union(*(names for by, names in found.items() if set(by) <= set(given)))
+
+    while level and row_count:
+        candidates = [
+            (by, name) for by in level for name in columns if name not in {*by, *decided_within(by)}
+        ]
+        for (by, name), fit in zip(candidates, _measure(hashed, candidates)):
+            repeats = row_count - fit.groups
+            by_chance = repeats * unexplained.setdefault(name, fit.rows_to_fix) / row_count
+            if repeats <= TOLERANCE * row_count:
+                near_keys[by] = repeats
+            elif fit.rows_to_fix == 0 and not by or fit.rows_to_fix + 1 < TOLERANCE * by_chance:
+                found[by].add(name)
+        alive = set(level) - near_keys.keys()
+        level = [
+            larger
+            for by in level
+            for name in columns[columns.index(by[-1]) + 1 if by else 0 :]
+            if alive.issuperset(combinations(larger := (*by, name), len(by)))
+            and decided_within(larger).isdisjoint(larger)
+        ]
+    found.pop((), None)
+    return dict(found), sorted(near_keys, key=lambda key: (len(key), near_keys[key]))
+
+
+def _measure(hashed: DataFrame, candidates: Sequence[tuple[Columns, str]]) -> Iterator[Row]:
     """For each candidate, in order: its number of ``groups`` and its ``rows_to_fix``."""
-    if not candidates:
-        return []
-    alias = {name: f"hash_{place}" for place, name in enumerate(rows.columns)}
-    hashes = rows.selectExpr(*(f"xxhash64({name})" for name in quoted_all(rows.columns)))
-    sides = ", ".join(
-        f"struct(xxhash64({', '.join(alias[name] for name in determinant) or 0}) AS x,"
-        f" {alias[dependent]} AS y)"
-        for determinant, dependent in candidates
-    )
-    fits = (
-        spread(hashes.toDF(*alias.values()))
-        .selectExpr(f"posexplode(array({sides})) AS (candidate, sides)")
-        .groupBy("candidate", "sides.x", "sides.y")
-        .count()
-        .groupBy("candidate", "x")
-        .agg(F.expr("sum(count) - max(count) AS minority"))
-        .groupBy("candidate")
-        .agg(F.count("*").alias("groups"), F.sum("minority").alias("rows_to_fix"))
-    )
-    return sorted(fits.collect())
+    for chunk in batched(candidates, _CANDIDATES_PER_SCAN):
+        sides = ", ".join(f"struct({_hash_of(by)} AS x, {quoted(name)} AS y)" for by, name in chunk)
+        fits = (
+            spread(hashed)
+            .selectExpr(f"posexplode(array({sides})) AS (candidate, sides)")
+            .groupBy("candidate", "sides.x", "sides.y")
+            .count()
+            .groupBy("candidate", "x")
+            .agg(F.expr("sum(count) - max(count) AS minority"))
+            .groupBy("candidate")
+            .agg(F.count("*").alias("groups"), F.sum("minority").alias("rows_to_fix"))
+        )
+        yield from sorted(fits.collect())

@@ -21,6 +21,7 @@ from tablewright.plans.model import (
     GENRE,
     MOVIE_FILE,
     MOVIES,
+    RENTAL_MODEL,
     RENTALS,
     open_tables,
     read_table,
@@ -132,6 +133,13 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, [partial(examine, *table) for table in tables]))
 
 
+def possible_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's values lie in each column of another table, to find foreign keys."""
+    tables = open_tables(spark, data_dir)
+    names = [*(spec.name for spec in RENTAL_MODEL), *FLAT_TABLES]
+    return dependencies.inclusions({name: tables.read(name) for name in names})
+
+
 def split_customer_places(publication: Publication, customers: DataFrame) -> None:
     """Store a customer list as ``customers``, ``cities`` and ``states``; fail on any loss."""
     places, residents = split_off(customers, ["city", "state", "country"], "city_id")

@@ -2,7 +2,13 @@
 
 from collections.abc import Sequence
 
-from tablewright.plans.model import CATALOG_COLUMNS, CUSTOMER_LIST, MOVIE_FILE, RENTALS
+from tablewright.plans.model import (
+    CATALOG_COLUMNS,
+    CUSTOMER_LIST,
+    MOVIE_FILE,
+    RENTAL_MODEL,
+    RENTALS,
+)
 from tablewright.plans.shared_sql import day, integer
 
 _MODELLED_COLUMNS = {MOVIE_FILE.name: CATALOG_COLUMNS, CUSTOMER_LIST.name: CUSTOMER_LIST.columns}
@@ -137,3 +143,23 @@ QUALIFY 100 * count_estimate >= filled_count"""
         ("customer_audit_log", "customer_id"),
     )
 )
+
+_ALL_CELLS = " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS owner, name, cell
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {spec.name}) ON COLUMNS(*) INTO NAME name VALUE cell)"""
+    for spec in (*RENTAL_MODEL, MOVIE_FILE, CUSTOMER_LIST)
+)
+
+POSSIBLE_REFERENCES_SQL = f"""
+WITH counted AS (
+    SELECT owner, name, cell, count(*) AS uses, count(*) OVER whole AS n_values,
+        sum(count(*)) OVER whole AS n_rows
+    FROM ({_ALL_CELLS}) GROUP BY owner, name, cell WINDOW whole AS (PARTITION BY owner, name)
+)
+SELECT child.owner AS child_table, child.name AS child_column, parent.owner AS parent_table,
+    parent.name AS parent_column, max(child.n_values) AS child_values, count(*) AS shared_values,
+    (max(child.n_rows) - sum(child.uses))::BIGINT AS orphan_rows,
+    max(parent.n_values) = max(parent.n_rows) AS parent_unique,
+    parent_unique AND orphan_rows = 0 AS can_declare
+FROM counted child JOIN counted parent ON child.cell = parent.cell AND child.owner <> parent.owner
+GROUP BY 1, 2, 3, 4"""

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tablewright.errors import TablewrightError
 from tablewright.sources.filesystem import NewFolder, literal_path
@@ -51,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """`materialize`, followed by the values of ``aggregates``, which are taken during the write."""
+    observation = Observation()
+    named = (aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
 def discard_later(folder: NewFolder) -> None:
     """Remove the folder when the enclosing `scratch_scope` ends, or else with the application."""
     scope = _scope.get()

@@ -113,6 +113,54 @@ def test_decomposition_finds_composite_keys_and_determinants(spark, warehouse):
     )
 
 
+def transitive_dependencies(table):
+    """By trying all column sets: each non-key that decides a varying column outside all keys."""
+    rows, places = table.collect(), range(len(table.columns))
+    sets = [frozenset(chosen) for size in places for chosen in combinations(places, size + 1)]
+    values = {each: len({tuple(row[at] for at in each) for row in rows}) for each in sets}
+    keys = [each for each in sets if values[each] == len(rows)]
+    prime = {at for key in keys if not any(other < key for other in keys) for at in key}
+    varying = [at for at in places if at not in prime and values[frozenset([at])] > 1]
+    return [
+        (each, at)
+        for each in sets
+        for at in varying
+        if at not in each and values[each | {at}] == values[each] < len(rows)
+    ]
+
+
+def decomposed(warehouse, columns, rows):
+    flat = frame(warehouse.spark, TableSpec.of_text("t", columns).schema, ([*map(str, r)] for r in rows))
+    with warehouse.publish() as publication:
+        parts = decompose(publication, "t", flat).collect()
+    for part in (part for part in parts if part.kind in ("entity", "lookup")):
+        assert not transitive_dependencies(warehouse.read(part.table_name).drop("row_copies"))
+    return {part.natural_key: part.key_violations for part in parts}
+
+
+def test_a_determinant_may_be_wide_or_rarely_repeat(warehouse):
+    draw = random.Random(4)
+    triples = [draw.choices(range(4), k=3) for _ in range(1_000)]
+    rows = [(n, n % 600, n % 600 // 7, *own, sum(own) % 4) for n, own in enumerate(triples)]
+    found = decomposed(warehouse, ["id", "zip", "city", "a", "b", "c", "total"], rows)
+    assert found == {"id": 0, "zip": 0, "a, b, c": 0}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_even_accidental_dependencies_leave_third_normal_form(warehouse, seed):
+    draw = random.Random(seed)
+    rows = [(n, *(draw.randrange(size) for size in (2, 2, 3, 3, 6))) for n in range(10)]
+    assert len(decomposed(warehouse, "kabcde", [*rows, (10, *rows[0][1:])])) > 1
+
+
+def test_near_keys_and_near_dependencies_are_reported_with_their_exceptions(warehouse):
+    rows = [(n, n % 10, n % 5, f"{n % 3},{n % 4}") for n in range(200)]
+    rows += [(0, 0, 0, "1,1"), (200, 0, 1, "1,1")]
+    assert decomposed(warehouse, ["id", "city", "state", "tags"], rows) == {
+        "id": 1, "city": 1, "name": 0, None: 0
+    }
+
+
 def test_the_flat_tables_decompose_into_their_lists_and_places(spark, medium_dir):
     parts = discovery.decompose_flat_tables(spark, medium_dir)
     names = {part.table_name for part in parts.collect()}
