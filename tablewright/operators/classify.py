@@ -7,27 +7,67 @@ neither the vocabulary nor the number of labels is limited.
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.skew import lookup, spread
+from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
 
-# A cue's count exceeds the expected one by this factor, and by this many standard deviations.
-CUE_FACTOR = 2
-CUE_DEVIATIONS = 3
-
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
-def predict_labels(examples: DataFrame, texts: DataFrame, fallback: str | None) -> DataFrame:
+class Strictness(NamedTuple):
+    """A cue's count exceeds the expected one by this ``factor`` and by these standard deviations."""
+
+    factor: float
+    deviations: float
+
+
+# From lenient to strict.
+STRICTNESS_CHOICES = (Strictness(1.25, 2), Strictness(2, 3), Strictness(4, 4))
+
+
+def choose_strictness(examples: DataFrame, fallback: str | None, folds: int = 4) -> Strictness:
+    """The choice that best predicts one fold of the ``examples``, by ``id``, from the others."""
+    is_validation = F.pmod(F.xxhash64("id"), F.lit(folds)) == 0
+    validation = examples.where(is_validation)
+    counts, words = _word_counts(examples.where(~is_validation)), _words_by_id(validation)
+    labels = validation.select("id", F.col("label").alias("prediction")).distinct()
+
+    def hits(strictness: Strictness) -> int:
+        predictions = _predict(_cues(counts, strictness), words, fallback)
+        return predictions.join(labels, ["id", "prediction"]).count()
+
+    found = concurrently(examples.sparkSession, [partial(hits, each) for each in STRICTNESS_CHOICES])
+    return STRICTNESS_CHOICES[found.index(max(found))]
+
+
+def predict_labels(
+    examples: DataFrame, texts: DataFrame, fallback: str | None, strictness: Strictness
+) -> DataFrame:
     """Give each ``id`` of ``texts`` a ``prediction``, from examples of ``label`` and ``text``.
 
     An id may have any number of texts, whose evidence is added up. One without any cue gets
     ``fallback``.
     """
-    cues = materialize(learn_cues(examples))
-    words = materialize(_with_words(texts).select("id", "words"))
+    return _predict(_cues(_word_counts(examples), strictness), _words_by_id(texts), fallback)
+
+
+def _words_by_id(texts: DataFrame) -> DataFrame:
+    return materialize(_with_words(texts).select("id", "words"))
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    uses = _with_words(examples).select("label", F.explode("words").alias("word"))
+    return materialize(uses.groupBy("label", "word").agg(F.count("*").alias("found")))
+
+
+def _predict(cues: DataFrame, words: DataFrame, fallback: str | None) -> DataFrame:
+    cues = materialize(cues)
     lengths = words.groupBy("id").agg(F.sum(F.array_size("words")).alias("length"))
     evidence = (
         lookup(words.select("id", F.explode("words").alias("word")), cues, "word")
@@ -42,15 +82,13 @@ def predict_labels(examples: DataFrame, texts: DataFrame, fallback: str | None)
     )
 
 
-def learn_cues(examples: DataFrame) -> DataFrame:
+def _cues(counts: DataFrame, strictness: Strictness) -> DataFrame:
     """Each cue ``word`` with its ``label`` and log odds ``weight``.
 
     The label's log ``prior`` comes with it, and the ``cost`` that every word of a text has under
     that label, because its cues leave the other words less probable. Weights are decimals, so that
     their sums don't depend on the order of the rows.
     """
-    uses = _with_words(examples).select("label", F.explode("words").alias("word"))
-    counts = materialize(uses.groupBy("label", "word").agg(F.count("*").alias("found")))
 
     def totals(column: str) -> DataFrame:
         return counts.groupBy(column).agg(F.sum("found").alias(f"{column}_total"))
@@ -59,8 +97,8 @@ def learn_cues(examples: DataFrame) -> DataFrame:
         lookup(lookup(counts, totals("word"), "word"), totals("label"), "label", keys_like=counts)
         .withColumn("share", F.col("word_total") / counts.agg(F.sum("found")).scalar())
         .withColumn("expected", F.expr("share * label_total"))
-        .where(f"found > {CUE_FACTOR} * expected")
-        .where(f"found - expected > {CUE_DEVIATIONS} * sqrt(expected + 1)")
+        .where(f"found > {strictness.factor} * expected")
+        .where(f"found - expected > {strictness.deviations} * sqrt(expected + 1)")
         .withColumn("lift", F.expr("(found + 1) / (expected + 1)"))
     )
     costs = cues.groupBy("label").agg(

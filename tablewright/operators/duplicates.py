@@ -96,7 +96,7 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     )
     ones = patterns.where("letters = 1").select("pattern", "id")
     others = patterns.withColumnRenamed("id", "other_id")
-    candidates = ones.join(others, "pattern").where("letters = 0 OR id < other_id")
+    candidates = lookup(ones, others, "pattern").where("letters = 0 OR id < other_id")
     return (
         candidates.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
         .distinct()

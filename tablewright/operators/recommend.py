@@ -20,6 +20,9 @@ PASSES = 3
 # The weight of everybody's taste in a segment's, as a share of an average segment's history.
 _COMMON_TASTE = 0.5
 
+# A user's history, and the ranks that are tried for them, are handled in pieces of about this size.
+_PIECE = 256
+
 
 def recommend(
     history: DataFrame, count: int, segments: int = SEGMENTS, passes: int = PASSES
@@ -29,10 +32,12 @@ def recommend(
     ``history`` has one row per ``user`` and ``item``; it is read several times, so pass it stored.
     The score is the chance that the segment's next pick is that item.
     """
-    members = _users(history).withColumn("segment", F.pmod(F.hash("user"), F.lit(segments)))
+    users = materialize(_users(history))
+    baskets = materialize(_baskets(history, users))
+    members = users.withColumn("segment", F.pmod(F.hash("user"), F.lit(segments)))
     for _ in range(passes):
-        members = materialize(_reassign(history, members, segments))
-    tastes, totals = _tastes(lookup(history, members, "user"), segments)
+        members = materialize(_reassign(_picks(baskets, members), history, segments))
+    tastes, totals = _tastes(_picks(baskets, members), segments)
     scores = tastes.select("item", F.posexplode("weights").alias("segment", "weight")).select(
         "segment", "item", (F.col("weight") / F.get(F.lit(totals), "segment")).alias("score")
     )
@@ -51,10 +56,32 @@ def recommend_popular(history: DataFrame, count: int) -> DataFrame:
     )
 
 
+def ranks_to_try(members: DataFrame, count: int) -> DataFrame:
+    """Each ``rank`` up to ``seen + count`` for each user; a busy user's are shared among tasks."""
+    firsts = members.selectExpr(
+        "*", f"seen + {count} AS last", f"explode(sequence(1L, seen + {count}, {_PIECE}L)) AS first"
+    )
+    return firsts.repartition("user", "first").selectExpr(
+        "`user`", "segment", f"explode(sequence(first, least(first + {_PIECE - 1}, last))) AS rank"
+    )
+
+
 def _users(history: DataFrame) -> DataFrame:
     return history.groupBy("user").agg(F.count("*").alias("seen"))
 
 
+def _baskets(history: DataFrame, users: DataFrame) -> DataFrame:
+    """The history laid out by user once, so that each pass joins a row per basket, not per pick."""
+    piece = F.pmod(F.hash("item"), F.ceil(F.col("seen") / _PIECE)).alias("piece")
+    pieces = lookup(history, users, "user", spread_by=["item"]).groupBy("user", piece)
+    return pieces.agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _picks(baskets: DataFrame, members: DataFrame) -> DataFrame:
+    placed = lookup(spread(baskets), members, "user", keys_like=baskets, spread_by=["piece"])
+    return placed.select(*members.columns, F.explode("items").alias("item"))
+
+
 def _tastes(picks: DataFrame, segments: int) -> tuple[DataFrame, list[float]]:
     """Each item's smoothed number of users in every segment, and the segments' totals."""
     weights = ", ".join(
@@ -66,12 +93,11 @@ def _tastes(picks: DataFrame, segments: int) -> tuple[DataFrame, list[float]]:
     return tastes, [total or 1.0 for total in totals]
 
 
-def _reassign(history: DataFrame, members: DataFrame, segments: int) -> DataFrame:
+def _reassign(picks: DataFrame, history: DataFrame, segments: int) -> DataFrame:
     """Move each user to the segment under which their history is most likely.
 
     A user's own picks are left out of their segment's counts; they would tie the user to it.
     """
-    picks = lookup(spread(history), members, "user", keys_like=history)
     tastes, totals = _tastes(picks, segments)
     fit = ", ".join(
         f"sum(ln(weights[{segment}] - int(segment = {segment})))" for segment in range(segments)
@@ -102,10 +128,9 @@ def _best_unseen(
     """The exact top items per user: they lie within the segment's first ``seen + count``."""
     ordered = scores.withColumn("descending", -F.col("score"))
     ranked = Timeline(ordered, ["segment"], ["descending", "item"]).number(ordered, "rank")
-    reach = members.selectExpr("`user`", "segment", f"explode(sequence(1, seen + {count})) AS rank")
     place = F.row_number().over(Window.partitionBy("user").orderBy("rank"))
     return (
-        lookup(reach, ranked, ["segment", "rank"])
+        lookup(ranks_to_try(members, count), ranked, ["segment", "rank"])
         .join(history.select("user", "item"), ["user", "item"], "left_anti")
         .select("user", place.alias("place"), "item", "score")
         .where(F.col("place") <= count)

@@ -35,24 +35,30 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(quoted_all(key)) or 0})")
 
 
-def cut_points(positions: DataFrame, row_count: int) -> list[dict[str, Any]]:
+def cut_points(
+    positions: DataFrame, row_count: int, row_weight: int = 1
+) -> list[dict[str, Any]]:
     """Sampled rows that cut ``positions``, sorted by all columns, into slices of equal size.
 
     The sample has about 400,000 rows at most, whatever the size of the table. Input too small to
-    be worth cutting gives no points.
+    be worth cutting gives no points; a row counts as ``row_weight`` ordinary ones.
     """
     settings = positions.sparkSession.conf
+    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slices = min(
-        row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
+        row_count // max(least // row_weight, 1),
         _SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)),
         _MAX_SLICES,
     )
-    if slices < 3:
-        return []
-    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
+    return quantile_points(positions, row_count, slices) if slices >= 3 else []
+
+
+def quantile_points(positions: DataFrame, row_count: int, slices: int) -> list[dict[str, Any]]:
+    """As `cut_points`, for a given number of slices."""
+    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=0)
     (text,) = sample.selectExpr("to_json(sort_array(collect_list(struct(*))))").first()
     points = json.loads(text)
-    return [points[len(points) * cut // slices] for cut in range(1, slices)]
+    return [points[len(points) * cut // slices] for cut in range(1, slices) if points]
 
 
 def hot_hashes(points: Sequence[dict[str, Any]]) -> dict[int, int]:
@@ -67,23 +73,27 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    spread_by: Sequence[str] = ("*",),
+    row_weight: int = 1,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``dimension`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension within the
     session's broadcast limit is left to Spark to broadcast. Beyond it, the facts of each hot key
     are spread by a hash of their content, which a retried task repeats, and only the dimension
-    rows of those keys are copied. ``keys_like`` is a cheaper table to look for hot keys in.
+    rows of those keys are copied. ``keys_like`` is a cheaper table to look for hot keys in, and
+    ``spread_by`` names columns that tell the facts apart, so that the others can still be pruned.
+    Facts that cost as much as ``row_weight`` ordinary rows are spread sooner.
     """
     key = [on] if isinstance(on, str) else list(on)
     hot = {}
     if not fits_broadcast(dimension):
         hashes = (facts if keys_like is None else keys_like).select(key_hash(key).alias(KEY_HASH))
-        hot = hot_hashes(cut_points(hashes, hashes.count()))
+        hot = hot_hashes(cut_points(hashes, hashes.count(), row_weight))
     if not hot:
         return facts.join(dimension, key, how)
     salts = F.when(key_hash(key).isin(*hot), max(hot.values())).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash("*"), salts))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, _SALT], how).drop(_SALT)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import labelled
 from tablewright.functions.text import cleaned
-from tablewright.operators.classify import predict_labels
+from tablewright.operators.classify import choose_strictness, predict_labels
 from tablewright.operators.recommend import recommend, recommend_popular
 from tablewright.operators.skew import lookup, spread
 from tablewright.plans.catalog import with_movie_id
@@ -61,7 +61,8 @@ def store_genre_suggestions(publication: Publication, raw: DataFrame) -> None:
     training = movies.where("split_name = 'train'")
     by_frequency = training.groupBy("label").count()
     (commonest,) = by_frequency.selectExpr("min(struct(-count, label)).label").first()
-    predictions = predict_labels(lookup(spread(texts), training, "id"), texts, commonest)
+    examples = lookup(spread(texts), training, "id")
+    predictions = predict_labels(examples, texts, commonest, choose_strictness(examples, commonest))
     publication.replace(
         GENRE_SUGGESTIONS,
         movies.join(predictions, "id").selectExpr(
