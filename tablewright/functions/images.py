@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from tablewright.functions.columns import named
 
@@ -14,6 +16,7 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
+_SENTINEL = f"end_{uuid.uuid4().hex}"
 
 
 def to_image(row: Column | str) -> Column:
@@ -25,9 +28,11 @@ def from_image(image: Column | str, schema: StructType) -> Column:
     """An image as a struct, whatever its layout. Anything but one JSON object gives null.
 
     Asked for a struct, ``from_json`` ignores trailing text and turns bad JSON into a row of nulls.
-    Asked for an array it does neither, so the image is parsed as an array of one.
+    So the image is parsed as the first of an array of two. The second has a field whose name no
+    image can know, and is reached only if the first ends where its text does.
     """
-    text = F.concat(F.lit("["), named(image), F.lit("]"))
-    parsed = F.from_json(text, ArrayType(schema), _READ_OPTIONS)
-    only = F.filter(F.array(parsed), lambda values: F.array_size(values) == 1)
-    return F.get(F.flatten(only), 0)
+    text = F.concat(F.lit("["), named(image), F.lit(f',{{"{_SENTINEL}":true}}]'))
+    marked = StructType([*schema, StructField(_SENTINEL, BooleanType())])
+    parsed = F.from_json(text, ArrayType(marked), _READ_OPTIONS)
+    complete = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_SENTINEL])
+    return F.get(F.transform(complete, lambda values: values[0].dropFields(_SENTINEL)), 0)

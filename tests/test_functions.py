@@ -63,6 +63,7 @@ def test_an_image_is_compact_json_with_its_nulls(spark):
 def test_only_a_json_object_is_an_image(spark):
     # The broken texts are made up for this test.
     refused = ["", "null", "7", '[{"a":"1"}]', '{"a":"1"} x', '{"a":"1"},{}', "{'a':'1'}", '{"a"']
+    refused += ['{"a":"1"}] junk', '{"a":"1"},{}] junk', '{"a":"1"},null]']
     cases = {' {"b":[], "a":"\\u00e9"} ': {"a": "é"}, "{}": {"a": None}} | dict.fromkeys(refused)
     assert_maps(spark, lambda v: images.from_image(v, StructType.fromDDL("a string")), cases)
 
