@@ -10,12 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tablewright.errors import TablewrightError
-from tablewright.plans import catalog, full_load, model, report
+from tablewright.operators import alter, audit
+from tablewright.operators.writes import require_all_accepted
+from tablewright.plans import accounts, catalog, full_load, live_report, model, report
+from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.session import build_session
 from tablewright.sources.csv_export import export_csv
 from tablewright.sources.csv_import import import_csv
 from tablewright.sources.csv_upsert import upsert_csv, upsert_path
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import IMPORT_CATALOG, Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], str]
 
@@ -61,10 +64,43 @@ def _normalize(warehouse: Warehouse, options: argparse.Namespace) -> str:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """Merge a CSV file of accounts or rentals into its table, under the model's constraints."""
     with warehouse.publish() as publication:
-        upsert_path(publication, _LOADABLE[options.table], options.path)
+        load = accounts.append_csv if options.generate_ids else upsert_path
+        load(publication, _LOADABLE[options.table], options.path)
+        if options.generate_ids:
+            require_all_accepted(publication, options.table)
     return f'Loaded {options.path} into "{options.table}".'
 
 
+def _constrain(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    """Check a table's rows and store constraints that all later writes obey."""
+    widths = {column: int(width) for column, width in options.width}
+    references = tuple(
+        ForeignKey(column, TableSpec.of_text(parent, [key], [key]))
+        for column, parent, key in options.references
+    )
+    names = {*options.key, *options.required, *widths, *(each.column for each in references)}
+    fields = tuple(Field(name, required=name in options.required, width=widths.get(name)) for name in names)
+    with warehouse.publish() as publication:
+        publication.stored(options.table)
+        spec = TableSpec(options.table, fields, tuple(options.key), references)
+        moved = alter.add_constraints(publication, spec, options.quarantine)
+    return f'Constrained "{options.table}"; {moved} rows went to its quarantine.'
+
+
+def _audit(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    """Log every later write to a table."""
+    with warehouse.publish() as publication:
+        audit.switch_on(publication, audit.AuditedTable(options.table, options.key, options.log))
+    return f'Writes to "{options.table}" are now logged in "{options.log}".'
+
+
+def _define_report(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    """Store the rental report as a view that always shows the current rows."""
+    with warehouse.publish() as publication:
+        live_report.define_report_view(publication)
+    return f'Defined the view "{live_report.REPORT_VIEW}".'
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """Export the rental report as CSV and print its folder."""
     output = options.output or warehouse.root
@@ -96,12 +132,12 @@ def _full_load(warehouse: Warehouse, options: argparse.Namespace) -> str:
 def _list(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """List the tables, views and current exports."""
     state = warehouse.snapshot()
+    columns = {name: table.columns for name, table in state.tables.items()}
+    if columns.pop(IMPORT_CATALOG, None):
+        columns = dict(state.read(IMPORT_CATALOG).select("name", "header").collect()) | columns
     return "\n".join(
         [
-            *(
-                f"table {name}: {', '.join(at.columns)}"
-                for name, at in sorted(state.tables.items())
-            ),
+            *(f"table {name}: {', '.join(own)}" for name, own in sorted(columns.items())),
             *(f"view {name}" for name in sorted(state.views)),
             *(f"export {name}: {folder}" for name, folder in sorted(state.exports.items())),
         ]
@@ -143,6 +179,23 @@ def _parser() -> argparse.ArgumentParser:
 
     merging = add("load", _load)
     merging.add_argument("--table", required=True, choices=_LOADABLE)
+    merging.add_argument(
+        "--generate-ids", action="store_true", help="append a file without ids, by header names"
+    )
+
+    constraining = add("constrain", _constrain)
+    constraining.add_argument("--table", required=True)
+    constraining.add_argument("--quarantine", action="store_true", help="set breaking rows aside")
+    repeatable = {"action": "append", "default": []}
+    constraining.add_argument("--key", metavar="COLUMN", **repeatable)
+    constraining.add_argument("--required", metavar="COLUMN", **repeatable)
+    constraining.add_argument("--width", nargs=2, metavar=("COLUMN", "WIDTH"), **repeatable)
+    constraining.add_argument("--references", nargs=3, metavar=("COLUMN", "TABLE", "KEY"), **repeatable)
+
+    auditing = add("audit", _audit)
+    for option in ("--table", "--key", "--log"):
+        auditing.add_argument(option, required=True)
+    add("define-report", _define_report)
 
     reporting = add("report", _report)
     exporting = add("export", _export)

@@ -22,4 +22,11 @@ class CsvFormatError(TablewrightError):
 
 
 class ConstraintError(TablewrightError):
-    """The write would break a type, a width, a required column, a key or a reference."""
+    """The write would break a type, a width, a required column, a key or a reference.
+
+    ``faults`` is the number of offending rows, keys or files, where they were counted.
+    """
+
+    def __init__(self, message: str, faults: int | None = None) -> None:
+        super().__init__(message)
+        self.faults = faults

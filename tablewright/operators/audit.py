@@ -3,99 +3,45 @@
 Entries come from the write itself, not from comparing two states of the table. So an update that
 changes nothing is logged, and a change of key is one ``UPDATE`` under the old key. Table and log
 are part of one publication and change together.
+
+After `switch_on`, all writes of `tablewright.operators.writes` are logged without being told. The
+maintenance writes here name their log and time themselves, and set aside the rows whose key the log
+cannot take instead of failing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
 
-from tablewright.functions.casts import to_bigint
-from tablewright.functions.columns import first_that_applies, named, quoted, quoted_all, struct_of
+from tablewright.functions.columns import named, quoted, quoted_all, struct_of
 from tablewright.functions.dates import write_time
-from tablewright.functions.images import to_image
+from tablewright.operators.change_log import AuditedTable, log_changes
 from tablewright.operators.constraints import REASON, require_unique
-from tablewright.operators.history import AuditTrail
 from tablewright.operators.ordering import Timeline
 from tablewright.operators.probing import absent_from, keys_near
 from tablewright.operators.skew import lookup, measured
-from tablewright.operators.writes import append_numbered, quarantine_of, swap_rows_where
-from tablewright.schema import Field, TableSpec
+from tablewright.operators.writes import assigned, fitted, insert, set_aside, swap_rows_where
 from tablewright.sources.scratch import materialize
-from tablewright.sources.warehouse import Publication, Snapshot
+from tablewright.sources.warehouse import Publication
 
 
-@dataclass(frozen=True)
-class AuditedTable:
-    """The table ``name``, unique on ``key``, whose writes are recorded in the table ``log``.
+def switch_on(publication: Publication, table: AuditedTable) -> None:
+    """Record with the table that it is audited. From then on every write to it is logged."""
+    rows = publication.read(table.name)
+    publication.require(partial(require_unique, rows, [table.key], table.name))
+    publication.declare(table.log_spec)
+    publication.amend(table.name, audit={"key": table.key, "log": table.log})
 
-    The log holds the key as a 64-bit integer, and as lineage its exact text in ``row_key``.
-    """
 
-    name: str
-    key: str
-    log: str
-
-    @property
-    def log_spec(self) -> TableSpec:
-        fields = (
-            Field("log_id", LongType(), required=True),
-            Field(self.key, LongType(), required=True),
-            Field("operation_type"),
-            Field("old_data"),
-            Field("new_data"),
-            Field("logged_at", TimestampNTZType()),
-        )
-        return TableSpec(self.log, fields, key=("log_id",))
-
-    @property
-    def key_number(self) -> Column:
-        """The key as the log stores it, or null if the log cannot take it."""
-        return to_bigint(named(self.key).cast("string"))
-
-    @property
-    def key_problem(self) -> Column:
-        """``null_key`` or ``not_integer`` for a row that cannot be logged, else null."""
-        return first_that_applies(
-            (named(self.key).isNull(), "null_key"), (self.key_number.isNull(), "not_integer")
-        )
-
-    def trail(self, tables: Snapshot) -> AuditTrail:
-        return AuditTrail(tables.read(self.log), tables.read(self.name).schema, self.key)
-
-
-def log_changes(
-    publication: Publication,
-    table: AuditedTable,
-    changes: DataFrame,
-    order: Sequence[str] = (),
-    lineage: Sequence[str] = (),
-) -> None:
-    """Log each row of ``changes``: the structs ``before`` and ``after``, and ``logged_at``.
-
-    Log ids rise with ``order``, then with the key. A column ``logged_under`` supplies the number
-    for keys that are none. ``changes`` is read several times, so pass it stored.
-    """
-    before, after = F.col("before"), F.col("after")
-    keyed = changes.withColumn("row_key", F.coalesce(before, after)[table.key].cast("string"))
-    number = to_bigint("row_key")
-    if "logged_under" in changes.columns:
-        number = F.coalesce(number, "logged_under")
-    operation = F.when(before.isNull(), "INSERT").when(after.isNull(), "DELETE").otherwise("UPDATE")
-    entries = keyed.select(
-        number.alias(table.key),
-        operation.alias("operation_type"),
-        to_image(before).alias("old_data"),
-        to_image(after).alias("new_data"),
-        *dict.fromkeys(["logged_at", "row_key", *order, *lineage]),
-    )
-    publication.declare(table.log_spec)
-    append_numbered(publication, table.log, "log_id", entries, [*order, "row_key"])
+def switch_off(publication: Publication, table: str) -> None:
+    """Stop logging the table's writes. Its log stays."""
+    publication.stored(table)
+    publication.amend(table, audit=None)
 
 
 def insert_rows(
@@ -107,8 +53,8 @@ def insert_rows(
         rows.select(*(named(name).cast(stored.schema[name].dataType) for name in rows.columns)),
         allowMissingColumns=True,
     )
-    inserted = materialize(_loggable(publication, table, complete))
-    publication.append(table.name, inserted)
+    inserted = materialize(_loggable(publication, table, fitted(publication, table.name, complete)))
+    insert(publication, table.name, inserted, logged_in=table.log)
     log_changes(publication, table, _as_inserts(inserted, stored.columns, at))
     rivals = keys_near(publication.read(table.name), inserted, [table.key])
     require_unique(rivals, [table.key], table.name)
@@ -126,11 +72,7 @@ def update_where(
     A matching row whose key cannot be logged stays unchanged and is listed in the quarantine.
     """
     rows = _loggable(publication, table, publication.read(table.name).where(condition))
-    values = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
-    row = struct_of(rows.columns)
-    changes = rows.withColumns({"_before": row, **values}).select(
-        F.col("_before").alias("before"), row.alias("after")
-    )
+    changes = assigned(publication, table.name, rows, assignments)
     _write_changes(publication, table, condition, changes, at)
     if table.key in assignments:
         require_unique(publication.read(table.name), [table.key], table.name)
@@ -201,7 +143,7 @@ def restore_deleted(
         "before.*", "log_id AS deleted_log_id", "logged_at AS deleted_at", "log_key AS logged_under"
     )
     restored = materialize(absent_from(deleted, stored, [table.key]))
-    publication.append(table.name, restored.drop("logged_under"))
+    insert(publication, table.name, restored.drop("logged_under"), logged_in=table.log)
     log_changes(publication, table, _as_inserts(restored, stored.columns, at))
 
 
@@ -226,7 +168,7 @@ def _shared_numbers(rows: DataFrame, table: AuditedTable) -> DataFrame:
 def _loggable(publication: Publication, table: AuditedTable, rows: DataFrame) -> DataFrame:
     """The rows whose key the log can take; the others are listed in the quarantine."""
     refused = rows.where(table.key_number.isNull()).withColumn(REASON, table.key_problem)
-    publication.append(quarantine_of(table.name), refused)
+    set_aside(publication, table.name, refused)
     return rows.where(table.key_number.isNotNull())
 
 
@@ -247,5 +189,6 @@ def _write_changes(
     """Replace the loggable rows that meet ``condition`` by the ``after`` rows, and log them."""
     changes = materialize(changes)
     written = changes.where("after IS NOT NULL").select("after.*")
-    swap_rows_where(publication, table.name, condition & table.key_number.isNotNull(), written)
+    chosen = condition & table.key_number.isNotNull()
+    swap_rows_where(publication, table.name, chosen, written, logged_in=table.log)
     log_changes(publication, table, changes.withColumn("logged_at", write_time(at)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import (
@@ -19,13 +19,14 @@ from tablewright.functions.columns import (
     struct_of,
     union_all,
 )
-from tablewright.operators.audit import AuditedTable, log_changes
+from tablewright.operators.change_log import AuditedTable, log_changes
 from tablewright.operators.constraints import REASON, keeping_unique
 from tablewright.operators.ordering import Timeline, last_per_key
-from tablewright.operators.probing import absent_from
-from tablewright.operators.writes import swap_rows, upsert
-from tablewright.sources.scratch import materialize
-from tablewright.sources.warehouse import Publication
+from tablewright.operators.probing import absent_from, within_range_of
+from tablewright.operators.writes import fitted, swap_rows, upsert
+from tablewright.session import fits_broadcast
+from tablewright.sources.scratch import materialize, materialize_with
+from tablewright.sources.warehouse import Publication, group_folders
 
 OPERATIONS = ("INSERT", "UPDATE", "UPSERT", "DELETE")
 
@@ -34,6 +35,8 @@ FEED_COLUMNS = ("change_id", "changed_at", "operation")
 # Which of a key's changes is the newest, however late it arrives.
 RECENCY = ("changed_at", "change_id")
 
+_KIND = "change_kind"
+
 
 def refused_changes_of(table: str) -> str:
     """The table that keeps the changes which ``table`` refused, each with its reason."""
@@ -48,72 +51,86 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
     set aside as ``out_of_order``.
     """
     mark, seen = f"{table.name}.change_id", f"{table.name}_seen_changes"
-    lowest, highest = feed.agg(F.min("change_id"), F.max("change_id")).first()
-    reached = publication.marks.get(mark)
-    if reached is not None:
-        if lowest is not None and lowest <= reached:
-            _refuse_unseen(publication, table.name, feed.where(F.col("change_id") <= reached), seen)
-        if highest is None or highest <= reached:
-            return
-        feed = feed.where(F.col("change_id") > reached)
-    publication.marks[mark] = highest
-    publication.append(seen, feed.select("change_id").distinct())
-    usable = _usable(publication, table.name, feed, table.key_problem)
-    writes = usable.distinct().select(
-        "change_id",
-        "operation",
-        F.col("changed_at").alias("logged_at"),
-        struct_of(publication.stored(table.name).columns).alias("row"),
+    reached, stored = publication.marks.get(mark), publication.read(table.name)
+    reason = _problem(table.key_problem)
+    kind = first_that_applies(
+        (F.col("change_id") <= F.lit(reached), "overtaken"), (reason.isNotNull(), "refused")
     )
-    with keeping_unique(publication, table.name, [table.key]):
-        apply_writes(publication, table, writes, ["change_id"])
+    # The batch is stored once, without repeats and sorted by kind, together with the rows that it
+    # may change. Its folders serve as the record of what was seen and what was refused.
+    judged = feed.distinct().withColumns({REASON: reason, _KIND: kind.otherwise("usable")})
+    current = _current_rows(stored, feed, table.key).withColumn(_KIND, F.lit("current"))
+    batch, figures = union_all([judged, current]), Observation()
+    folder = publication.new_folder(seen)
+    counted = batch.observe(figures, F.max("change_id").alias("highest"), F.count("*").alias("rows"))
+    counted.write.partitionBy(_KIND).parquet(folder.path)
+    folders = group_folders(folder, _KIND)
+
+    def paths(*kinds: str) -> list[str]:
+        return [folders[kind] for kind in kinds if kind in folders]
+
+    def read(*kinds: str) -> DataFrame:
+        return publication.scan(batch.drop(_KIND).schema, paths(*kinds))
+
+    publication.append_files(seen, paths("usable", "refused"), feed.select("change_id").schema)
+    publication.append_files(refused_changes_of(table.name), paths("refused"), judged.drop(_KIND).schema)
+    if "overtaken" in folders:
+        _refuse_unseen(publication, table.name, read("overtaken").drop(REASON), seen)
+    if reached is None or paths("usable", "refused"):
+        publication.marks[mark] = figures.get["highest"]
+        steps = fitted(publication, table.name, read("usable", "current")).select(
+            "change_id",
+            "operation",
+            F.col("changed_at").alias("logged_at"),
+            struct_of(stored.columns).alias("row"),
+        )
+        with keeping_unique(publication, table.name, [table.key]):
+            _carry_out(publication, table, steps, ["change_id"], figures.get["rows"])
+    for kind in ("current", "overtaken"):
+        folder.remove_entry(f"{_KIND}={kind}")
 
 
 def apply_writes(
-    publication: Publication, table: AuditedTable, writes: DataFrame, order: Sequence[str]
+    publication: Publication,
+    table: AuditedTable,
+    writes: DataFrame,
+    order: Sequence[str],
+    checked: bool = False,
 ) -> None:
     """Carry out ``writes`` (``operation``, ``logged_at``, ``row``) as if singly, in ``order``."""
-    effects = materialize(row_effects(publication.read(table.name), writes, table.key, order))
-    final = last_per_key(effects.select("row_key", *order, "after"), ["row_key"], order)
-    swap_rows(
-        publication,
-        table.name,
-        effects.select(F.col("row_key").alias(table.key)).distinct(),
-        final.where("after IS NOT NULL").select("after.*"),
-    )
-    log_changes(publication, table, effects, order)
+    stored = publication.read(table.name)
+    current = _current_rows(stored, writes.select("row.*"), table.key)
+    own = writes.select(*dict.fromkeys([*order, "logged_at"]), "operation", "row")
+    both = union_all([own, current.select(struct_of(stored.columns).alias("row"))])
+    steps, count = materialize_with(both, F.count("*"))
+    _carry_out(publication, table, steps, order, count, checked)
 
 
-def row_effects(stored: DataFrame, writes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The writes that affect a row, each with the row ``before`` and ``after`` it.
+def row_effects(
+    steps: DataFrame, key: str, order: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """The writes that affect a row, with the row ``before`` and ``after``, and which ``is_last``.
 
     ``INSERT`` acts on an absent key, ``UPDATE`` and ``DELETE`` on a present one, ``UPSERT`` always.
     That needs no loop: acting or not, ``INSERT`` and ``UPSERT`` leave the key present and
     ``DELETE`` leaves it absent, so the last of them tells whether a write acts, and the last write
-    that acted gives the row before. The stored row takes part as a first, unordered upsert.
+    that acted gives the row before. A stored row is among the ``steps`` without operation and
+    order, and takes part as a first upsert.
     """
     row, operation = F.col("row"), F.col("operation")
-    row_key = row[key].alias("row_key")
     carried = list(dict.fromkeys([*order, "logged_at"]))
-    steps = writes.select(
-        row_key, *carried, operation, F.when(operation != "DELETE", row).alias("after")
+    steps = steps.fillna({"operation": "UPSERT"}).select(
+        row[key].alias("row_key"), *carried, operation, F.when(operation != "DELETE", row).alias("after")
     )
-    current = stored.select(
-        named(key).alias("row_key"),
-        F.lit("UPSERT").alias("operation"),
-        struct_of(stored.columns).alias("after"),
-    )
-    affected = current.join(writes.select(row_key).distinct(), "row_key", "left_semi")
-    steps = materialize(union_all([steps, affected]))
-
-    timeline = Timeline(steps, ["row_key"], order)
+    timeline = Timeline(steps, ["row_key"], order, row_count)
     leaves_present = F.when(operation != "UPDATE", operation != "DELETE")
     steps = timeline.previous(steps, "present", leaves_present)
     acting = steps.where("operation = 'UPSERT' OR (operation = 'INSERT') != (present <=> true)")
+    linked = timeline.previous(acting, "prior", F.struct("after"))
     return (
-        timeline.previous(acting, "prior", F.struct("after"))
+        timeline.following(linked, "followed", F.lit(True))
         .where(F.isnotnull(order[-1]))
-        .selectExpr("row_key", *carried, "prior.after AS before", "after")
+        .selectExpr("row_key", *carried, "prior.after AS before", "after", "followed IS NULL AS is_last")
     )
 
 
@@ -151,6 +168,29 @@ def keep_newest_state(publication: Publication, table: str, key: str, feed: Data
     upsert(publication, table, [key], newest)
 
 
+def _current_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key the batch has. Keys that must be shuffled go once each."""
+    keys = batch.select(named(key))
+    near = within_range_of(stored, keys, key)
+    return near.join(keys if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
+
+
+def _carry_out(
+    publication: Publication,
+    table: AuditedTable,
+    steps: DataFrame,
+    order: Sequence[str],
+    row_count: int,
+    checked: bool = False,
+) -> None:
+    effects, count = materialize_with(row_effects(steps, table.key, order, row_count), F.count("*"))
+    final = effects.where("is_last")
+    keys = final.select(F.col("row_key").alias(table.key))
+    written = final.where("after IS NOT NULL").select("after.*")
+    swap_rows(publication, table.name, keys, written, checked, logged_in=table.log)
+    log_changes(publication, table, effects, order, count)
+
+
 def _refuse_unseen(publication: Publication, table: str, overtaken: DataFrame, seen: str) -> None:
     unseen = materialize(absent_from(overtaken.distinct(), publication.read(seen), ["change_id"]))
     if not unseen.isEmpty():
@@ -163,12 +203,16 @@ def _null_key(key: str) -> Column:
     return F.when(named(key).isNull(), "null_key")
 
 
+def _problem(key_problem: Column) -> Column:
+    unknown = ~F.col("operation").isin(*OPERATIONS).eqNullSafe(True)
+    return first_that_applies((unknown, "unknown_operation")).otherwise(key_problem)
+
+
 def _usable(
     publication: Publication, table: str, feed: DataFrame, key_problem: Column
 ) -> DataFrame:
     """The changes with a known operation and a usable key; the others are set aside."""
-    unknown = ~F.col("operation").isin(*OPERATIONS).eqNullSafe(True)
-    reason = first_that_applies((unknown, "unknown_operation")).otherwise(key_problem)
+    reason = _problem(key_problem)
     refused = feed.withColumn(REASON, reason).where(F.isnotnull(REASON))
     publication.append(refused_changes_of(table), refused.distinct())
     return feed.where(reason.isNull())

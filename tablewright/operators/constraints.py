@@ -22,6 +22,7 @@ from tablewright.functions.columns import (
     first_that_applies,
     named,
     quoted_all,
+    unused_name,
 )
 from tablewright.functions.text import fit_width, split_items, used_width
 from tablewright.operators.probing import absent_from, keys_near
@@ -39,7 +40,7 @@ def require_none(violations: DataFrame, message: str) -> None:
     """Raise, with their number and an example, unless ``violations`` is empty."""
     count, example = violations.selectExpr("count(*)", "min(to_json(struct(*)))").first()
     if count:
-        raise ConstraintError(f"{message} ({count} found), for example {example:.500}")
+        raise ConstraintError(f"{message} ({count} found), for example {example:.500}", count)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
@@ -54,10 +55,10 @@ def keeping_unique(publication: Publication, table: str, key: Sequence[str]) ->
 
     The table is checked before the first such write, and again only after another kind of write.
     """
-    if publication.stored(table).unique_on != list(key):
+    if list(key) not in (publication.stored(table).unique_on, list(publication.spec(table).key)):
         publication.require(partial(require_unique, publication.read(table), key, table))
     yield
-    publication.vouch_unique(table, key)
+    publication.amend(table, unique_on=list(key))
 
 
 def require_same_rows(expected: DataFrame, found: DataFrame, message: str) -> None:
@@ -76,20 +77,52 @@ def require_same_rows(expected: DataFrame, found: DataFrame, message: str) -> No
         raise ConstraintError(f"{message}: {before[0]} rows became {after[0]} with other content.")
 
 
+def enforce_rules(
+    publication: Publication, table: str, added: DataFrame | None, removed: DataFrame | None = None
+) -> None:
+    """Fail the publication if a write that was just made breaks a stored constraint.
+
+    Only the ``added`` rows are checked, and what refers to the ``removed`` ones. References are
+    checked when the publication ends, so parents and children may be written in any order.
+    """
+    spec, complaint = publication.spec(table), f'Some rows cannot be stored in "{table}"'
+
+    def require_sound() -> None:
+        checked = added.withColumn(REASON, value_problem(added, spec))
+        refused = with_missing_parents(checked, spec, publication).where(F.isnotnull(REASON))
+        require_none(refused.select(REASON, *quoted_all(spec.columns)), complaint)
+        if spec.key:
+            require_unique(keys_near(publication.read(table), added, spec.key), spec.key, table)
+
+    def require_unused(child: str, reference: ForeignKey) -> None:
+        gone = absent_from(removed, publication.read(table), [reference.parent_column])
+        used = publication.read(child).select(named(reference.column)).distinct()
+        orphans = used.join(parent_keys(gone, reference), reference.column, "left_semi")
+        require_none(orphans, f'"{child}" still refers to "{table}"')
+
+    if added is not None and publication.tables[table].rules:
+        publication.require_at_end(require_sound)
+    for child in publication.children(table) if removed is not None else ():
+        for reference in publication.spec(child).references:
+            if reference.parent.name == table:
+                publication.require_at_end(partial(require_unused, child, reference))
+
+
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Values that break a unique constraint, with their ``row_count``. Nulls never conflict."""
-    return _counts(rows.where(all_present(columns)), columns).where("row_count > 1")
+    """Values that break a unique constraint, with their ``row_count``. Nulls never conflict.
+
+    Here and below, the count's name gets an underscore appended if one of the columns has it.
+    """
+    counts = _counts(rows.where(all_present(columns)), columns)
+    return counts.where(counts[-1] > 1)
 
 
 def primary_key_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Key values whose ``problem`` is ``null_key`` or ``repeated``, with their ``row_count``."""
-    problem = first_that_applies(
-        (~all_present(columns), "null_key"), (F.col("row_count") > 1, "repeated")
-    )
-    checked = _counts(rows, columns).select(
-        *quoted_all(columns), problem.alias("problem"), "row_count"
-    )
-    return checked.where("problem IS NOT NULL")
+    counts, name = _counts(rows, columns), unused_name("problem", columns)
+    problem = first_that_applies((~all_present(columns), "null_key"), (counts[-1] > 1, "repeated"))
+    checked = counts.select(*quoted_all(columns), problem.alias(name), counts[-1])
+    return checked.where(F.isnotnull(name))
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -200,17 +233,21 @@ def with_missing_parents(rows: DataFrame, spec: TableSpec, tables: Snapshot) ->
     return checked.select(*quoted_all(rows.columns))
 
 
-def with_reason(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame:
+def with_reason(
+    rows: DataFrame, spec: TableSpec, tables: Snapshot, are_stored: bool = False
+) -> DataFrame:
     """Add the first `REASON` why a row cannot be appended to its table, or null.
 
     Values are checked first, then references, then the key: ``repeated_key`` refuses a key that
-    is stored already, and all rows that offer the same one.
+    is stored already, and all rows that offer the same one. Rows that ``are_stored`` are the whole
+    table, and are checked against each other only.
     """
     checked = with_missing_parents(rows.withColumn(REASON, value_problem(rows, spec)), spec, tables)
     if spec.key:
-        key = quoted_all(spec.key)
-        keys = rows.select(*key).union(keys_near(tables.read(spec.name), rows, spec.key))
-        repeated = measured(repeated_values(keys, spec.key).drop("row_count"))
+        keys = rows.select(*quoted_all(spec.key))
+        if not are_stored:
+            keys = keys.union(keys_near(tables.read(spec.name), rows, spec.key))
+        repeated = measured(repeated_values(keys, spec.key).select(*quoted_all(spec.key)))
         checked = flag_matches(checked, repeated, "_repeated", keys_like=rows)
         checked = refuse_where(checked, F.col("_repeated"), "repeated_key")
     return checked.select(*quoted_all(rows.columns), REASON)
@@ -227,4 +264,5 @@ def _to_parse(rows: DataFrame, spec: TableSpec) -> list[Field]:
 
 
 def _counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*quoted_all(columns)).agg(F.count("*").alias("row_count"))
+    count = F.count("*").alias(unused_name("row_count", columns))
+    return rows.groupBy(*quoted_all(columns)).agg(count)

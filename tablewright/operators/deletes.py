@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -28,13 +29,21 @@ def with_blocking_rows(
         tables.read(child.name).select(named(reference.column).alias(key))
         for child in model
         for reference in child.references
-        if reference.parent == parent and not reference.cascade
+        if reference.parent.name == parent.name and not reference.cascade
     ]
     referring = union_all([rows.select(named(key)).limit(0), *references])
     counts = referring.groupBy(named(key)).agg(F.count("*").alias("blocking_rows"))
     return rows.join(counts, key, "left").fillna({"blocking_rows": 0})
 
 
+def delete_cascading(publication: Publication, table: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """`delete_rows` from one table, under the references that are stored with the tables."""
+    others = [name for name, stored in publication.tables.items() if stored.rules and name != table]
+    model = [replace(spec, key=spec.key or tuple(spec.columns)) for spec in map(publication.spec, others)]
+    own = replace(publication.spec(table), key=tuple(keys.columns))
+    return delete_rows(publication, [own, *model], {table: keys})
+
+
 def delete_rows(
     publication: Publication, model: Sequence[TableSpec], keys: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

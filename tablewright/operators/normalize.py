@@ -19,7 +19,14 @@ from tablewright.operators.constraints import REASON
 from tablewright.operators.ordering import Timeline
 from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import flag_matches, lookup
-from tablewright.operators.writes import append_numbered, append_or_quarantine
+from tablewright.operators.writes import (
+    append_numbered,
+    append_or_quarantine,
+    insert,
+    not_yet_set_aside,
+    require_all_accepted,
+    swap_rows_where,
+)
 from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
@@ -120,12 +127,16 @@ def wanted_links(rows: DataFrame, listed: ListColumn) -> DataFrame:
 
 
 def extend_links(
-    publication: Publication, listed: ListColumn, rows: DataFrame, entities: DataFrame | None = None
+    publication: Publication,
+    listed: ListColumn,
+    rows: DataFrame,
+    entities: DataFrame | None = None,
+    strict: bool = False,
 ) -> None:
     """Link each row's key to the names in its cell, unless it is linked to that name already.
 
     A name that the dimension holds twice is linked by its lowest id. Links whose key is not among
-    the distinct ``entities`` go to the quarantine.
+    the distinct ``entities`` go to the quarantine, once; with ``strict`` they fail the publication.
     """
     publication.declare(listed.links)
     links = wanted_links(rows, listed)
@@ -135,11 +146,16 @@ def extend_links(
     ids = _lowest_ids(publication, listed)
     links = lookup(links, ids, "name", keys_like=list_items(rows, listed))
     if entities is None:
-        publication.append(listed.links.name, links)
+        insert(publication, listed.links.name, links)
         return
     checked = flag_matches(links, entities.select(quoted(listed.key)), "_found", keys_like=rows)
     checked = checked.withColumn(REASON, F.when(~F.col("_found"), "no_parent")).drop("_found")
-    append_or_quarantine(publication, listed.links.name, checked)
+    if strict:
+        append_or_quarantine(publication, listed.links.name, checked)
+        require_all_accepted(publication, listed.links.name)
+    else:
+        new = not_yet_set_aside(publication, listed.links.name, checked)
+        append_or_quarantine(publication, listed.links.name, new)
 
 
 def linked_names(tables: Snapshot, listed: ListColumn) -> DataFrame:
@@ -168,9 +184,8 @@ def merge_repeated_names(publication: Publication, listed: ListColumn) -> None:
         .groupBy(quoted(listed.key), F.col("_kept_id").alias(listed.id_column), "name")
         .agg(F.count("*").alias("merged_links"))
     )
-    publication.replace(listed.dimension.name, kept.select(id_column, "name"))
-    publication.retain_files(listed.links.name, [])
-    publication.append(listed.links.name, links)
+    swap_rows_where(publication, listed.dimension.name, F.lit(True), kept.select(id_column, "name"))
+    swap_rows_where(publication, listed.links.name, F.lit(True), links)
 
 
 def split_off(

@@ -24,13 +24,15 @@ _CARRIED = "_carried"
 class Timeline:
     """The rows of each ``key`` in ascending ``order``; with no key, all rows in that order.
 
-    ``rows`` is counted and sampled here, so pass a stored table. The methods take those rows or
-    any deterministic DataFrame derived from them, and add one column. Successive calls share one
-    shuffle. ``order`` should be unique within a key.
+    ``rows`` is sampled here, and counted unless ``row_count`` is given, so pass a stored table. The
+    methods take those rows or any deterministic DataFrame derived from them, and add one column.
+    Successive calls share one shuffle. ``order`` should be unique within a key.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        self.row_count = rows.count()
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ) -> None:
+        self.row_count = rows.count() if row_count is None else row_count
         self._key, self._order = list(key), list(order)
         position = [key_hash(key).alias(KEY_HASH), *quoted_all(order)]
         positions = rows.select(*position)
@@ -38,7 +40,7 @@ class Timeline:
         self._hot = hot_hashes(points)
         cuts = [point for point in points if point[KEY_HASH] in self._hot]
         literal = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema)))
-        self._slice = _count_up_to(literal, len(cuts), F.struct(*position))
+        self._slice = count_up_to(literal, len(cuts), F.struct(*position))
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null ``value`` among the key's earlier rows."""
@@ -132,7 +134,7 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], pick: Callable, rank: Col
     )
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search.
 
     The steps are a loop inside one expression; unrolled, the optimiser inlines each into the next.

@@ -1,12 +1,16 @@
-"""Keyed writes and appends on published tables.
+"""Inserts, upserts, updates and deletes on published tables.
 
-Each function adds to a `Publication`, so several of them can change their tables together.
+Each function adds to a `Publication`, so several of them can change their tables together. Each
+obeys the constraints that are stored with its table, and is logged if the table is audited.
 Columns that the table lacks are kept with the written rows as lineage.
+
+A caller that has ``checked`` its rows against the stored constraints, or has them ``logged_in`` the
+table's log itself, says so, and that is not done twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,20 +19,21 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintError
 from tablewright.functions.columns import all_present, named, quoted_all, struct_of, union_all
 from tablewright.functions.images import to_image
+from tablewright.operators.change_log import audit_of, log_write, paired_by_key
 from tablewright.operators.constraints import (
     REASON,
+    enforce_rules,
     require_none,
     stored_values,
     value_problem,
     with_missing_parents,
     with_reason,
 )
+from tablewright.operators.layout import Part, rewrite
 from tablewright.operators.ordering import Timeline, first_per_key
-from tablewright.operators.probing import absent_from, within_range_of
+from tablewright.operators.probing import absent_from, highest_id, keys_near, within_range_of
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
-from tablewright.session import fits_one_split
-from tablewright.sources.filesystem import path_from_uri
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
 
@@ -38,22 +43,70 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def upsert(publication: Publication, table: str, key: Sequence[str], rows: DataFrame) -> None:
+def insert(
+    publication: Publication,
+    table: str,
+    rows: DataFrame,
+    checked: bool = False,
+    logged_in: str | None = None,
+) -> None:
+    """Append rows, creating the table if need be."""
+    path = publication.append(table, fitted(publication, table, rows), vetted=True)
+    if _is_guarded(publication, table):
+        _vet(publication, table, publication.read_files(table, [path]), None, checked, logged_in)
+
+
+def upsert(
+    publication: Publication, table: str, key: Sequence[str], rows: DataFrame, checked: bool = False
+) -> None:
     """Overwrite the rows whose key is in ``rows``, nulls included, and insert the others.
 
     ``rows`` must be unique on the key. A key with a null matches nothing and is always inserted.
     """
-    keys = rows.where(all_present(key)).select(*quoted_all(key))
-    swap_rows(publication, table, keys, rows)
+    swap_rows(publication, table, _keys_of(rows, key), rows, checked)
+
+
+def update(publication: Publication, table: str, key: Sequence[str], rows: DataFrame) -> None:
+    """As `upsert`, but rows whose key is not stored are ignored."""
+    present = rows.join(keys_near(publication.read(table), rows, key), list(key), "left_semi")
+    upsert(publication, table, key, materialize(present))
+
+
+def delete(publication: Publication, table: str, keys: DataFrame) -> None:
+    """Remove the rows that have one of ``keys``. A key with a null matches nothing.
+
+    This fails if another table still refers to them; `deletes.delete_cascading` follows cascades.
+    """
+    swap_rows(publication, table, _keys_of(keys, keys.columns))
+
+
+def update_where(
+    publication: Publication, table: str, condition: Column, assignments: Mapping[str, Column]
+) -> None:
+    """Set columns in all rows that meet ``condition``. A new key is logged as one update."""
+    chosen, audited = publication.read(table).where(condition), audit_of(publication, table)
+    changes = materialize(assigned(publication, table, chosen, assignments))
+    swap_rows_where(publication, table, condition, changes.select("after.*"), audited and audited.log)
+    if audited:
+        log_write(publication, audited, changes)
+
+
+def delete_where(publication: Publication, table: str, condition: Column) -> None:
+    """Remove all rows that meet ``condition``."""
+    swap_rows_where(publication, table, condition)
 
 
 def swap_rows(
-    publication: Publication, table: str, keys: DataFrame, rows: DataFrame | None = None
+    publication: Publication,
+    table: str,
+    keys: DataFrame,
+    rows: DataFrame | None = None,
+    checked: bool = False,
+    logged_in: str | None = None,
 ) -> None:
     """Remove the rows that equal one of ``keys`` in its columns, null matching null; add ``rows``.
 
-    ``keys`` is read several times, so pass it stored. The range of its first column narrows the
-    search for the files to rewrite.
+    Both are read several times, so pass them stored. A large table is laid out by the first key.
     """
     key = struct_of(keys.columns).alias("_swapped_key")
     removed = keys.select(key)
@@ -63,18 +116,22 @@ def swap_rows(
         stored = within_range_of(stored, keys, keys.columns[0]) if goes else stored
         return lookup(stored.select("*", key), removed, "_swapped_key", how).drop("_swapped_key")
 
-    _rewrite(publication, table, part, rows)
+    _swap(publication, table, part, rows, keys, checked, logged_in)
 
 
 def swap_rows_where(
-    publication: Publication, table: str, condition: Column, rows: DataFrame | None = None
+    publication: Publication,
+    table: str,
+    condition: Column,
+    rows: DataFrame | None = None,
+    logged_in: str | None = None,
 ) -> None:
-    """Remove the rows for which ``condition`` is true and add ``rows``, without a shuffle."""
+    """Remove the rows for which ``condition`` is true and add ``rows``, without a join."""
 
     def part(stored: DataFrame, goes: bool) -> DataFrame:
         return stored.where(condition if goes else ~condition.eqNullSafe(True))
 
-    _rewrite(publication, table, part, rows)
+    _swap(publication, table, part, rows, None, False, logged_in)
 
 
 def insert_if_absent(
@@ -86,15 +143,7 @@ def insert_if_absent(
     """
     keyed = first_per_key(rows.where(all_present(key)), key, order)
     fresh = absent_from(keyed, publication.read(table), key)
-    publication.append(table, fresh.unionByName(rows.where(~all_present(key))))
-
-
-def highest_id(tables: Snapshot, table: str, id_column: str) -> int:
-    """The highest id in the table, or 0 if it is empty."""
-    stored = tables.stored(table)
-    if stored.highest_id is not None or not stored.paths:
-        return stored.highest_id or 0
-    return tables.read(table).agg(F.max(named(id_column))).first()[0] or 0
+    insert(publication, table, fresh.unionByName(rows.where(~all_present(key))))
 
 
 def append_numbered(
@@ -104,6 +153,7 @@ def append_numbered(
     rows: DataFrame,
     order: Sequence[str],
     used_by: str | None = None,
+    checked: bool = False,
 ) -> None:
     """Append rows with gapless ids that continue after the highest and rise with ``order``.
 
@@ -114,19 +164,55 @@ def append_numbered(
     if used_by in publication.tables and publication.stored(table).highest_id is None:
         last = max(last, highest_id(publication, used_by, id_column))
     timeline = Timeline(rows, (), order)
-    numbered = timeline.number(rows, id_column, after=last)
-    publication.append(table, numbered, highest_id=last + timeline.row_count)
+    insert(publication, table, timeline.number(rows, id_column, after=last), checked)
+    publication.amend(table, highest_id=last + timeline.row_count)
 
 
-def append_or_quarantine(publication: Publication, table: str, checked: DataFrame) -> None:
+def append_or_quarantine(
+    publication: Publication, table: str, judged: DataFrame, checked: bool = False
+) -> None:
     """In one pass, append rows without a `REASON` to the table and quarantine the others."""
-    routed = checked.withColumn("_accepted", F.isnull(REASON))
+    routed = judged.withColumn("_accepted", F.isnull(REASON))
     folders = publication.write_groups(table, routed, "_accepted")
-    for name, accepted, schema in (
-        (table, "true", checked.drop(REASON).schema),
-        (quarantine_of(table), "false", checked.schema),
-    ):
-        publication.append_files(name, [folders[accepted]] if accepted in folders else [], schema)
+    accepted, refused = ([folders[flag]] if flag in folders else [] for flag in ("true", "false"))
+    publication.append_files(table, accepted, judged.drop(REASON).schema, vetted=True)
+    publication.append_files(quarantine_of(table), refused, judged.schema)
+    if _is_guarded(publication, table):
+        _vet(publication, table, publication.read_files(table, accepted), None, checked, None)
+
+
+def set_aside(publication: Publication, table: str, refused: DataFrame) -> None:
+    """Add rows to the table's quarantine, unless an earlier run has put them there."""
+    publication.append(quarantine_of(table), not_yet_set_aside(publication, table, refused))
+
+
+def not_yet_set_aside(tables: Snapshot, table: str, rows: DataFrame) -> DataFrame:
+    """The rows that the table's quarantine does not hold, with the same `REASON`."""
+    if not tables.has(quarantine_of(table)):
+        return rows
+    row = struct_of(rows.columns).alias("_refused_row")
+    earlier = union_all([tables.read(quarantine_of(table), lineage=True), rows.limit(0)])
+    new = lookup(rows.select("*", row), earlier.select(row).distinct(), "_refused_row", "left_anti")
+    return new.drop("_refused_row")
+
+
+def fitted(tables: Snapshot, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with their texts cut or padded to the table's stored widths."""
+    if not tables.has(table) or not tables.tables[table].rules:
+        return rows
+    spec = tables.spec(table)
+    sized = tuple(f for f in spec.fields if f.width is not None and f.name in rows.columns)
+    return rows.withColumns(stored_values(rows, TableSpec(table, sized)))
+
+
+def assigned(
+    tables: Snapshot, table: str, rows: DataFrame, assignments: Mapping[str, Column]
+) -> DataFrame:
+    """Each of a table's ``rows`` as a struct ``before`` and ``after`` the assignments."""
+    values = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
+    row = struct_of(rows.columns)
+    changed = fitted(tables, table, rows.withColumns({"_before": row, **values}))
+    return changed.select(F.col("_before").alias("before"), row.alias("after"))
 
 
 def require_all_accepted(publication: Publication, table: str) -> None:
@@ -144,22 +230,31 @@ def append_checked(
     Refused rows go to the quarantine; with ``strict`` any of them fails the publication.
     """
     publication.declare(spec)
-    checked = with_reason(rows, spec, publication).withColumns(stored_values(rows, spec))
-    append_or_quarantine(publication, spec.name, checked)
+    spec = spec.with_rules(publication.tables[spec.name].rules)
+    judged = with_reason(rows, spec, publication).withColumns(stored_values(rows, spec))
+    append_or_quarantine(publication, spec.name, judged, covers_rules(publication, spec))
     if strict:
         require_all_accepted(publication, spec.name)
 
 
-def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFrame) -> None:
+def covers_rules(tables: Snapshot, spec: TableSpec) -> bool:
+    """Whether rows that meet ``spec``, with the stored rules added, need no further check."""
+    return tables.spec(spec.name).key in ((), spec.key)
+
+
+def append_with_defaults(
+    publication: Publication, spec: TableSpec, rows: DataFrame, order: Sequence[str] = ()
+) -> None:
     """Append rows that give only some columns, typed or as text; the one-column key is generated.
 
     An omitted column takes its default or else null, while a given null stays null. Refused rows
-    go to the quarantine, with an image of the ``offered_row``.
+    go to the quarantine, with an image of the ``offered_row``. The ids rise with ``order``.
     """
     (id_column,) = spec.key
     if id_column in rows.columns:
         raise ConstraintError(f"{id_column} is generated; use append_checked to supply it.")
     publication.declare(spec)
+    spec = spec.with_rules(publication.tables[spec.name].rules)
     given = replace(spec, fields=tuple(f for f in spec.fields if f.name != id_column), key=())
     offered = rows.withColumns(
         {
@@ -186,15 +281,8 @@ def append_with_defaults(publication: Publication, spec: TableSpec, rows: DataFr
     refused = checked.where(F.isnotnull(REASON)).drop("append_order")
     publication.append(quarantine_of(spec.name), refused)
     accepted = checked.where(F.isnull(REASON)).drop("offered_row", REASON)
-    append_numbered(publication, spec.name, id_column, accepted, ["append_order"])
-
-
-def compact(publication: Publication, table: str) -> None:
-    """Rewrite a table that has grown by many small appends into evenly sized files."""
-    rows = publication.read(table, lineage=True).hint("rebalance")
-    last_id = publication.stored(table).highest_id
-    publication.retain_files(table, [])
-    publication.append(table, rows, last_id)
+    order, covered = [*order, "append_order"], covers_rules(publication, spec)
+    append_numbered(publication, spec.name, id_column, accepted, order, checked=covered)
 
 
 def preview_upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -220,23 +308,41 @@ def preview_upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
     return compared.withColumn("outcome", outcome.otherwise("unchanged")).drop("_stored")
 
 
-def _rewrite(
+def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.where(all_present(key)).select(*quoted_all(key))
+
+
+def _is_guarded(tables: Snapshot, table: str) -> bool:
+    return bool(tables.tables[table].rules or tables.tables[table].audit)
+
+
+def _swap(
     publication: Publication,
     table: str,
-    part: Callable[[DataFrame, bool], DataFrame],
+    part: Part,
     rows: DataFrame | None,
+    keys: DataFrame | None,
+    checked: bool,
+    logged_in: str | None,
 ) -> None:
-    """Write the rows that stay, and ``rows``, in place of the files that hold a row that goes.
+    rows = rows if rows is None else fitted(publication, table, rows)
+    affected = rewrite(publication, table, part, rows, keys)
+    if _is_guarded(publication, table) or publication.children(table):
+        complete = rows if rows is None else union_all([affected.limit(0), rows])
+        _vet(publication, table, complete, part(affected, True), checked, logged_in)
 
-    All other files of a large table stay as they are. Only file names are collected.
-    """
-    affected, untouched = publication.read(table, lineage=True), []
-    if not fits_one_split(affected):
-        located = affected.withColumn("_holding_file", F.col("_metadata.file_path"))
-        holders = part(located, True).select("_holding_file").distinct().collect()
-        touched = {path_from_uri(file) for (file,) in holders}
-        untouched = sorted(set(map(path_from_uri, affected.inputFiles())) - touched)
-        affected = publication.read_files(table, sorted(touched))
-    kept = part(affected, False)
-    publication.retain_files(table, untouched)
-    publication.append(table, kept if rows is None else union_all([kept, rows]))
+
+def _vet(
+    publication: Publication,
+    table: str,
+    added: DataFrame | None,
+    removed: DataFrame | None,
+    checked: bool,
+    logged_in: str | None,
+) -> None:
+    """Hold a write against the stored constraints, and log it if the table is audited."""
+    enforce_rules(publication, table, None if checked else added, removed)
+    audited = audit_of(publication, table)
+    if audited and audited.log != logged_in:
+        columns = publication.tables[table].columns
+        log_write(publication, audited, paired_by_key(audited.key, columns, removed, added))

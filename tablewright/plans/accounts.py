@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import CsvFormatError
 from tablewright.functions.columns import labelled, union_all
-from tablewright.operators.constraints import REASON
+from tablewright.functions.text import cleaned
+from tablewright.operators.constraints import REASON, require_none, require_unique
 from tablewright.operators.deletes import delete_rows, with_blocking_rows
-from tablewright.operators.writes import append_checked, quarantine_of
+from tablewright.operators.duplicates import linked_groups
+from tablewright.operators.skew import lookup
+from tablewright.operators.writes import (
+    append_checked,
+    append_with_defaults,
+    quarantine_of,
+    swap_rows,
+    upsert,
+)
 from tablewright.plans.model import (
     ACCOUNTS,
     MOVIES,
@@ -18,6 +30,8 @@ from tablewright.plans.model import (
     read_table,
     working_copy,
 )
+from tablewright.schema import TableSpec
+from tablewright.sources.csv_import import read_csv
 from tablewright.sources.csv_upsert import upsert_files
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication
@@ -59,6 +73,108 @@ def load_accounts_and_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def append_csv(publication: Publication, spec: TableSpec, path: str, delimiter: str = ",") -> None:
+    """Append a CSV file that has no id column. Its header names the columns; ids are generated."""
+    rows = read_csv(publication.spark, path, delimiter)
+    if unknown := set(rows.columns) - set(spec.columns):
+        raise CsvFormatError(f'"{spec.name}" has no column {min(unknown)}.')
+    append_with_defaults(publication, spec, rows)
+
+
+def append_renumbered_accounts(publication: Publication, accounts: DataFrame) -> None:
+    """Append accounts under new ids, in the order of their given ones, kept as ``source_id``."""
+    offered = accounts.withColumnRenamed("customer_id", "source_id")
+    append_with_defaults(publication, ACCOUNTS, offered, ["source_id"])
+
+
+def append_renumbered_rentals(publication: Publication, rentals: DataFrame) -> None:
+    """Append rentals likewise, each pointing at the new id of the account that it names.
+
+    If several loads used the same given id for an account, the latest of them is meant.
+    """
+    accounts = publication.read(ACCOUNTS.name, lineage=True)
+    new_ids = accounts.groupBy("source_id").agg(F.max("customer_id"))
+    given = rentals.withColumnsRenamed({"rental_id": "source_id", "customer_id": "source_customer_id"})
+    matched = lookup(given, new_ids.toDF("source_customer_id", "new_id"), "source_customer_id", "left")
+    # No account is ever given the id 0, so the reference check refuses these rentals.
+    customer = F.expr("coalesce(new_id, if(source_customer_id IS NULL, NULL, 0))")
+    offered = matched.withColumn("customer_id", customer).drop("new_id")
+    append_with_defaults(publication, RENTALS, offered, ["source_id"])
+
+
+def load_under_generated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the accounts, the closed rentals and then the open ones; return each row's new id."""
+    rentals = read_table(spark, data_dir, RENTALS)
+    warehouse = working_copy(spark, data_dir, MOVIES)
+    with warehouse.publish() as publication:
+        append_renumbered_accounts(publication, read_table(spark, data_dir, ACCOUNTS))
+        append_renumbered_rentals(publication, rentals.where("return_date IS NOT NULL"))
+    with warehouse.publish() as publication:
+        append_renumbered_rentals(publication, rentals.where("return_date IS NULL"))
+    return union_all(
+        labelled(warehouse.read(spec.name, lineage=True), table_name=spec.name).selectExpr(
+            "table_name", "source_id", f"{spec.key[0]} AS new_id", *shown
+        )
+        for spec, shown in ((ACCOUNTS, []), (RENTALS, RENTALS.columns[1:]))
+    )
+
+
+def account_groups(accounts: DataFrame) -> DataFrame:
+    """Group the accounts that share an email or a phone, whatever its case or punctuation."""
+    return linked_groups(accounts, "customer_id", list(_contacts().values()))
+
+
+def merge_accounts(publication: Publication) -> DataFrame:
+    """Fold each group of duplicate accounts into its lowest id, and repoint the group's rentals.
+
+    Each value comes from the lowest id that has a usable one. Repointed rentals carry the id they
+    were ``moved_from`` as lineage. Fails unless email and phone are unique afterwards and no rental
+    has lost its account. Returns the groups.
+    """
+    accounts, rentals = publication.read(ACCOUNTS.name), publication.read(RENTALS.name)
+    groups, contacts = materialize(account_groups(accounts)), _contacts()
+
+    def surviving(name: str) -> Column:
+        usable = contacts.get(name, cleaned(F.col(name).cast("string"))).isNotNull()
+        value = F.when(usable, F.col(name)) if name in contacts else F.col(name)
+        return F.min_by(value, F.struct(~usable, "customer_id")).alias(name)
+
+    members = accounts.join(groups, "customer_id").groupBy("group_id")
+    merged = members.agg(*map(surviving, ACCOUNTS.columns[1:])).toDF(*ACCOUNTS.columns)
+    folded = groups.where("customer_id != group_id").select("customer_id", "group_id")
+    moved = lookup(rentals, folded, "customer_id").withColumnsRenamed(
+        {"customer_id": "moved_from", "group_id": "customer_id"}
+    )
+    changed = materialize(merged.subtract(accounts))
+    gone = union_all([changed, folded]).select("customer_id")
+    swap_rows(publication, ACCOUNTS.name, gone, changed)
+    upsert(publication, RENTALS.name, RENTALS.key, materialize(moved))
+
+    remaining = publication.read(ACCOUNTS.name)
+    for name in contacts:
+        publication.require(partial(require_unique, remaining, [name], ACCOUNTS.name))
+    closed = accounts.join(remaining, "customer_id", "left_anti")
+    used = publication.read(RENTALS.name).select("customer_id").distinct()
+    require_none(used.join(closed, "customer_id", "left_semi"), "Some rentals lost their account")
+    return groups
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicate accounts; return each survivor with its accounts, rentals and moved rentals."""
+    warehouse = working_copy(spark, data_dir, ACCOUNTS, RENTALS)
+    with warehouse.publish() as publication:
+        groups = merge_accounts(publication)
+    tables = warehouse.snapshot()
+    rentals = tables.read(RENTALS.name, lineage=True).groupBy("customer_id")
+    counts = rentals.agg(F.count("*").alias("rental_count"), F.count("moved_from").alias("moved_rentals"))
+    return (
+        tables.read(ACCOUNTS.name)
+        .join(groups.selectExpr("customer_id", "group_size AS account_count"), "customer_id")
+        .join(counts, "customer_id", "left")
+        .fillna({"rental_count": 0, "moved_rentals": 0})
+    )
+
+
 def upsert_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered rental files; return all rentals with their last ``file_id``."""
     warehouse = working_copy(spark, data_dir, RENTALS, ACCOUNTS, MOVIES)
@@ -99,3 +215,11 @@ def run_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing clean-up requests, and show what blocks those that are refused."""
     with working_copy(spark, data_dir, *RENTAL_MODEL).publish() as publication:
         return carry_out_delete_requests(publication)
+
+
+def _contacts() -> dict[str, Column]:
+    """An account's email and phone as they are compared, or null where they are unusable."""
+    return {
+        "email": F.when(F.col("email").contains("@"), F.lower(F.trim("email"))),
+        "phone": F.nullif(F.regexp_replace("phone", "[^0-9]+", ""), F.lit("")),
+    }

@@ -1,5 +1,6 @@
 """The results of `tablewright.plans.accounts` in DuckDB SQL."""
 
+from tablewright.plans.checks_sql import DUPLICATE_ACCOUNTS_SQL
 from tablewright.plans.inbox_sql import ACCEPTED_RENTAL_ROWS
 
 CHECKED_ACCOUNTS = """
@@ -58,3 +59,35 @@ FROM (
         WHERE phone IS NULL AND email IS NULL
     UNION ALL SELECT 'idle_customers', customer_id, 0 FROM accounts WHERE blocking_rentals = 0
 )"""
+
+GENERATED_IDS_SQL = f"""
+WITH {CHECKED_ACCOUNTS},
+numbered AS (
+    SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS account FROM loaded_accounts
+)
+SELECT 'rental_customers' AS table_name, customer_id AS source_id, account AS new_id FROM numbered
+UNION ALL BY NAME
+SELECT 'rentals' AS table_name, rental_id AS source_id,
+    row_number() OVER (ORDER BY return_date IS NULL, rental_id) AS new_id,
+    account AS customer_id, movie_id, rental_date, return_date
+FROM (SELECT * FROM rentals WHERE {rental_status("loaded_accounts", "movies")} = 'loaded')
+    LEFT JOIN numbered USING (customer_id)"""
+
+
+def _first_usable(column: str) -> str:
+    unusable = f"coalesce(trim({column}::VARCHAR, ' ') IN ('', 'N/A'), true)"
+    return f"first({column} ORDER BY {unusable}, member) AS {column}"
+
+
+MERGED_ACCOUNTS_SQL = f"""
+WITH members AS (
+    SELECT * EXCLUDE (customer_id), c.customer_id AS member,
+        (SELECT count(*) FROM rentals r WHERE r.customer_id = c.customer_id) AS own_rentals
+    FROM rental_customers c JOIN ({DUPLICATE_ACCOUNTS_SQL}) USING (customer_id)
+)
+SELECT group_id AS customer_id, {", ".join(map(_first_usable, ["customer_name", "gender", "age"]))},
+    arg_min(phone, member) FILTER (WHERE regexp_matches(phone, '[0-9]')) AS phone,
+    arg_min(email, member) FILTER (WHERE contains(email, '@')) AS email,
+    count(*) AS account_count, sum(own_rentals)::BIGINT AS rental_count,
+    sum(if(member = group_id, 0, own_rentals))::BIGINT AS moved_rentals
+FROM members GROUP BY group_id"""

@@ -26,7 +26,13 @@ from tablewright.operators.normalize import ListColumn
 from tablewright.operators.ordering import first_per_key
 from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import flag_matches, measured
-from tablewright.operators.writes import quarantine_of, require_all_accepted, upsert
+from tablewright.operators.writes import (
+    insert,
+    quarantine_of,
+    require_all_accepted,
+    set_aside,
+    upsert,
+)
 from tablewright.plans.model import (
     CATALOG,
     CATALOG_COLUMNS,
@@ -80,21 +86,22 @@ def load_catalog(
     raw = read_movie_csv(spark, movie_file) if isinstance(movie_file, str) else movie_file
     publication.declare(MOVIES)
     checked = _checked_rows(raw)
-    publication.append(quarantine_of(MOVIES.name), checked.where(all_present(["title", REASON])))
+    refused = checked.where(all_present(["title", REASON]))
+    if strict:
+        require_none(refused.select(REASON, *CATALOG_COLUMNS), "Some movies cannot be stored")
+    set_aside(publication, MOVIES.name, refused)
     smallest = first_per_key(_typed_movies(checked), MOVIES.key, MOVIES.columns)
     unknown = absent_from(smallest, publication.read(MOVIES.name), MOVIES.key)
-    publication.append(MOVIES.name, unknown)
+    insert(publication, MOVIES.name, unknown)
     keyed = with_movie_id(raw)
 
     def load_list(listed: ListColumn) -> None:
         normalize.extend_dimension(publication, listed, raw)
-        normalize.extend_links(publication, listed, keyed, publication.read(MOVIES.name))
+        normalize.extend_links(publication, listed, keyed, publication.read(MOVIES.name), strict)
 
     concurrently(spark, [partial(load_list, listed) for listed in lists])
     if strict:
-        require_all_accepted(publication, MOVIES.name)
         for listed in lists:
-            require_all_accepted(publication, listed.links.name)
             _require_names_fit(publication, listed)
 
 
@@ -110,9 +117,7 @@ def load_lists(
 
     def load_list(listed: ListColumn) -> None:
         normalize.extend_dimension(publication, listed, keyed)
-        normalize.extend_links(publication, listed, keyed, titled)
-        if strict:
-            require_all_accepted(publication, listed.links.name)
+        normalize.extend_links(publication, listed, keyed, titled, strict)
 
     concurrently(publication.spark, [partial(load_list, listed) for listed in lists])
 

@@ -10,6 +10,7 @@ from tablewright.functions.columns import labelled, union_all
 from tablewright.operators import constraints, duplicates
 from tablewright.operators.audit import unloggable_keys
 from tablewright.operators.normalize import flatten_lists
+from tablewright.plans.accounts import account_groups
 from tablewright.plans.model import (
     ACCOUNTS,
     AUDITED_CUSTOMERS,
@@ -124,10 +125,7 @@ def audit_key_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that share an email or a phone, whatever its case or punctuation."""
-    email = F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
-    phone = F.nullif(F.regexp_replace("phone", "[^0-9]+", ""), F.lit(""))
-    accounts = read_table(spark, data_dir, ACCOUNTS)
-    return duplicates.linked_groups(accounts, "customer_id", [email, phone])
+    return account_groups(read_table(spark, data_dir, ACCOUNTS))
 
 
 def director_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, TimestampNTZType
 
 from tablewright.functions.text import PLACEHOLDERS
-from tablewright.operators.audit import AuditedTable
+from tablewright.operators.change_log import AuditedTable
 from tablewright.operators.normalize import ListColumn
 from tablewright.schema import Field, ForeignKey, TableSpec
 from tablewright.sources.filesystem import Folder, literal_path

@@ -1,6 +1,12 @@
 """The results of `tablewright.plans.report` in DuckDB SQL."""
 
-from tablewright.plans.catalog_sql import FLAT_CATALOG_SQL, LOADED_CATALOG, STORED_LINKS
+from tablewright.plans.catalog_sql import (
+    FLAT_CATALOG_SQL,
+    LOADED_CATALOG,
+    STORED_LINKS,
+    UPSERTED_MOVIES_SQL,
+)
+from tablewright.plans.inbox_sql import STAGED_RENTALS_SQL
 
 
 def report_over(rentals: str, accounts: str, movies: str) -> str:
@@ -56,3 +62,14 @@ SELECT movie_id, customer_name, age, rental_date, return_date, count(*) AS renta
     count(DISTINCT customer_id) AS customer_count, min(rental_id) AS first_rental_id
 FROM rentals JOIN rental_customers USING (customer_id) JOIN movies USING (movie_id)
 GROUP BY ALL HAVING count(*) > 1"""
+
+REPORT_AFTER_CHANGES_SQL = f"""
+WITH genres AS (SELECT * FROM main.genres WHERE name NOT IN ('', 'N/A')), {STORED_LINKS},
+revised_movies AS ({UPSERTED_MOVIES_SQL}),
+all_rentals AS (
+    SELECT * FROM rentals
+    UNION ALL BY NAME
+    SELECT * FROM ({STAGED_RENTALS_SQL}) ANTI JOIN rentals USING (rental_id)
+    WHERE movie_id IN (SELECT movie_id FROM movies)
+)
+{report_over("all_rentals", "rental_customers", "revised_movies")}"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -83,6 +84,42 @@ class TableSpec:
         fields = (replace(declared.get(f.name, Field(f.name)), type=f.dataType) for f in schema)
         return replace(self, fields=tuple(fields))
 
+    def rules(self) -> dict[str, Any]:
+        """The constraints as plain data, the form in which they are stored with a table."""
+        return {
+            "key": list(self.key),
+            "required": self.required_columns,
+            "widths": self.widths,
+            "padded": [field.name for field in self.fields if field.padded],
+            "references": [
+                {**vars(each), "parent": each.parent.name, "parent_column": each.parent_column}
+                for each in self.references
+            ],
+        }
+
+    def with_rules(self, rules: Mapping[str, Any] | None) -> TableSpec:
+        """The same table under its own constraints and the stored `rules`. Its own key leads."""
+        if not rules:
+            return self
+
+        def stricter(field: Field) -> Field:
+            widths = {field.width, rules["widths"].get(field.name)} - {None}
+            return replace(
+                field,
+                required=field.required or field.name in rules["required"],
+                width=min(widths, default=None),
+                padded=field.padded or field.name in rules["padded"],
+            )
+
+        references = {(each.column, each.parent.name): each for each in self.references}
+        for each in rules["references"]:
+            key = [each["parent_column"]]
+            parent = TableSpec.of_text(each["parent"], key, key)
+            stored = ForeignKey(each["column"], parent, each["problem"], each["cascade"])
+            references.setdefault((stored.column, parent.name), stored)
+        fields, key = tuple(map(stricter, self.fields)), self.key or tuple(rules["key"])
+        return TableSpec(self.name, fields, key, tuple(references.values()))
+
     def renamed(self, names: Mapping[str, str]) -> TableSpec:
         """The same table with every column under its new name."""
         return TableSpec(

@@ -67,6 +67,12 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
         return [future.result() for future in futures]
 
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """``rows``, cut the same way on every pass even if the cluster grows or shrinks in between."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate: close for stored tables, far too high after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -79,7 +85,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def fits_one_split(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.files.maxPartitionBytes``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).filesMaxPartitionBytes()
+    return estimated_bytes(rows) <= split_bytes(rows)
+
+
+def split_bytes(rows: DataFrame) -> int:
+    """How much of a stored table one task reads: ``spark.sql.files.maxPartitionBytes``."""
+    return _sql_settings(rows).filesMaxPartitionBytes()
 
 
 def _sql_settings(rows: DataFrame):

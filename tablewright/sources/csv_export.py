@@ -1,14 +1,16 @@
 """Exporting query results as CSV that reads back unchanged.
 
-An export is published like a table: the files go to a new folder, and the warehouse then names that
-folder. A rerun thus replaces the export at one stroke, and a failed one leaves the last in place.
+An export has a fixed folder, ``<warehouse>/exports/<name>``. Its files are written elsewhere and
+moved there when they are complete, so a rerun replaces the export and a failed one leaves the last
+in place. The earlier files are not deleted but kept in ``<warehouse>/_replaced``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from tablewright.functions.dates import month_start
 from tablewright.operators.constraints import require_same_rows
 from tablewright.schema import TableSpec
 from tablewright.sources.csv_import import read_csv
-from tablewright.sources.filesystem import literal_path
-from tablewright.sources.warehouse import Publication, Snapshot, group_folders
+from tablewright.sources.filesystem import Folder, NewFolder, is_hidden, literal_path
+from tablewright.sources.warehouse import REPLACED_EXPORTS, Publication, Snapshot, group_folders
 
 MONTH_FOLDER = "export_month"
 UNDATED = "undated"
@@ -60,8 +62,7 @@ def export_csv(
     """
     folder = publication.new_folder(name).path
     write_csv(rows.repartition(1) if single_file else rows, folder, delimiter)
-    publication.exports[name] = folder
-    return folder
+    return _put_in_place(publication, name, _folder_name(name), folder)
 
 
 def read_export(spark: SparkSession, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -90,17 +91,17 @@ def export_verified(
 
     Returns the imported rows.
     """
-    folder = export_csv(publication, name, rows, delimiter)
+    folder = publication.new_folder(name).path
+    write_csv(rows, folder, delimiter)
     imported = read_csv(publication.spark, folder, delimiter)
     require_same_rows(rows, imported, f'The export "{name}" does not read back unchanged')
+    _put_in_place(publication, name, _folder_name(name), folder)
     return imported
 
 
 def export_months(publication: Publication, name: str, rows: DataFrame, date_column: str) -> None:
     """Publish ``rows`` as one export per calendar month, in place of all earlier months."""
-    for month in exported_months(publication, name):
-        del publication.exports[_month_export(name, month)]
-    _write_months(publication, name, rows, date_column)
+    _write_months(publication, name, rows, date_column, exported_months(publication, name))
 
 
 def export_one_month(
@@ -116,8 +117,7 @@ def export_one_month(
         month = month.replace(day=1)
         first_day = F.lit(month.isoformat()).cast("date")
         chosen = named(date_column).between(first_day, F.last_day(first_day))
-    publication.exports.pop(_month_export(name, month), None)
-    _write_months(publication, name, rows.where(chosen), date_column)
+    _write_months(publication, name, rows.where(chosen), date_column, [month])
 
 
 def exported_months(snapshot: Snapshot, name: str) -> dict[date | None, str]:
@@ -130,18 +130,43 @@ def exported_months(snapshot: Snapshot, name: str) -> dict[date | None, str]:
     return months
 
 
-def _month_export(name: str, month: date | None) -> str:
-    return f"{name}/{month or UNDATED}"
+def _folder_name(name: str) -> str:
+    """The name as one visible path element."""
+    if not name:
+        raise CsvFormatError("An export needs a name.")
+    return f"%{ord(name[0]):X}{quote(name[1:], ' ')}" if is_hidden(name[:1]) else quote(name, " ")
+
 
+def _put_in_place(publication: Publication, export: str, place: str, written: str | None) -> str:
+    """Make the ``written`` folder, or nothing, the export at ``place``. Returns that folder."""
+    spark, root = publication.spark, publication.root
+    target = Folder(spark, f"{root}/exports/{place}")
+    if target.exists():
+        target.move_to(NewFolder(spark, f"{root}/{REPLACED_EXPORTS}", export))
+    publication.exports.pop(export, None)
+    if written:
+        Folder(spark, written).move_to(target)
+        publication.exports[export] = target.path
+    return target.path
 
-def _write_months(publication: Publication, name: str, rows: DataFrame, date_column: str) -> None:
+
+def _write_months(
+    publication: Publication,
+    name: str,
+    rows: DataFrame,
+    date_column: str,
+    replaced: Iterable[date | None],
+) -> None:
     month = F.coalesce(month_start(date_column).cast("string"), F.lit(UNDATED))
     # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
     by_month = rows.withColumn(MONTH_FOLDER, month).hint("rebalance", MONTH_FOLDER)
     folder = publication.new_folder(name)
     _writer(by_month, ",").partitionBy(MONTH_FOLDER).csv(folder.path)
-    for label, path in group_folders(folder, MONTH_FOLDER).items():
-        publication.exports[f"{name}/{label}"] = path
+    written = group_folders(folder, MONTH_FOLDER)
+    for label in {*written, *(str(month or UNDATED) for month in replaced)}:
+        place = f"{_folder_name(name)}+months/{MONTH_FOLDER}={label}"
+        _put_in_place(publication, f"{name}/{label}", place, written.get(label))
+    folder.remove()
 
 
 def _writer(rows: DataFrame, delimiter: str) -> DataFrameWriter:

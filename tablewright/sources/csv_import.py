@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.errors import CsvFormatError, TableExistsError
 from tablewright.functions import csv_syntax
 from tablewright.functions.columns import first_that_applies, struct_of
 from tablewright.functions.text import table_name_from_path
 from tablewright.operators.constraints import REASON, refuse_where
-from tablewright.operators.skew import lookup
-from tablewright.schema import TableSpec
-from tablewright.session import concurrently
+from tablewright.operators.skew import flag_matches, lookup
+from tablewright.operators.writes import upsert
 from tablewright.sources.csv_inspect import assess_files
 from tablewright.sources.csv_load import positional_columns
-from tablewright.sources.csv_records import ARRIVAL_ORDER, read_records, split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, read_header, read_records, split_records
 from tablewright.sources.filesystem import literal_path
 from tablewright.sources.scratch import discard_later, materialize, new_shared_folder
-from tablewright.sources.warehouse import Publication, Warehouse
+from tablewright.sources.warehouse import IMPORT_CATALOG, Publication, Warehouse
 
 # What a successful import reports; %s is the table's name.
 SUCCESS_MESSAGE = 'Table "%s" created and data import successfully.'
 
 _EXCERPT_IN_ERROR = 200
-_FAULT = "_tablewright_fault"
-_FILE_DIGEST = "_tablewright_file"
+_TABLE_DIGEST = "table_digest"
+_CATALOG_COLUMNS = "name string, header array<string>, path string"
 
 
 @dataclass(frozen=True)
@@ -58,7 +56,7 @@ def import_csv(
     if not table:
         raise CsvFormatError(f"There is no table name for {path}.")
     with warehouse.publish() as publication:
-        if table in publication.views or (table in publication.tables and not drop_if_exists):
+        if table in publication.views or (publication.has(table) and not drop_if_exists):
             raise TableExistsError(f'"{table}" already exists.')
         store_csv(publication, table, path, delimiter)
     return ImportResult(table, SUCCESS_MESSAGE % table)
@@ -84,67 +82,59 @@ def import_inbox(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Import each file with its own ``table_name``, ``delimiter`` and ``drop_if_exists``.
 
     The outcome is that of importing them one by one in order of arrival, but it is worked out
-    first, so only each table's last import is written. Returns one row per file: its
+    first, so only each table's last import is written, all in one write. The new tables are listed
+    in a table too, so there may be any number of them. Returns one row per file: its
     ``target_table``, ``status``, ``row_count``, ``message``, ``is_live`` and `REASON`.
     """
     records = materialize(split_records(files).drop("raw_record"))
     with warehouse.publish() as publication:
-        outcomes = materialize(_outcomes(assess_files(files, records), list(publication.tables)))
-        tables_by_header: dict[tuple[str, ...], dict[object, str]] = defaultdict(dict)
-        for live in outcomes.where("is_live").select("file_id", "target_table", "header").collect():
-            tables_by_header[tuple(live.header)][live.file_id] = live.target_table
-        concurrently(
-            warehouse.spark,
-            [
-                partial(_store_files, publication, records, header, tables)
-                for header, tables in tables_by_header.items()
-            ],
-        )
+        if IMPORT_CATALOG not in publication.tables:
+            publication.attach(IMPORT_CATALOG, [], StructType.fromDDL(_CATALOG_COLUMNS))
+        named, imported = list(publication.tables), publication.read(IMPORT_CATALOG)
+        outcomes = materialize(_outcomes(assess_files(files, records), named, imported))
+        live = outcomes.where("is_live")
+        for (name,) in live.select("target_table").where(F.col("target_table").isin(named)).collect():
+            publication.require_unreferenced(name)
+            del publication.tables[name]
+        _store_live_files(publication, records, live)
     return outcomes.drop("header")
 
 
 def _convert(spark: SparkSession, path: str, delimiter: str, folder: str) -> DataFrame:
-    """Write the CSV as Parquet and check it in the same pass, through a column of faults."""
+    """Write the CSV as Parquet, and look for faults in the same pass."""
     records = read_records(spark, path, delimiter)
-    names = _common_header(records, path)
+    names = _header_names(read_header(records, path, delimiter), path)
+    is_header = F.col("record_no") == 0
     problem = first_that_applies(
-        (F.isnull("fields"), "has broken quoting"),
-        (F.array_size("fields") != len(names), f"does not have {len(names)} fields"),
+        (F.isnull("fields"), "a record has broken quoting"),
+        (is_header & ~F.col("fields").eqNullSafe(F.lit(names)), "the files have different headers"),
+        (F.array_size("fields") != len(names), f"a record does not have {len(names)} fields"),
     )
     excerpt = F.substring("raw_record", 1, _EXCERPT_IN_ERROR)
     fault = F.when(problem.isNotNull(), F.struct("file_id", "record_no", problem, excerpt))
-    rows = records.where("record_no > 0").withColumn(_FAULT, fault)
-    rows = rows.selectExpr(*positional_columns(names), _FAULT)
+    faults = Observation()
+    watched = records.observe(faults, F.to_json(F.min(fault)).alias("first"))
+    rows = watched.where(~is_header).selectExpr(*positional_columns(names))
     rows.write.parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(literal_path(folder))
-    (first_fault,) = written.agg(F.min(_FAULT)).first()
-    if first_fault:
-        file, _, found, text = first_fault
-        raise CsvFormatError(f"{file}: a record {found}: {text!r}")
-    return written.drop(_FAULT)
-
-
-def _common_header(records: DataFrame, path: str) -> list[str]:
-    headers = (
-        records.where("record_no = 0")
-        .select(csv_syntax.as_names(F.col("fields")).alias("names"))
-        .distinct()
-        .withColumn("is_bad", csv_syntax.has_bad_names(F.col("names")))
-        .take(2)
-    )
-    if not headers:
+    if faults.get["first"]:
+        file, _, found, text = json.loads(faults.get["first"]).values()
+        raise CsvFormatError(f"{file}: {found}: {text!r}")
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def _header_names(headers: DataFrame, path: str) -> list[str]:
+    named = headers.select(csv_syntax.as_names(F.col("fields")).alias("names"))
+    header = named.withColumn("is_bad", csv_syntax.has_bad_names(F.col("names"))).first()
+    if not header:
         raise CsvFormatError(f"{path} is empty.")
-    if len(headers) > 1:
-        raise CsvFormatError(f"The files in {path} have different headers.")
-    names, is_bad = headers[0]
-    if names is None:
+    if header.names is None:
         raise CsvFormatError(f"The header of {path} has broken quoting.")
-    if is_bad:
-        raise CsvFormatError(f"The header of {path} has an empty or repeated name: {names}.")
-    return names
+    if header.is_bad:
+        raise CsvFormatError(f"The header of {path} has an empty or repeated name: {header.names}.")
+    return header.names
 
 
-def _outcomes(checked: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
+def _outcomes(checked: DataFrame, named: Sequence[str], imported: DataFrame) -> DataFrame:
     """Each file's status, from its table's first sound file and last replacement."""
     target = F.col("target_table")
     checked = checked.withColumns(
@@ -154,21 +144,23 @@ def _outcomes(checked: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
         }
     )
     checked = refuse_where(checked, csv_syntax.has_bad_names(F.col("header")), "bad_header")
-    checked = materialize(refuse_where(checked, target == "", "no_table_name"))
+    checked = materialize(refuse_where(checked, target.isin("", IMPORT_CATALOG), "no_table_name"))
     per_table = (
         checked.where(F.isnull(REASON))
         .groupBy(target)
         .agg(
-            F.when(~target.isin(list(existing_tables)), F.min("arrival")).alias("creator"),
+            F.when(~target.isin(list(named)), F.min("arrival")).alias("creator"),
             F.expr("max(arrival) FILTER (WHERE drop_if_exists)").alias("last_replacer"),
         )
     )
+    per_table = flag_matches(per_table, imported.selectExpr("name AS target_table"), "was_imported")
+    per_table = per_table.withColumn("creator", F.expr("if(was_imported, NULL, creator)"))
     status = first_that_applies(
         (F.isnotnull(REASON), "malformed"),
         (F.expr("arrival = creator"), "created"),
         (F.col("drop_if_exists"), "replaced"),
     )
-    imported = F.col("status").isin("created", "replaced")
+    succeeded = F.col("status").isin("created", "replaced")
     return (
         lookup(checked, per_table, "target_table", "left")
         .withColumn("status", status.otherwise("exists"))
@@ -176,8 +168,8 @@ def _outcomes(checked: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
             "file_id",
             target,
             "status",
-            F.when(imported, F.col("row_count")).alias("row_count"),
-            F.when(imported, F.format_string(SUCCESS_MESSAGE, target)).alias("message"),
+            F.when(succeeded, F.col("row_count")).alias("row_count"),
+            F.when(succeeded, F.format_string(SUCCESS_MESSAGE, target)).alias("message"),
             F.expr("arrival <=> coalesce(last_replacer, creator) AS is_live"),
             REASON,
             "header",
@@ -185,18 +177,17 @@ def _outcomes(checked: DataFrame, existing_tables: Sequence[str]) -> DataFrame:
     )
 
 
-def _store_files(
-    publication: Publication,
-    records: DataFrame,
-    header: Sequence[str],
-    tables: Mapping[object, str],
-) -> None:
-    """Store files that share a header as one table each, in a single write."""
-    rows = records.where(F.col("file_id").isin(list(tables)) & (F.col("record_no") > 0))
-    digest = f"sha2(string(file_id), 256) AS {_FILE_DIGEST}"
-    rows = rows.selectExpr(digest, *positional_columns(header))
-    folders = publication.write_groups("imports", rows, _FILE_DIGEST)
-    for file_id, table in tables.items():
-        folder = folders.get(hashlib.sha256(str(file_id).encode()).hexdigest())
-        schema = TableSpec.of_text(table, header).schema
-        publication.attach(table, [folder] if folder else [], schema)
+def _store_live_files(publication: Publication, records: DataFrame, live: DataFrame) -> None:
+    """Write a folder of packed rows per table, and list the tables in the catalog."""
+    folder = publication.new_folder("imports")
+    targets = live.withColumn(_TABLE_DIGEST, F.sha2("target_table", 256))
+    rows = lookup(records.where("record_no > 0"), targets.select("file_id", _TABLE_DIGEST), "file_id")
+    writer = rows.select(_TABLE_DIGEST, "fields").write.partitionBy(_TABLE_DIGEST)
+    publication.require(lambda: writer.parquet(folder.path))
+    path = F.concat(F.lit(folder.path_of(f"{_TABLE_DIGEST}=")), _TABLE_DIGEST)
+    entries = targets.select(
+        F.col("target_table").alias("name"),
+        "header",
+        F.when(F.col("row_count") > 0, path).alias("path"),
+    )
+    upsert(publication, IMPORT_CATALOG, ["name"], entries)

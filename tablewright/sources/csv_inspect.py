@@ -11,22 +11,25 @@ from tablewright.functions.text import join_items, normalized_header_name
 from tablewright.operators.constraints import REASON
 from tablewright.operators.ordering import first_per_key
 from tablewright.operators.skew import lookup
-from tablewright.sources.csv_records import ARRIVAL_ORDER, split_records
+from tablewright.sources.csv_records import ARRIVAL_ORDER, UNREADABLE, split_records
 from tablewright.sources.scratch import materialize
 
 
 def file_layouts(records: DataFrame) -> DataFrame:
     """Per file with records: its ``header`` names and the ``row_count`` of its data records.
 
-    `REASON` is ``broken_quoting``, or ``field_count`` if a record is not as wide as the header.
+    `REASON` is ``unreadable``, ``broken_quoting``, or ``field_count`` if a record is not as wide as
+    the header.
     """
     is_header = F.col("record_no") == 0
     widths = records.select(
         "file_id",
+        "record_no",
         F.array_size("fields").alias("width"),
         F.when(is_header, csv_syntax.as_names(F.col("fields"))).alias("header"),
     )
     reason = first_that_applies(
+        (F.min("record_no") == UNREADABLE, "unreadable"),
         (F.count("width") < F.count("*"), "broken_quoting"),
         (F.min("width") != F.max("width"), "field_count"),
     )

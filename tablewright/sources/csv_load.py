@@ -19,23 +19,28 @@ from tablewright.operators.constraints import (
     with_missing_parents,
 )
 from tablewright.operators.skew import lookup
+from tablewright.operators.writes import insert
 from tablewright.schema import TableSpec
 from tablewright.sources.csv_inspect import assess_files
-from tablewright.sources.csv_records import RECORD_COLUMNS, split_records
+from tablewright.sources.csv_records import RECORD_COLUMNS, UNREADABLE, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Snapshot
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """The ``rows`` of the accepted files and the ``rejected`` files, both with ``file_id``."""
+    """The ``rows`` of the accepted files and the ``rejected`` files, both with ``file_id``.
+
+    ``faulty`` has the records that are at fault, where the load looks at single records.
+    """
 
     rows: DataFrame
     rejected: DataFrame
+    faulty: DataFrame | None = None
 
     def append_to(self, publication: Publication, table: str) -> None:
         """Append the rows to a table and the rejected files to its list."""
-        publication.append(table, self.rows)
+        insert(publication, table, self.rows)
         publication.append(rejected_files_of(table), self.rejected)
 
 
@@ -65,6 +70,7 @@ def load_by_position(
     of_file = [name for name in records.columns if name not in RECORD_COLUMNS]
     is_data = F.col("record_no") > 0
     shape_problem = first_that_applies(
+        (F.col("record_no") == UNREADABLE, "unreadable"),
         (F.isnull("fields"), "broken_quoting"),
         (is_data & (F.array_size("fields") != len(spec.fields)), "field_count"),
     )
@@ -87,7 +93,8 @@ def load_by_position(
         .selectExpr("file_id", "bigint(fault.record_no) AS record_no", f"fault.{REASON}")
     )
     rows = parsed.where(is_data).drop("record_no", REASON)
-    return CsvLoad(lookup(rows, rejected.select("file_id"), "file_id", "left_anti"), rejected)
+    accepted = lookup(rows, rejected.select("file_id"), "file_id", "left_anti")
+    return CsvLoad(accepted, rejected, faults.select("file_id", "record_no").distinct())
 
 
 def load_by_name(files: DataFrame, columns: Sequence[str]) -> CsvLoad:

@@ -13,54 +13,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tablewright.errors import CsvFormatError
 from tablewright.functions import csv_syntax
-from tablewright.session import estimated_bytes
-from tablewright.sources.filesystem import Folder, literal_path
-from tablewright.sources.scratch import materialize
+from tablewright.session import estimated_bytes, split_bytes, with_fixed_partitions
+from tablewright.sources.filesystem import Folder, is_hidden, literal_path
+from tablewright.sources.scratch import materialize_with
 
 RECORD_COLUMNS = ("record_no", "raw_record", "fields")
 
 # The order in which delivered files take effect.
 ARRIVAL_ORDER = ("received_at", "file_id")
 
-# A delivered file beyond this size has its records spread over the cluster before they are parsed.
-LARGE_FILE_BYTES = 8 * 2**20
+# The number of the one record, without text or fields, of a file whose content could not be read.
+UNREADABLE = -1
 
-# A quote that stays open for more lines than this counts as never closed.
-MAX_RECORD_LINES = 1_000_000
-
-_BYTE_ORDER_MARK = "\ufeff"
-
-
-def read_inbox(
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    delimiter: str = ",",
-    drop_if_exists: bool = False,
-) -> DataFrame:
-    """A folder of delivered files as an inbox, through ``spark.read`` or ``spark.readStream``.
-
-    Each file is read whole, by one task. Its ``feed`` is the name of the folder it lies in. Its id
-    is its URI and modification time, so a file that is delivered anew counts as new.
-    """
-    files = reader.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
-    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.concat_ws("@", uri, F.unix_millis(modified)).alias("file_id"),
-        path.alias("file_path"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
-        modified.cast("timestamp_ntz").alias("received_at"),
-        F.lit(None).cast("string").alias("table_name"),
-        F.lit(delimiter).alias("delimiter"),
-        F.lit(drop_if_exists).alias("drop_if_exists"),
-        _whole_content(),
-    )
+_BYTE_ORDER_MARK_BYTES = 3
+_SPLIT = ["file_id", "split"]
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -77,138 +48,158 @@ def split_records(
     """The records of delivered files, numbered without gaps, with the file's ``keep`` columns.
 
     Without ``delimiter`` each file's own is used, and a file whose own is unusable has no records.
+    In an inbox too small to keep all cores busy, one file can be most of the work, so its records
+    are spread before they are parsed.
     """
     if delimiter is not None:
         csv_syntax.require_delimiter(delimiter)
         files = files.withColumn("delimiter", F.lit(delimiter))
     own_delimiter = F.col("delimiter")
-    texts = F.posexplode(csv_syntax.record_texts(F.col("content"), own_delimiter))
-
-    def records_where(condition: Column) -> DataFrame:
-        chosen = files.where(csv_syntax.is_delimiter(own_delimiter) & condition)
-        return chosen.select("file_id", *keep, "delimiter", texts.alias("record_no", "raw_record"))
-
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    spread = records_where(is_large).repartition("file_id", F.shiftright("record_no", 10))
-    return _with_fields(records_where(~is_large).union(spread), own_delimiter).drop("delimiter")
+    texts = F.coalesce(csv_syntax.record_texts(F.col("content"), own_delimiter), F.array(F.lit(None)))
+    records = (
+        files.where(csv_syntax.is_delimiter(own_delimiter))
+        .select("file_id", *keep, "delimiter", F.posexplode(texts).alias("record_no", "raw_record"))
+        .withColumn("record_no", F.expr(f"if(raw_record IS NULL, {UNREADABLE}, record_no)"))
+    )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(files) < cores * split_bytes(files):
+        records = records.repartition("file_id", F.shiftright("record_no", 10))
+    return _with_fields(records, own_delimiter).drop("delimiter")
 
 
 def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """The records of a CSV file or folder on storage; ``file_id`` is the file's URI.
+    """The records of a CSV file or folder on storage, read by any number of tasks per file.
 
-    Small files are read whole, in one pass. If any is large, all go through `scan_records`.
-    """
-    location = Folder(spark, path)
-    if not location.exists():
-        raise CsvFormatError(f"{path} does not exist.")
-    if location.path.rpartition("/")[2].startswith(("_", ".")):
-        raise CsvFormatError(f"Spark would skip {path}, because its name starts with _ or a dot.")
-    reader = spark.read.option("recursiveFileLookup", True)
-    listing = reader.format("binaryFile").load(literal_path(path))
-    if estimated_bytes(listing) > LARGE_FILE_BYTES:
-        (largest,) = listing.agg(F.max("length")).first()
-        if largest > LARGE_FILE_BYTES:
-            return scan_records(spark, path, delimiter)
-    files = reader.text(literal_path(path), wholetext=True)
-    file_id = F.col("_metadata.file_path").alias("file_id")
-    return split_records(files.select(file_id, _whole_content()), delimiter)
-
-
-def scan_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """As `read_records`, with any number of tasks per file.
-
-    Spark's reader needs one task per file once fields may span lines. This reads plain lines from
-    any number of splits. A record spans lines exactly from one line with an odd number of quotes
-    to the next, so only those lines are shuffled and joined up again. ``record_no`` is the
-    distance of the record's first line from the header.
+    ``file_id`` is the file's URI, and ``record_no`` the distance of a record's first line from the
+    header. A file that is empty, or that Spark would pass over, is an error.
+
+    Spark's reader needs one task per file once fields may span lines. This reads plain lines twice.
+    A line continues a record exactly if an odd number of quotes precedes it, so a light first pass
+    counts lines and quotes per split, and the second knows from those how each split begins. Unless
+    a record spans lines, the text is not shuffled.
     """
     csv_syntax.require_delimiter(delimiter)
-    lines = _scan_lines(spark, path)
-    spanned = materialize(_lines_of_long_records(lines))
-    place = ["file_id", "line_no"]
-    short = lines.join(spanned, place, "left_anti").select(*place, "text")
-    long = (
-        lines.join(spanned, place)
-        .groupBy("file_id", "first_line")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"))
+    lines = with_fixed_partitions(_lines(spark, path)).withColumns(
+        {"position": F.monotonically_increasing_id(), "is_odd": csv_syntax.has_odd_quotes(F.col("text"))}
     )
-    text = F.col("text")
-    raw_record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = (
-        short.union(long)
-        .where(~text.isin("", "\r"))
-        .select("file_id", F.col("line_no").alias("record_no"), raw_record.alias("raw_record"))
+    splits, file_count, blank_file, odd_lines = materialize_with(
+        _split_summaries(lines),
+        F.expr("count_if(split = 0)"),
+        F.expr("min(if(shift IS NULL, file_id, NULL))"),
+        F.sum("odd_lines"),
+    )
+    for skipped in Folder(spark, path).skipped_files(file_count):
+        raise CsvFormatError(f"{skipped.uri} is empty." if skipped.empty else _hidden(skipped.uri))
+    if blank_file:
+        raise CsvFormatError(f"{blank_file} is empty.")
+    placed = lines.join(splits, _SPLIT).withColumns(
+        {"record_no": F.expr("position + shift"), "is_ended": F.expr("NOT position <=> unended")}
     )
-    return _with_fields(records, F.lit(delimiter))
+    text = F.col("text")
+    ends_in_crlf = F.col("is_ended") & text.endswith("\r")
+    raw_record = F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
+    joined = _joined_lines(placed) if odd_lines else placed
+    records = joined.select("file_id", "record_no", raw_record.alias("raw_record"))
+    return _with_fields(records.where("raw_record != ''"), F.lit(delimiter))
+
+
+def read_header(records: DataFrame, path: str, delimiter: str = ",") -> DataFrame:
+    """The ``fields`` of one header among the `read_records` of ``path``.
+
+    It nearly always is a file's first line, and then no more than that is read.
+    """
+    first = _lines(records.sparkSession, path).where("split = 0").first()
+    line = first and first.text.removesuffix("\r")
+    if not line or line.count('"') % 2 or first.bytes + _BYTE_ORDER_MARK_BYTES >= first.file_size:
+        return records.where("record_no = 0").select("fields")
+    fields = csv_syntax.record_fields(F.lit(line), F.lit(delimiter))
+    return records.sparkSession.sql("VALUES (0)").select(fields.alias("fields"))
 
 
-def _valid_text() -> Column:
+def decoded_text() -> Column:
     """What the text reader read. Bytes that are not UTF-8 fail the job and are never replaced."""
     complaint = F.concat("_metadata.file_path", F.lit(" is not UTF-8."))
     return F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.raise_error(complaint))
 
 
-def _whole_content() -> Column:
-    text = _valid_text()
-    has_mark = F.col("value").startswith(_BYTE_ORDER_MARK)
-    return F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text).alias("content")
+def _hidden(path: str) -> str:
+    return f"Spark would skip {path}, because a name in it starts with _ or a dot."
 
 
 def _with_fields(records: DataFrame, delimiter: Column) -> DataFrame:
     return records.withColumn("fields", csv_syntax.record_fields(F.col("raw_record"), delimiter))
 
 
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines, numbered from each file's first non-empty one.
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    location = Folder(spark, path)
+    if not location.exists():
+        raise CsvFormatError(f"{path} does not exist.")
+    if is_hidden(location.path.rpartition("/")[2]):
+        raise CsvFormatError(_hidden(path))
+    return spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size"),
+        F.octet_length("value").alias("bytes"),
+        decoded_text().alias("text"),
+    )
+
 
-    A task numbers the lines of its own split; one summary row per split then gives the offsets.
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """Per split: the ``shift`` from positions to line numbers, and what precedes and ends it.
+
+    If the split ``begins_inside`` a record, that began in ``open_split``.
+    ``unended`` is the position of a file's last line if no line feed follows it.
     """
-    text = F.col("value")
-    unnumbered = spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        unnumbered.select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            text.isin("", "\r").alias("is_empty"),
-            csv_syntax.has_odd_quotes(text).alias("is_odd"),
-            _valid_text().alias("text"),
-        )
+    counted = lines.groupBy(*_SPLIT, "file_size").agg(
+        F.count("*").alias("lines"),
+        F.sum("bytes").alias("bytes"),
+        F.max("position").alias("last"),
+        F.count_if("is_odd").alias("odd_lines"),
+        F.expr("min(position) FILTER (WHERE is_odd) AS first_odd"),
+        F.expr(r"min(position) FILTER (WHERE text NOT IN ('', '\r')) AS first_filled"),
+        F.expr("max(position) FILTER (WHERE bytes > 0) AS last_filled"),
     )
-    in_file = Window.partitionBy("file_id")
-    so_far = in_file.orderBy("split")
-    splits = (
-        lines.groupBy("file_id", "split")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if("is_odd").alias("odd_lines"),
-            F.max("position").alias("last"),
-            F.expr("min(position) FILTER (WHERE NOT is_empty)").alias("first_filled"),
-        )
+    whole, so_far = Window.partitionBy("file_id"), Window.partitionBy("file_id").orderBy("split")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    # With a line feed each, the lines make up the file exactly, but for a byte order mark.
+    missing = F.col("file_size") - F.sum(F.expr("bytes + lines")).over(whole)
+    lacks_end = missing.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
+    is_last = F.col("split") == F.max("split").over(whole)
+    header = F.expr("coalesce(first_filled, if(last_filled = unended, unended, NULL)) + shift")
+    return (
+        counted.withColumn("unended", F.when(lacks_end & is_last, F.col("last")))
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last"))
+        .withColumn("shift", F.col("shift") - F.min(header).over(whole))
         .select(
-            "file_id",
-            "split",
-            (F.col("shift") - F.min(F.expr("first_filled + shift")).over(in_file)).alias("shift"),
-            (F.sum("odd_lines").over(so_far) - F.col("odd_lines")).alias("odd_lines_before"),
+            *_SPLIT,
+            "shift",
+            "unended",
+            "odd_lines",
+            "first_odd",
+            (F.sum("odd_lines").over(before) % 2).eqNullSafe(1).alias("begins_inside"),
+            F.max(F.expr("if(odd_lines > 0, split, NULL)")).over(before).alias("open_split"),
         )
     )
-    placed = lines.join(materialize(splits), ["file_id", "split"])
-    return placed.withColumn("line_no", F.expr("position + shift"))
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each ``line_no`` that is part of a record of several lines, with that record's first.
-
-    An odd line that finds no partner is left out and so stands alone, with broken quoting.
-    """
-    in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
-    odd_no = F.col("odd_lines_before") + F.row_number().over(in_split) - 1
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """One row per record. Each line goes to the split in which its record begins."""
+    continues = F.expr("begins_inside AND (first_odd IS NULL OR position <= first_odd)")
+    home = F.when(continues, F.col("open_split")).otherwise(F.col("split"))
+    in_order = Window.partitionBy("file_id", "home").orderBy("line_no")
+    begins = (F.count_if("is_odd").over(in_order) % 2 == 1) == F.col("is_odd")
+    line = F.struct("line_no", "text", "is_ended")
     return (
-        lines.where("is_odd")
-        .select("file_id", "line_no", F.shiftright(odd_no, 1).alias("pair"))
-        .groupBy("file_id", "pair")
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where(F.expr("last_line - first_line").between(1, MAX_RECORD_LINES))
-        .selectExpr("file_id", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+        lines.withColumns({"home": home, "line_no": F.col("record_no")})
+        .withColumn("begins", begins)
+        .withColumn("record_no", F.max(F.expr("if(begins, line_no, NULL)")).over(in_order))
+        .groupBy("file_id", "home", "record_no")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .selectExpr(
+            "file_id",
+            "record_no",
+            r"array_join(lines.text, '\n') AS text",
+            "element_at(lines, -1).is_ended AS is_ended",
+        )
     )

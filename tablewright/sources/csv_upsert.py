@@ -7,6 +7,7 @@ does not depend on the files before it, so any number of them is applied in one
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from tablewright.errors import ConstraintError
 from tablewright.functions.casts import to_bigint
 from tablewright.functions.columns import all_present, struct_of
 from tablewright.functions.dates import write_time
-from tablewright.operators.audit import AuditedTable
+from tablewright.operators.change_log import AuditedTable, audit_of
 from tablewright.operators.changes import apply_writes
-from tablewright.operators.constraints import keeping_unique, require_none
+from tablewright.operators.constraints import keeping_unique
 from tablewright.operators.ordering import last_per_key
 from tablewright.operators.probing import absent_from
-from tablewright.operators.writes import upsert
+from tablewright.operators.writes import covers_rules, upsert
 from tablewright.schema import TableSpec
-from tablewright.sources.csv_load import load_by_position, rejected_files_of
+from tablewright.sources.csv_load import CsvLoad, load_by_position, rejected_files_of
 from tablewright.sources.csv_records import read_records, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Warehouse
@@ -33,23 +34,30 @@ def upsert_csv(
 ) -> None:
     """Merge the CSV file or folder at ``path`` into any stored table; any fault fails the write.
 
-    The files of a folder apply in the order of their names. With ``log``, every written row is
-    recorded in that table.
+    The files of a folder apply in the order of their names. The table's stored constraints hold,
+    and if it is audited, or ``log`` names a log, every written row is recorded there.
     """
     with warehouse.publish() as publication:
-        spec = TableSpec.like(table, publication.read(table).schema, key)
-        upsert_path(publication, spec, path, log)
+        upsert_path(publication, replace(publication.spec(table), key=tuple(key)), path, log)
 
 
 def upsert_path(
     publication: Publication, spec: TableSpec, path: str, log: str | None = None
 ) -> None:
-    """As `upsert_csv`, under all constraints of ``spec``; an absent table is created."""
+    """As `upsert_csv`, also under the constraints of ``spec``; an absent table is created."""
     publication.declare(spec)
     records = read_records(publication.spark, path).withColumn("received_at", write_time())
-    upsert_records(publication, spec, records, log)
-    rejected = publication.added(rejected_files_of(spec.name))
-    require_none(rejected, f'"{spec.name}" cannot take {path}')
+    load = upsert_records(publication, spec, records, log)
+    if example := load.rejected.orderBy("file_id").first():
+        message = f'"{spec.name}" cannot take {path}, for example {example.asDict()}'
+        raise ConstraintError(message, faults=load.faulty.count())
+
+
+def upsert_inbox(warehouse: Warehouse, table: str, key: Sequence[str], files: DataFrame) -> DataFrame:
+    """As `upsert_files`, for any stored table. Returns the files that were rejected."""
+    with warehouse.publish() as publication:
+        upsert_files(publication, replace(publication.spec(table), key=tuple(key)), files)
+    return publication.added(rejected_files_of(table))
 
 
 def upsert_files(
@@ -57,10 +65,10 @@ def upsert_files(
 ) -> None:
     """Merge an inbox into a table in order of arrival, and list the files that are rejected.
 
-    With ``log``, every written row is recorded there. The ids of the files are then kept too, and
-    a file that an earlier run has seen is skipped, so that none is logged twice.
+    With ``log``, or if the table is audited, every written row is recorded. The ids of the files are
+    then kept too, and a file that an earlier run has seen is skipped, so that none is logged twice.
     """
-    if log is not None:
+    if log is not None or audit_of(publication, spec.name):
         ledger = f"{spec.name}_seen_files"
         if ledger in publication.tables:
             files = absent_from(files, publication.read(ledger), ["file_id"])
@@ -70,8 +78,12 @@ def upsert_files(
 
 def upsert_records(
     publication: Publication, spec: TableSpec, records: DataFrame, log: str | None = None
-) -> None:
+) -> CsvLoad:
     """Merge CSV records, which carry their file's ``received_at``, into the table of ``spec``."""
+    spec = spec.with_rules(publication.stored(spec.name).rules)
+    checked, standing = covers_rules(publication, spec), audit_of(publication, spec.name)
+    if log is None and standing and spec.key == (standing.key,):
+        log = standing.log
     if log is not None and len(spec.key) != 1:
         raise ConstraintError("An audited table needs a key of one column.")
     # The table's columns may be called anything, so they travel under neutral names.
@@ -86,18 +98,17 @@ def upsert_records(
         row = struct_of(neutral.columns).cast(spec.schema).alias("row")
         rows = load.rows.select(*neutral.key, "received_at", F.col("file_id").alias(source), row)
         if log is None:
-            _upsert_last_arrivals(publication, spec, rows, neutral.key, source)
+            written = materialize(_last_arrivals(spec, rows, neutral.key, source))
+            upsert(publication, spec.name, spec.key, written, checked)
         else:
             writes = rows.selectExpr("*", "'UPSERT' AS operation", "received_at AS logged_at")
             audited = AuditedTable(spec.name, spec.key[0], log)
-            apply_writes(publication, audited, writes, ["logged_at", source])
+            apply_writes(publication, audited, writes, ["logged_at", source], checked)
+    return load
 
 
-def _upsert_last_arrivals(
-    publication: Publication, spec: TableSpec, rows: DataFrame, key: Sequence[str], source: str
-) -> None:
-    """Write each key's last ``row`` and all that have no key, with their ``source`` as lineage."""
+def _last_arrivals(spec: TableSpec, rows: DataFrame, key: Sequence[str], source: str) -> DataFrame:
+    """Each key's last ``row`` and all that have no key, with their ``source`` as lineage."""
     winners = last_per_key(rows.where(all_present(key)), key, ["received_at", source])
     written = winners.unionByName(rows.where(~all_present(key)))
-    lineage = [] if source in map(str.lower, spec.columns) else [source]
-    upsert(publication, spec.name, spec.key, materialize(written.select("row.*", *lineage)))
+    return written.select("row.*", *([] if source in map(str.lower, spec.columns) else [source]))

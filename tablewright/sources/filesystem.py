@@ -4,20 +4,32 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# What writers leave beside their data: commit markers, summaries and checksums.
+_MARKER = re.compile(r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..*\.crc|\.DS_Store")
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def path_from_uri(uri: str) -> str:
-    """One spelling for a file's URI, which Spark reports encoded and with one slash or three."""
-    return unquote(uri.replace(":///", ":/", 1))
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+class SkippedFile(NamedTuple):
+    """A file that Spark's readers do not show: one that is ``empty``, or under a hidden name."""
+
+    uri: str
+    modified_millis: int
+    empty: bool
 
 
 class Folder:
@@ -42,6 +54,24 @@ class Folder:
         listing = self._files.listStatus(self._to_path(self.path)) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
+    def skipped_files(self, files_shown: int) -> Iterator[SkippedFile]:
+        """The files at any depth, markers aside, beyond the number that a reader has shown."""
+        location = self._to_path(self.path)
+        count = self._files.getContentSummary(location).getFileCount()
+        if count > files_shown and count > files_shown + self.has("_SUCCESS"):
+            yield from self._skipped_below(location, hidden=False)
+
+    def move_to(self, target: Folder) -> None:
+        """Give this folder the path of ``target``, which must not exist."""
+        location = self._to_path(target.path)
+        self._files.mkdirs(location.getParent())
+        if target.exists() or not self._files.rename(self._to_path(self.path), location):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -59,6 +89,17 @@ class Folder:
     def _entry(self, name: str):
         return self._to_path(self.path_of(name))
 
+    def _skipped_below(self, location, hidden: bool) -> Iterator[SkippedFile]:
+        for entry in self._files.listStatus(location):
+            path = entry.getPath()
+            if _MARKER.fullmatch(name := path.getName()):
+                continue
+            if entry.isDirectory():
+                yield from self._skipped_below(path, hidden or is_hidden(name))
+            elif (empty := entry.getLen() == 0) or hidden or is_hidden(name):
+                uri = self._to_path(path.toString()).toUri().toString()
+                yield SkippedFile(uri, entry.getModificationTime(), empty)
+
 
 class NewFolder(Folder):
     """A folder under a new random name: the only kind that the library ever removes."""
@@ -71,6 +112,9 @@ class NewFolder(Folder):
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not rename {self.path_of(name)} to {new_name}.")
 
+    def remove_entry(self, name: str) -> None:
+        self._files.delete(self._entry(name), True)
+
     def remove(self) -> None:
         self._files.delete(self._to_path(self.path), True)
 

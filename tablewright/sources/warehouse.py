@@ -13,7 +13,7 @@ a consistent state for as long as it runs.
 from __future__ import annotations
 
 import json
-import string
+import re
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +24,7 @@ from typing import Any, Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.errors import (
@@ -37,16 +38,28 @@ from tablewright.schema import TableSpec
 from tablewright.session import CONCURRENT_JOBS, submit
 from tablewright.sources.filesystem import Folder, NewFolder, literal_path
 
+# Tables imported in bulk are listed in this table, so that their number is not limited by the
+# version file. It has their ``name``, ``header`` and ``path``.
+IMPORT_CATALOG = "_imported_tables"
+
+# The folder that keeps exports once a rerun has replaced them.
+REPLACED_EXPORTS = "_replaced"
+
 _EMPTY_STATE = json.dumps({"tables": {}, "views": {}, "exports": {}, "marks": {}})
 
+# In a view's SQL: a text, quoted name or comment, which is left alone, or else a {table}.
+_VIEW_PART = re.compile(r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|\{([^{}]+)\}""")
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table lies.
+    """Where a table lies, and what every write to it must do.
 
     ``schema`` may hold more than the table's own ``columns``: lineage columns, such as the file or
-    change that wrote a row. The last two fields spare later writes a scan: the highest generated
-    id, and a key on which the rows are unique. A write that cannot vouch for them clears them.
+    change that wrote a row. ``highest_id`` and ``unique_on`` spare later writes a scan; a write
+    that cannot vouch for them clears them. ``rules`` are its constraints, and ``audit`` names its
+    ``key`` and ``log``. ``ranges`` pairs the lowest value of the column ``ranged_by`` with the folder
+    that holds the rows from there on. In ``packed_path`` each row is one array of its fields.
     """
 
     paths: list[str]
@@ -54,6 +67,17 @@ class StoredTable:
     columns: list[str]
     highest_id: int | None = None
     unique_on: list[str] | None = None
+    rules: dict[str, Any] | None = None
+    audit: dict[str, str] | None = None
+    ranged_by: str | None = None
+    ranges: list[tuple[Any, str | None]] | None = None
+    packed_path: str | None = None
+
+    @property
+    def loose_paths(self) -> list[str]:
+        """The folders that belong to no range, oldest first."""
+        ranged = {folder for _, folder in self.ranges or ()}
+        return [path for path in self.paths if path not in ranged]
 
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
@@ -96,56 +120,110 @@ class Snapshot:
     def read(self, name: str, lineage: bool = False) -> DataFrame:
         """A table or view. With ``lineage``, a table also shows where its rows came from."""
         if name in self.views:
-            text = self.views[name]
-            used = {part[1] for part in string.Formatter().parse(text) if part[1]}
-            return self.spark.sql(text, **{source: self.read(source) for source in used})
+            return self._run_view(self.views[name])
         table = self.stored(name)
         rows = self.read_files(name, table.paths)
         return rows if lineage else rows.select(*quoted_all(table.columns))
 
     def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
-        """Some of a table's files or folders, with lineage columns."""
-        reader = self.spark.read.schema(self.stored(name).schema)
-        rows = reader.option("recursiveFileLookup", True).parquet(*map(literal_path, paths))
-        return rows if paths else rows.where("false")
+        """Some of a table's folders, with lineage columns."""
+        table = self.stored(name)
+        rows = self.scan(table.schema, [path for path in paths if path != table.packed_path])
+        if table.packed_path not in paths:
+            return rows
+        fields = (F.get("fields", place).alias(name) for place, name in enumerate(table.columns))
+        unpacked = self.scan("fields array<string>", [table.packed_path]).select(*fields)
+        return rows.unionByName(unpacked, allowMissingColumns=True)
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        if name not in self.tables and (imported := self._imported(name)):
+            self.tables[name] = imported
+        return name in self.tables
 
     def stored(self, name: str) -> StoredTable:
-        if name not in self.tables:
+        if not self.has(name):
             raise TableNotFoundError(f'Table "{name}" does not exist.')
         return self.tables[name]
 
+    def spec(self, name: str) -> TableSpec:
+        """The table's columns, with the constraints that are stored with it."""
+        table = Snapshot.stored(self, name)
+        own = StructType([table.schema[column] for column in table.columns])
+        return TableSpec.like(name, own).with_rules(table.rules)
+
+    def children(self, name: str) -> list[str]:
+        """The tables with a stored reference to this one."""
+        return [
+            child
+            for child, table in list(self.tables.items())
+            if table.rules and any(each["parent"] == name for each in table.rules["references"])
+        ]
+
+    def scan(self, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+        """The Parquet files in any number of folders."""
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(literal_path, paths))
+        return rows if paths else rows.where("false")
+
+    def _imported(self, name: str) -> StoredTable | None:
+        if IMPORT_CATALOG not in self.tables:
+            return None
+        entry = self.read(IMPORT_CATALOG).where(F.col("name") == name).first()
+        if entry is None:
+            return None
+        schema, paths = TableSpec.of_text(name, entry.header).schema, filter(None, [entry.path])
+        return StoredTable(list(paths), schema, entry.header, packed_path=entry.path)
+
+    def _run_view(self, query: str) -> DataFrame:
+        sources: dict[str, DataFrame] = {}
+
+        def bound(part: re.Match) -> str:
+            if part[1] is None:
+                return part[0].replace("{", "{{").replace("}", "}}")
+            sources[alias := f"source_{len(sources)}"] = self.read(part[1])
+            return f"{{{alias}}}"
+
+        template = _VIEW_PART.sub(bound, query)
+        return self.spark.sql(template, **sources) if sources else self.spark.sql(query)
+
 
 class Publication(Snapshot):
     """The next version of a warehouse while it is being written; nobody else sees it yet.
 
-    Writes start at once and run side by side. Reading a table waits for the writes to it.
+    Writes start at once and run side by side. Reading a table waits for the writes to it. The
+    methods here store rows as they are, so they refuse to add to a table that has constraints or is
+    audited, unless the caller has ``vetted`` the write, as `tablewright.operators.writes` does.
     """
 
     def __init__(self, spark: SparkSession, state: str, root: str) -> None:
         super().__init__(spark, state)
-        self._root = root
+        self.root = root
         self._pool = ThreadPoolExecutor(CONCURRENT_JOBS)
         self._writes: dict[str, list[Future]] = defaultdict(list)
         self._checks: list[Future] = []
+        self._last_checks: list[Callable[[], None]] = []
         self._new_paths: dict[str, list[str]] = defaultdict(list)
         self._new_folders: list[NewFolder] = []
 
     def declare(self, spec: TableSpec) -> None:
         """Create an empty table, unless there is one."""
-        self.tables.setdefault(spec.name, StoredTable([], spec.schema, spec.columns))
+        if not self.has(spec.name):
+            self.tables[spec.name] = StoredTable([], spec.schema, spec.columns)
 
     def attach(self, name: str, paths: Sequence[str], schema: StructType) -> None:
         """Make existing Parquet files the table, without copying them."""
+        self.require_unreferenced(name)
         self.tables[name] = StoredTable(list(paths), schema, schema.fieldNames())
         self._new_paths[name] = list(paths)
 
     def store(
         self, name: str, rows: DataFrame, if_exists: Literal["fail", "keep", "replace"] = "fail"
     ) -> str:
-        """Write a whole table. Returns ``created``, ``kept`` or ``replaced``."""
+        """Write a whole new table. Returns ``created``, ``kept`` or ``replaced``."""
         if if_exists not in ("fail", "keep", "replace"):
             raise ValueError(f"if_exists must be fail, keep or replace, not {if_exists!r}.")
-        exists = name in self.tables
+        exists = self.has(name)
         if name in self.views or (exists and if_exists == "fail"):
             raise TableExistsError(f'"{name}" already exists.')
         if exists and if_exists == "keep":
@@ -156,53 +234,76 @@ class Publication(Snapshot):
     def replace(self, name: str, rows: DataFrame) -> None:
         self.store(name, rows, if_exists="replace")
 
-    def append(self, name: str, rows: DataFrame, highest_id: int | None = None) -> None:
-        """Add rows, creating the table if need be. Stored files are not rewritten."""
-        self.append_files(name, [self._write(name, rows)], rows.schema)
-        self.tables[name] = replace(self.tables[name], highest_id=highest_id)
+    def append(
+        self, name: str, rows: DataFrame, highest_id: int | None = None, vetted: bool = False
+    ) -> str:
+        """Add rows in a new folder, which is returned. The table is created if need be."""
+        path = self._write(name, rows)
+        self.append_files(name, [path], rows.schema, vetted)
+        self.amend(name, highest_id=highest_id)
+        return path
 
-    def append_files(self, name: str, paths: Sequence[str], schema: StructType) -> None:
+    def append_files(
+        self, name: str, paths: Sequence[str], schema: StructType, vetted: bool = False
+    ) -> None:
         """Add Parquet files that are already written."""
-        table = self.tables.get(name) or StoredTable([], schema, schema.fieldNames())
-        self.tables[name] = StoredTable(
-            [*table.paths, *paths], table.widened(schema), table.columns
-        )
+        table = self.tables[name] if self.has(name) else StoredTable([], schema, schema.fieldNames())
+        if (table.rules or table.audit) and not vetted:
+            raise ConstraintError(f'"{name}" has constraints or a log; use operators.writes.')
+        grown = {"paths": [*table.paths, *paths], "schema": table.widened(schema)}
+        self.tables[name] = replace(table, **grown, highest_id=None, unique_on=None)
         self._new_paths[name] += paths
 
     def retain_files(self, name: str, paths: Sequence[str]) -> None:
-        """Take all other files out of the table."""
-        self.tables[name] = replace(self.stored(name), paths=list(paths), highest_id=None)
+        """Take all other folders out of the table, and forget its ranges."""
+        self.stored(name)
+        self.amend(name, paths=list(paths), highest_id=None, ranged_by=None, ranges=None)
         self._new_paths[name] = []
 
+    def amend(self, name: str, **facts: Any) -> None:
+        """Set fields of the table's `StoredTable`."""
+        self.tables[name] = replace(self.tables[name], **facts)
+
     def drop(self, name: str, missing_ok: bool = False) -> bool:
         """Drop a table or view. Returns whether there was one."""
-        found = self.tables.pop(name, None) or self.views.pop(name, None)
+        self.require_unreferenced(name)
+        if imported := self._imported(name):
+            self.replace(IMPORT_CATALOG, self.read(IMPORT_CATALOG).where(F.col("name") != name))
+        found = self.tables.pop(name, None) or self.views.pop(name, None) or imported
         if not found and not missing_ok:
             raise TableNotFoundError(f'"{name}" does not exist.')
         return bool(found)
 
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view: Spark SQL with tables as ``{table}``, run on each read."""
-        if name in self.tables:
+        if self.has(name):
             raise TableExistsError(f'"{name}" is a table.')
         self.views[name] = query
         self.read(name)
 
-    def vouch_unique(self, name: str, key: Sequence[str]) -> None:
-        """Record that the table, as written so far, is unique on ``key``."""
-        self.tables[name] = replace(self.tables[name], unique_on=list(key))
+    def require_unreferenced(self, name: str) -> None:
+        for child in self.children(name):
+            if child != name:
+                raise ConstraintError(f'"{name}" cannot go, because "{child}" refers to it.')
 
     def require(self, check: Callable[[], None]) -> None:
         """Run a check beside the writes. If it raises, the publication fails."""
         self._checks.append(submit(self.spark, self._pool, check))
 
+    def require_at_end(self, check: Callable[[], None]) -> None:
+        """Run a check once all writes are done, for a state that later writes may still mend."""
+        self._last_checks.append(check)
+
+    def written_tables(self) -> list[str]:
+        return [name for name, paths in self._new_paths.items() if paths and name in self.tables]
+
     def added(self, name: str) -> DataFrame:
         """The rows that this publication wrote to a table, with their lineage columns."""
         return self.read_files(name, self._new_paths[name])
 
     def new_folder(self, label: str) -> NewFolder:
         """A place for data of this publication. It is removed again if the publication fails."""
-        folder = NewFolder(self.spark, f"{self._root}/data", label)
+        folder = NewFolder(self.spark, f"{self.root}/data", label)
         self._new_folders.append(folder)
         return folder
 
@@ -223,6 +324,8 @@ class Publication(Snapshot):
         for jobs in (self._checks, *self._writes.values()):
             for job in jobs:
                 job.result()
+        for check in self._last_checks:
+            check()
 
     def abandon(self) -> None:
         """Remove what this publication wrote."""
@@ -286,17 +389,19 @@ class Warehouse:
                 raise ConcurrentWriteError(f"Another writer changed {self.root} in the meantime.")
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the current version does not use, for a retention job.
+        """The folders that the current version does not use, for a retention job.
 
         Readers of earlier versions, and a publication under way, may still need them.
         """
         state, data = self.snapshot(), Folder(self.spark, f"{self.root}/data")
         paths = [path for table in state.tables.values() for path in table.paths]
-        used = {
-            path.removeprefix(f"{data.path}/").partition("/")[0]
-            for path in (*paths, *state.exports.values())
-        }
-        return [data.path_of(name) for name in data.names() if name not in used]
+        if IMPORT_CATALOG in state.tables:
+            imports = state.read(IMPORT_CATALOG).select(F.regexp_replace("path", "/[^/]*$", ""))
+            paths += [path for (path,) in imports.dropna().distinct().collect()]
+        used = {path.removeprefix(f"{data.path}/").partition("/")[0] for path in paths}
+        replaced = Folder(self.spark, f"{self.root}/{REPLACED_EXPORTS}")
+        unused = [data.path_of(name) for name in data.names() if name not in used]
+        return [*unused, *map(replaced.path_of, replaced.names())]
 
     def _state(self, version: int) -> str:
         return self._versions.read_text(_version_file(version)) if version else _EMPTY_STATE

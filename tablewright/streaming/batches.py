@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.errors import TablewrightError
 from tablewright.functions.columns import named, quoted
+from tablewright.operators.layout import compact_small_appends
 from tablewright.sources.filesystem import literal_path
 from tablewright.sources.scratch import discard_later, materialize, new_shared_folder, scratch_scope
 from tablewright.sources.warehouse import Publication, Warehouse, group_folders
@@ -44,6 +45,7 @@ def publish_batches(
             rows = materialize(batch) if stateful else batch
             if batch_id > last_batch_id:
                 write(publication, rows)
+                compact_small_appends(publication)
                 publication.marks[mark] = (query_id, batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

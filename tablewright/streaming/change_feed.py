@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.dates import hour_start
-from tablewright.operators.audit import AuditedTable
+from tablewright.operators.change_log import AuditedTable
 from tablewright.operators.changes import apply_changes, keep_newest_state
 from tablewright.operators.writes import swap_rows
 from tablewright.plans.model import (

@@ -14,7 +14,9 @@ from tablewright.functions.columns import first_that_applies
 from tablewright.functions.csv_syntax import is_delimiter
 from tablewright.operators import normalize
 from tablewright.operators.constraints import REASON
+from tablewright.operators.layout import compact_small_appends
 from tablewright.operators.normalize import ListColumn
+from tablewright.operators.probing import absent_from
 from tablewright.operators.skew import lookup
 from tablewright.operators.writes import quarantine_of
 from tablewright.plans.catalog import EVERY_DIRECTOR, by_kind, with_movie_id
@@ -23,7 +25,14 @@ from tablewright.schema import TableSpec
 from tablewright.session import concurrently
 from tablewright.sources.csv_load import positional_columns
 from tablewright.sources.csv_records import split_records
-from tablewright.sources.scratch import materialize
+from tablewright.sources.inbox import list_inbox, read_listed
+from tablewright.sources.scratch import (
+    discard_later,
+    materialize,
+    materialize_with,
+    new_shared_folder,
+    scratch_scope,
+)
 from tablewright.sources.warehouse import Publication, Warehouse
 from tablewright.streaming.batches import publish_batches, replay
 
@@ -41,24 +50,60 @@ def ingest_files(
 ) -> DataStreamWriter:
     """Append each arriving file to its feed's all-text staging table, whole or not at all.
 
-    Every file gets a row in the ledger, and a malformed one is kept in the quarantine.
+    Every file gets a row in the ledger, and a malformed or unreadable one is kept in the quarantine.
     """
+    return publish_batches(files, warehouse, LEDGER, partial(stage_files, feeds=feeds))
 
-    def write(publication: Publication, batch: DataFrame) -> None:
-        known = batch.where(F.col("feed").isin(*feeds))
-        records = materialize(split_records(known, keep=["feed"]).drop("raw_record"))
-        publication.append(LEDGER, _ledger_rows(batch, records, feeds))
-        ledger = publication.added(LEDGER)
-        malformed = ledger.where("status = 'malformed'").select("file_id")
-        publication.append(quarantine_of(INBOX.name), batch.join(malformed, "file_id", "left_semi"))
-        accepted = lookup(records.where("record_no > 0"), malformed, "file_id", "left_anti")
-        for feed, spec in feeds.items():
-            rows = accepted.where(F.col("feed") == feed)
-            publication.append(
-                staging_table(feed), rows.selectExpr("file_id", *positional_columns(spec.columns))
-            )
-
-    return publish_batches(files, warehouse, LEDGER, write)
+
+def watch_folder(
+    folder: str,
+    warehouse: Warehouse,
+    delimiter: str = ",",
+    feeds: Mapping[str, TableSpec] = FEEDS,
+    files_per_publication: int = 10_000,
+) -> DataStreamWriter:
+    """As `ingest_files`, for the files that land in ``<folder>/<feed>/``.
+
+    Spark's file source would miss old, empty and hidden files, and any that is sent again under its
+    path. So each trigger compares a listing with the ledger, by path and modification time, and
+    stages all that is new, in as many publications as that takes.
+    """
+
+    def catch_up(_tick: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            listing, count = list_inbox(warehouse.spark, folder), files_per_publication
+            while count == files_per_publication:
+                with warehouse.publish() as publication:
+                    unseen = listing
+                    if publication.has(LEDGER):
+                        unseen = absent_from(listing, publication.read(LEDGER), ["file_id"])
+                    new, count = materialize_with(unseen.limit(files_per_publication), F.count("*"))
+                    if count:
+                        stage_files(publication, materialize(read_listed(new, delimiter)), feeds)
+                        compact_small_appends(publication)
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    checkpoint = new_shared_folder(warehouse.spark, "ticks")
+    discard_later(checkpoint)
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint.path)
+    return writer.foreachBatch(catch_up).trigger(processingTime="1 minute")
+
+
+def stage_files(
+    publication: Publication, files: DataFrame, feeds: Mapping[str, TableSpec] = FEEDS
+) -> None:
+    """Stage one batch of an inbox and record it in the ledger."""
+    known = files.where(F.col("feed").isin(*feeds))
+    records = materialize(split_records(known, keep=["feed"]).drop("raw_record"))
+    publication.append(LEDGER, _ledger_rows(files, records, feeds))
+    malformed = publication.added(LEDGER).where("status = 'malformed'").select("file_id")
+    publication.append(quarantine_of(INBOX.name), files.join(malformed, "file_id", "left_semi"))
+    accepted = lookup(records.where("record_no > 0"), malformed, "file_id", "left_anti")
+    for feed, spec in feeds.items():
+        rows = accepted.where(F.col("feed") == feed)
+        publication.append(
+            staging_table(feed), rows.selectExpr("file_id", *positional_columns(spec.columns))
+        )
 
 
 def maintain_movie_lists(

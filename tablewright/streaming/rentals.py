@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import struct_of
+from tablewright.functions.columns import struct_of, union_all
 from tablewright.operators.constraints import REASON
+from tablewright.operators.ordering import last_per_key
 from tablewright.operators.probing import within_range_of
-from tablewright.operators.writes import append_checked, quarantine_of, swap_rows
+from tablewright.operators.writes import append_checked, quarantine_of, swap_rows, upsert
 from tablewright.plans.model import (
     ACCOUNTS,
     CATALOG,
     MOVIES,
     RENTALS,
+    read_feed,
     read_table,
     working_copy,
 )
@@ -27,6 +29,8 @@ from tablewright.plans.report import (
     report_rows,
 )
 from tablewright.schema import TableSpec
+from tablewright.sources.csv_load import load_by_position, rejected_files_of
+from tablewright.sources.csv_records import ARRIVAL_ORDER, split_records
 from tablewright.sources.scratch import materialize
 from tablewright.sources.warehouse import Publication, Warehouse
 from tablewright.streaming.batches import publish_batches, replay
@@ -48,29 +52,71 @@ def maintain_report(rentals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     group raises that count and has the group's rows replaced; all others are simply appended.
     """
     credits = movie_credits(warehouse.snapshot())
-    group = struct_of(dict.fromkeys(["rental_date", *RENTAL_GROUP])).alias("_group")
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        arrived = rental_groups(batch, publication.read(ACCOUNTS.name))
-        if REPORT not in publication.tables:
-            rows = report_rows(arrived, credits, keys_like=batch)
-            publication.declare(TableSpec.like(REPORT, rows.select(*REPORT_COLUMNS).schema))
-            publication.append(REPORT, rows)
-            return
-        arrived = materialize(arrived)
-        stored = within_range_of(publication.read(REPORT, lineage=True), arrived, "rental_date")
-        stored = stored.select(group, F.col("rental_count").alias("earlier"))
-        arrived = arrived.select(group, "rental_count")
-        grown = materialize(stored.join(arrived, "_group", "left_semi").distinct())
-        totals = arrived.join(grown, "_group", "left").selectExpr(
-            "_group.*", "rental_count + coalesce(earlier, 0) AS rental_count"
-        )
-        rows = report_rows(totals, credits, keys_like=batch)
-        swap_rows(publication, REPORT, grown.select("_group.*"), rows)
+        adjust_report(publication, credits, added=batch)
 
     return publish_batches(rentals, warehouse, REPORT, write)
 
 
+def maintain_rentals_and_report(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Merge arriving rental files into the rentals, and keep the stored report in step.
+
+    A rental carries the arrival of the file that wrote it as lineage, and only a later file
+    overwrites it, so neither the order of the stream nor its batches matter. The report must have
+    been stored, by `adjust_report`, before the stream starts.
+    """
+    credits, arrival = movie_credits(warehouse.snapshot()), struct_of(ARRIVAL_ORDER)
+
+    def write(publication: Publication, batch: DataFrame) -> None:
+        records = split_records(batch, ",", keep=["received_at"])
+        load = load_by_position(records, RENTALS, publication)
+        publication.append(rejected_files_of(RENTALS.name), load.rejected)
+        offered = materialize(last_per_key(load.rows, RENTALS.key, ARRIVAL_ORDER))
+        stored = within_range_of(publication.read(RENTALS.name, lineage=True), offered, "rental_id")
+        rivals = union_all([stored.join(offered, "rental_id", "left_semi"), offered.limit(0)]).select(
+            "rental_id", struct_of(RENTALS.columns).alias("old"), arrival.alias("old_arrival")
+        )
+        compared = offered.join(rivals, "rental_id", "left")
+        winners = materialize(compared.where(F.isnull("old") | (arrival > F.col("old_arrival"))))
+        written = winners.select(offered.columns)
+        upsert(publication, RENTALS.name, RENTALS.key, written)
+        adjust_report(publication, credits, written, winners.where("old IS NOT NULL").select("old.*"))
+
+    return publish_batches(files, warehouse, "rental_returns", write)
+
+
+def adjust_report(
+    publication: Publication, credits: DataFrame, added: DataFrame, removed: DataFrame | None = None
+) -> None:
+    """Change the stored report by the rentals that were ``added`` and ``removed``, or create it.
+
+    Only the groups of those rentals are rebuilt; one that is left without rentals loses its rows.
+    """
+    accounts = publication.read(ACCOUNTS.name)
+    changed = rental_groups(added, accounts)
+    if not publication.has(REPORT):
+        rows = report_rows(changed, credits, keys_like=added)
+        publication.declare(TableSpec.like(REPORT, rows.select(*REPORT_COLUMNS).schema))
+        publication.append(REPORT, rows)
+        return
+    if removed is not None:
+        left = rental_groups(removed, accounts).withColumn("rental_count", -F.col("rental_count"))
+        both = changed.union(left).groupBy(*RENTAL_GROUP)
+        changed = both.agg(F.sum("rental_count").alias("rental_count")).where("rental_count != 0")
+    changed = materialize(changed)
+    group = struct_of(dict.fromkeys(["rental_date", *RENTAL_GROUP])).alias("_group")
+    stored = within_range_of(publication.read(REPORT, lineage=True), changed, "rental_date")
+    stored = stored.select(group, F.col("rental_count").alias("earlier"))
+    changed = changed.select(group, "rental_count")
+    known = materialize(stored.join(changed, "_group", "left_semi").distinct())
+    totals = changed.join(known, "_group", "left").selectExpr(
+        "_group.*", "rental_count + coalesce(earlier, 0) AS rental_count"
+    )
+    rows = report_rows(totals.where("rental_count > 0"), credits, keys_like=added)
+    swap_rows(publication, REPORT, known.select("_group.*"), rows)
+
+
 def replay_rental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rentals into an empty table; return how many got each status, per day."""
     warehouse = working_copy(spark, data_dir, ACCOUNTS, MOVIES)
@@ -89,3 +135,13 @@ def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rentals = read_table(spark, data_dir, RENTALS)
     replay(rentals, lambda stream: maintain_report(stream, warehouse), order_by="rental_id")
     return warehouse.read(REPORT)
+
+
+def replay_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the report, stream the rental files in any order, and return the report after them."""
+    warehouse = working_copy(spark, data_dir, ACCOUNTS, RENTALS, *CATALOG)
+    with warehouse.publish() as publication:
+        adjust_report(publication, movie_credits(publication), publication.read(RENTALS.name))
+    files = read_feed(spark, data_dir, "rentals")
+    replay(files, lambda stream: maintain_rentals_and_report(stream, warehouse))
+    return warehouse.read(REPORT)

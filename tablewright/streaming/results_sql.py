@@ -3,9 +3,11 @@
 The audited table and the stored report end up equal to their batch versions and share their SQL.
 """
 
-from tablewright.plans.accounts_sql import rental_status
+from tablewright.plans.accounts_sql import UPSERTED_RENTALS_SQL, rental_status
+from tablewright.plans.catalog_sql import STORED_LINKS
 from tablewright.plans.customers_sql import LATEST_CHANGES
 from tablewright.plans.model import CUSTOMER_LIST
+from tablewright.plans.report_sql import report_over
 from tablewright.plans.shared_sql import csv_records, integer, items
 
 NEWEST_STATES_SQL = f"""
@@ -46,3 +48,7 @@ RENTAL_STATUS_COUNTS_SQL = f"""
 SELECT rental_date, status, count(*) AS rental_count
 FROM (SELECT rental_date, {rental_status("rental_customers", "movies")} AS status FROM rentals)
 GROUP BY ALL"""
+
+REPORT_AFTER_RETURNS_SQL = f"""
+WITH {STORED_LINKS}, final_rentals AS ({UPSERTED_RENTALS_SQL})
+{report_over("final_rentals", "rental_customers", "movies")}"""

@@ -140,4 +140,5 @@ def test_backfill_and_restore_do_nothing_the_second_time(people):
             audit.restore_deleted(publication, TABLE)
             audit.backfill(publication, TABLE)
     assert [entry[1] for entry in entries(people)] == ["INSERT", "INSERT", "DELETE", "INSERT"]
+    assert people.read("people_quarantine").count() == 1
     assert bag(people.read("people")) == bag(STORED)

@@ -65,3 +65,21 @@ def test_a_full_load_resumes_after_a_stop_and_after_a_failure(run, warehouse, tm
     counts = dict(full_load.output_counts(warehouse.snapshot()).collect())
     assert len(counts) == 10 and all(counts.values())
     assert run("report", "--output", str(tmp_path / "out")).startswith(f"file:{tmp_path}/out/")
+
+
+def test_constraints_auditing_generated_ids_and_the_live_view(run, warehouse, tmp_path):
+    run("normalize", text_file(tmp_path, "movies.csv", "h\n7,Kite,,,,Drama,,A" + "," * 9))
+    accounts = text_file(tmp_path, "accounts.csv", "customer_name,age\nAda,30\n")
+    rentals = text_file(tmp_path, "rentals.csv", "customer_id,movie_id,rental_date\n1,7,2024-5-1\n")
+    run("load", accounts, "--table", "rental_customers", "--generate-ids")
+    run("load", rentals, "--table", "rentals", "--generate-ids")
+    run("define-report")
+    run("audit", "--table", "rentals", "--key", "rental_id", "--log", "log")
+    run("constrain", "--table", "rentals", "--references", "movie_id", "movies", "movie_id")
+    run("load", rentals, "--table", "rentals", "--generate-ids")
+    orphan = text_file(tmp_path, "orphan.csv", "h\n9,1,8,2024-5-1,\n")
+    assert "no_parent" in run("upsert", orphan, "--table", "rentals", "--key", "rental_id", expect=1)
+    assert [entry.rental_id for entry in warehouse.read("log").collect()] == [2]
+    folder = run("export", "--table", "live_rental_report", "--single-file")
+    (file,) = Path(folder.removeprefix("file:")).glob("*.csv")
+    assert file.read_text().splitlines()[1:] == ['Kite,,A,Ada,30,"Drama, Drama",2024-05-01,']

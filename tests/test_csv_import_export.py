@@ -10,19 +10,23 @@ from hypothesis import strategies as st
 
 from tablewright import CsvFormatError, TableExistsError, Warehouse
 from tablewright.plans.model import RENTALS
-from tablewright.sources import csv_export, csv_records
+from tablewright.sources import csv_export
 from tablewright.sources.csv_import import import_csv, import_inbox
 from tablewright.sources.csv_load import load_by_name, load_by_position
-from tablewright.sources.csv_records import read_inbox, split_records
-from tests.support import FEW_LARGE_EXAMPLES, bag, frame, inbox, text_file
+from tablewright.sources.csv_records import split_records
+from tablewright.sources.csv_upsert import upsert_csv
+from tablewright.sources.inbox import read_inbox
+from tests.support import FEW_LARGE_EXAMPLES, bag, frame, inbox, settings, text_file
 
 CELLS = st.none() | st.text(' \t\r\n,;"\\#\x00\ufeffaé😀', max_size=6)
 
 
 @pytest.fixture(params=["small", "large"])
-def any_file_size(request, monkeypatch):
-    if request.param == "large":
-        monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 1)
+def any_file_size(request, spark):
+    split_size = "12" if request.param == "large" else "128m"
+    few_tasks = {"spark.sql.files.maxPartitionNum": "4"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size, **few_tasks}):
+        yield
 
 
 def part_files(folder):
@@ -90,10 +94,10 @@ def test_an_inbox_stores_the_last_sound_import_of_each_table(spark, warehouse):
 def test_a_folder_of_different_files_gives_a_table_each(spark, warehouse, tmp_path):
     text_file(tmp_path / "in", "the first.csv", "a\n1\n")
     text_file(tmp_path / "in", "two.csv", "a\n2\n")
-    import_inbox(warehouse, read_inbox(spark.read, str(tmp_path / "in")))
+    import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in")))
     assert bag(warehouse.read("two")) == bag([("2",)])
     statuses = import_inbox(
-        warehouse, read_inbox(spark.read, str(tmp_path / "in"))
+        warehouse, read_inbox(spark, str(tmp_path / "in"))
     ).select("status")
     assert set(bag(statuses)) == {("exists",)}
 
@@ -135,7 +139,8 @@ def test_an_export_is_plain_csv_and_a_rerun_replaces_it(spark, warehouse):
         assert file.read_text().startswith("a,b\n")
     with warehouse.publish() as publication:
         second = csv_export.export_csv(publication, "out", rows, single_file=True)
-    assert warehouse.snapshot().exports == {"out": second}
+    assert warehouse.snapshot().exports == {"out": second} and first == second
+    assert len(warehouse.unused_folders()) == 1
     (file,) = part_files(second)
     assert '\n"",\n' in file.read_text()
     with file.open(newline="") as lines:
@@ -159,6 +164,23 @@ def test_one_month_is_replaced_without_touching_the_others(spark, warehouse):
         csv_export.export_one_month(publication, "out", late, "day", None)
     after = csv_export.exported_months(warehouse.snapshot(), "out")
     assert set(before) == {january, february, None} and set(after) == {january, february}
-    assert after[january] == before[january]
+    assert after[january] == before[january] and after[february] == before[february]
+    assert len(list(Path(after[january].removeprefix("file:")).parent.iterdir())) == 2
     exported = csv_export.read_export(spark, [after[february]], ["n", "day"])
     assert bag(exported) == bag([("2", "2024-02-01"), ("4", "2024-02-29")])
+
+
+def test_tables_imported_in_bulk_stay_out_of_the_version_file_until_changed(spark, warehouse, tmp_path):
+    for day in range(12):
+        text_file(tmp_path / "in", f"day{day}.csv", f"k,v{day}\n1,x\n")
+    import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in")))
+    assert len(warehouse.snapshot().tables) == 1 and warehouse.unused_folders() == []
+    upsert_csv(warehouse, "day1", ["k"], text_file(tmp_path, "more.csv", "h\n2,y\n"))
+    with warehouse.publish() as publication:
+        publication.append("day2", frame(spark, "k string, v2 string", [("2", "y")]))
+        assert publication.drop("day3")
+    for name in ("day1", "day2"):
+        assert bag(warehouse.read(name)) == bag([("1", "x"), ("2", "y")])
+    assert not warehouse.snapshot().has("day3")
+    with pytest.raises(TableExistsError):
+        import_csv(warehouse, str(tmp_path / "in" / "day4.csv"))

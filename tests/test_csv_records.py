@@ -1,11 +1,16 @@
 """Both ways of reading CSV records agree with a parser that goes one character at a time."""
 
+import os
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewright.sources import csv_records
-from tablewright.sources.csv_records import read_inbox, scan_records, split_records
+from tablewright import CsvFormatError
+from tablewright.sources.csv_import import import_inbox, read_csv
+from tablewright.sources.csv_records import read_records, split_records
+from tablewright.sources.inbox import read_inbox
 from tests.support import FEW_LARGE_EXAMPLES, bag, inbox, settings, text_file
 
 # Made-up CSV, much of it broken on purpose.
@@ -54,24 +59,24 @@ def test_delivered_files_split_as_by_hand(spark, contents):
 @given(contents=CONTENTS)
 def test_stored_files_scan_as_by_hand_however_they_are_split(spark, tmp_path_factory, contents):
     folder = tmp_path_factory.mktemp("files")
+    contents = [content for content in contents if parse_slowly(content)] + ["\r", "a\n\r"]
     for number, content in enumerate(contents):
-        text_file(folder, str(number), content + "\n")
+        text_file(folder, str(number), "\N{BYTE ORDER MARK}" * (number % 2) + content)
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"
     }
     with settings(spark, tiny_splits | {"spark.sql.files.maxPartitionNum": "8"}):
-        records = scan_records(spark, str(folder))
+        records = read_records(spark, str(folder))
     found = [[] for _ in contents]
     for record in records.orderBy("record_no").collect():
         of_file = found[int(record.file_id.rpartition("/")[2])]
         assert (record.record_no == 0) == (not of_file)
         if None not in of_file:
             of_file.append(record.fields)
-    assert found == [[fields for _, fields in parse_slowly(text + "\n")] for text in contents]
+    assert found == [[fields for _, fields in parse_slowly(text)] for text in contents]
 
 
-def test_a_large_delivered_file_is_parsed_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 100)
+def test_a_large_delivered_file_is_parsed_by_many_tasks(spark):
     files = inbox(spark, ["n\n" + "1\n" * 20_000, "n\n2\n"])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = split_records(files).groupBy(F.spark_partition_id()).count().collect()
@@ -81,6 +86,42 @@ def test_a_large_delivered_file_is_parsed_by_many_tasks(spark, monkeypatch):
 
 def test_a_folder_reads_as_an_inbox(spark, tmp_path):
     path = text_file(tmp_path / "shop", "a+b 1%.csv", 'x;y\r\n1;"\r\n"')
-    files = read_inbox(spark.read, str(tmp_path), ";")
+    files = read_inbox(spark, str(tmp_path), ";")
     assert files.first().file_path == f"file:{path}"
     assert bag(split_records(files).select("fields")) == bag([(["x", "y"],), (["1", "\r\n"],)])
+
+
+@pytest.mark.parametrize("split_size", ["300k", "128m"])
+def test_a_field_of_a_million_lines_and_a_final_cr_survive(spark, tmp_path, split_size):
+    field = "x\n" * 1_000_005
+    path = text_file(tmp_path, "in.csv", f'a,b\r\n0,"{field}"\r\n1,z\r')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        assert bag(read_csv(spark, path)) == bag([("0", field), ("1", "z\r")])
+
+
+def test_an_inbox_is_scanned_once_and_plain_files_are_not_shuffled(spark, small_dir, tmp_path, capsys):
+    split_records(spark.read.parquet(f"{small_dir}/csv_files.parquet")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    read_records(spark, text_file(tmp_path, "in.csv", 'a\n"1"\n')).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "complaint"),
+    [("_b.csv", "a\n2\n", "would skip"), ("e.csv", "", "is empty"), ("e.csv", "\n", "is empty")],
+)
+def test_a_folder_load_refuses_a_file_that_it_would_lose(spark, tmp_path, name, content, complaint):
+    text_file(tmp_path, "a.csv", "a\n1\n")
+    text_file(tmp_path / "more", "_SUCCESS", "")
+    assert read_csv(spark, str(tmp_path)).count() == 1
+    text_file(tmp_path / "more", name, content)
+    with pytest.raises(CsvFormatError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
+def test_an_inbox_accounts_for_empty_hidden_and_old_files(spark, warehouse, tmp_path):
+    for name, content in {"a.csv": "a\n1\n", "_b c.csv": "a\n2\n", "e.csv": "", "_SUCCESS": ""}.items():
+        os.utime(text_file(tmp_path / "in", name, content), (1e9, 1e9))
+    outcomes = import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in")))
+    expected = [("a", None), ("_b_c", "unreadable"), ("e", "no_header")]
+    assert bag(outcomes.select("target_table", "refused_for")) == bag(expected)

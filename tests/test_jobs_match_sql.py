@@ -21,6 +21,7 @@ from tablewright.plans import (
     discovery_sql,
     inbox,
     inbox_sql,
+    live_report,
     report,
     report_sql,
     statistics,
@@ -31,6 +32,8 @@ from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
 EXPECTED = {
     accounts.load_accounts_and_rentals: accounts_sql.LOAD_STATUSES_SQL,
+    accounts.load_under_generated_ids: accounts_sql.GENERATED_IDS_SQL,
+    accounts.merge_duplicate_accounts: accounts_sql.MERGED_ACCOUNTS_SQL,
     accounts.run_delete_requests: accounts_sql.DELETE_VERDICTS_SQL,
     accounts.upsert_rental_files: accounts_sql.UPSERTED_RENTALS_SQL,
     audit_log.chain_breaks: audit_log_sql.CHAIN_BREAKS_SQL,
@@ -85,6 +88,7 @@ EXPECTED = {
     discovery.hot_keys: discovery_sql.HOT_KEYS_SQL,
     discovery.multivalued_columns: discovery_sql.MULTIVALUED_COLUMNS_SQL,
     discovery.pairwise_dependencies: discovery_sql.PAIRWISE_DEPENDENCIES_SQL,
+    discovery.possible_references: discovery_sql.POSSIBLE_REFERENCES_SQL,
     discovery.third_normal_form: discovery_sql.CITIES_SQL,
     files.replay_inbox: results_sql.FILE_LEDGER_SQL,
     inbox.bad_records: inbox_sql.BAD_RECORDS_SQL,
@@ -99,8 +103,10 @@ EXPECTED = {
     inbox.stage_movie_files: inbox_sql.STAGED_MOVIES_SQL,
     inbox.stage_rental_files: inbox_sql.STAGED_RENTALS_SQL,
     inbox.text_lines: inbox_sql.TEXT_LINES_SQL,
+    live_report.report_after_changes: report_sql.REPORT_AFTER_CHANGES_SQL,
     rentals.replay_rental_load: results_sql.RENTAL_STATUS_COUNTS_SQL,
     rentals.replay_report: report_sql.RENTAL_REPORT_SQL,
+    rentals.replay_returns: results_sql.REPORT_AFTER_RETURNS_SQL,
     report.exported_report: report_sql.EXPORTED_REPORT_SQL,
     report.merged_rentals: report_sql.MERGED_RENTALS_SQL,
     report.missing_rentals: report_sql.MISSING_RENTALS_SQL,

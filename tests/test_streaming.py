@@ -1,12 +1,13 @@
 """Streaming jobs lose and double nothing, wherever they are stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.operators import layout
 from tablewright.plans.model import CUSTOMER_CHANGES, MOVIE_FILE
-from tablewright.sources.csv_records import read_inbox
 from tablewright.streaming import change_feed, files, results_sql
 from tablewright.streaming.batches import drain, publish_batches
 from tests.awkward_tables import SKIPPED_HOUR, customer, movie
@@ -111,12 +112,39 @@ def test_files_are_staged_whole_or_quarantined_as_they_land(spark, warehouse, ar
     contents = ["h\n1,2,3,x,\n", "h\n4,5,6,x,\n7\n"]
     for number, content in enumerate(contents):
         text_file(Path(arrivals) / "rentals", f"{number}.csv", content)
-        drain(files.ingest_files(read_inbox(spark.readStream, arrivals), warehouse))
+        drain(files.watch_folder(arrivals, warehouse))
     staged = warehouse.read("staged_rentals").join(warehouse.read(files.LEDGER), "file_id")
     assert bag(staged.drop("file_id")) == bag([("1", "2", "3", "x", None, "rentals", "loaded", 1)])
     assert bag(warehouse.read("csv_files_quarantine").select("content")) == bag([contents[1:]])
 
 
+def test_a_watched_folder_loses_no_old_empty_hidden_or_resent_file(warehouse, arrivals):
+    def deliver(name, content, modified):
+        os.utime(text_file(Path(arrivals) / "rentals", name, content), (modified, modified))
+
+    writer = files.watch_folder(arrivals, warehouse, files_per_publication=3)
+    deliver("a [1].csv", "h\n1,,,,\n", 1.7e9)
+    drain(writer)
+    deliver("a [1].csv", "h\n2,,,,\n", 1.7e9 + 1)
+    deliver("old.csv", "h\n3,,,,\n", 1e9)
+    deliver("empty.csv", "", 1e9)
+    deliver("_hidden.csv", "h\n4,,,,\n", 1e9)
+    drain(writer)
+    drain(files.watch_folder(arrivals, warehouse))
+    statuses = ["loaded"] * 3 + ["empty", "malformed"]
+    assert bag(warehouse.read(files.LEDGER).select("status")) == bag(zip(statuses))
+    assert bag(warehouse.read("staged_rentals").select("rental_id")) == bag(zip("123"))
+
+
+def test_the_folders_that_a_stream_appends_are_merged(spark, warehouse, arrivals, monkeypatch):
+    monkeypatch.setattr(layout, "FOLDERS_PER_MERGE", 3)
+    spark.range(0, 5, 1, 5).write.mode("append").parquet(arrivals)
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(arrivals)
+    drain(publish_batches(stream, warehouse, "t", lambda to, rows: to.append("t", rows)))
+    assert len(warehouse.snapshot().stored("t").paths) == 1
+    assert bag(warehouse.read("t")) == bag(zip(range(5)))
+
+
 def test_streamed_names_keep_their_ids(spark, warehouse, arrivals):
     stream = spark.readStream.schema(MOVIE_FILE.schema).parquet(arrivals)
     for rows in ([movie("1", genre="Drama")], [movie("1", genre="Comedy,Drama"), movie("x")]):

@@ -12,7 +12,7 @@ from tablewright import (
     TableNotFoundError,
     Warehouse,
 )
-from tablewright.operators.writes import compact
+from tablewright.operators.layout import compact
 from tablewright.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import bag, store
 
@@ -95,6 +95,13 @@ def test_a_view_is_stored_and_always_shows_current_rows(spark, warehouse):
     assert not warehouse.snapshot().views
 
 
+def test_braces_in_a_views_texts_and_comments_name_no_table(spark, warehouse):
+    with warehouse.publish() as publication:
+        publication.store("a.b", spark.range(8, 12))
+        publication.define_view("v", "SELECT * FROM {a.b} -- it's {x}\nWHERE id RLIKE '^[0-9]{1}$'")
+    assert bag(warehouse.read("v")) == bag([(8,), (9,)])
+
+
 def test_compacting_keeps_all_rows_and_frees_the_old_folders(spark, warehouse):
     for batch in range(3):
         with warehouse.publish() as publication:

@@ -8,10 +8,22 @@ from pyspark.sql.types import IntegerType, LongType
 
 from tablewright import ConstraintError, CsvFormatError, Field, TableSpec
 from tablewright.operators import writes
-from tablewright.operators.constraints import require_same_rows
+from tablewright.operators.constraints import (
+    primary_key_violations,
+    repeated_values,
+    require_same_rows,
+)
 from tablewright.operators.deletes import delete_rows
-from tablewright.plans import accounts
-from tablewright.plans.model import ACCOUNTS, MOVIES, RENTAL_MODEL, RENTALS, working_copy
+from tablewright.plans import accounts, catalog
+from tablewright.plans.model import (
+    ACCOUNTS,
+    MOVIE_FILE,
+    MOVIES,
+    RENTAL_MODEL,
+    RENTALS,
+    read_table,
+    working_copy,
+)
 from tablewright.sources.csv_upsert import upsert_csv
 from tests.support import bag, frame, store, text_file
 
@@ -81,17 +93,27 @@ def test_input_that_cannot_be_read_faithfully_is_an_error(spark, warehouse, tmp_
     assert warehouse.version() == 1
 
 
-def test_a_large_table_has_only_its_affected_files_rewritten(spark, warehouse, as_if_large):
-    store(warehouse, t=spark.range(0, 400, numPartitions=4).withColumn("v", F.lit("old")))
-    files = set(warehouse.read("t").inputFiles())
+@pytest.mark.parametrize("key_type", ["long", "string"])
+def test_a_large_table_has_only_its_affected_folders_rewritten(spark, warehouse, as_if_large, key_type):
+    def rows(keys, value):
+        return frame(spark, "id long", zip(keys)).select(F.col("id").cast(key_type), F.lit(value).alias("v"))
+
+    def upsert(keys):
+        with warehouse.publish() as publication:
+            writes.upsert(publication, "t", ["id"], rows(keys, "new"))
+        return set(warehouse.snapshot().stored("t").paths)
+
+    store(warehouse, t=rows([*range(3_000), None], "old"))
+    before, after = upsert([5]), upsert([7, 2_500, 9_000])
+    assert len(before) >= 8 and len(before - after) <= 3
+    assert not any(path.endswith(".parquet") for path in after)
     with warehouse.publish() as publication:
-        writes.upsert(
-            publication, "t", ["id"], frame(spark, "id long, v string", [(5, "new"), (900, "new")])
-        )
-        writes.swap_rows_where(publication, "t", F.col("id") == 399)
-    assert len(files & set(warehouse.read("t").inputFiles())) == 2
-    expected = [(n, "new" if n in (5, 900) else "old") for n in [*range(399), 900]]
-    assert bag(warehouse.read("t")) == bag(expected)
+        writes.insert(publication, "t", rows([-1, -2], "old"))
+        writes.delete_where(publication, "t", F.col("id") == 1_399)
+    assert len(after - upsert([-1])) <= 2
+    keys = {*range(-2, 3_000), 9_000, None} - {1_399}
+    expected = [(n, "new" if n in (-1, 5, 7, 2_500, 9_000) else "old") for n in keys]
+    assert bag(warehouse.read("t").selectExpr("bigint(id)", "v")) == bag(expected)
 
 
 def test_insert_if_absent_adds_no_keyed_row_twice(spark, warehouse):
@@ -176,3 +198,22 @@ def test_bags_differ_by_nulls_and_repeats(spark, other):
     rows = frame(spark, "x string, y string", [("a", None)])
     with pytest.raises(ConstraintError):
         require_same_rows(rows, frame(spark, rows.schema, other), "They differ")
+
+
+def test_checks_take_columns_named_like_their_results(spark):
+    rows = frame(spark, "row_count int, problem int", [(7, 1), (7, 1), (8, 1)])
+    assert bag(repeated_values(rows, ["row_count"])) == bag([(7, 2)])
+    assert bag(primary_key_violations(rows, rows.columns)) == bag([(7, 1, "repeated", 2)])
+
+
+@pytest.mark.parametrize("job", ["catalog", "accounts"])
+def test_a_second_run_changes_no_table_and_no_quarantine(spark, awkward_dir, job):
+    warehouse, states = working_copy(spark, awkward_dir, ACCOUNTS, RENTALS), []
+    for _ in range(2):
+        with warehouse.publish() as publication:
+            if job == "catalog":
+                catalog.load_catalog(publication, read_table(spark, awkward_dir, MOVIE_FILE))
+            else:
+                accounts.merge_accounts(publication)
+        states.append({name: bag(publication.read(name)) for name in publication.tables})
+    assert states[0] == states[1]
