@@ -94,17 +94,19 @@ def _store(
     The well-supported dependencies go first, the widest of them first. Then any exact one that
     still breaks third normal form follows, however few rows bear it out.
     """
-    parents, table = [], dict(stands_for)
+    parents, table = {each.key[0]: each for each in part.parents}, dict(stands_for)
 
     def split(rows: DataFrame, determinant: Columns, moved: list[str]) -> DataFrame:
         meant = frozenset().union(*(table[column] for column in determinant))
         natural_key = tuple(column for column in structure.columns if column in meant)
-        name = unused_name("_".join([prefix, *natural_key]), [part.name, *publication.written_tables()])
-        parent = Part(name, "lookup", (f"{name}_id",), natural_key)
+        taken = [part.name, *publication.written_tables()]
+        name = unused_name("_".join([prefix, *natural_key]), taken)
+        inherited = tuple(parents.pop(column) for column in moved if column in parents)
+        parent = Part(name, "lookup", (f"{name}_id",), natural_key, inherited)
         parent_rows, rows = split_off(rows, moved, *parent.key)
         own = {column: table.pop(column) for column in moved}
         table[f"{name}_id"] = frozenset().union(*own.values())
-        parents.append(_store(publication, prefix, parent, parent_rows, structure, own))
+        parents[f"{name}_id"] = _store(publication, prefix, parent, parent_rows, structure, own)
         return rows
 
     violations = _key_violations(rows, part.natural_key, table)
@@ -117,7 +119,7 @@ def _store(
     while violation := structure.violation(table):
         rows = split(materialize(rows), *violation)
     publication.replace(part.name, rows)
-    return replace(part, parents=tuple(parents), key_violations=violations)
+    return replace(part, parents=tuple(parents.values()), key_violations=violations)
 
 
 def _key_violations(rows: DataFrame, key: Columns, table: Mapping[str, ColumnSet]) -> int:

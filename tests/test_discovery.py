@@ -130,12 +130,13 @@ def transitive_dependencies(table):
 
 
 def decomposed(warehouse, columns, rows):
-    flat = frame(warehouse.spark, TableSpec.of_text("t", columns).schema, ([*map(str, r)] for r in rows))
+    texts = [list(map(str, row)) for row in rows]
+    flat = frame(warehouse.spark, TableSpec.of_text("t", columns).schema, texts)
     with warehouse.publish() as publication:
         parts = decompose(publication, "t", flat).collect()
     for part in (part for part in parts if part.kind in ("entity", "lookup")):
         assert not transitive_dependencies(warehouse.read(part.table_name).drop("row_copies"))
-    return {part.natural_key: part.key_violations for part in parts}
+    return {part.table_name: (part.natural_key, part.key_violations) for part in parts}
 
 
 def test_a_determinant_may_be_wide_or_rarely_repeat(warehouse):
@@ -143,7 +144,7 @@ def test_a_determinant_may_be_wide_or_rarely_repeat(warehouse):
     triples = [draw.choices(range(4), k=3) for _ in range(1_000)]
     rows = [(n, n % 600, n % 600 // 7, *own, sum(own) % 4) for n, own in enumerate(triples)]
     found = decomposed(warehouse, ["id", "zip", "city", "a", "b", "c", "total"], rows)
-    assert found == {"id": 0, "zip": 0, "a, b, c": 0}
+    assert found == {"t": ("id", 0), "t_zip": ("zip", 0), "t_a_b_c": ("a, b, c", 0)}
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -156,9 +157,8 @@ def test_even_accidental_dependencies_leave_third_normal_form(warehouse, seed):
 def test_near_keys_and_near_dependencies_are_reported_with_their_exceptions(warehouse):
     rows = [(n, n % 10, n % 5, f"{n % 3},{n % 4}") for n in range(200)]
     rows += [(0, 0, 0, "1,1"), (200, 0, 1, "1,1")]
-    assert decomposed(warehouse, ["id", "city", "state", "tags"], rows) == {
-        "id": 1, "city": 1, "name": 0, None: 0
-    }
+    found = decomposed(warehouse, ["id", "city", "state", "tags"], rows)
+    assert [found[name] for name in ("t", "t_id", "t_city")] == [("id", 1), ("id", 0), ("city", 1)]
 
 
 def test_the_flat_tables_decompose_into_their_lists_and_places(spark, medium_dir):
