@@ -79,7 +79,9 @@ def _constrain(warehouse: Warehouse, options: argparse.Namespace) -> str:
         for column, parent, key in options.references
     )
     names = {*options.key, *options.required, *widths, *(each.column for each in references)}
-    fields = tuple(Field(name, required=name in options.required, width=widths.get(name)) for name in names)
+    fields = tuple(
+        Field(name, required=name in options.required, width=widths.get(name)) for name in names
+    )
     with warehouse.publish() as publication:
         publication.stored(options.table)
         spec = TableSpec(options.table, fields, tuple(options.key), references)
@@ -190,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     constraining.add_argument("--key", metavar="COLUMN", **repeatable)
     constraining.add_argument("--required", metavar="COLUMN", **repeatable)
     constraining.add_argument("--width", nargs=2, metavar=("COLUMN", "WIDTH"), **repeatable)
-    constraining.add_argument("--references", nargs=3, metavar=("COLUMN", "TABLE", "KEY"), **repeatable)
+    constraining.add_argument(
+        "--references", nargs=3, metavar=("COLUMN", "TABLE", "KEY"), **repeatable
+    )
 
     auditing = add("audit", _audit)
     for option in ("--table", "--key", "--log"):

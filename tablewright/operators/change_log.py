@@ -116,7 +116,7 @@ def paired_by_key(
 
 
 def log_write(publication: Publication, table: AuditedTable, changes: DataFrame) -> None:
-    """Log one write's ``changes`` under one time. A key that the log cannot take fails the write."""
+    """Log one write's ``changes`` under one time. A key that the log cannot take fails it."""
     row = F.coalesce("after", "before")
     keys = [F.coalesce("before", "after")[table.key], row[table.key]]
     unloggable = F.exists(F.array(*keys), lambda key: to_bigint(key.cast("string")).isNull())

@@ -62,7 +62,9 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
     current = _current_rows(stored, feed, table.key).withColumn(_KIND, F.lit("current"))
     batch, figures = union_all([judged, current]), Observation()
     folder = publication.new_folder(seen)
-    counted = batch.observe(figures, F.max("change_id").alias("highest"), F.count("*").alias("rows"))
+    counted = batch.observe(
+        figures, F.max("change_id").alias("highest"), F.count("*").alias("rows")
+    )
     counted.write.partitionBy(_KIND).parquet(folder.path)
     folders = group_folders(folder, _KIND)
 
@@ -73,7 +75,9 @@ def apply_changes(publication: Publication, table: AuditedTable, feed: DataFrame
         return publication.scan(batch.drop(_KIND).schema, paths(*kinds))
 
     publication.append_files(seen, paths("usable", "refused"), feed.select("change_id").schema)
-    publication.append_files(refused_changes_of(table.name), paths("refused"), judged.drop(_KIND).schema)
+    publication.append_files(
+        refused_changes_of(table.name), paths("refused"), judged.drop(_KIND).schema
+    )
     if "overtaken" in folders:
         _refuse_unseen(publication, table.name, read("overtaken").drop(REASON), seen)
     if reached is None or paths("usable", "refused"):
@@ -120,7 +124,9 @@ def row_effects(
     row, operation = F.col("row"), F.col("operation")
     carried = list(dict.fromkeys([*order, "logged_at"]))
     steps = steps.fillna({"operation": "UPSERT"}).select(
-        row[key].alias("row_key"), *carried, operation, F.when(operation != "DELETE", row).alias("after")
+        row[key].alias("row_key"), *carried, operation, F.when(
+            operation != "DELETE", row
+        ).alias("after")
     )
     timeline = Timeline(steps, ["row_key"], order, row_count)
     leaves_present = F.when(operation != "UPDATE", operation != "DELETE")
@@ -130,7 +136,9 @@ def row_effects(
     return (
         timeline.following(linked, "followed", F.lit(True))
         .where(F.isnotnull(order[-1]))
-        .selectExpr("row_key", *carried, "prior.after AS before", "after", "followed IS NULL AS is_last")
+        .selectExpr(
+            "row_key", *carried, "prior.after AS before", "after", "followed IS NULL AS is_last"
+        )
     )
 
 

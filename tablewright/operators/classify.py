@@ -21,7 +21,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
 class Strictness(NamedTuple):
-    """A cue's count exceeds the expected one by this ``factor`` and by these standard deviations."""
+    """A cue's count exceeds the expected one by a ``factor`` and by standard ``deviations``."""
 
     factor: float
     deviations: float
@@ -42,7 +42,9 @@ def choose_strictness(examples: DataFrame, fallback: str | None, folds: int = 4)
         predictions = _predict(_cues(counts, strictness), words, fallback)
         return predictions.join(labels, ["id", "prediction"]).count()
 
-    found = concurrently(examples.sparkSession, [partial(hits, each) for each in STRICTNESS_CHOICES])
+    found = concurrently(
+        examples.sparkSession, [partial(hits, each) for each in STRICTNESS_CHOICES]
+    )
     return STRICTNESS_CHOICES[found.index(max(found))]
 
 

@@ -39,7 +39,9 @@ def with_blocking_rows(
 def delete_cascading(publication: Publication, table: str, keys: DataFrame) -> dict[str, DataFrame]:
     """`delete_rows` from one table, under the references that are stored with the tables."""
     others = [name for name, stored in publication.tables.items() if stored.rules and name != table]
-    model = [replace(spec, key=spec.key or tuple(spec.columns)) for spec in map(publication.spec, others)]
+    model = [
+        replace(spec, key=spec.key or tuple(spec.columns)) for spec in map(publication.spec, others)
+    ]
     own = replace(publication.spec(table), key=tuple(keys.columns))
     return delete_rows(publication, [own, *model], {table: keys})
 

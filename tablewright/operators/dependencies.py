@@ -138,7 +138,9 @@ def inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:
     column = F.struct("table", "column_name").alias("column")
     counts = materialize(values.groupBy(column, "cell").agg(F.count("*").alias("rows")))
     totals = counts.groupBy("column").agg(F.count("*").alias("values"), F.sum("rows").alias("rows"))
-    holders = counts.groupBy("cell").agg(F.collect_list(F.struct("column", "rows")).alias("holders"))
+    holders = counts.groupBy("cell").agg(
+        F.collect_list(F.struct("column", "rows")).alias("holders")
+    )
     shared = (
         holders.where("size(holders) > 1")
         .selectExpr("holders", "inline(holders) AS (child, rows)")

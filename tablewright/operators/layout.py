@@ -96,8 +96,9 @@ def compact_small_appends(publication: Publication) -> None:
 
 
 def _small_tail(publication: Publication, table: str) -> list[str]:
-    limit, paths = split_bytes(publication.read_files(table, [])), publication.stored(table).loose_paths
-    small = list(takewhile(lambda path: Folder(publication.spark, path).size() < limit, paths[::-1]))
+    limit = split_bytes(publication.read_files(table, []))
+    newest_first = reversed(publication.stored(table).loose_paths)
+    small = list(takewhile(lambda at: Folder(publication.spark, at).size() < limit, newest_first))
     return small if len(small) >= FOLDERS_PER_MERGE else []
 
 
@@ -110,7 +111,9 @@ def _range_of(rows: DataFrame, column: str, ranges: Ranges) -> Column:
 
 def _cut_further(ranges: Ranges, rows: DataFrame, column: str, pieces: int) -> Ranges:
     """The ranges with further bounds, which cut ``rows`` into even ``pieces``."""
-    values = rows.select(_range_of(rows, column, ranges).alias("number"), named(column).alias("low"))
+    values = rows.select(
+        _range_of(rows, column, ranges).alias("number"), named(column).alias("low")
+    )
     new_lows = defaultdict(dict)
     for point in quantile_points(values.dropna(), rows.count(), pieces):
         new_lows[point["number"]][point["low"]] = None
@@ -127,7 +130,9 @@ def _write_ranges(
     """Write ``rows`` into the ``ranges`` that have no folder, and make the table consist of all."""
     name = unused_name(_RANGE, rows.columns)
     placed = rows.withColumn(name, _range_of(rows, column, ranges)).hint("rebalance", name)
-    written = publication.write_groups(table, placed.sortWithinPartitions(name, named(column)), name)
+    written = publication.write_groups(
+        table, placed.sortWithinPartitions(name, named(column)), name
+    )
     publication.retain_files(table, [folder for _, folder in ranges if folder])
     publication.append_files(table, list(written.values()), rows.schema, vetted=True)
     filled = [(low, written.get(str(at), folder)) for at, (low, folder) in enumerate(ranges)]

@@ -30,7 +30,9 @@ class Timeline:
     """
 
     def __init__(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[
+            str
+        ], row_count: int | None = None
     ) -> None:
         self.row_count = rows.count() if row_count is None else row_count
         self._key, self._order = list(key), list(order)

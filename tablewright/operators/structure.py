@@ -170,7 +170,9 @@ def _agreed_within_groups(hashed: DataFrame, sets: Sequence[ColumnSet]) -> Itera
         yield frozenset(name for name, agrees in zip(hashed.columns, pattern) if agrees)
 
 
-def _dependencies(hashed: DataFrame, row_count: int) -> tuple[dict[Columns, set[str]], list[Columns]]:
+def _dependencies(hashed: DataFrame, row_count: int) -> tuple[
+    dict[Columns, set[str]], list[Columns]
+]:
     """What each smallest determinant decides, exactly or nearly, and the smallest near keys.
 
     The search goes level by level until no candidate is left. It passes over the supersets of a

@@ -86,7 +86,9 @@ def update_where(
     """Set columns in all rows that meet ``condition``. A new key is logged as one update."""
     chosen, audited = publication.read(table).where(condition), audit_of(publication, table)
     changes = materialize(assigned(publication, table, chosen, assignments))
-    swap_rows_where(publication, table, condition, changes.select("after.*"), audited and audited.log)
+    swap_rows_where(
+        publication, table, condition, changes.select("after.*"), audited and audited.log
+    )
     if audited:
         log_write(publication, audited, changes)
 

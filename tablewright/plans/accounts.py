@@ -94,8 +94,12 @@ def append_renumbered_rentals(publication: Publication, rentals: DataFrame) -> N
     """
     accounts = publication.read(ACCOUNTS.name, lineage=True)
     new_ids = accounts.groupBy("source_id").agg(F.max("customer_id"))
-    given = rentals.withColumnsRenamed({"rental_id": "source_id", "customer_id": "source_customer_id"})
-    matched = lookup(given, new_ids.toDF("source_customer_id", "new_id"), "source_customer_id", "left")
+    given = rentals.withColumnsRenamed(
+        {"rental_id": "source_id", "customer_id": "source_customer_id"}
+    )
+    matched = lookup(
+        given, new_ids.toDF("source_customer_id", "new_id"), "source_customer_id", "left"
+    )
     # No account is ever given the id 0, so the reference check refuses these rentals.
     customer = F.expr("coalesce(new_id, if(source_customer_id IS NULL, NULL, 0))")
     offered = matched.withColumn("customer_id", customer).drop("new_id")
@@ -160,13 +164,15 @@ def merge_accounts(publication: Publication) -> DataFrame:
 
 
 def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge duplicate accounts; return each survivor with its accounts, rentals and moved rentals."""
+    """Merge duplicate accounts; return each survivor with its counts of accounts and rentals."""
     warehouse = working_copy(spark, data_dir, ACCOUNTS, RENTALS)
     with warehouse.publish() as publication:
         groups = merge_accounts(publication)
     tables = warehouse.snapshot()
     rentals = tables.read(RENTALS.name, lineage=True).groupBy("customer_id")
-    counts = rentals.agg(F.count("*").alias("rental_count"), F.count("moved_from").alias("moved_rentals"))
+    counts = rentals.agg(
+        F.count("*").alias("rental_count"), F.count("moved_from").alias("moved_rentals")
+    )
     return (
         tables.read(ACCOUNTS.name)
         .join(groups.selectExpr("customer_id", "group_size AS account_count"), "customer_id")

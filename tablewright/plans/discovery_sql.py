@@ -146,7 +146,10 @@ QUALIFY 100 * count_estimate >= filled_count"""
 
 _ALL_CELLS = " UNION ALL ".join(
     f"""SELECT '{spec.name}' AS owner, name, cell
-    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {spec.name}) ON COLUMNS(*) INTO NAME name VALUE cell)"""
+    FROM (
+        UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {spec.name})
+        ON COLUMNS(*) INTO NAME name VALUE cell
+    )"""
     for spec in (*RENTAL_MODEL, MOVIE_FILE, CUSTOMER_LIST)
 )
 

@@ -70,7 +70,8 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 def with_fixed_partitions(rows: DataFrame) -> DataFrame:
     """``rows``, cut the same way on every pass even if the cluster grows or shrinks in between."""
     spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+    fixed = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(fixed, spark)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -93,7 +93,8 @@ def import_inbox(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         named, imported = list(publication.tables), publication.read(IMPORT_CATALOG)
         outcomes = materialize(_outcomes(assess_files(files, records), named, imported))
         live = outcomes.where("is_live")
-        for (name,) in live.select("target_table").where(F.col("target_table").isin(named)).collect():
+        superseded = live.select("target_table").where(F.col("target_table").isin(named))
+        for (name,) in superseded.collect():
             publication.require_unreferenced(name)
             del publication.tables[name]
         _store_live_files(publication, records, live)
@@ -181,7 +182,9 @@ def _store_live_files(publication: Publication, records: DataFrame, live: DataFr
     """Write a folder of packed rows per table, and list the tables in the catalog."""
     folder = publication.new_folder("imports")
     targets = live.withColumn(_TABLE_DIGEST, F.sha2("target_table", 256))
-    rows = lookup(records.where("record_no > 0"), targets.select("file_id", _TABLE_DIGEST), "file_id")
+    rows = lookup(
+        records.where("record_no > 0"), targets.select("file_id", _TABLE_DIGEST), "file_id"
+    )
     writer = rows.select(_TABLE_DIGEST, "fields").write.partitionBy(_TABLE_DIGEST)
     publication.require(lambda: writer.parquet(folder.path))
     path = F.concat(F.lit(folder.path_of(f"{_TABLE_DIGEST}=")), _TABLE_DIGEST)

@@ -55,7 +55,9 @@ def split_records(
         csv_syntax.require_delimiter(delimiter)
         files = files.withColumn("delimiter", F.lit(delimiter))
     own_delimiter = F.col("delimiter")
-    texts = F.coalesce(csv_syntax.record_texts(F.col("content"), own_delimiter), F.array(F.lit(None)))
+    texts = F.coalesce(
+        csv_syntax.record_texts(F.col("content"), own_delimiter), F.array(F.lit(None))
+    )
     records = (
         files.where(csv_syntax.is_delimiter(own_delimiter))
         .select("file_id", *keep, "delimiter", F.posexplode(texts).alias("record_no", "raw_record"))

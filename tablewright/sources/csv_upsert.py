@@ -53,7 +53,9 @@ def upsert_path(
         raise ConstraintError(message, faults=load.faulty.count())
 
 
-def upsert_inbox(warehouse: Warehouse, table: str, key: Sequence[str], files: DataFrame) -> DataFrame:
+def upsert_inbox(
+    warehouse: Warehouse, table: str, key: Sequence[str], files: DataFrame
+) -> DataFrame:
     """As `upsert_files`, for any stored table. Returns the files that were rejected."""
     with warehouse.publish() as publication:
         upsert_files(publication, replace(publication.spec(table), key=tuple(key)), files)
@@ -65,8 +67,9 @@ def upsert_files(
 ) -> None:
     """Merge an inbox into a table in order of arrival, and list the files that are rejected.
 
-    With ``log``, or if the table is audited, every written row is recorded. The ids of the files are
-    then kept too, and a file that an earlier run has seen is skipped, so that none is logged twice.
+    With ``log``, or if the table is audited, every written row is recorded. The ids of the files
+    are then kept too, and a file that an earlier run has seen is skipped, so that none is logged
+    twice.
     """
     if log is not None or audit_of(publication, spec.name):
         ledger = f"{spec.name}_seen_files"

@@ -42,17 +42,22 @@ def read_inbox(
     return _read(list_inbox(spark, folder), [folder], delimiter, drop_if_exists)
 
 
-def read_listed(listing: DataFrame, delimiter: str = ",", drop_if_exists: bool = False) -> DataFrame:
+def read_listed(
+    listing: DataFrame, delimiter: str = ",", drop_if_exists: bool = False
+) -> DataFrame:
     """As `read_inbox`, for a bounded number of rows of `list_inbox`."""
     paths = listing.where("skipped IS NULL").select(_path())
     return _read(listing, [path for (path,) in paths.collect()], delimiter, drop_if_exists)
 
 
-def _read(listing: DataFrame, paths: Sequence[str], delimiter: str, drop_if_exists: bool) -> DataFrame:
+def _read(
+    listing: DataFrame, paths: Sequence[str], delimiter: str, drop_if_exists: bool
+) -> DataFrame:
     reader = listing.sparkSession.read.option("recursiveFileLookup", True)
     has_mark, text = F.col("value").startswith("\N{BYTE ORDER MARK}"), decoded_text()
     content = F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text).alias("content")
-    shown = reader.text(list(map(literal_path, paths)), wholetext=True).select(*_identity(), content)
+    texts = reader.text(list(map(literal_path, paths)), wholetext=True)
+    shown = texts.select(*_identity(), content)
     others = listing.where("skipped IS NOT NULL").selectExpr(
         "uri", "modified_millis", "if(skipped = 'empty', '', NULL)"
     )

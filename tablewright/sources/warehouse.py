@@ -48,7 +48,9 @@ REPLACED_EXPORTS = "_replaced"
 _EMPTY_STATE = json.dumps({"tables": {}, "views": {}, "exports": {}, "marks": {}})
 
 # In a view's SQL: a text, quoted name or comment, which is left alone, or else a {table}.
-_VIEW_PART = re.compile(r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|\{([^{}]+)\}""")
+_VIEW_PART = re.compile(
+    r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|\{([^{}]+)\}"""
+)
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,9 @@ class StoredTable:
     ``schema`` may hold more than the table's own ``columns``: lineage columns, such as the file or
     change that wrote a row. ``highest_id`` and ``unique_on`` spare later writes a scan; a write
     that cannot vouch for them clears them. ``rules`` are its constraints, and ``audit`` names its
-    ``key`` and ``log``. ``ranges`` pairs the lowest value of the column ``ranged_by`` with the folder
-    that holds the rows from there on. In ``packed_path`` each row is one array of its fields.
+    ``key`` and ``log``. ``ranges`` pairs the lowest value of the column ``ranged_by`` with the
+    folder that holds the rows from there on. In ``packed_path`` each row is one array of its
+    fields.
     """
 
     paths: list[str]
@@ -247,7 +250,8 @@ class Publication(Snapshot):
         self, name: str, paths: Sequence[str], schema: StructType, vetted: bool = False
     ) -> None:
         """Add Parquet files that are already written."""
-        table = self.tables[name] if self.has(name) else StoredTable([], schema, schema.fieldNames())
+        self.declare(TableSpec.like(name, schema))
+        table = self.tables[name]
         if (table.rules or table.audit) and not vetted:
             raise ConstraintError(f'"{name}" has constraints or a log; use operators.writes.')
         grown = {"paths": [*table.paths, *paths], "schema": table.widened(schema)}

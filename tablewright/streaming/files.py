@@ -50,7 +50,8 @@ def ingest_files(
 ) -> DataStreamWriter:
     """Append each arriving file to its feed's all-text staging table, whole or not at all.
 
-    Every file gets a row in the ledger, and a malformed or unreadable one is kept in the quarantine.
+    Every file gets a row in the ledger, and a malformed or unreadable one is kept in the
+    quarantine.
     """
     return publish_batches(files, warehouse, LEDGER, partial(stage_files, feeds=feeds))
 

@@ -74,14 +74,17 @@ def maintain_rentals_and_report(files: DataFrame, warehouse: Warehouse) -> DataS
         publication.append(rejected_files_of(RENTALS.name), load.rejected)
         offered = materialize(last_per_key(load.rows, RENTALS.key, ARRIVAL_ORDER))
         stored = within_range_of(publication.read(RENTALS.name, lineage=True), offered, "rental_id")
-        rivals = union_all([stored.join(offered, "rental_id", "left_semi"), offered.limit(0)]).select(
+        affected = stored.join(offered, "rental_id", "left_semi")
+        rivals = union_all([affected, offered.limit(0)]).select(
             "rental_id", struct_of(RENTALS.columns).alias("old"), arrival.alias("old_arrival")
         )
         compared = offered.join(rivals, "rental_id", "left")
         winners = materialize(compared.where(F.isnull("old") | (arrival > F.col("old_arrival"))))
         written = winners.select(offered.columns)
         upsert(publication, RENTALS.name, RENTALS.key, written)
-        adjust_report(publication, credits, written, winners.where("old IS NOT NULL").select("old.*"))
+        adjust_report(
+            publication, credits, written, winners.where("old IS NOT NULL").select("old.*")
+        )
 
     return publish_batches(files, warehouse, "rental_returns", write)
 

@@ -78,7 +78,9 @@ def test_constraints_auditing_generated_ids_and_the_live_view(run, warehouse, tm
     run("constrain", "--table", "rentals", "--references", "movie_id", "movies", "movie_id")
     run("load", rentals, "--table", "rentals", "--generate-ids")
     orphan = text_file(tmp_path, "orphan.csv", "h\n9,1,8,2024-5-1,\n")
-    assert "no_parent" in run("upsert", orphan, "--table", "rentals", "--key", "rental_id", expect=1)
+    assert "no_parent" in run(
+        "upsert", orphan, "--table", "rentals", "--key", "rental_id", expect=1
+    )
     assert [entry.rental_id for entry in warehouse.read("log").collect()] == [2]
     folder = run("export", "--table", "live_rental_report", "--single-file")
     (file,) = Path(folder.removeprefix("file:")).glob("*.csv")

@@ -170,7 +170,9 @@ def test_one_month_is_replaced_without_touching_the_others(spark, warehouse):
     assert bag(exported) == bag([("2", "2024-02-01"), ("4", "2024-02-29")])
 
 
-def test_tables_imported_in_bulk_stay_out_of_the_version_file_until_changed(spark, warehouse, tmp_path):
+def test_tables_imported_in_bulk_stay_out_of_the_version_file_until_changed(
+    spark, warehouse, tmp_path
+):
     for day in range(12):
         text_file(tmp_path / "in", f"day{day}.csv", f"k,v{day}\n1,x\n")
     import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in")))

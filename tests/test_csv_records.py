@@ -99,7 +99,9 @@ def test_a_field_of_a_million_lines_and_a_final_cr_survive(spark, tmp_path, spli
         assert bag(read_csv(spark, path)) == bag([("0", field), ("1", "z\r")])
 
 
-def test_an_inbox_is_scanned_once_and_plain_files_are_not_shuffled(spark, small_dir, tmp_path, capsys):
+def test_an_inbox_is_scanned_once_and_plain_files_are_not_shuffled(
+    spark, small_dir, tmp_path, capsys
+):
     split_records(spark.read.parquet(f"{small_dir}/csv_files.parquet")).explain()
     assert capsys.readouterr().out.count("FileScan") == 1
     read_records(spark, text_file(tmp_path, "in.csv", 'a\n"1"\n')).explain()
@@ -120,7 +122,8 @@ def test_a_folder_load_refuses_a_file_that_it_would_lose(spark, tmp_path, name,
 
 
 def test_an_inbox_accounts_for_empty_hidden_and_old_files(spark, warehouse, tmp_path):
-    for name, content in {"a.csv": "a\n1\n", "_b c.csv": "a\n2\n", "e.csv": "", "_SUCCESS": ""}.items():
+    files = {"a.csv": "a\n1\n", "_b c.csv": "a\n2\n", "e.csv": "", "_SUCCESS": ""}
+    for name, content in files.items():
         os.utime(text_file(tmp_path / "in", name, content), (1e9, 1e9))
     outcomes = import_inbox(warehouse, read_inbox(spark, str(tmp_path / "in")))
     expected = [("a", None), ("_b_c", "unreadable"), ("e", "no_header")]

@@ -11,7 +11,9 @@ from tablewright.sources.csv_upsert import upsert_csv
 from tests.feeds import SPEC, TABLE, entries
 from tests.support import bag, frame, store, text_file
 
-PEOPLE = TableSpec("people", (Field("id", required=True), Field("name", required=True, width=3)), ("id",))
+PEOPLE = TableSpec(
+    "people", (Field("id", required=True), Field("name", required=True, width=3)), ("id",)
+)
 NOTES = TableSpec(
     "notes", (Field("no"), Field("owner")), ("no",), (ForeignKey("owner", PEOPLE, cascade=True),)
 )
@@ -85,7 +87,9 @@ def test_sound_writes_pass_in_any_order_and_deletes_cascade(spark, warehouse):
         writes.insert(publication, "people", people(spark, ("1", "Ann"), ("2", "Bo    ")))
     with warehouse.publish() as publication:
         delete_cascading(publication, "people", frame(spark, "id string", [("1",)]))
-    assert bag(warehouse.read("people").union(warehouse.read("notes"))) == bag([("2", "Bo "), ("2", "2")])
+    assert bag(warehouse.read("people").union(warehouse.read("notes"))) == bag(
+        [("2", "Bo "), ("2", "2")]
+    )
 
 
 def test_once_switched_on_every_kind_of_write_is_logged_exactly_once(spark, warehouse, tmp_path):
@@ -113,6 +117,6 @@ def test_once_switched_on_every_kind_of_write_is_logged_exactly_once(spark, ware
     ]
     assert bag(reopened.read("people")) == bag([("4", "c")])
     for key in (None, "x"):
-        with pytest.raises(ConstraintError, match="integer keys"), reopened.publish() as publication:
+        with pytest.raises(ConstraintError, match="integer"), reopened.publish() as publication:
             writes.upsert(publication, "people", ["id"], people(spark, ("5", "e"), (key, "f")))
     assert reopened.version() == 4

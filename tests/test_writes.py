@@ -94,9 +94,12 @@ def test_input_that_cannot_be_read_faithfully_is_an_error(spark, warehouse, tmp_
 
 
 @pytest.mark.parametrize("key_type", ["long", "string"])
-def test_a_large_table_has_only_its_affected_folders_rewritten(spark, warehouse, as_if_large, key_type):
+def test_a_large_table_has_only_its_affected_folders_rewritten(
+    spark, warehouse, as_if_large, key_type
+):
     def rows(keys, value):
-        return frame(spark, "id long", zip(keys)).select(F.col("id").cast(key_type), F.lit(value).alias("v"))
+        numbered = frame(spark, "id long, v string", [(key, value) for key in keys])
+        return numbered.withColumn("id", F.col("id").cast(key_type))
 
     def upsert(keys):
         with warehouse.publish() as publication:
