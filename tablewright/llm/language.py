@@ -24,6 +24,8 @@ from tablewright.llm.frames import annotate, map_slices
 UNDETERMINED = "und"
 
 _SAMPLE_PIECE_BYTES = 256
+# A language's pieces are first drawn in this many groups, so that no task sees the offers of all.
+_HEATS = 256
 # Deep inside a long text, the text itself is the best dictionary and the margins would fade.
 _CHUNK_BYTES = 2048
 _SLICE_SIZE = 2**23
@@ -44,9 +46,10 @@ def learn_dictionaries(
     count = max(1, dictionary_bytes // _SAMPLE_PIECE_BYTES)
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
     offer = partial(_lowest_pieces, count)
-    pieces = map_slices(labelled, offer, "lang string, draw long, piece binary", _SLICE_SIZE)
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = pieces.withColumn("place", place).where(F.col("place") <= count)
+    drawn = map_slices(labelled, offer, "lang string, draw long, piece binary", _SLICE_SIZE)
+    for group in (["lang", F.col("draw") % _HEATS], ["lang"]):
+        place = F.dense_rank().over(Window.partitionBy(*group).orderBy("draw"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= count)
     samples = drawn.groupBy("lang").agg(F.sort_array(F.collect_set("piece")))
     rows = samples.limit(max_languages + 1).collect()
     if len(rows) > max_languages:
