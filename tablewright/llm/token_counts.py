@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tablewright.llm.bpe import ENCODING_SLICE_SIZE
 from tablewright.llm.frames import annotate
 from tablewright.llm.vocabulary import Vocabulary
+from tablewright.operators.layout import compact_small_appends
 from tablewright.schema import TableSpec
 from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.sources.warehouse import Warehouse
@@ -92,6 +93,7 @@ class TokenRollup:
             before = publication.read(self._totals.name)
             change = publication.added(self._deltas.name).select(before.columns)
             publication.replace(self._totals.name, _net(before.union(change), _GROUP))
+            compact_small_appends(publication)
         return True
 
 
@@ -102,7 +104,8 @@ def _signed_changes(
     added = history.limit(0) if counts is None else materialize(_one_per_document(counts))
     revised = history.join(added, ["doc_id", "tokenizer"], "left_semi").select(history.columns)
     gone = (history.limit(0) if deleted is None else deleted).select("doc_id").distinct()
-    undone = revised.join(gone, "doc_id", "left_anti").union(history.join(gone, "doc_id", "left_semi"))
+    erased = history.join(gone, "doc_id", "left_semi")
+    undone = revised.join(gone, "doc_id", "left_anti").union(erased)
     negated = undone.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})
     return _net(added.unionByName(negated), ["doc_id", *_GROUP])
 
