@@ -116,5 +116,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column, label: str) -> Column:
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    parts = F.transform(
+        spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])
+    )
     return F.array_join(parts, ",")

@@ -42,7 +42,9 @@ LICENSE_TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"),
+    "LGPL-3.0": (
+        "GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"
+    ),
     "LicenseRef-Proprietary": ("All rights reserved",),
     "MIT": (
         "the MIT License",

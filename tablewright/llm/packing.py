@@ -32,8 +32,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and
     ``ids`` as little-endian unsigned 32-bit numbers. Only the first piece can be short. A null or
-    empty text is one piece, the end id. Rows are cut one by one, so null ids and repeated rows stay;
-    other columns are ignored.
+    empty text is one piece, the end id. Rows are cut one by one, so null ids and repeated rows
+    stay; other columns are ignored.
     """
 
     def compute(part: pa.RecordBatch) -> list:
@@ -66,10 +66,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
         )
     )
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
-    spread = F.hash(F.coalesce("row.doc_id", "number"), "row.piece")
-    sizes = numbered.select(
-        "number", "row.doc_id", "row.piece", "row.length", F.pmod(spread, F.lit(shards)).alias("shard")
-    )
+    dealt = F.pmod(F.hash(F.coalesce("row.doc_id", "number"), "row.piece"), F.lit(shards))
+    sizes = numbered.select("number", "row.doc_id", "row.piece", "row.length", dealt.alias("shard"))
 
     def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -78,7 +76,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
         sequences = bins * shards + key[0].as_py()
         return pa.table({"number": shard["number"], "sequence_id": sequences, "offset": offsets})
 
-    places = sizes.groupBy("shard").applyInArrow(place, "number long, sequence_id long, offset long")
+    places = sizes.groupBy("shard").applyInArrow(
+        place, "number long, sequence_id long, offset long"
+    )
     return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 

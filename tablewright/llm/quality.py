@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +58,16 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on the documents that ``labels`` gives a ``quality`` of 0 or 1, by ``doc_id``.
 
-    The sample is the labelled ids with the lowest hashes: at most ``max_rows``, and of those as many
-    whole texts as fit ``max_bytes``. Only its features reach the submitting process. Null ids, texts
-    and labels are skipped; of conflicting labels the lower counts. With one class only, every text
-    gets that class's smoothed share, and with no labels one half.
+    The sample is the labelled ids with the lowest hashes: at most ``max_rows``, and of those as
+    many whole texts as fit ``max_bytes``. Only its features reach the submitting process. Null ids,
+    texts and labels are skipped; of conflicting labels the lower counts. With one class only, every
+    text gets that class's smoothed share, and with no labels one half.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).dropna()
-    drawn = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    by_id = known.groupBy("doc_id", F.xxhash64("doc_id").alias("draw"))
+    verdicts = by_id.agg((F.min("quality") > 0).alias("good"))
     # The limit is the bound that makes the broadcast safe.
-    drawn = F.broadcast(drawn.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows))
+    drawn = F.broadcast(verdicts.orderBy("draw").limit(max_rows))
     texts = docs.select("doc_id", "text").dropna().join(drawn, "doc_id").groupBy("draw", "good")
     with scratch_scope():
         sample = materialize(texts.agg(F.min("text").alias("text")))
@@ -88,8 +88,9 @@ def score_quality(
     """Add the `text_statistics`, ``base_failed``, ``kept`` and ``probability`` of the whole text.
 
     ``base_failed`` marks too few words or too much repetition, and so a null or empty text. Such a
-    row is never ``kept``; any other is if its probability of being good reaches the threshold. Every
-    row is returned, with the columns to ``keep``; the new columns replace those of the same name.
+    row is never ``kept``; any other is if its probability of being good reaches the threshold.
+    Every row is returned, with the columns to ``keep``; the new columns replace those of the same
+    name.
     """
 
     def compute(texts: pa.Array) -> list:

@@ -89,7 +89,9 @@ class TokenRollup:
             history = publication.read(self._deltas.name).drop("batch_id")
             deltas = _signed_changes(history, counts, deleted)
             publication.append(self._deltas.name, deltas.select("*", batch))
-            publication.append(self._batches.name, publication.spark.range(0, 1, 1, 1).select(batch))
+            publication.append(
+                self._batches.name, publication.spark.range(0, 1, 1, 1).select(batch)
+            )
             before = publication.read(self._totals.name)
             change = publication.added(self._deltas.name).select(before.columns)
             publication.replace(self._totals.name, _net(before.union(change), _GROUP))

@@ -58,7 +58,8 @@ class Vocabulary:
         self.version = f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}"
         self._words = _WordSplitter(spec)
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        merges = spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         letters = sorted(_BYTE_OF, key=_BYTE_OF.get)
         self.transducer = MergeTransducer(
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
@@ -131,7 +132,8 @@ class _WordSplitter:
 
     def split(self, pieces: pa.Array) -> list[list[str | bytes]]:
         texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
-        words = list(map(self._pattern.findall, map(str.lower, texts) if self._lowercase else texts))
+        normal = map(str.lower, texts) if self._lowercase else texts
+        words = list(map(self._pattern.findall, normal))
         data, bounds = from_binary(pieces)
         unusual = np.searchsorted(bounds, np.flatnonzero(self._unusual[data]), "right") - 1
         for row in set(unusual.tolist()):

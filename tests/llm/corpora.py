@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-# Rows that every operator must take: nulls, blanks, odd white space, repeated ids and repeated rows.
+# Rows that every operator must take: nulls, blanks, odd white space, repeated ids and rows.
 ODD_ROWS = [
     (9001, None),
     (9002, ""),
@@ -29,7 +29,9 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own working columns and results.
-CLASHING = ["variant", "spans", "row", "blob", "path", "rules", "size", "score", "n_words", "others"]
+CLASHING = [
+    "variant", "spans", "row", "blob", "path", "rules", "size", "score", "n_words", "others"
+]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

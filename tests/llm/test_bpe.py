@@ -94,6 +94,8 @@ def test_the_job_digests_what_the_library_gives(spark, small_dir):
     expected = []
     for doc_id, text in bag(run_sql(small_dir, "SELECT doc_id, text FROM documents")):
         ids, decoded = by_library(library, text)
-        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), decoded))
+        digests = (
+            hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), decoded)
+        )
         expected.append((doc_id, len(ids), *digests))
     assert bag(jobs.encoding_digests(spark, small_dir)) == bag(expected)

@@ -48,7 +48,9 @@ def test_clear_texts_are_accepted_and_ties_and_letterless_ones_rejected(spark, e
 def test_one_language_no_language_and_no_documents(spark):
     docs = documents(spark, [(1, speak("xx", 30)), (2, speak("yy", 30))])
     alone = identify_languages(docs, {"xx": speak("xx", 500).encode()})
-    assert bag(alone.select("doc_id", "lang_pred", "rejected")) == bag([(1, "xx", False), (2, "xx", True)])
+    assert bag(alone.select("doc_id", "lang_pred", "rejected")) == bag(
+        [(1, "xx", False), (2, "xx", True)]
+    )
     nothing = learn_dictionaries(frame(spark, LABELLED, []))
     assert set(bag(identify_languages(docs, nothing, keep=[]))) == {("und", 0, True)}
     assert identify_languages(docs.limit(0), nothing).isEmpty()

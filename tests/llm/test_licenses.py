@@ -33,13 +33,19 @@ def test_edited_templates_of_any_size_are_found_as_by_brute_force(rows_per_band)
         share = best_containment(texts[-1], template)
         expected.append([(name, share)] if share >= 0.8 else [])
     wordings = {name: [" ".join(words)] for name, words in templates.items()}
-    found = LicenseIndex(wordings, rows_per_band=rows_per_band).search(pa.array(map(" ".join, texts)))
+    found = LicenseIndex(wordings, rows_per_band=rows_per_band).search(
+        pa.array(map(" ".join, texts))
+    )
     assert [[(match.license, match.containment) for match in own] for own in found] == expected
 
 
 def test_each_built_in_wording_names_its_own_license():
-    cases = [(name, wording) for name, wordings in LICENSE_TEMPLATES.items() for wording in wordings]
-    texts = pa.array([f"Intro.\n * {wording.upper().replace(' ', '\n * ')}" for _, wording in cases])
+    cases = [
+        (name, wording) for name, wordings in LICENSE_TEMPLATES.items() for wording in wordings
+    ]
+    texts = pa.array(
+        [f"Intro.\n * {wording.upper().replace(' ', '\n * ')}" for _, wording in cases]
+    )
     found = [[match.license for match in own] for own in LicenseIndex().search(texts)]
     assert found == [[name] for name, _ in cases]
     with pytest.raises(ValueError, match="fewer than 3 words"):

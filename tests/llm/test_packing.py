@@ -29,7 +29,9 @@ def test_every_piece_reads_back_from_its_sequence(spark):
     rows = [(n, " ".join(prose(draw, draw.randrange(40)))) for n in range(200)]
     rows += [*ODD_ROWS, (300, " a" * 63), (301, " a" * 64), (302, "long text " * 20_000)]
     vocabulary = Vocabulary(tokenizer_file(jobs.BYTE_TOKENIZER))
-    pieces = packing.cut_pieces(with_clashing_columns(documents(spark, rows), "piece"), vocabulary, 64)
+    pieces = packing.cut_pieces(
+        with_clashing_columns(documents(spark, rows), "piece"), vocabulary, 64
+    )
     packed = packing.pack(with_clashing_columns(pieces, "number", "offset"), 64, shard_pieces=300)
     sequences = {row.sequence_id: row.ids for row in packing.assemble(packed).collect()}
     found = [

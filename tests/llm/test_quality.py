@@ -19,10 +19,14 @@ def count_slowly(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     uses = Counter(windows)
-    again = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    again = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)
+    }
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * len(again) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(again), failed
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
+        again
+    ), failed
 
 
 def test_statistics_and_fixed_rules_on_any_text(spark):

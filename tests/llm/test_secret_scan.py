@@ -63,7 +63,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, warehouse):
 
 def test_redaction_replaces_overlapping_findings_once(spark, warehouse):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
-    given = [f"\xe9 token={HEX} x {HEX}", f"a {key} b", f"ghp_{'Z' * 36}", "db://me:made-up@host", None]
+    given = [
+        f"\xe9 token={HEX} x {HEX}", f"a {key} b", f"ghp_{'Z' * 36}", "db://me:made-up@host", None
+    ]
     clean = ["\xe9 [SECRET] x [SECRET]", "a [SECRET] b", "[SECRET]", "db[SECRET]host", None]
     scanned = SecretLedger(warehouse).scan(documents(spark, enumerate(given)))
     assert bag(redact(scanned)) == bag(enumerate(clean))

@@ -25,7 +25,9 @@ def remove_slowly(rows, window):
 
 
 def outcome(cut):
-    return bag((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut.collect())
+    return bag(
+        (row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut.collect()
+    )
 
 
 def test_a_graph_full_of_branches_and_cycles(spark, as_if_large):
@@ -38,7 +40,9 @@ def test_a_graph_full_of_branches_and_cycles(spark, as_if_large):
 def test_copies_edits_long_texts_and_odd_rows(spark):
     draw = random.Random(2)
     passage, long = prose(draw, 120), prose(draw, 200_000)
-    texts = [passage[:49], passage + passage, passage[:49], passage[10:60], long, long[70_000:75_000]]
+    texts = [
+        passage[:49], passage + passage, passage[:49], passage[10:60], long, long[70_000:75_000]
+    ]
     for _ in range(30):
         edited = [word if draw.random() > 0.01 else word.upper() for word in passage]
         texts.append(prose(draw, 20) + edited[draw.randrange(40) :] + prose(draw, 5))

@@ -30,16 +30,22 @@ def test_inserts_revisions_and_deletes_add_up_and_apply_once(spark, warehouse):
     for number in range(3):
         deleted = draw.sample(range(30), 8)
         counts = {
-            (n, version): (n, draw.choice("ab"), draw.choice(["x", None]), version, draw.randrange(9))
+            (n, version): (
+                n, draw.choice("ab"), draw.choice(["x", None]), version, draw.randrange(9)
+            )
             for n in draw.sample(range(30), 15)
             for version in draw.sample(["v1", "v2"], draw.randint(1, 2))
         }
         state = {key: row for key, row in state.items() if key[0] not in deleted} | counts
-        batches.append((frame(spark, COUNTS, counts.values()), frame(spark, "doc_id long", zip(deleted))))
+        batches.append(
+            (frame(spark, COUNTS, counts.values()), frame(spark, "doc_id long", zip(deleted)))
+        )
         rollup = TokenRollup(Warehouse(spark, warehouse.root))
         assert rollup.commit(number, *batches[-1]) and not rollup.commit(0, *batches[0])
         assert bag(rollup.totals()) == recount(state.values())
-    assert rollup.commit("end", deleted=spark.range(30).toDF("doc_id")) and rollup.totals().isEmpty()
+    assert rollup.commit(
+        "end", deleted=spark.range(30).toDF("doc_id")
+    ) and rollup.totals().isEmpty()
 
 
 def test_odd_rows_empty_batches_and_a_failed_commit(spark, warehouse):

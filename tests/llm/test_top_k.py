@@ -26,8 +26,12 @@ def test_ties_odd_rows_and_many_blocks(spark):
     draw = random.Random(10)
     vectors = {n: draw.choices(range(-2, 3), k=3) for n in range(150)}
     vectors |= {200: [], 201: [0, 0, 0], 202: [1], 203: [1, 1, 1, 9], 204: [2**58 + 1, 1, 0]}
-    unusable = [(300, None), (301, [1, None, 1]), (None, [9, 9, 9]), (5, vectors[5]), (6, [9, 9, 9])]
-    rows = with_clashing_columns(frame(spark, VECTORS, [*vectors.items(), *unusable]), "query_block")
+    unusable = [
+        (300, None), (301, [1, None, 1]), (None, [9, 9, 9]), (5, vectors[5]), (6, [9, 9, 9])
+    ]
+    rows = with_clashing_columns(
+        frame(spark, VECTORS, [*vectors.items(), *unusable]), "query_block"
+    )
     assert bag(top_k(rows, rows, corpus_block=40, query_block=60)) == bag(search_slowly(vectors, 5))
 
 
@@ -40,7 +44,9 @@ def test_few_or_no_candidates_and_scores_beyond_64_bits(spark):
 @pytest.mark.parametrize("spread", [3, 1_000])
 def test_the_search_stops_early_and_is_still_exact(spread):
     numbers = np.random.default_rng(spread)
-    vectors, queries = (numbers.integers(-spread, spread, (n, 2)).astype(float) for n in (5_000, 40))
+    vectors, queries = (
+        numbers.integers(-spread, spread, (n, 2)).astype(float) for n in (5_000, 40)
+    )
     for query in queries:
         (rows,), _, (depth,) = threshold_search(query[None], vectors, 5)
         assert rows.tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
