@@ -78,8 +78,8 @@ def name_variants(rows: DataFrame, id_column: str, name_column: str) -> DataFram
     )
 
 
-def _one_edit_apart(texts: DataFrame) -> DataFrame:
-    """Each unordered pair of the distinct texts with edit distance 1.
+def pattern_matches(texts: DataFrame) -> DataFrame:
+    """The ``id`` and ``other_id`` of the distinct texts that may be one edit apart.
 
     A text yields a pattern ``prefix?suffix`` for each of its letters and for each gap between
     them. Two texts are one edit apart exactly if a letter pattern of one is a pattern of the other.
@@ -96,9 +96,14 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     )
     ones = patterns.where("letters = 1").select("pattern", "id")
     others = patterns.withColumnRenamed("id", "other_id")
-    candidates = lookup(ones, others, "pattern").where("letters = 0 OR id < other_id")
+    return lookup(ones, others, "pattern").where("letters = 0 OR id < other_id")
+
+
+def _one_edit_apart(texts: DataFrame) -> DataFrame:
+    """Each unordered pair of the distinct texts with edit distance 1."""
     return (
-        candidates.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+        pattern_matches(texts)
+        .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
         .distinct()
         .join(texts.select("id", "text"), "id")
         .join(texts.selectExpr("id AS other_id", "text AS other_text"), "other_id")

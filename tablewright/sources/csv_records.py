@@ -82,7 +82,10 @@ def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFr
     """
     csv_syntax.require_delimiter(delimiter)
     lines = with_fixed_partitions(_lines(spark, path)).withColumns(
-        {"position": F.monotonically_increasing_id(), "is_odd": csv_syntax.has_odd_quotes(F.col("text"))}
+        {
+            "position": F.monotonically_increasing_id(),
+            "is_odd": csv_syntax.has_odd_quotes(F.col("text")),
+        }
     )
     splits, file_count, blank_file, odd_lines = materialize_with(
         _split_summaries(lines),

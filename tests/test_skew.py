@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.duplicates import pattern_matches
 from tablewright.operators.ordering import Timeline, first_per_key
+from tablewright.operators.recommend import ranks_to_try
 from tablewright.operators.skew import lookup
 from tablewright.plans import report
 from tablewright.sources.scratch import materialize
@@ -44,6 +46,18 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, as_if_large):
     assert largest_task(timeline.previous(skewed, "found", F.col("value"))) < ROWS / 3
 
 
+def test_no_task_gets_all_ranks_of_a_busy_user(spark):
+    members = frame(spark, "user long, segment int, seen long", [(1, 0, 10_000), (2, 0, 5)])
+    ranks = ranks_to_try(members, 10)
+    assert ranks.distinct().count() == ranks.count() == 10_025
+    assert largest_task(ranks) < 10_000 / 3
+
+
+def test_no_task_gets_all_pairs_of_a_common_name_pattern(spark, as_if_large):
+    letters = frame(spark, "id long, text string", [(n, chr(0x4E00 + n)) for n in range(200)])
+    assert largest_task(pattern_matches(letters)) < 200 * 199 / 2 / 3
+
+
 def test_a_timeline_equals_the_plain_window(skewed, as_if_large):
     timeline, value = Timeline(skewed, ["key"], ["id"]), F.col("value")
     found = timeline.following(timeline.previous(skewed, "before", value), "after", value)

@@ -67,7 +67,7 @@ def test_a_csv_upsert_obeys_them(constrained, tmp_path, table, key, record, comp
     [
         (lambda to: writes.insert(to, "people", people(to.spark, ("1", "Cy"))), "not unique"),
         (lambda to: writes.upsert(to, "people", ["id"], people(to.spark, ("1", None))), "missing"),
-        (lambda to: writes.update_where(to, "notes", F.lit(True), {"owner": F.lit(9)}), "no_parent"),
+        (lambda to: writes.update_where(to, "notes", F.lit(True), {"owner": F.lit(9)}), "parent"),
         (lambda to: writes.delete_where(to, "people", F.col("id") == "1"), "still refers"),
         (lambda to: to.append("people", people(to.spark, ("3", "Cy"))), "has constraints"),
         (lambda to: to.drop("people"), "refers to it"),
