@@ -1,10 +1,12 @@
 """Removing passages that an earlier document already has, with a compacted De Bruijn graph.
 
 Each window of k words (a k-mer) is an edge from its first k - 1 words to its last k - 1, and a
-document is a walk along such edges. Only the part of the graph that several documents visit is built:
+document is a walk along such edges. Only the part of the graph that several documents visit is
+built:
 
-1. Neighbouring edges mostly have the same minimizer, the lowest hash among their shorter phrases, so
-   walks are shuffled as runs of some twenty edges. Minimizers seen in one document only are dropped.
+1. Neighbouring edges mostly have the same minimizer, the lowest hash among their shorter phrases,
+   so walks are shuffled as runs of some twenty edges. Minimizers seen in one document only are
+   dropped.
 2. A run that an earlier document has in full stays whole. Only where runs of one minimizer differ
    can the graph branch, and only there are they expanded into single edges. Both are *segments*.
 3. Repeated segments are joined end to start. Where every walk that leaves one enters the other, and
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +52,10 @@ def remove_repeated_spans(
 
     Words are runs of anything but ASCII white space, compared exactly. Windows are judged on the
     input, and repeats within one document stay. ``text`` becomes what is left, with its own white
-    space; ``n_words``, ``n_removed`` and the ``removed`` ranges of word numbers are added, replacing
-    columns of those names. Every row is returned, with the columns to ``keep``, by default all.
-    Null, empty and short texts stay as they are, and so do rows without an id. Rows with the same
-    id do not count as earlier than each other.
+    space; ``n_words``, ``n_removed`` and the ``removed`` ranges of word numbers are added,
+    replacing columns of those names. Every row is returned, with the columns to ``keep``, by
+    default all. Null, empty and short texts stay as they are, and so do rows without an id. Rows
+    with the same id do not count as earlier than each other.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -82,8 +85,9 @@ def _visits(texts: DataFrame, window: int) -> DataFrame:
     branching = runs.where("branching")
     earliest = branching.groupBy("segment").agg(F.min("doc_id").alias("doc_id"))
     unsettled = branching.join(earliest, ["segment", "doc_id"], "left_semi")
-    requests = unsettled.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "edges")))
-    asked = texts.join(requests.toDF(*_DOCUMENT, "runs"), _DOCUMENT).select("text", *_DOCUMENT, "runs")
+    own_runs = F.collect_set(F.struct("start", "edges")).alias("runs")
+    requests = unsettled.groupBy(*_DOCUMENT).agg(own_runs)
+    asked = texts.join(requests, _DOCUMENT).select("text", *_DOCUMENT, "runs")
     single = map_slices(asked, partial(_single_edges, window), _VISIT_SCHEMA)
     return runs.select(*_VISIT, F.lit(True).alias("whole")).union(single.select("*", F.lit(False)))
 
@@ -198,18 +202,19 @@ def _cut(texts: pa.Array, claims: pa.Array) -> list:
     removed: list[list[tuple[int, int]]] = [[] for _ in contents]
     for row, spans in enumerate(claims.to_pylist()):
         if spans:
-            content = contents[row]
+            content, own = contents[row], slice(*words.bounds[row : row + 2])
             edges = _verified_ranges(content.split(), spans)
-            starts = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row]
-            places = [0, *np.append(starts, len(content))[edges], len(content)]
-            contents[row] = b"".join(map(content.__getitem__, map(slice, places[::2], places[1::2])))
-            removed[row] = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
-    return [contents, words.counts, [sum(b - a for a, b in own) for own in removed], removed]
+            starts = np.append(words.starts[own] - words.text_starts[row], len(content))
+            cuts = [0, *starts[edges], len(content)]
+            contents[row] = b"".join(content[start:end] for start, end in batched(cuts, 2))
+            removed[row] = list(batched(edges.tolist(), 2))
+    counts = [sum(end - start for start, end in own) for own in removed]
+    return [contents, words.counts, counts, removed]
 
 
 def _verified_ranges(words: list[bytes], spans: list[dict]) -> np.ndarray:
     """The starts and ends, in turn, of the stretches that confirmed spans cover."""
-    held = [(span["start"], span["words"]) for span in spans if _digest(words, span) == span["digest"]]
-    starts, lengths = np.array(held, np.int64).reshape(-1, 2).T
+    held = [span for span in spans if _digest(words, span) == span["digest"]]
+    starts, lengths = (np.array([span[name] for span in held], int) for name in ("start", "words"))
     inside = covered(len(words), starts, starts + lengths)
     return np.flatnonzero(np.diff(inside, prepend=False, append=False))
