@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import (
@@ -32,6 +32,7 @@ _TOKENS_PER_BUCKET = 2**21
 _SLICE_SIZE = 2**22
 _SEVERAL_OWNERS = 0
 _POSTINGS = "bucket int, keys array<int>, owners array<long>, counts array<int>"
+_TALLIES = "bucket int, owners array<long>, counts array<int>"
 
 
 def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +80,19 @@ def _private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """A lower bound of each set's number of private tokens, counted over the whole corpus.
 
     Tokens travel in packed rows, as a bucket number and 32 further bits. Tokens that agree in those
-    pass for shared, which costs a little pruning and never a link.
+    pass for shared, which costs a little pruning and never a link. The counts return packed too.
     """
     post = partial(_postings, width, buckets)
     postings = map_slices(texts.select("text"), post, _POSTINGS, _SLICE_SIZE)
-    by_bucket = postings.repartitionById(buckets, "bucket").groupBy("bucket")
-    counts = by_bucket.applyInArrow(_count_private, "set_id long, private long")
-    return counts.groupBy("set_id").agg(F.sum("private").alias("private"))
+
+    def count(bucket: pa.Table) -> pa.Table:
+        return _packed_by_owner(*_count_private(bucket), buckets)
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    tallies = by_bucket(postings).applyInArrow(count, _TALLIES)
+    return by_bucket(tallies).applyInArrow(_add_up, "set_id long, private long")
 
 
 def _postings(width: int, buckets: int, part: pa.RecordBatch) -> list:
@@ -113,7 +120,8 @@ def _postings(width: int, buckets: int, part: pa.RecordBatch) -> list:
     ]
 
 
-def _count_private(postings: pa.Table) -> pa.Table:
+def _count_private(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owners in a bucket, and how many of its tokens each has to itself."""
     keys, owners, counts = (
         postings[name].combine_chunks().flatten() for name in ("keys", "owners", "counts")
     )
@@ -125,4 +133,18 @@ def _count_private(postings: pa.Table) -> pa.Table:
     new_key = changes(pairs >> 32)
     alone = pairs[new_key & np.append(new_key[1:], True)]
     private = np.bincount(alone & 0xFFFFFFFF, minlength=len(owners.dictionary))
-    return pa.table({"set_id": owners.dictionary, "private": private}).filter(private > 0)
+    return owners.dictionary.to_numpy()[private > 0], private[private > 0].astype(np.int32)
+
+
+def _packed_by_owner(owners: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    homes = (owners % buckets).astype(np.int32)
+    order = np.argsort(homes)
+    rows = np.append(np.flatnonzero(changes(homes[order])), len(order))
+    packed = [as_lists(values[order], rows) for values in (owners, counts)]
+    return pa.table([homes[order[rows[:-1]]], *packed], ["bucket", "owners", "counts"])
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    flat = pa.table({name: pc.list_flatten(tallies[name]) for name in ("owners", "counts")})
+    totals = flat.group_by("owners", use_threads=False).aggregate([("counts", "sum")])
+    return pa.table({"set_id": totals["owners"], "private": totals["counts_sum"]})
