@@ -22,6 +22,9 @@ Compute = Callable[[pa.RecordBatch], Sequence]
 
 SLICE_SIZE = 2**20
 
+# The bound on the size of the broadcast bitmap. It screens well up to some ten million keys.
+_BITMAP_WORDS = 2**20
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -78,6 +81,20 @@ def bundle(rows: DataFrame, keep: Sequence[str] | None, added: Iterable[str]) ->
     return F.struct(*quoted_all(kept_columns(rows, keep, added))).alias("row")
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of wide ``rows`` and stored ``keys``, shuffling few rows that find no key.
+
+    The keys are hashed into a bitmap of fixed size, which screens the rows where they are read.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)).alias("bitmap_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits")))
+    screened = rows.select("*", word).join(bitmap, "bitmap_word")
+    plausible = screened.where(F.col("bitmap_bits").bitwiseAND(bit) != 0).drop(*bitmap.columns)
+    return plausible.join(keys, list(on))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffle files behind them."""
     settings = rows.sparkSession.conf
