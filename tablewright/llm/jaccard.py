@@ -28,6 +28,8 @@ _CLUSTERINGS = 3
 _LEADS_PER_ORDER = 2
 _GROUP_SETS = 32
 _GROUP_TOKENS = 2**17
+# A query carries its whole set, and costs as much as this many ordinary rows of a join.
+_QUERY_WEIGHT = 500
 
 
 class SimilarPairs(NamedTuple):
@@ -132,7 +134,7 @@ def _lead_links(sets: DataFrame, percent: int) -> DataFrame:
     members = teams.select("shelf", F.explode("ids").alias("set_id")).distinct()
     queries = lookup(clustered, teams.drop("ids"), "cluster").select("shelf", "set_id").distinct()
     groups = _groups(members.join(sets, "set_id"), "shelf")
-    return store(_open(queries, sets, groups, percent))
+    return store(_open(store(queries), sets, groups, percent))
 
 
 def _search(sets: DataFrame, percent: int, within_families: bool) -> DataFrame:
@@ -214,7 +216,9 @@ def _open(queries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int)
 
     asking = queries.join(sets.select("set_id", "size", "tokens"), "set_id")
     needed = F.greatest(percent * size / 100, percent * (size + F.col("least")) / (100 + percent))
-    paired = lookup(asking, groups, "shelf", keys_like=queries)
+    paired = lookup(
+        asking, groups, "shelf", keys_like=queries, spread_by=["set_id"], row_weight=_QUERY_WEIGHT
+    )
     qualifying = paired.where(overlap_with(F.col("union")) >= F.floor(needed))
     others = F.filter("members", lambda member: member["set_id"] != F.col("set_id"))
     opened = qualifying.select(*queries.columns, F.inline(F.transform(others, compared)))
