@@ -1,14 +1,15 @@
 """An exact Jaccard self-join on word shingles, with a token-group matrix (Li, Yu and Koudas, 2021).
 
 Similar sets are partitioned into small groups, and each group is stored with the union of its
-tokens. A query's overlap with that union bounds its similarity to every member, so a group is opened,
-and its members compared, only if the bound reaches the threshold. The matrix, which says for each
-token where it occurs, names the groups that a query must be bounded against at all.
+tokens. A query's overlap with that union bounds its similarity to every member, so a group is
+opened, and its members compared, only if the bound reaches the threshold. The matrix, which says
+for each token where it occurs, names the groups that a query must be bounded against at all.
 
 Many near copies of one text have quadratically many links, of which a few suffice to connect them.
 `similar_components` therefore searches twice. First each set queries only the lead groups of its
-min-hash clusters, and the links found make *families*. Then the sets are regrouped by family, and the
-full search runs between different families. Hashing decides how the work is laid out, never a link.
+min-hash clusters, and the links found make *families*. Then the sets are regrouped by family, and
+the full search runs between different families. Hashing decides how the work is laid out, never a
+link.
 """
 
 from __future__ import annotations
@@ -46,11 +47,11 @@ class SimilarPairs(NamedTuple):
 def similar_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
-    A document's set is its distinct shingles of ``width`` words, with A to Z lowered; a shorter text
-    is one shingle. Two documents link if their Jaccard similarity is ``percent`` or more, and
-    ``component_id`` is the smallest id that links lead to. A null or wordless text has the empty set
-    and links with nothing. Neither does a row without an id, whose component is null. Repeated rows
-    are each returned, and other columns are ignored.
+    A document's set is its distinct shingles of ``width`` words, with A to Z lowered; a shorter
+    text is one shingle. Two documents link if their Jaccard similarity is ``percent`` or more, and
+    ``component_id`` is the smallest id that links lead to. A null or wordless text has the empty
+    set and links with nothing. Neither does a row without an id, whose component is null. Repeated
+    rows are each returned, and other columns are ignored.
     """
     texts, documents = _documents(docs, width, percent)
     components = store_outcome(partial(_components, texts, documents, width, percent))
@@ -107,8 +108,9 @@ def _components(texts: DataFrame, documents: DataFrame, width: int, percent: int
     related = store(related.withColumn("family", F.coalesce("family", "set_id")))
     crossing = _search(related, percent, within_families=False)
     merged = connected_components(crossing.selectExpr("family AS source", "other_family AS target"))
-    labelled = lookup(related.select("set_id", "family"), merged.toDF("family", "to"), "family", "left")
-    return labelled.select("set_id", F.coalesce("to", "family").alias("component"))
+    merged = merged.withColumnRenamed("node", "family")
+    labelled = lookup(related.select("set_id", "family"), merged, "family", "left")
+    return labelled.select("set_id", F.coalesce("component", "family").alias("component"))
 
 
 def _min_hash(seed: int) -> Column:
@@ -180,13 +182,13 @@ def _leading_tokens(sets: DataFrame, percent: int, within_families: bool) -> Dat
     )
     shared = store(counted.where("shared").drop("shared"))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "token")
-    ranked = lookup(cells, shared, "token").withColumn("remaining", F.row_number().over(common_first))
-    leading = ranked.withColumn("remaining", F.col("remaining").cast("long"))
-    return leading.where(f"100 * remaining >= {percent} * size").drop("frequency")
+    remaining = F.row_number().over(common_first).cast("long")
+    ranked = lookup(cells, shared, "token").withColumn("remaining", remaining)
+    return ranked.where(f"100 * remaining >= {percent} * size").drop("frequency")
 
 
 def _layout(targets: DataFrame) -> DataFrame:
-    """Into how many bounded ``groups`` each family is cut, and over how many tasks they are laid."""
+    """Into how many bounded ``groups`` each family is cut, and on how many ``shelves``."""
     needed = F.greatest(F.count("*") / _GROUP_SETS, F.sum("size") / _GROUP_TOKENS)
     families = targets.groupBy("other_family").agg(F.ceil(needed).alias("groups"))
     return families.withColumn("shelves", F.ceil(F.sqrt("groups")))
@@ -201,7 +203,10 @@ def _groups(members: DataFrame, *key: str) -> DataFrame:
 
 
 def _open(queries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Bound each query against the groups on its ``shelf``, and compare it with those that pass."""
+    """Bound each query against the groups on its ``shelf``, and compare it with those that pass.
+
+    A shelf is the join key of some groups, so a query is shuffled once for all of them.
+    """
     size = F.col("size")
 
     def overlap_with(tokens: Column) -> Column:

@@ -16,15 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import (
-    as_lists,
-    bounds_of,
-    changes,
-    from_lists,
-    ranges,
-    repeated,
-    sums,
-)
+from tablewright.llm.arrays import as_lists, bounds_of, changes, ranges, repeated, sums
 from tablewright.llm.frames import annotate, map_slices, rows_with_keys, store
 from tablewright.llm.words import Phrases, Words
 
@@ -62,14 +54,15 @@ def document_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def linkable_sets(texts: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``set_id``, ``size``, ``private`` and ``tokens`` of the sets that share ``percent`` or more."""
+    """``set_id``, ``size``, ``private`` and ``tokens`` of the sets that share ``percent``."""
     (total,) = documents.agg(F.sum("size")).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
     private = _private_counts(texts, width, cores + (total or 0) // _TOKENS_PER_BUCKET)
     distinct = documents.where("size > 0 AND doc_id IS NOT NULL").groupBy("set_id")
     holders = distinct.agg(F.min(F.struct("doc_id", "variant", "size")).alias("holder"))
     counted = holders.join(private, "set_id", "left").select("set_id", "holder.*", "private")
-    chosen = store(counted.fillna({"private": 0}).where(f"100 * (size - private) >= {percent} * size"))
+    shares_enough = f"100 * (size - private) >= {percent} * size"
+    chosen = store(counted.fillna({"private": 0}).where(shares_enough))
 
     def compute(column: pa.Array) -> list:
         return [as_lists(*shingle_tokens(column, width))]

@@ -64,7 +64,7 @@ def test_counts_are_those_of_the_library(spark):
     vocabularies, rows = list(map(Vocabulary, paths)), [*ODD_ROWS, (1, "Long text. " * 50_000)]
     docs = with_clashing_columns(documents(spark, rows), "source", "lang", "tokenizer", "count_0")
     expected = [
-        (doc_id, "source", "lang", own.version, len(library.encode(text or "", add_special_tokens=False)))
+        (doc_id, "source", "lang", own.version, len(library.encode(text or "")))
         for own, library in zip(vocabularies, map(Tokenizer.from_file, paths))
         for doc_id, text in rows
     ]
