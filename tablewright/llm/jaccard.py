@@ -25,8 +25,8 @@ from tablewright.llm.shingle_sets import document_sets, linkable_sets
 from tablewright.operators.components import connected_components
 from tablewright.operators.skew import lookup
 
-_CLUSTERINGS = 3
-_LEADS_PER_ORDER = 2
+# A set is in the cluster of each of its lowest tokens. Similar sets all but surely share one.
+_CLUSTERS_PER_SET = 8
 _GROUP_SETS = 32
 _GROUP_TOKENS = 2**17
 # A query carries its whole set, and costs as much as this many ordinary rows of a join.
@@ -69,7 +69,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> Similar
 
     def links() -> DataFrame:
         sets = store(linkable_sets(texts, documents, width, percent))
-        return _search(sets.withColumn("family", _min_hash(0)), percent, within_families=True)
+        return _search(sets.withColumn("family", F.get("tokens", 0)), percent, within_families=True)
 
     members = store(_with_smallest_id(documents, F.col("set_id"), "class_id"))
     classes = members.select("set_id", "class_id").dropna().distinct()
@@ -113,24 +113,20 @@ def _components(texts: DataFrame, documents: DataFrame, width: int, percent: int
     return labelled.select("set_id", F.coalesce("component", "family").alias("component"))
 
 
-def _min_hash(seed: int) -> Column:
-    return F.expr(f"array_min(transform(tokens, token -> xxhash64({seed}, token)))")
-
-
 def _lead_links(sets: DataFrame, percent: int) -> DataFrame:
     """The links of each set to the likeliest partners in its clusters.
 
     Those are the sets with the fewest private tokens, such as the original of many copies, and the
     smallest ones, which a shared passage links most easily.
     """
-    cluster = F.explode(F.array(*map(_min_hash, range(_CLUSTERINGS)))).alias("cluster")
+    cluster = F.explode(F.slice("tokens", 1, _CLUSTERS_PER_SET)).alias("cluster")
     clustered = store(sets.select("set_id", "size", "private", cluster))
 
-    def first_by(*order: str) -> DataFrame:
+    def first(count: int, *order: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("cluster").orderBy(*order, "set_id"))
-        return clustered.withColumn("place", place).where(F.col("place") <= _LEADS_PER_ORDER)
+        return clustered.withColumn("place", place).where(F.col("place") <= count)
 
-    leads = first_by("private", "size").union(first_by("size", "private")).groupBy("cluster")
+    leads = first(2, "private", "size").union(first(1, "size", "private")).groupBy("cluster")
     teams = leads.agg(F.sort_array(F.collect_set("set_id")).alias("ids")).where("size(ids) > 1")
     teams = store(teams.withColumn("shelf", F.xxhash64("ids")))
     members = teams.select("shelf", F.explode("ids").alias("set_id")).distinct()
@@ -140,37 +136,42 @@ def _lead_links(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _search(sets: DataFrame, percent: int, within_families: bool) -> DataFrame:
-    """All links between ``sets`` of different families, and on request those within a family.
+    """All links between ``sets`` of different families, and on request those within a family."""
+    cells = store(_leading_tokens(sets, percent, within_families))
+    indexed = cells.where(f"remaining * {100 + percent} >= {2 * percent} * size")
+    indexed = indexed.withColumnRenamed("family", "other_family")
+    visits = _visits(cells, indexed, percent)
+    visits = store(visits if within_families else visits.where("family != other_family"))
+
+    targets = indexed.select("set_id", "size", "other_family").distinct()
+    layout = store(_layout(targets).join(visits.select("other_family").distinct(), "other_family"))
+    group = F.pmod(F.xxhash64("set_id"), "groups")
+    members = lookup(targets, layout, "other_family").select(
+        "set_id",
+        group.alias("group"),
+        F.xxhash64("other_family", F.pmod(group, "shelves")).alias("shelf"),
+    )
+    queries = lookup(visits, layout, "other_family").select(
+        *visits.columns, F.expr("explode(sequence(0L, shelves - 1))").alias("shelf")
+    )
+    queries = queries.withColumn("shelf", F.xxhash64("other_family", "shelf"))
+    return _open(queries, sets, _groups(members.join(sets, "set_id"), "shelf", "group"), percent)
+
+
+def _visits(cells: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
+    """The families whose groups each set must be bounded against.
 
     With tokens ordered from rare to common, two similar sets must meet within the first tokens of
-    the larger, and within still fewer of the smaller. So the matrix holds only those.
+    the larger, and within still fewer of the smaller. Only those are ``indexed`` in the matrix.
     """
-    cells = store(_leading_tokens(sets, percent, within_families))
-    indexed = cells.where(f"remaining * {100 + percent} >= {2 * percent} * size")
-    matrix = indexed.groupBy("token", F.col("family").alias("other_family")).agg(
+    matrix = indexed.groupBy("token", "other_family").agg(
         F.min("size").alias("least"), F.max("size").alias("most")
     )
     met = lookup(cells, matrix, "token").where(
-        f"""({within_families} OR family != other_family)
-        AND least <= size AND 100 * most >= {percent} * size
+        f"""least <= size AND 100 * most >= {percent} * size
         AND remaining * {100 + percent} >= {percent} * (size + least)"""
     )
-    visits = store(met.select("set_id", "family", "other_family").distinct())
-
-    visited = visits.select("other_family").distinct()
-    targets = indexed.select("set_id", "size", F.col("family").alias("other_family")).distinct()
-    layout = store(_layout(targets).join(visited, "other_family"))
-    members = lookup(targets, layout, "other_family").withColumn(
-        "group", F.pmod(F.xxhash64("set_id"), "groups")
-    )
-    shelved = members.select(
-        "set_id", "group", F.xxhash64("other_family", F.pmod("group", "shelves")).alias("shelf")
-    )
-    queries = lookup(visits, layout, "other_family").select(
-        *visits.columns, F.expr("explode(sequence(0L, shelves - 1))").alias("shelf")
-    )
-    queries = queries.withColumn("shelf", F.xxhash64("other_family", "shelf"))
-    return _open(queries, sets, _groups(shelved.join(sets, "set_id"), "shelf", "group"), percent)
+    return met.select("set_id", "family", "other_family").distinct()
 
 
 def _leading_tokens(sets: DataFrame, percent: int, within_families: bool) -> DataFrame:

@@ -30,7 +30,7 @@ _TALLIES = "bucket int, owners array<long>, counts array<int>"
 
 
 def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens of each text, and their bounds. A shorter text is one shingle."""
+    """Each text's distinct tokens, lowest first, and the bounds. A shorter text is one shingle."""
     words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, width)
     counts = np.where(words.counts > 0, words.counts - widths + 1, 0)

@@ -51,7 +51,7 @@ def test_components_of_borderline_long_and_odd_rows(spark, rows):
 
 
 def test_the_full_search_needs_no_help_from_the_lead_groups(spark, rows, monkeypatch):
-    monkeypatch.setattr(jaccard, "_LEADS_PER_ORDER", 0)
+    monkeypatch.setattr(jaccard, "_CLUSTERS_PER_SET", 0)
     assert bag(jaccard.similar_components(documents(spark, rows))) == bag(components(rows))
 
 
