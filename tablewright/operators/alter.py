@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintError
 from tablewright.functions.columns import quoted_all
-from tablewright.operators.constraints import REASON, require_none, require_unique, with_reason
+from tablewright.operators.constraints import REASON, require_none, with_reason
 from tablewright.operators.writes import quarantine_of, swap_rows
 from tablewright.schema import TableSpec
 from tablewright.sources.scratch import materialize_with
@@ -19,7 +19,7 @@ def add_constraints(publication: Publication, spec: TableSpec, quarantine: bool
 
     A row that breaks one fails the publication. With ``quarantine`` such rows are moved there
     instead, with the reason, and their number is returned. An absent table is created. Constraints
-    that the table has already stay; it can have one key.
+    that the table has already stay; it can have one key. A column referred to becomes its table's.
     """
     publication.declare(spec)
     current = publication.spec(spec.name)
@@ -31,8 +31,8 @@ def add_constraints(publication: Publication, spec: TableSpec, quarantine: bool
     if wanted == current:
         return moved
     for parent in (reference.parent for reference in spec.references):
-        if publication.spec(parent.name).key != parent.key:
-            require_unique(publication.read(parent.name), parent.key, parent.name)
+        if parent.name != spec.name and publication.spec(parent.name).key != parent.key:
+            add_constraints(publication, TableSpec.of_text(parent.name, parent.key, parent.key))
     breaking = violations(publication, wanted)
     if quarantine:
         moved = _move_to_quarantine(publication, wanted, breaking)

@@ -124,9 +124,10 @@ def row_effects(
     row, operation = F.col("row"), F.col("operation")
     carried = list(dict.fromkeys([*order, "logged_at"]))
     steps = steps.fillna({"operation": "UPSERT"}).select(
-        row[key].alias("row_key"), *carried, operation, F.when(
-            operation != "DELETE", row
-        ).alias("after")
+        row[key].alias("row_key"),
+        *carried,
+        operation,
+        F.when(operation != "DELETE", row).alias("after"),
     )
     timeline = Timeline(steps, ["row_key"], order, row_count)
     leaves_present = F.when(operation != "UPDATE", operation != "DELETE")

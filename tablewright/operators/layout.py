@@ -62,7 +62,8 @@ def rewrite(
     if stored.ranges:
         going = keys if keys is not None and column in keys.columns else part(whole, True)
         loose = publication.read_files(table, stored.loose_paths)
-        values = union_all(each.select(named(column)) for each in (going, loose, *added))
+        value = named(column).cast(whole.schema[column].dataType)
+        values = union_all(each.select(value) for each in (going, loose, *added))
         numbers = values.select(_range_of(whole, column, ranges)).distinct()
         touched = {number for (number,) in numbers.collect()}
     folders = [ranges[number][1] for number in sorted(touched)]

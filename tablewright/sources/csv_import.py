@@ -182,11 +182,6 @@ def _store_live_files(publication: Publication, records: DataFrame, live: DataFr
     """Write a folder of packed rows per table, and list the tables in the catalog."""
     folder = publication.new_folder("imports")
     targets = live.withColumn(_TABLE_DIGEST, F.sha2("target_table", 256))
-    rows = lookup(
-        records.where("record_no > 0"), targets.select("file_id", _TABLE_DIGEST), "file_id"
-    )
-    writer = rows.select(_TABLE_DIGEST, "fields").write.partitionBy(_TABLE_DIGEST)
-    publication.require(lambda: writer.parquet(folder.path))
     path = F.concat(F.lit(folder.path_of(f"{_TABLE_DIGEST}=")), _TABLE_DIGEST)
     entries = targets.select(
         F.col("target_table").alias("name"),
@@ -194,3 +189,5 @@ def _store_live_files(publication: Publication, records: DataFrame, live: DataFr
         F.when(F.col("row_count") > 0, path).alias("path"),
     )
     upsert(publication, IMPORT_CATALOG, ["name"], entries)
+    rows = lookup(records.where("record_no > 0"), targets.drop("header"), "file_id")
+    rows.select(_TABLE_DIGEST, "fields").write.partitionBy(_TABLE_DIGEST).parquet(folder.path)

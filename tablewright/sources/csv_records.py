@@ -11,6 +11,7 @@ There are two ways in. `split_records` takes an inbox: a table with one delivere
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +31,6 @@ ARRIVAL_ORDER = ("received_at", "file_id")
 # The number of the one record, without text or fields, of a file whose content could not be read.
 UNREADABLE = -1
 
-_BYTE_ORDER_MARK_BYTES = 3
 _SPLIT = ["file_id", "split"]
 
 
@@ -64,7 +64,7 @@ def split_records(
         .withColumn("record_no", F.expr(f"if(raw_record IS NULL, {UNREADABLE}, record_no)"))
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) < cores * split_bytes(files):
+    if not files.isStreaming and estimated_bytes(files) < cores * split_bytes(files):
         records = records.repartition("file_id", F.shiftright("record_no", 10))
     return _with_fields(records, own_delimiter).drop("delimiter")
 
@@ -93,7 +93,7 @@ def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFr
         F.expr("min(if(shift IS NULL, file_id, NULL))"),
         F.sum("odd_lines"),
     )
-    for skipped in Folder(spark, path).skipped_files(file_count):
+    for skipped in Folder(spark, path).skipped_files(file_count, BOM_UTF8):
         raise CsvFormatError(f"{skipped.uri} is empty." if skipped.empty else _hidden(skipped.uri))
     if blank_file:
         raise CsvFormatError(f"{blank_file} is empty.")
@@ -115,7 +115,7 @@ def read_header(records: DataFrame, path: str, delimiter: str = ",") -> DataFram
     """
     first = _lines(records.sparkSession, path).where("split = 0").first()
     line = first and first.text.removesuffix("\r")
-    if not line or line.count('"') % 2 or first.bytes + _BYTE_ORDER_MARK_BYTES >= first.file_size:
+    if not line or line.count('"') % 2 or first.bytes + len(BOM_UTF8) >= first.file_size:
         return records.where("record_no = 0").select("fields")
     fields = csv_syntax.record_fields(F.lit(line), F.lit(delimiter))
     return records.sparkSession.sql("VALUES (0)").select(fields.alias("fields"))
@@ -169,7 +169,7 @@ def _split_summaries(lines: DataFrame) -> DataFrame:
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     # With a line feed each, the lines make up the file exactly, but for a byte order mark.
     missing = F.col("file_size") - F.sum(F.expr("bytes + lines")).over(whole)
-    lacks_end = missing.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
+    lacks_end = missing.isin(-1, len(BOM_UTF8) - 1)
     is_last = F.col("split") == F.max("split").over(whole)
     header = F.expr("coalesce(first_filled, if(last_filled = unended, unended, NULL)) + shift")
     return (

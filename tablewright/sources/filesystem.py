@@ -58,12 +58,15 @@ class Folder:
         """The bytes of all files at any depth."""
         return self._files.getContentSummary(self._to_path(self.path)).getLength()
 
-    def skipped_files(self, files_shown: int) -> Iterator[SkippedFile]:
-        """The files at any depth, markers aside, beyond the number that a reader has shown."""
+    def skipped_files(self, files_shown: int, void: bytes = b"") -> Iterator[SkippedFile]:
+        """The files at any depth, markers aside, beyond the number that a reader has shown.
+
+        A file that holds only the bytes ``void`` counts as empty.
+        """
         location = self._to_path(self.path)
         count = self._files.getContentSummary(location).getFileCount()
         if count > files_shown and count > files_shown + self.has("_SUCCESS"):
-            yield from self._skipped_below(location, hidden=False)
+            yield from self._skipped_below(location, void, hidden=False)
 
     def move_to(self, target: Folder) -> None:
         """Give this folder the path of ``target``, which must not exist."""
@@ -73,8 +76,7 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._entry(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self._read(self._entry(name)).decode()
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear with its whole content at once. False if the name is taken."""
@@ -89,17 +91,24 @@ class Folder:
     def _entry(self, name: str):
         return self._to_path(self.path_of(name))
 
-    def _skipped_below(self, location, hidden: bool) -> Iterator[SkippedFile]:
+    def _skipped_below(self, location, void: bytes, hidden: bool) -> Iterator[SkippedFile]:
         for entry in self._files.listStatus(location):
             path = entry.getPath()
             if _MARKER.fullmatch(name := path.getName()):
                 continue
             if entry.isDirectory():
-                yield from self._skipped_below(path, hidden or is_hidden(name))
-            elif (empty := entry.getLen() == 0) or hidden or is_hidden(name):
+                yield from self._skipped_below(path, void, hidden or is_hidden(name))
+                continue
+            size = entry.getLen()
+            empty = size == 0 or (size == len(void) and self._read(path) == void)
+            if empty or hidden or is_hidden(name):
                 uri = self._to_path(path.toString()).toUri().toString()
                 yield SkippedFile(uri, entry.getModificationTime(), empty)
 
+    def _read(self, path) -> bytes:
+        with closing(self._files.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
 
 class NewFolder(Folder):
     """A folder under a new random name: the only kind that the library ever removes."""

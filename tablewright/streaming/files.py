@@ -70,18 +70,20 @@ def watch_folder(
     stages all that is new, in as many publications as that takes.
     """
 
+    def stage_some() -> int:
+        with scratch_scope(), warehouse.publish() as publication:
+            unseen = list_inbox(warehouse.spark, folder)
+            if publication.has(LEDGER):
+                unseen = absent_from(unseen, publication.read(LEDGER), ["file_id"])
+            new, count = materialize_with(unseen.limit(files_per_publication), F.count("*"))
+            if count:
+                stage_files(publication, materialize(read_listed(new, delimiter)), feeds)
+                compact_small_appends(publication)
+        return count
+
     def catch_up(_tick: DataFrame, _number: int) -> None:
-        with scratch_scope():
-            listing, count = list_inbox(warehouse.spark, folder), files_per_publication
-            while count == files_per_publication:
-                with warehouse.publish() as publication:
-                    unseen = listing
-                    if publication.has(LEDGER):
-                        unseen = absent_from(listing, publication.read(LEDGER), ["file_id"])
-                    new, count = materialize_with(unseen.limit(files_per_publication), F.count("*"))
-                    if count:
-                        stage_files(publication, materialize(read_listed(new, delimiter)), feeds)
-                        compact_small_appends(publication)
+        while stage_some() == files_per_publication:
+            pass
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     checkpoint = new_shared_folder(warehouse.spark, "ticks")

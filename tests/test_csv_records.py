@@ -110,7 +110,10 @@ def test_an_inbox_is_scanned_once_and_plain_files_are_not_shuffled(
 
 @pytest.mark.parametrize(
     ("name", "content", "complaint"),
-    [("_b.csv", "a\n2\n", "would skip"), ("e.csv", "", "is empty"), ("e.csv", "\n", "is empty")],
+    [
+        ("_b.csv", "a\n2\n", "would skip"),
+        *(("e.csv", content, "is empty") for content in ("", "\n", "\N{BYTE ORDER MARK}")),
+    ],
 )
 def test_a_folder_load_refuses_a_file_that_it_would_lose(spark, tmp_path, name, content, complaint):
     text_file(tmp_path, "a.csv", "a\n1\n")
