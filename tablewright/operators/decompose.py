@@ -109,7 +109,7 @@ def _store(
         parents[f"{name}_id"] = _store(publication, prefix, parent, parent_rows, structure, own)
         return rows
 
-    violations = _key_violations(rows, part.natural_key, table)
+    violations = _key_violations(rows, part.natural_key, table, structure)
     closures = {by: _closure(by, structure.dependencies) for by in structure.dependencies}
     for determinant, closure in sorted(closures.items(), key=lambda entry: -len(entry[1])):
         moved = [column for column in table if column in closure]
@@ -122,7 +122,11 @@ def _store(
     return replace(part, parents=tuple(parents.values()), key_violations=violations)
 
 
-def _key_violations(rows: DataFrame, key: Columns, table: Mapping[str, ColumnSet]) -> int:
+def _key_violations(
+    rows: DataFrame, key: Columns, table: Mapping[str, ColumnSet], structure: Structure
+) -> int:
+    if key and structure.decides(key, frozenset().union(*table.values())):
+        return 0
     columns = quoted_all(name for name, meant in table.items() if meant <= set(key))
     groups = rows.groupBy(*columns).agg((F.count("*") - 1).alias("_surplus"))
     return groups.agg(F.sum("_surplus")).first()[0] or 0

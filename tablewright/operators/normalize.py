@@ -28,7 +28,7 @@ from tablewright.operators.writes import (
     swap_rows_where,
 )
 from tablewright.schema import Field, ForeignKey, TableSpec
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, materialize_with
 from tablewright.sources.warehouse import Publication, Snapshot
 
 
@@ -197,8 +197,9 @@ def split_off(
     the two gives back every row, also where the columns only nearly depend on each other.
     """
     values = struct_of(columns).alias("_values")
-    combinations = materialize(rows.select(*quoted_all(columns)).distinct())
-    numbered = Timeline(combinations, (), columns).number(combinations, id_column)
+    distinct = rows.select(*quoted_all(columns)).distinct()
+    combinations, count = materialize_with(distinct, F.count("*"))
+    numbered = Timeline(combinations, (), columns, count).number(combinations, id_column)
     parent = materialize(numbered.select(*quoted_all([id_column, *columns])))
     others = quoted_all(name for name in rows.columns if name not in columns)
     ids = parent.select(quoted(id_column), values)

@@ -59,6 +59,10 @@ class Structure:
         keys = smallest_outside(self.agreements, frozenset(self.columns))
         return next(iter([*_smallest_first(keys, self.columns), *self.near_keys]), ())
 
+    def decides(self, determinant: Columns, columns: ColumnSet) -> bool:
+        """Whether all rows that agree on the ``determinant`` also agree on these ``columns``."""
+        return all(columns <= each for each in self.agreements if each.issuperset(determinant))
+
     def violation(self, table: Mapping[str, ColumnSet]) -> tuple[Columns, list[str]] | None:
         """A determinant that keeps a table from third normal form, and the columns to split off.
 
