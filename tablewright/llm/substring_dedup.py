@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.arrays import changes, covered, from_lists, owners_of, ranges
-from tablewright.llm.frames import annotate, kept_columns, map_slices, store, store_outcome
+from tablewright.llm.frames import (
+    annotate,
+    kept_columns,
+    map_slices,
+    rows_with_keys,
+    store,
+    store_outcome,
+)
 from tablewright.llm.words import Phrases, Words
 from tablewright.operators.skew import lookup
 
@@ -86,8 +93,8 @@ def _visits(texts: DataFrame, window: int) -> DataFrame:
     earliest = branching.groupBy("segment").agg(F.min("doc_id").alias("doc_id"))
     unsettled = branching.join(earliest, ["segment", "doc_id"], "left_semi")
     own_runs = F.collect_set(F.struct("start", "edges")).alias("runs")
-    requests = unsettled.groupBy(*_DOCUMENT).agg(own_runs)
-    asked = texts.join(requests, _DOCUMENT).select("text", *_DOCUMENT, "runs")
+    requests = store(unsettled.groupBy(*_DOCUMENT).agg(own_runs))
+    asked = rows_with_keys(texts, requests, _DOCUMENT).select("text", *_DOCUMENT, "runs")
     single = map_slices(asked, partial(_single_edges, window), _VISIT_SCHEMA)
     return runs.select(*_VISIT, F.lit(True).alias("whole")).union(single.select("*", F.lit(False)))
 
@@ -132,8 +139,8 @@ def _compacted(segments: DataFrame) -> DataFrame:
 
 def _with_source_digests(unitigs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     span = F.struct("segment", "start", (F.col("edges") + window - 1).alias("words"))
-    requests = unitigs.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans"))
-    sources = texts.join(requests, _DOCUMENT).dropDuplicates(_DOCUMENT)
+    requests = store(unitigs.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans")))
+    sources = rows_with_keys(texts, requests, _DOCUMENT).dropDuplicates(_DOCUMENT)
     schema = "segment long, source_id long, words int, digest string"
     return map_slices(sources.select("text", "doc_id", "spans"), _source_digests, schema)
 
