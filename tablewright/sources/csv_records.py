@@ -189,22 +189,27 @@ def _split_summaries(lines: DataFrame) -> DataFrame:
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """One row per record. Each line goes to the split in which its record begins."""
+    """One row per record. Each line goes to the split in which its record begins.
+
+    There the running count of odd lines numbers the records that span lines; only those are
+    grouped.
+    """
     continues = F.expr("begins_inside AND (first_odd IS NULL OR position <= first_odd)")
     home = F.when(continues, F.col("open_split")).otherwise(F.col("split"))
-    in_order = Window.partitionBy("file_id", "home").orderBy("line_no")
-    begins = (F.count_if("is_odd").over(in_order) % 2 == 1) == F.col("is_odd")
-    line = F.struct("line_no", "text", "is_ended")
-    return (
-        lines.withColumns({"home": home, "line_no": F.col("record_no")})
-        .withColumn("begins", begins)
-        .withColumn("record_no", F.max(F.expr("if(begins, line_no, NULL)")).over(in_order))
-        .groupBy("file_id", "home", "record_no")
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    in_order = Window.partitionBy("file_id", "home").orderBy("record_no")
+    odd_so_far = F.count_if("is_odd").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    counted = lines.withColumn("home", home).withColumn("odd_so_far", odd_so_far)
+    is_part = F.expr("is_odd OR odd_so_far % 2 = 1")
+    spanning = (
+        counted.where(is_part)
+        .groupBy("file_id", "home", F.expr("(odd_so_far + 1) div 2"))
+        .agg(F.expr("sort_array(collect_list(struct(record_no, text, is_ended))) AS lines"))
         .selectExpr(
             "file_id",
-            "record_no",
-            r"array_join(lines.text, '\n') AS text",
-            "element_at(lines, -1).is_ended AS is_ended",
+            "lines[0].record_no",
+            r"array_join(lines.text, '\n')",
+            "element_at(lines, -1).is_ended",
         )
     )
+    single = counted.where(~is_part).select("file_id", "record_no", "text", "is_ended")
+    return single.union(spanning)

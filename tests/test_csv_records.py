@@ -108,6 +108,13 @@ def test_an_inbox_is_scanned_once_and_plain_files_are_not_shuffled(
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_lines_are_shuffled_once_when_records_span_them(spark, tmp_path, capsys):
+    records = read_records(spark, text_file(tmp_path, "in.csv", 'a\n"1\n2"\n'))
+    assert len(records.collect()) == 2
+    records.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("name", "content", "complaint"),
     [
