@@ -81,8 +81,8 @@ def bundle(rows: DataFrame, keep: Sequence[str] | None, added: Iterable[str]) ->
     return F.struct(*quoted_all(kept_columns(rows, keep, added))).alias("row")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The inner join of wide ``rows`` and stored ``keys``, shuffling few rows that find no key.
+def screened(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may match one of the stored ``keys``, and those that surely do not.
 
     The keys are hashed into a bitmap of fixed size, which screens the rows where they are read.
     """
@@ -90,8 +90,14 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)).alias("bitmap_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
     bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits")))
-    screened = rows.select("*", word).join(bitmap, "bitmap_word")
-    plausible = screened.where(F.col("bitmap_bits").bitwiseAND(bit) != 0).drop(*bitmap.columns)
+    marked = rows.select("*", word).join(bitmap, "bitmap_word", "left")
+    is_set = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of wide ``rows`` and stored ``keys``, shuffling few rows that find no key."""
+    plausible, _ = screened(rows, keys, on)
     return plausible.join(keys, list(on))
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm.frames import annotate, bundle
+from tablewright.functions.columns import union_all
+from tablewright.llm.frames import annotate, bundle, screened
 from tablewright.operators.layout import compact_small_appends
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
@@ -97,7 +98,10 @@ class SecretLedger:
         self.update(versions)
         addressed = versions.select(bundle(versions, keep, ["findings"]), *_address(versions))
         findings = materialize(self._findings_by_blob())
-        found = lookup(addressed, findings, "blob", "left", spread_by=["path"])
+        suspect, clean = addressed, addressed.limit(0)
+        if keep is None or "text" in keep:
+            suspect, clean = screened(addressed, findings, ["blob"])
+        found = union_all([lookup(suspect, findings, "blob", "left", spread_by=["path"]), clean])
         return found.select("row.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def update(self, versions: DataFrame) -> int:
