@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import from_lists, owners_of, ranges
 
+_QUERIES_AT_ONCE = 64
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -33,8 +34,8 @@ def top_k(
     corpus: DataFrame,
     k: int = 5,
     exclude_self: bool = True,
-    corpus_block: int = 4096,
-    query_block: int = 512,
+    corpus_block: int = 2**15,
+    query_block: int = 2**15,
 ) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, or all if there are fewer.
 
@@ -47,7 +48,8 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, query_blocks = _in_blocks(queries, "query_block", query_block)
-    corpus, corpus_blocks = _in_blocks(corpus, "corpus_block", corpus_block)
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    corpus, corpus_blocks = _in_blocks(corpus, "corpus_block", corpus_block, least=cores)
 
     def sent_to_all(rows: DataFrame, name: str, count: int):
         copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
@@ -65,39 +67,49 @@ def top_k(
     return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def threshold_search(
-    queries: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per query: the rows of its ``k`` best ``vectors``, their scores, and the depth it read to.
-
-    Ties go to the earlier row. The queries go down the lists together, in steps that double, and
-    share what those steps bring up, so that scoring is one matrix product a step.
-    """
-    count, k = len(vectors), min(k, len(vectors))
-    lists = np.argsort(vectors, axis=0)
-    values = np.take_along_axis(vectors, lists, axis=0)
-    rows = np.tile(np.arange(k), (len(queries), 1))
-    scores = queries @ vectors[:k].T
-    unseen = np.arange(count) >= k
-    depths = np.zeros(len(queries), np.int64)
-    active, depth = np.flatnonzero((queries != 0).any(axis=1)), 0
-    while len(active) and unseen.any():
-        asking = queries[active]
-        step = slice(depth, min(count, max(k, 2 * depth)))
-        depth = depths[active] = step.stop
-        from_top = lists[::-1][step, (asking > 0).any(axis=0)]
-        from_bottom = lists[step, (asking < 0).any(axis=0)]
-        met = np.union1d(from_top, from_bottom)
-        new = met[unseen[met]]
-        unseen[new] = False
-        rows[active], scores[active] = _best(
-            np.hstack([rows[active], np.broadcast_to(new, (len(active), len(new)))]),
-            np.hstack([scores[active], asking @ vectors[new].T]),
-            k,
-        )
-        bounds = np.maximum(asking, 0) @ values[-depth] + np.minimum(asking, 0) @ values[depth - 1]
-        active = active[scores[active, -1] <= bounds]
-    return *_best(rows, scores, k), depths
+class SortedLists:
+    """A block of ``vectors``, with the order of its rows in every dimension."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self._vectors = vectors
+        self._rows = np.argsort(vectors, axis=0)
+        self._values = np.take_along_axis(vectors, self._rows, axis=0)
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per query: the rows of its ``k`` best vectors, their scores, and the depth it read to.
+
+        Ties go to the earlier row. The queries go down the lists together, in steps that double,
+        and share what those steps bring up, so that scoring is one matrix product a step.
+        """
+        count, k = len(self._vectors), min(k, len(self._vectors))
+        rows, scores = np.tile(np.arange(k), (len(queries), 1)), queries @ self._vectors[:k].T
+        seen, depths = np.arange(count) < k, np.zeros(len(queries), np.int64)
+        active, depth = np.flatnonzero((queries != 0).any(axis=1)), 0
+        while len(active) and not seen.all():
+            asking = queries[active]
+            step = slice(depth, min(count, max(k, 2 * depth)))
+            depth = depths[active] = step.stop
+            new = np.flatnonzero(self._met(asking, step) & ~seen)
+            seen[new] = True
+            rows[active], scores[active] = _best(
+                np.hstack([rows[active], np.broadcast_to(new, (len(active), len(new)))]),
+                np.hstack([scores[active], asking @ self._vectors[new].T]),
+                k,
+            )
+            active = active[scores[active, -1] <= self._bounds(asking, depth)]
+        return *_best(rows, scores, k), depths
+
+    def _met(self, queries: np.ndarray, step: slice) -> np.ndarray:
+        """Which rows stand at these depths of the lists that the queries read."""
+        met = np.zeros(len(self._vectors), bool)
+        met[self._rows[::-1][step, (queries > 0).any(axis=0)]] = True
+        met[self._rows[step, (queries < 0).any(axis=0)]] = True
+        return met
+
+    def _bounds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """The most that a vector can score if no list has shown it down to ``depth``."""
+        highest, lowest = self._values[-depth], self._values[depth - 1]
+        return np.maximum(queries, 0) @ highest + np.minimum(queries, 0) @ lowest
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,10 +121,10 @@ def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return rows[chosen], scores[chosen]
 
 
-def _in_blocks(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+def _in_blocks(rows: DataFrame, name: str, size: int, least: int = 1) -> tuple[DataFrame, int]:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
-    count = max(1, math.ceil(rows.count() / size))
+    count = max(least, math.ceil(rows.count() / size))
     return usable.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(count))), count
 
 
@@ -138,8 +150,10 @@ def _search_block(asked: pa.Table, block: pa.Table, k: int, exclude_self: bool)
     # Doubles multiply fastest, and are exact as long as no sum can reach 2**53.
     reach = math.prod(np.abs(side.astype(float)).max(initial=1) for side in (queries, vectors))
     exact = float if reach * width < 2**52 else object
-    queries, vectors = queries[:, :width].astype(exact), vectors[:, :width].astype(exact)
-    rows, scores, _ = threshold_search(queries, vectors, k + exclude_self)
+    lists = SortedLists(vectors[:, :width].astype(exact))
+    parts = np.array_split(queries[:, :width], math.ceil(len(queries) / _QUERIES_AT_ONCE))
+    results = [lists.search(part.astype(exact), k + exclude_self) for part in parts]
+    rows, scores, _ = map(np.concatenate, zip(*results))
     askers, found = np.repeat(query_ids, rows.shape[1]), ids[rows.ravel()]
     scores = np.clip(scores.ravel(), _LONG.min, _LONG.max).astype(np.int64)
     hits = pa.table([askers, found, scores], schema=_HITS)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import jobs, jobs_sql
-from tablewright.llm.top_k import quantized, threshold_search, top_k
+from tablewright.llm.top_k import SortedLists, quantized, top_k
 from tests.llm.corpora import run_sql, with_clashing_columns
 from tests.support import assert_same_table, bag, frame
 
@@ -48,7 +48,7 @@ def test_the_search_stops_early_and_is_still_exact(spread):
         numbers.integers(-spread, spread, (n, 2)).astype(float) for n in (5_000, 40)
     )
     for query in queries:
-        (rows,), _, (depth,) = threshold_search(query[None], vectors, 5)
+        (rows,), _, (depth,) = SortedLists(vectors).search(query[None], 5)
         assert rows.tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
         assert depth < len(vectors) / 3
 
