@@ -2,6 +2,7 @@
 
 Each language gets a Zstandard raw-content dictionary: a sample of its own text. A text compresses
 best with the dictionary of its language, and the margin over the runner-up says how sure that is.
+The fastest setting decides most texts; close calls are compressed again with a deeper search.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,26 @@ _CHUNK_BYTES = 2048
 _SLICE_SIZE = 2**23
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOISE = (string.digits + string.punctuation).encode()
+_CLEAR_MARGIN = 0.1
+
+
+class _Effort(NamedTuple):
+    """How Zstandard searches for matches, and what is put around each chunk."""
+
+    search: Mapping[str, int]
+    before: bytes = b""
+    after: bytes = b""
+
+
+# The fastest mode stores unmatched bytes as they are, so the size reflects the matches alone.
+_QUICK = _Effort(dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=16))
+# A block that shrinks too little is stored raw, alike in every language. The zeros always shrink,
+# so the savings on a text of a few words show too. The blanks let its outer words match whole.
+_THOROUGH = _Effort(
+    dict(strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=17, chain_log=17),
+    before=b" ",
+    after=b" " + bytes(64),
+)
 
 
 def learn_dictionaries(
@@ -99,30 +121,41 @@ def _lowest_pieces(count: int, part: pa.RecordBatch) -> list:
     return [[row[column] for row in rows] for column in range(3)]
 
 
-def _compressed_sizes(content: bytes, chunks: list[bytes]) -> np.ndarray:
+def _compressed_sizes(content: bytes, chunks: list[bytes], effort: _Effort) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    # The fastest mode stores unmatched bytes as they are, so the size reflects the matches alone.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST,
-        target_length=1,
-        min_match=5,
-        hash_log=16,
         window_log=(len(content) + _CHUNK_BYTES).bit_length(),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
+        **effort.search,
     )
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return np.fromiter(map(len, map(compressor.compress, chunks)), np.int64, len(chunks))
+    frames = (compressor.compress(effort.before + chunk + effort.after) for chunk in chunks)
+    overhead = len(compressor.compress(effort.before + effort.after)) if effort.after else 0
+    return np.maximum(np.fromiter(map(len, frames), np.int64, len(chunks)) - overhead, 0)
 
 
-def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array) -> list:
-    cut = [_cut(text, _CHUNK_BYTES) if dictionaries else [] for text in _letters(texts)]
+def _contest(
+    contents: list[bytes], texts: list[bytes], effort: _Effort
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: the number of the dictionary that compresses it best, and by what margin."""
+    cut = [_cut(text, _CHUNK_BYTES) for text in texts]
     chunks, bounds = [chunk for own in cut for chunk in own], bounds_of(list(map(len, cut)))
-    rivals = [*dictionaries.values(), b"", b""][: max(2, len(dictionaries))]
-    sizes = np.stack([sums(_compressed_sizes(content, chunks), bounds) for content in rivals])
-    names = np.array([*dictionaries] or [UNDETERMINED])
-    eligible, judged = sizes[: len(names)], np.diff(bounds) > 0
-    runner_up = np.partition(sizes, 1, axis=0)[1]
-    margins = (runner_up - eligible.min(axis=0)) / np.maximum(runner_up, 1)
-    guesses = np.where(judged, names[eligible.argmin(axis=0)], UNDETERMINED)
+    rivals = contents if len(contents) > 1 else [*contents, b""]
+    sizes = np.stack([sums(_compressed_sizes(rival, chunks, effort), bounds) for rival in rivals])
+    eligible, runner_up = sizes[: len(contents)], np.partition(sizes, 1, axis=0)[1]
+    return eligible.argmin(axis=0), (runner_up - eligible.min(axis=0)) / np.maximum(runner_up, 1)
+
+
+def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array) -> list:
+    if not dictionaries:
+        return [[value] * len(texts) for value in (UNDETERMINED, 0.0, True)]
+    contents, letters = list(dictionaries.values()), _letters(texts)
+    judged = np.array(list(map(bool, letters)), bool)
+    winners, margins = _contest(contents, letters, _QUICK)
+    close = np.flatnonzero(judged & (margins < _CLEAR_MARGIN))
+    if len(close):
+        doubtful = [letters[row] for row in close]
+        winners[close], margins[close] = _contest(contents, doubtful, _THOROUGH)
+    guesses = np.where(judged, np.array(list(dictionaries))[winners], UNDETERMINED)
     return [guesses.tolist(), margins, ~judged | (margins < min_margin)]

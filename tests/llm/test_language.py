@@ -45,6 +45,16 @@ def test_clear_texts_are_accepted_and_ties_and_letterless_ones_rejected(spark, e
     assert len(found) == len(rows + ODD_ROWS) and all(0 <= row.score <= 1 for row in found)
 
 
+def test_texts_of_two_words_are_identified_and_an_unknown_language_is_not(spark, examples):
+    dictionaries = learn_dictionaries(frame(spark, LABELLED, examples))
+    short = [(speak(lang, 2, seed), lang) for lang in WORDS for seed in range(10, 60)]
+    foreign = [(" ".join(prose(random.Random(seed), 40, "jqvwxyz")), None) for seed in range(20)]
+    found = identify_languages(frame(spark, LABELLED, short + foreign), dictionaries).collect()
+    accepted = [row for row in found if not row.rejected]
+    assert all(row.lang_pred == row.lang for row in accepted)
+    assert len(accepted) >= 0.95 * len(short)
+
+
 def test_one_language_no_language_and_no_documents(spark):
     docs = documents(spark, [(1, speak("xx", 30)), (2, speak("yy", 30))])
     alone = identify_languages(docs, {"xx": speak("xx", 500).encode()})
@@ -59,5 +69,5 @@ def test_one_language_no_language_and_no_documents(spark):
 def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir):
     predicted = jobs.language_predictions(spark, medium_dir).where("held_out")
     rows = predicted.join(jobs.read_table(spark, medium_dir), "doc_id").collect()
-    assert sum(row.lang_pred == row.lang for row in rows) >= 0.97 * len(rows) > 0
-    assert sum(row.rejected for row in rows) <= 0.03 * len(rows)
+    assert sum(row.lang_pred == row.lang for row in rows) >= 0.99 * len(rows) > 0
+    assert sum(row.rejected for row in rows) <= 0.01 * len(rows)
