@@ -20,8 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import store, store_outcome
-from tablewright.llm.shingle_sets import document_sets, linkable_sets
+from tablewright.llm.frames import bundle, screened, store, store_outcome
+from tablewright.llm.shingle_sets import DOCUMENT, document_sets, linkable_sets
 from tablewright.operators.components import connected_components
 from tablewright.operators.skew import lookup
 
@@ -53,13 +53,27 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     set and links with nothing. Neither does a row without an id, whose component is null. Repeated
     rows are each returned, and other columns are ignored.
     """
-    texts, documents = _documents(docs, width, percent)
-    components = store_outcome(partial(_components, texts, documents, width, percent))
-    classed = lookup(documents, components, "set_id", "left")
-    labelled = _with_smallest_id(classed, F.coalesce("component", "set_id"), "component_id")
+    labelled = _labelled(docs, width, percent)
     return labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows that have the smallest id of their `similar_components`, with all their columns.
+
+    Rows without an id or without words are in no group, and stay. Rows alike in id and text stay
+    once, and rows that share only the id are judged one by one. No rows give no rows.
+    """
+    verdicts = _labelled(docs, width, percent).groupBy(*DOCUMENT).agg(
+        F.expr("any(doc_id != component_id) AS copy"), F.expr("count(*) > 1 AS repeated")
+    )
+    surplus = store(verdicts.where("copy OR repeated"))
+    doubtful, clear = screened(docs.select(*_identity(), bundle(docs, None, [])), surplus, DOCUMENT)
+    alike = Window.partitionBy(*DOCUMENT).orderBy(F.xxhash64(F.to_json("row")))
+    once = doubtful.withColumn("place", F.row_number().over(alike)).where("place = 1")
+    originals = once.join(surplus.where("copy"), DOCUMENT, "left_anti")
+    return clear.select("row.*").union(originals.select("row.*"))
+
+
 def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> SimilarPairs:
     """Every link between different sets, under the rules of `similar_components`.
 
@@ -84,13 +98,25 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> Similar
     return SimilarPairs(members.select("doc_id", "class_id"), pairs.distinct())
 
 
+def _identity() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant")
+
+
 def _documents(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word or more, and percent must be from 1 to 100.")
-    texts = docs.select("text", F.col("doc_id").cast("long"), F.hash("text").alias("variant"))
+    texts = docs.select("text", *_identity())
     return texts, store(document_sets(texts, width))
 
 
+def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id`` and ``variant``, the ``size`` of its set and its ``component_id``."""
+    texts, documents = _documents(docs, width, percent)
+    components = store_outcome(partial(_components, texts, documents, width, percent))
+    classed = lookup(documents, components, "set_id", "left")
+    return _with_smallest_id(classed, F.coalesce("component", "set_id"), "component_id")
+
+
 def _with_smallest_id(documents: DataFrame, group: Column, name: str) -> DataFrame:
     """Add the smallest id of each row's ``group``. Rows that link with nothing keep their own."""
     linkable = F.expr("size > 0 AND doc_id IS NOT NULL")

@@ -21,7 +21,7 @@ from tablewright.llm.frames import annotate, map_slices, rows_with_keys, store
 from tablewright.llm.words import Phrases, Words
 
 # Rows that share an id are told apart by a hash of their text.
-_DOCUMENT = ["doc_id", "variant"]
+DOCUMENT = ["doc_id", "variant"]
 _TOKENS_PER_BUCKET = 2**21
 _SLICE_SIZE = 2**22
 _SEVERAL_OWNERS = 0
@@ -50,7 +50,7 @@ def document_sets(texts: DataFrame, width: int) -> DataFrame:
         tokens, bounds = shingle_tokens(column, width)
         return [sums(tokens, bounds), np.diff(bounds)]
 
-    return annotate(texts, compute, "set_id long, size long", _DOCUMENT)
+    return annotate(texts, compute, "set_id long, size long", DOCUMENT)
 
 
 def linkable_sets(texts: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -67,7 +67,7 @@ def linkable_sets(texts: DataFrame, documents: DataFrame, width: int, percent: i
     def compute(column: pa.Array) -> list:
         return [as_lists(*shingle_tokens(column, width))]
 
-    wanted = rows_with_keys(texts, chosen, _DOCUMENT).dropDuplicates(_DOCUMENT)
+    wanted = rows_with_keys(texts, chosen, DOCUMENT).dropDuplicates(DOCUMENT)
     return annotate(wanted, compute, "tokens array<long>", ["set_id", "size", "private"])
 
 

@@ -64,6 +64,14 @@ def test_pairs_are_all_links_between_different_sets(spark, rows, as_if_large, mo
     assert bag(found.pairs) == bag(links([rows[doc_id] for doc_id in classes.values()]))
 
 
+def test_a_copy_does_not_take_along_another_text_of_its_id(spark):
+    originals = [(1, "a b c"), (2, "d e f"), (4, None), (None, "a b c")]
+    copies = [(2, "A b c"), (3, "d e f"), (1, "a b c"), (4, None), (None, "a b c")]
+    docs = with_clashing_columns(documents(spark, originals + copies), "copy", "place")
+    kept = jaccard.without_copies(docs)
+    assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(originals)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard.similar_components(documents(spark, [])).isEmpty()
 
