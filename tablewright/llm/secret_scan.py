@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import union_all
-from tablewright.llm.frames import annotate, bundle, screened
+from tablewright.llm.frames import annotate, bundle, rows_with_keys, screened
 from tablewright.operators.layout import compact_small_appends
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
@@ -106,26 +106,39 @@ class SecretLedger:
 
     def update(self, versions: DataFrame) -> int:
         """Scan and record the pairs of blob and rule version that are new. Returns their number."""
-        # One path carries each blob to its scan, so the copies of a blob never meet in one task.
         addressed = versions.select(*_address(versions), "text")
         with scratch_scope(), self._warehouse.publish() as publication:
             publication.declare(TableSpec.like(self._name, StructType.fromDDL(_LEDGER_SCHEMA)))
-            pending = materialize(self._pending(addressed, publication.read(self._name)))
-            (pairs,) = pending.agg(F.sum(F.size("rules"))).first()
+            blobs = materialize(self._missing_rules(addressed, publication.read(self._name)))
+            (pairs,) = blobs.agg(F.sum(F.size("rules"))).first()
             if pairs:
-                blobs = addressed.join(pending, ["blob", "path"]).dropDuplicates(["blob", "path"])
-                find = partial(_find, self._rules)
-                scans = annotate(blobs, find, _FOUND, ["blob", "rules"], ["text", "rules"])
+                texts, find = self._texts_to_scan(addressed, blobs), partial(_find, self._rules)
+                scans = annotate(texts, find, _FOUND, ["blob", "rules"], ["text", "rules"])
                 publication.append(self._name, scans)
                 compact_small_appends(publication)
         return pairs or 0
 
-    def _pending(self, addressed: DataFrame, ledger: DataFrame) -> DataFrame:
+    def _missing_rules(self, addressed: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Each ``blob``, one ``path`` of its ``copies``, and the ``rules`` yet to see it."""
         seen = ledger.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        blobs = addressed.groupBy("blob").agg(F.min("path").alias("path"))
+        blobs = addressed.groupBy("blob").agg(
+            F.min("path").alias("path"), F.count("*").alias("copies")
+        )
         missing = F.array_except(self._versions(), F.coalesce("seen", F.array()))
-        pending = blobs.join(seen, "blob", "left").select("blob", "path", missing.alias("rules"))
-        return pending.where(F.size("rules") > 0)
+        return blobs.join(seen, "blob", "left").select(*blobs.columns, missing.alias("rules"))
+
+    def _texts_to_scan(self, addressed: DataFrame, blobs: DataFrame) -> DataFrame:
+        """One row for each blob that misses some ``rules``.
+
+        A blob that is new and has no copy is scanned where it is read. Any other is fetched from
+        one of its paths, so the copies of a blob never meet in one task.
+        """
+        exceptions = blobs.where((F.col("copies") > 1) | (F.size("rules") < len(self._rules)))
+        doubtful, new = screened(addressed, exceptions, ["blob"])
+        pending, _ = screened(blobs.where(F.size("rules") > 0), exceptions, ["blob"])
+        fetched = rows_with_keys(doubtful, materialize(pending.drop("copies")), ["blob", "path"])
+        once = fetched.dropDuplicates(["blob", "path"])
+        return new.withColumn("rules", self._versions()).unionByName(once)
 
     def _findings_by_blob(self) -> DataFrame:
         found = self._warehouse.read(self._name).select("blob", F.inline("found"))

@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+import pytest
+
 from tablewright import Warehouse
-from tablewright.llm import jobs
+from tablewright.llm import frames, jobs
 from tablewright.llm.secret_scan import BASE_RULES, Rule, SecretLedger, redact
 from tests.llm.corpora import ODD_ROWS, documents, run_sql, with_clashing_columns
 from tests.support import bag, frame
@@ -62,6 +64,19 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, warehouse):
     assert bag(flagged) == bag((*place, [("hex", 0, 10)]) for place in places)
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 2**20])
+def test_each_blob_is_scanned_once_even_with_a_crowded_bitmap(
+    spark, warehouse, monkeypatch, bitmap_words
+):
+    monkeypatch.setattr(frames, "_BITMAP_WORDS", bitmap_words)
+    texts = [f"{HEX} {number}" for number in range(100)]
+    ledger = SecretLedger(warehouse, BASE_RULES)
+    ledger.update(documents(spark, enumerate(texts[:20])))
+    ledger.update(documents(spark, enumerate(texts + texts[10:40])))
+    scans = warehouse.read("blob_scans").selectExpr("blob", "size(rules)", "size(found)")
+    assert bag(scans) == bag((hashlib.sha256(text.encode()).digest(), 3, 1) for text in texts)
+
+
 def test_redaction_replaces_overlapping_findings_once(spark, warehouse):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     given = [
