@@ -27,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, union_all
 from tablewright.llm.arrays import changes, covered, from_lists, owners_of, ranges
 from tablewright.llm.frames import (
     annotate,
     kept_columns,
     map_slices,
     rows_with_keys,
+    screened,
     store,
     store_outcome,
 )
@@ -73,7 +74,8 @@ def remove_repeated_spans(
     ).toDF("text", *_DOCUMENT, *neutral)
     claims = store_outcome(partial(_claims, texts.select("text", *_DOCUMENT).dropna(), window))
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
-    claimed = texts.join(claims, _DOCUMENT, "left")
+    doubtful, untouched = screened(texts, claims, _DOCUMENT)
+    claimed = union_all([doubtful.join(claims, _DOCUMENT, "left"), untouched])
     return annotate(claimed, _cut, schema, neutral, ["text", "spans"]).toDF(*kept, *_RESULT)
 
 
