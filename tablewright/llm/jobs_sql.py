@@ -4,18 +4,20 @@ REPEATED_SPAN_REMOVAL_SQL = r"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)])
-               AS passage
-    FROM split
+    SELECT doc_id, place AS start, md5(string_agg(word, ' ') OVER ahead) AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 50
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place FROM repeats
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    FROM placed
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
