@@ -1,14 +1,15 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-rules out any join to an aggregate. `lookup` finds the hot keys in a bounded sample and salts them.
+rules out any join to an aggregate. `lookup` counts the keys of a sample and salts the hot ones.
 The sample only decides where rows are processed, never what the result is.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import Any
 
@@ -35,21 +36,14 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(quoted_all(key)) or 0})")
 
 
-def cut_points(
-    positions: DataFrame, row_count: int, row_weight: int = 1
-) -> list[dict[str, Any]]:
+def cut_points(positions: DataFrame, row_count: int) -> list[dict[str, Any]]:
     """Sampled rows that cut ``positions``, sorted by all columns, into slices of equal size.
 
     The sample has about 400,000 rows at most, whatever the size of the table. Input too small to
-    be worth cutting gives no points; a row counts as ``row_weight`` ordinary ones.
+    be worth cutting gives no points.
     """
-    settings = positions.sparkSession.conf
-    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(
-        row_count // max(least // row_weight, 1),
-        _SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)),
-        _MAX_SLICES,
-    )
+    least_rows, most_slices = _slice_limits(positions)
+    slices = min(row_count // least_rows, most_slices)
     return quantile_points(positions, row_count, slices) if slices >= 3 else []
 
 
@@ -67,6 +61,24 @@ def hot_hashes(points: Sequence[dict[str, Any]]) -> dict[int, int]:
     return {value: count + 1 for value, count in cuts.items() if count > 1}
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> dict[int, int]:
+    """The hashes of the keys that overfill a slice, with the number of slices that each needs.
+
+    ``rows`` is read once. The sampling rate follows from the smallest slice, so the size of the
+    table need not be known first, and at most one key per slice is collected. A row counts as
+    ``row_weight`` ordinary ones.
+    """
+    least_rows, most_slices = _slice_limits(rows, row_weight)
+    least_drawn = min(least_rows, _SAMPLES_PER_SLICE)
+    sample = rows.select(key_hash(key).alias(KEY_HASH)).sample(least_drawn / least_rows, seed=0)
+    counts = sample.rollup(KEY_HASH).count().where(F.col("count") > least_drawn)
+    largest = counts.orderBy(F.desc("count")).limit(most_slices + 1)
+    drawn = dict(largest.selectExpr("collect_list(struct(*))").first()[0])
+    per_slice = max(least_drawn, drawn.pop(None, 0) / most_slices)
+    needed = {value: math.ceil(count / per_slice) for value, count in drawn.items()}
+    return {value: slices for value, slices in needed.items() if slices > 1}
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -88,11 +100,10 @@ def lookup(
     key = [on] if isinstance(on, str) else list(on)
     hot = {}
     if not fits_broadcast(dimension):
-        hashes = (facts if keys_like is None else keys_like).select(key_hash(key).alias(KEY_HASH))
-        hot = hot_hashes(cut_points(hashes, hashes.count(), row_weight))
+        hot = hot_keys(facts if keys_like is None else keys_like, key, row_weight)
     if not hot:
         return facts.join(dimension, key, how)
-    salts = F.when(key_hash(key).isin(*hot), max(hot.values())).otherwise(1)
+    salts = _salt_count(key, hot)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, _SALT], how).drop(_SALT)
@@ -119,3 +130,20 @@ def spread(rows: DataFrame) -> DataFrame:
     if estimated_bytes(rows) > _FEW_TASKS_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _slice_limits(rows: DataFrame, row_weight: int = 1) -> tuple[int, int]:
+    """The fewest rows that are worth a slice of their own, and the most slices worth having."""
+    settings = rows.sparkSession.conf
+    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    most = _SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS))
+    return max(least // row_weight, 1), min(most, _MAX_SLICES)
+
+
+def _salt_count(key: Sequence[str], hot: dict[int, int]) -> Column:
+    """Each key's number of slices, rounded up to a power of two so that a few tests find it."""
+    tiers = defaultdict(list)
+    for value, slices in hot.items():
+        tiers[1 << (slices - 1).bit_length()].append(value)
+    tests = (F.when(key_hash(key).isin(values), salts) for salts, values in tiers.items())
+    return F.coalesce(*tests, F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.duplicates import pattern_matches
 from tablewright.operators.ordering import Timeline, first_per_key
 from tablewright.operators.recommend import ranks_to_try
-from tablewright.operators.skew import lookup
+from tablewright.operators.skew import hot_keys, lookup
 from tablewright.plans import report
 from tablewright.sources.scratch import materialize
 from tests.support import bag, frame, settings
@@ -46,6 +46,26 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, as_if_large):
     assert largest_task(timeline.previous(skewed, "found", F.col("value"))) < ROWS / 3
 
 
+def test_hot_keys_are_found_in_one_pass_over_the_facts(spark, skewed, as_if_large):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lookup(skewed.mapInArrow(counted, skewed.schema), spark.range(97).toDF("key"), "key")
+    assert rows_read.value == ROWS
+
+
+def test_each_hot_key_gets_slices_for_its_own_size(spark):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 8 = 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(2_000_000).selectExpr(key)
+    warm, hot = sorted(hot_keys(rows, ["key"]).values())
+    assert 4 <= warm <= 5 and 15 <= hot <= 18
+    assert hot_keys(rows.where("key > 0"), ["key"]) == hot_keys(rows.limit(0), ["key"]) == {}
+
+
 def test_no_task_gets_all_ranks_of_a_busy_user(spark):
     members = frame(spark, "user long, segment int, seen long", [(1, 0, 10_000), (2, 0, 5)])
     ranks = ranks_to_try(members, 10)
