@@ -13,13 +13,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import as_binary, bounds_of, from_lists, owners_of, ranges
 from tablewright.llm.bpe import ENCODING_SLICE_SIZE
 from tablewright.llm.frames import bundle, map_slices, store
 from tablewright.llm.vocabulary import Vocabulary
+from tablewright.operators.skew import flag_matches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID_TYPE = np.dtype("<u4")
@@ -55,9 +56,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
     """Add ``sequence_id`` and ``offset`` to ``pieces``, each of a ``length`` up to ``capacity``.
 
     Pieces are dealt by a hash of ``doc_id`` and ``piece`` into shards of about ``shard_pieces``,
-    which are packed side by side; only their lengths travel. Offsets within a sequence are gapless
-    from 0. Every row is placed once, repeated rows included, and keeps its other columns; the two
-    new ones replace those of the same name. Pieces of equal length are taken in order of their ids.
+    which are packed side by side; only their lengths travel. A shard that a repeated id overfills
+    is spread over all. Offsets within a sequence are gapless from 0. Every row is placed once,
+    repeated rows included, and keeps its other columns; the two new ones replace those of the same
+    name. Pieces of equal length are taken in order of their ids.
     """
     numbered = store(
         pieces.select(
@@ -66,8 +68,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
         )
     )
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
-    dealt = F.pmod(F.hash(F.coalesce("row.doc_id", "number"), "row.piece"), F.lit(shards))
-    sizes = numbered.select("number", "row.doc_id", "row.piece", "row.length", dealt.alias("shard"))
+    sizes = numbered.select("number", "row.doc_id", "row.piece", "row.length")
+    sizes = _dealt(sizes, shards, most_pieces=2 * shard_pieces)
 
     def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -111,3 +113,16 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
             count = len(open_bins[changed])
             leaving[changed], entering[changed] = 1 - 2 * count if count else np.inf, 2 * count + 1
     return np.array(bins, np.int64), np.array(offsets, np.int64)
+
+
+def _dealt(sizes: DataFrame, shards: int, most_pieces: int) -> DataFrame:
+    """Add a ``shard``: by id, which no layout of the input changes, or by row if that is crowded."""
+
+    def shard_by(*columns: Column | str) -> Column:
+        return F.pmod(F.hash(*columns), F.lit(shards))
+
+    by_id = sizes.withColumn("shard", shard_by(F.coalesce("doc_id", "number"), "piece"))
+    crowded = by_id.groupBy("shard").count().where(F.col("count") > most_pieces).drop("count")
+    flagged = flag_matches(by_id, store(crowded), "crowded")
+    shard = F.when(F.col("crowded"), shard_by("number")).otherwise(F.col("shard"))
+    return flagged.withColumn("shard", shard).drop("crowded")

@@ -43,6 +43,15 @@ def test_every_piece_reads_back_from_its_sequence(spark):
     assert max(map(len, sequences.values())) == 4 * 64
 
 
+def test_the_rows_of_one_id_are_not_packed_in_one_task(spark):
+    rows, shards = 3_000, 30
+    doc_id = "if(id % 2 = 0, 7, id) AS doc_id"
+    pieces = spark.range(rows).selectExpr(doc_id, "0 AS piece", "8L AS length")
+    packed = packing.pack(pieces, 64, shard_pieces=rows // shards).collect()
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed) == rows
+    assert max(Counter(row.sequence_id % shards for row in packed).values()) < 2 * rows / shards
+
+
 def test_each_item_takes_the_open_bin_that_leaves_the_smallest_sum_of_squares():
     lengths = random.Random(9).choices(range(1, 21), k=300)
     gaps = {}
