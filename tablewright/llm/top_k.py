@@ -122,24 +122,23 @@ def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.
 
 
 def _in_blocks(rows: DataFrame, name: str, size: int, least: int = 1) -> tuple[DataFrame, int]:
+    """One usable row per id, so that no repeated id overfills its block, and the block count."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
+    distinct = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     count = max(least, math.ceil(rows.count() / size))
-    return usable.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(count))), count
+    return distinct.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(count))), count
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and a row of the matrix for each."""
+    """The ids in order, and a row of the matrix for each."""
     ids = rows["vec_id"].to_numpy()
     values, bounds = from_lists(rows["vector"].combine_chunks())
     lengths = np.diff(bounds)
     matrix = np.zeros((len(ids), lengths.max()), np.int64)
     matrix[owners_of(lengths), ranges(0, lengths)] = values.to_numpy()
-    distinct, firsts = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort([*matrix.T[::-1], ids])
-        firsts = order[np.searchsorted(ids[order], distinct)]
-    return distinct, matrix[firsts]
+    order = np.argsort(ids)
+    return ids[order], matrix[order]
 
 
 def _search_block(asked: pa.Table, block: pa.Table, k: int, exclude_self: bool) -> pa.Table:

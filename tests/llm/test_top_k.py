@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import jobs, jobs_sql
-from tablewright.llm.top_k import SortedLists, quantized, top_k
+from tablewright.llm.top_k import SortedLists, _in_blocks, quantized, top_k
 from tests.llm.corpora import run_sql, with_clashing_columns
 from tests.support import assert_same_table, bag, frame
 
@@ -35,6 +35,13 @@ def test_ties_odd_rows_and_many_blocks(spark):
     assert bag(top_k(rows, rows, corpus_block=40, query_block=60)) == bag(search_slowly(vectors, 5))
 
 
+def test_the_rows_of_one_id_do_not_overfill_a_block(spark):
+    rows = spark.range(3_000).selectExpr("if(id % 2 = 0, 7, id) AS vec_id", "array(id) AS vector")
+    blocks, _ = _in_blocks(rows, "block", 100)
+    assert max(bag(blocks.select("block")).values()) <= 100
+    assert bag(blocks.where("vec_id = 7").select("vector")) == bag([([0],)])
+
+
 def test_few_or_no_candidates_and_scores_beyond_64_bits(spark):
     rows = frame(spark, VECTORS, [(1, [2**62]), (2, [4])])
     assert bag(top_k(rows, rows)) == bag([(1, 1, 2, 2**63 - 1), (2, 1, 1, 2**63 - 1)])
