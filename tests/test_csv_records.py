@@ -62,8 +62,9 @@ def test_stored_files_scan_as_by_hand_however_they_are_split(spark, tmp_path_fac
     contents = [content for content in contents if parse_slowly(content)] + ["\r", "a\n\r"]
     for number, content in enumerate(contents):
         text_file(folder, str(number), "\N{BYTE ORDER MARK}" * (number % 2) + content)
+    # Without an open cost, Spark cuts fewer bytes than it has cores into splits of size 0.
     tiny_splits = {
-        "spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"
+        "spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "1"
     }
     with settings(spark, tiny_splits | {"spark.sql.files.maxPartitionNum": "8"}):
         records = read_records(spark, str(folder))
