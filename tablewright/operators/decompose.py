@@ -18,7 +18,6 @@ from tablewright.functions.columns import quoted, quoted_all, union_all, unused_
 from tablewright.functions.text import LIST_SEPARATOR
 from tablewright.operators.constraints import require_same_rows
 from tablewright.operators.normalize import ListColumn, extend_dimension, linked_names, split_off
-from tablewright.operators.ordering import Timeline
 from tablewright.operators.skew import lookup
 from tablewright.operators.structure import Columns, ColumnSet, Structure, discover_structure
 from tablewright.schema import Field, TableSpec
@@ -75,10 +74,18 @@ def decompose(publication: Publication, name: str, rows: DataFrame) -> DataFrame
 
 
 def _distinct_rows(rows: DataFrame, row_id: str) -> DataFrame:
+    """The rows are numbered where they lie; each task's numbers are shifted to follow the last."""
     counted = rows.groupBy(*quoted_all(rows.columns)).agg(F.count("*").alias("row_copies"))
-    placed = materialize(counted.withColumn("_arrival", F.monotonically_increasing_id()))
-    numbered = Timeline(placed, (), ["_arrival"]).number(placed, row_id)
-    return materialize(numbered.select(*quoted_all([row_id, *counted.columns])))
+    places = {"_task": F.spark_partition_id(), "_arrival": F.monotonically_increasing_id()}
+    placed = materialize(counted.withColumns(places))
+    tasks = placed.groupBy("_task").agg(F.count("*"), F.max("_arrival"))
+    shifts, total = {0: 0}, 0
+    for task, count, last in sorted(tasks.collect()):
+        total += count
+        shifts[task] = total - last
+    by_task = ", ".join(f"{shifts.get(task, 0)}L" for task in range(max(shifts) + 1))
+    number = F.expr(f"_arrival + array({by_task})[_task]").alias(row_id)
+    return placed.select(number, *quoted_all(counted.columns))
 
 
 def _store(

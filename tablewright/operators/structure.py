@@ -7,24 +7,25 @@ obeys a rule exactly, so rules that nearly hold are found too. Values are compar
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, combinations
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted, quoted_all
+from tablewright.functions.columns import quoted_all
 from tablewright.functions.text import split_items
+from tablewright.operators.column_groups import Bounds, ColumnGroups
 from tablewright.operators.dependencies import smallest_outside
 from tablewright.operators.profiling import SKETCH_PRECISION, cells
 from tablewright.operators.skew import spread
 from tablewright.session import concurrently
-from tablewright.sources.scratch import materialize_with
 
 Columns = tuple[str, ...]
 ColumnSet = frozenset[str]
+Candidate = tuple[Columns, str]
 
 # A column is a list if this share of its cells has several items, and splitting leaves fewer
 # different values than it found. Prose has commas too, but its pieces do not recur.
@@ -34,8 +35,8 @@ MIN_LIST_SHARE = 0.05
 # share of the rows in which it would fail by chance.
 TOLERANCE = 0.1
 
-# How many candidates one scan tests; it bounds the copies of the table that are shuffled at once.
-_CANDIDATES_PER_SCAN = 128
+# With fewer rows, counting every candidate is cheaper than sketching first.
+_MIN_ROWS_TO_SKETCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -94,10 +95,9 @@ def discover_structure(rows: DataFrame) -> Structure:
     columns = tuple(name for name in rows.columns if name not in lists)
     if not columns:
         return Structure(lists, columns, (), {}, ())
-    hashed = rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in quoted_all(columns)))
-    hashed, row_count = materialize_with(hashed, F.count("*"))
+    groups = ColumnGroups(rows.select(*quoted_all(columns)))
     agreements, (dependencies, near_keys) = concurrently(
-        rows.sparkSession, [partial(_agreements, hashed), partial(_dependencies, hashed, row_count)]
+        rows.sparkSession, [partial(_agreements, groups), partial(_dependencies, groups)]
     )
     return Structure(lists, columns, agreements, dependencies, near_keys)
 
@@ -132,23 +132,18 @@ def _determinants(
     return smallest_outside(refuting, columns - {dependent})
 
 
-def _hash_of(columns: Collection[str]) -> str:
-    return f"xxhash64({', '.join(quoted_all(sorted(columns))) or 0})"
-
-
-def _agreements(hashed: DataFrame) -> set[ColumnSet]:
+def _agreements(groups: ColumnGroups) -> set[ColumnSet]:
     """Enough agreements to refute every false key and dependency.
 
     Rows that break one candidate refute all others within the columns they agree on. Only the
     smallest candidates not yet refuted are tested next, until all of those have held.
     """
-    columns = frozenset(hashed.columns)
+    columns = frozenset(groups.columns)
     agreements: set[ColumnSet] = set()
     tested: set[ColumnSet] = set()
     untested = {frozenset(), columns, *(frozenset([name]) for name in columns)}
     while untested:
-        for sets in batched(sorted(untested, key=sorted), _CANDIDATES_PER_SCAN):
-            agreements.update(_agreed_within_groups(hashed, sets))
+        agreements.update(groups.agreements(sorted(untested, key=sorted)))
         tested |= untested
         keys = [each for each in tested if not any(each <= agreed for agreed in agreements)]
         candidates = smallest_outside(agreements, columns).union(
@@ -158,34 +153,18 @@ def _agreements(hashed: DataFrame) -> set[ColumnSet]:
     return agreements
 
 
-def _agreed_within_groups(hashed: DataFrame, sets: Sequence[ColumnSet]) -> Iterator[ColumnSet]:
-    """For the groups of rows that agree on one of ``sets``: all the columns they agree on."""
-    neutral = [f"column_{place}" for place in range(len(hashed.columns))]
-    grouped = spread(hashed).selectExpr("*", f"posexplode(array({', '.join(map(_hash_of, sets))}))")
-    patterns = (
-        grouped.toDF(*neutral, "set_no", "value")
-        .groupBy("set_no", "value")
-        .agg(F.count("*").alias("rows"), *(F.min(name) == F.max(name) for name in neutral))
-        .where("rows > 1")
-        .drop("set_no", "value", "rows")
-        .distinct()
-    )
-    for pattern in patterns.collect():
-        yield frozenset(name for name, agrees in zip(hashed.columns, pattern) if agrees)
-
-
-def _dependencies(hashed: DataFrame, row_count: int) -> tuple[
-    dict[Columns, set[str]], list[Columns]
-]:
-    """What each smallest determinant decides, exactly or nearly, and the smallest near keys.
+def _dependencies(groups: ColumnGroups) -> tuple[dict[Columns, set[str]], list[Columns]]:
+    """What each smallest determinant decides, exactly or nearly, and the shortest near keys.
 
     The search goes level by level until no candidate is left. It passes over the supersets of a
-    near key, and of a determinant together with or for what it decides.
+    near key, and of a determinant together with or for what it decides. Sketches rule out the
+    candidates that are far from holding; all that is returned has been counted exactly.
     """
-    columns = hashed.columns
+    columns, row_count = groups.columns, groups.row_count
     found: dict[Columns, set[str]] = defaultdict(set)
-    near_keys: dict[Columns, int] = {}
+    near_keys: list[Columns] = []
     unexplained: dict[str, int] = {}
+    sieve = _Sieve(groups, unexplained)
     level: list[Columns] = [()]
 
     def decided_within(given: Columns) -> set[str]:
@@ -195,14 +174,18 @@ def _dependencies(hashed: DataFrame, row_count: int) -> tuple[
         candidates = [
             (by, name) for by in level for name in columns if name not in {*by, *decided_within(by)}
         ]
-        for (by, name), fit in zip(candidates, _measure(hashed, candidates)):
-            repeats = row_count - fit.groups
-            by_chance = repeats * unexplained.setdefault(name, fit.rows_to_fix) / row_count
-            if repeats <= TOLERANCE * row_count:
-                near_keys[by] = repeats
+        counted_keys: dict[Columns, int] = {}
+        clear_keys: set[Columns] = set()
+        if unexplained and row_count >= _MIN_ROWS_TO_SKETCH:
+            candidates, clear_keys = sieve.sift(candidates, count_keys=not near_keys)
+        for (by, name), fit in zip(candidates, groups.fits(candidates)):
+            by_chance = fit.repeats * unexplained.setdefault(name, fit.rows_to_fix) / row_count
+            if fit.repeats <= TOLERANCE * row_count:
+                counted_keys[by] = fit.repeats
             elif fit.rows_to_fix == 0 and not by or fit.rows_to_fix + 1 < TOLERANCE * by_chance:
                 found[by].add(name)
-        alive = set(level) - near_keys.keys()
+        near_keys = near_keys or sorted(counted_keys, key=counted_keys.get)
+        alive = set(level) - clear_keys - counted_keys.keys()
         level = [
             larger
             for by in level
@@ -211,21 +194,65 @@ def _dependencies(hashed: DataFrame, row_count: int) -> tuple[
             and decided_within(larger).isdisjoint(larger)
         ]
     found.pop((), None)
-    return dict(found), sorted(near_keys, key=lambda key: (len(key), near_keys[key]))
-
-
-def _measure(hashed: DataFrame, candidates: Sequence[tuple[Columns, str]]) -> Iterator[Row]:
-    """For each candidate, in order: its number of ``groups`` and its ``rows_to_fix``."""
-    for chunk in batched(candidates, _CANDIDATES_PER_SCAN):
-        sides = ", ".join(f"struct({_hash_of(by)} AS x, {quoted(name)} AS y)" for by, name in chunk)
-        fits = (
-            spread(hashed)
-            .selectExpr(f"posexplode(array({sides})) AS (candidate, sides)")
-            .groupBy("candidate", "sides.x", "sides.y")
-            .count()
-            .groupBy("candidate", "x")
-            .agg(F.expr("sum(count) - max(count) AS minority"))
-            .groupBy("candidate")
-            .agg(F.count("*").alias("groups"), F.sum("minority").alias("rows_to_fix"))
+    return dict(found), near_keys
+
+
+class _Sieve:
+    """Tells from bounds of the repeats of column sets which candidates need an exact count.
+
+    ``unexplained`` has each column's number of rows without its most common value.
+    """
+
+    def __init__(self, groups: ColumnGroups, unexplained: Mapping[str, int]) -> None:
+        self._groups, self._unexplained = groups, unexplained
+        self._sketched: dict[ColumnSet, Bounds] = {}
+
+    def sift(
+        self, candidates: Sequence[Candidate], count_keys: bool
+    ) -> tuple[list[Candidate], set[Columns]]:
+        """The candidates to count, and the determinants that clearly are near keys.
+
+        A determinant that may or may not be a near key keeps one candidate at least, and with
+        ``count_keys`` so does one that clearly is.
+        """
+        limit = TOLERANCE * self._groups.row_count
+        one_each = dict(candidates)
+        self._sketch(one_each)
+        clear_keys = {by for by in one_each if self._repeats(by).most <= limit}
+        doubtful = [each for each in candidates if each[0] not in clear_keys]
+        doubtful = [each for each in doubtful if self._may_hold(*each)]
+        self._sketch([(*by, name) for by, name in doubtful])
+        doubtful = [each for each in doubtful if self._may_hold(*each)]
+        finer = [((*by, other), name) for by, name in doubtful for other in self._groups.columns]
+        self._sketch([each for by, name in finer for each in (by, (*by, name))])
+        wanted = {each for each in doubtful if self._may_hold(*each)} | {
+            (by, name)
+            for by, name in one_each.items()
+            if self._repeats(by).least <= limit and (count_keys or by not in clear_keys)
+        }
+        return [each for each in candidates if each in wanted], clear_keys
+
+    def _may_hold(self, by: Columns, name: str) -> bool:
+        """Each repeat that adding the dependent column does away with is a row to fix.
+
+        That also goes for the repeats of a larger determinant, whose groups lie within these.
+        """
+        share = TOLERANCE * self._unexplained[name] / self._groups.row_count
+        allowed = share * self._repeats(by).most
+        finer = [by, *((*by, other) for other in self._groups.columns)]
+        return all(
+            self._repeats(each).least - self._repeats((*each, name)).most < allowed
+            for each in finer
+            if frozenset(each) in self._sketched
         )
-        yield from sorted(fits.collect())
+
+    def _repeats(self, columns: Columns) -> Bounds:
+        """A set that has no sketch repeats no more often than any part of it."""
+        if (chosen := frozenset(columns)) in self._sketched:
+            return self._sketched[chosen]
+        of_parts = (bounds.most for part, bounds in self._sketched.items() if part < chosen)
+        return Bounds(0, min(of_parts, default=self._groups.row_count))
+
+    def _sketch(self, sets: Collection[Columns]) -> None:
+        new = sorted(set(map(frozenset, sets)) - self._sketched.keys(), key=sorted)
+        self._sketched.update(zip(new, self._groups.repeat_bounds(new)))

@@ -1,11 +1,14 @@
 """Searches that take short cuts give the same answers as trying everything."""
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
 
 from tablewright import TableSpec
+from tablewright.operators import structure
+from tablewright.operators.column_groups import Bounds, ColumnGroups
 from tablewright.operators.components import connected_components
 from tablewright.operators.decompose import decompose
 from tablewright.operators.dependencies import minimal_keys
@@ -173,3 +176,45 @@ def test_the_flat_tables_decompose_into_their_lists_and_places(spark, medium_dir
 def test_any_table_decomposes_without_loss(spark, request, folder):
     parts = discovery.decompose_flat_tables(spark, request.getfixturevalue(folder))
     assert parts.where("kind = 'entity'").count() == 2
+
+
+@pytest.fixture(scope="module")
+def loosely_related(spark):
+    """Independent columns, but for a near key and a ``city`` that nearly decides the ``state``."""
+    draw = random.Random(5)
+    rows = [
+        (n % 1_950, city := draw.randrange(200), city % 20 if n % 99 else None)
+        + tuple(draw.randrange(size) for size in (40, 60, 300, 3_000))
+        for n in range(2_000)
+    ]
+    return frame(spark, "id long, city long, state long, a long, b long, c long, d long", rows)
+
+
+def test_figures_of_column_sets_count_the_rows_that_are_left_out(loosely_related):
+    groups, rows = ColumnGroups(loosely_related), loosely_related.collect()
+    sets = [by for size in range(3) for by in combinations(groups.columns, size)]
+    candidates = [(by, name) for by in sets for name in groups.columns if name not in by]
+    bounds = dict(zip(sets, groups.repeat_bounds(sets), strict=True))
+    for (by, name), fit in zip(candidates, groups.fits(candidates), strict=True):
+        values = defaultdict(Counter)
+        for row in rows:
+            values[tuple(row[column] for column in by)][row[name]] += 1
+        kept = sum(max(counts.values()) for counts in values.values())
+        assert fit == (len(rows) - len(values), len(rows) - kept)
+        assert bounds[by].least <= fit.repeats <= bounds[by].most
+
+
+def test_only_candidates_that_may_hold_are_counted(loosely_related, monkeypatch):
+    counted, fits = [], ColumnGroups.fits
+
+    def recorded(groups, candidates):
+        counted.extend(candidates)
+        return fits(groups, candidates)
+
+    monkeypatch.setattr(ColumnGroups, "fits", recorded)
+    sifted, few = structure.discover_structure(loosely_related), len(counted)
+    counted.clear()
+    monkeypatch.setattr(ColumnGroups, "repeat_bounds", lambda _, sets: [Bounds(0, 1e9)] * len(sets))
+    assert structure.discover_structure(loosely_related) == sifted
+    assert "state" in sifted.dependencies[("city",)] and sifted.near_keys == [("id",)]
+    assert few < len(counted) / 3
