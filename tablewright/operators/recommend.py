@@ -7,6 +7,8 @@ the catalog: users are never scored against every item, nor items paired with ea
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ _COMMON_TASTE = 0.5
 # A user's history, and the ranks that are tried for them, are handled in pieces of about this size.
 _PIECE = 256
 
+# The number of the piece that is all of a user's history.
+_WHOLE = 0
+
+# Small counts, and weights made of them, take a few bits when stored and eight bytes in memory.
+_lookup = partial(lookup, expansion=32)
+
 
 def recommend(
     history: DataFrame, count: int, segments: int = SEGMENTS, passes: int = PASSES
@@ -41,17 +49,18 @@ def recommend(
     scores = tastes.select("item", F.posexplode("weights").alias("segment", "weight")).select(
         "segment", "item", (F.col("weight") / F.get(F.lit(totals), "segment")).alias("score")
     )
-    return _best_unseen(scores, members, history, count)
+    return _best_unseen(scores, members, baskets, count)
 
 
 def recommend_popular(history: DataFrame, count: int) -> DataFrame:
     """The baseline: the items with the highest sum of ``uses`` that each user has not had."""
     scores = history.groupBy("item").agg(F.sum("uses").cast("double").alias("score"))
     everybody = F.lit(0).alias("segment")
+    users = materialize(_users(history))
     return _best_unseen(
         materialize(scores.select("*", everybody)),
-        _users(history).select("*", everybody),
-        history,
+        users.select("*", everybody),
+        materialize(_baskets(history, users)),
         count,
     )
 
@@ -72,13 +81,16 @@ def _users(history: DataFrame) -> DataFrame:
 
 def _baskets(history: DataFrame, users: DataFrame) -> DataFrame:
     """The history laid out by user once, so that each pass joins a row per basket, not per pick."""
-    piece = F.pmod(F.hash("item"), F.ceil(F.col("seen") / _PIECE)).alias("piece")
-    pieces = lookup(history, users, "user", spread_by=["item"]).groupBy("user", piece)
-    return pieces.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    busy = materialize(users.where(F.col("seen") > _PIECE))
+    piece = F.coalesce(F.pmod(F.hash("item"), F.ceil(F.col("seen") / _PIECE)) + 1, F.lit(_WHOLE))
+    sized = _lookup(history, busy, "user", "left", spread_by=["item"])
+    pieces = sized.withColumn("piece", piece).repartition("user", "piece")
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return pieces.groupBy("user", "piece").agg(items)
 
 
 def _picks(baskets: DataFrame, members: DataFrame) -> DataFrame:
-    placed = lookup(spread(baskets), members, "user", keys_like=baskets, spread_by=["piece"])
+    placed = _lookup(spread(baskets), members, "user", keys_like=baskets, spread_by=["piece"])
     return placed.select(*members.columns, F.explode("items").alias("item"))
 
 
@@ -110,7 +122,7 @@ def _reassign(picks: DataFrame, history: DataFrame, segments: int) -> DataFrame:
 
     likelihoods = F.transform(F.lit(totals), likelihood)
     return (
-        lookup(picks, tastes, "item", keys_like=history)
+        _lookup(picks, tastes, "item", keys_like=history)
         .groupBy("user", "seen", "segment")
         .agg(F.expr(f"array({fit}) AS fit"))
         .select("user", "seen", likelihoods.alias("likelihoods"))
@@ -123,15 +135,67 @@ def _reassign(picks: DataFrame, history: DataFrame, segments: int) -> DataFrame:
 
 
 def _best_unseen(
-    scores: DataFrame, members: DataFrame, history: DataFrame, count: int
+    scores: DataFrame, members: DataFrame, baskets: DataFrame, count: int
 ) -> DataFrame:
     """The exact top items per user: they lie within the segment's first ``seen + count``."""
-    ordered = scores.withColumn("descending", -F.col("score"))
-    ranked = Timeline(ordered, ["segment"], ["descending", "item"]).number(ordered, "rank")
+    leaders = materialize(_leaders(scores, members, count))
+    ordered = leaders.withColumn("descending", -F.col("score"))
+    timeline = Timeline(ordered, ["segment"], ["descending", "item"])
+    ranked = materialize(timeline.number(ordered, "rank").drop("descending"))
+    usual = _best_beside_one_basket(ranked, members, baskets, count)
+    return usual.union(_best_of_busy_users(ranked, members, baskets, count))
+
+
+def _leaders(scores: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The scores down to the lowest that a segment's busiest user can be offered."""
+    depths = members.groupBy("segment").agg((F.max("seen") + count).alias("depth"))
+    as_good = F.sum("count").over(Window.partitionBy("segment").orderBy(F.desc("score")))
+    lowest = (
+        scores.groupBy("segment", "score")
+        .count()
+        .withColumn("better", as_good - F.col("count"))
+        .join(F.broadcast(depths), "segment")
+        .where("better < depth")
+        .groupBy("segment")
+        .agg(F.min("score").alias("lowest"))
+    )
+    return scores.join(F.broadcast(lowest), "segment").where("score >= lowest").drop("lowest")
+
+
+def _best_beside_one_basket(
+    ranked: DataFrame, members: DataFrame, baskets: DataFrame, count: int
+) -> DataFrame:
+    """Users with a short history strike it from their segment's list, whose length is fixed."""
+    lists = (
+        ranked.where(F.col("rank") <= _PIECE + count)
+        .groupBy("segment")
+        .agg(F.expr("sort_array(collect_list(struct(rank, item, score))) AS best"))
+        .selectExpr("segment", "best.item AS favourites", "best.score AS scores")
+    )
+    whole = baskets.where(F.col("piece") == _WHOLE)
+    unseen = f"slice(array_except(slice(favourites, 1, int(seen) + {count}), items), 1, {count})"
+    return (
+        whole.join(members.hint("merge"), "user")
+        .join(F.broadcast(lists), "segment")
+        .selectExpr("*", f"posexplode({unseen}) AS (index, item)")
+        .selectExpr(
+            "`user`",
+            "index + 1 AS place",
+            "item",
+            "element_at(scores, int(array_position(favourites, item))) AS score",
+        )
+    )
+
+
+def _best_of_busy_users(
+    ranked: DataFrame, members: DataFrame, baskets: DataFrame, count: int
+) -> DataFrame:
+    ranks = ranks_to_try(members.where(F.col("seen") > _PIECE), count)
+    had = baskets.where(F.col("piece") != _WHOLE).select("user", F.explode("items").alias("item"))
     place = F.row_number().over(Window.partitionBy("user").orderBy("rank"))
     return (
-        lookup(ranks_to_try(members, count), ranked, ["segment", "rank"])
-        .join(history.select("user", "item"), ["user", "item"], "left_anti")
+        _lookup(ranks, ranked, ["segment", "rank"])
+        .join(had.hint("merge"), ["user", "item"], "left_anti")
         .select("user", place.alias("place"), "item", "score")
         .where(F.col("place") <= count)
     )

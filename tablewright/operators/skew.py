@@ -87,6 +87,7 @@ def lookup(
     keys_like: DataFrame | None = None,
     spread_by: Sequence[str] = ("*",),
     row_weight: int = 1,
+    expansion: int = 1,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``dimension`` with few rows per key.
 
@@ -96,11 +97,15 @@ def lookup(
     rows of those keys are copied. ``keys_like`` is a cheaper table to look for hot keys in, and
     ``spread_by`` names columns that tell the facts apart, so that the others can still be pruned.
     Facts that cost as much as ``row_weight`` ordinary rows are spread sooner.
+
+    Spark judges a side by its compressed size, and overlooks that a list was exploded. With an
+    ``expansion`` the dimension counts as that many times larger, and the facts are never broadcast.
     """
     key = [on] if isinstance(on, str) else list(on)
-    hot = {}
-    if not fits_broadcast(dimension):
-        hot = hot_keys(facts if keys_like is None else keys_like, key, row_weight)
+    is_small = fits_broadcast(dimension, expansion)
+    hot = {} if is_small else hot_keys(facts if keys_like is None else keys_like, key, row_weight)
+    if expansion > 1:
+        dimension = dimension.hint("broadcast" if is_small else "merge")
     if not hot:
         return facts.join(dimension, key, how)
     salts = _salt_count(key, hot)

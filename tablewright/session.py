@@ -79,9 +79,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, expansion: int = 1) -> bool:
+    """Whether ``rows``, times ``expansion``, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) * expansion <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def fits_one_split(rows: DataFrame) -> bool:
