@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted_all
+from tablewright.functions.columns import named, quoted_all
 from tablewright.session import SHUFFLE_PARTITIONS, estimated_bytes, fits_broadcast
 from tablewright.sources.scratch import materialize
 
@@ -25,6 +25,7 @@ KEY_HASH = "_key_hash"
 
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 25
 _MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 40
 _FEW_TASKS_BYTES = 8 * 2**20
@@ -88,6 +89,7 @@ def lookup(
     spread_by: Sequence[str] = ("*",),
     row_weight: int = 1,
     expansion: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``dimension`` with few rows per key.
 
@@ -96,7 +98,8 @@ def lookup(
     are spread by a hash of their content, which a retried task repeats, and only the dimension
     rows of those keys are copied. ``keys_like`` is a cheaper table to look for hot keys in, and
     ``spread_by`` names columns that tell the facts apart, so that the others can still be pruned.
-    Facts that cost as much as ``row_weight`` ordinary rows are spread sooner.
+    Facts that cost as much as ``row_weight`` ordinary rows are spread sooner. With ``tasks``,
+    facts that must be shuffled are dealt into at least that many, however well they compress.
 
     Spark judges a side by its compressed size, and overlooks that a list was exploded. With an
     ``expansion`` the dimension counts as that many times larger, and the facts are never broadcast.
@@ -106,12 +109,47 @@ def lookup(
     hot = {} if is_small else hot_keys(facts if keys_like is None else keys_like, key, row_weight)
     if expansion > 1:
         dimension = dimension.hint("broadcast" if is_small else "merge")
-    if not hot:
-        return facts.join(dimension, key, how)
-    salts = _salt_count(key, hot)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*key, _SALT], how).drop(_SALT)
+    if hot:
+        facts, dimension = _salted(facts, dimension, key, hot, spread_by)
+        key = [*key, _SALT]
+    if tasks and not is_small:
+        facts = facts.repartition(tasks, *quoted_all(key))
+    joined = facts.join(dimension, key, how)
+    return joined.drop(_SALT) if hot else joined
+
+
+def lookup_totals(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    amount: str,
+    keys_like: DataFrame,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Sum the ``amount`` of facts that agree in all other columns, and `lookup` those groups.
+
+    With ``tasks``, one shuffle into that many serves both steps.
+    """
+    group = quoted_all(name for name in facts.columns if name != amount)
+    total = F.sum(named(amount)).alias(amount)
+    if not tasks:
+        return lookup(facts.groupBy(*group).agg(total), dimension, on, keys_like=keys_like)
+    salted, copied = _salted(facts, dimension, [on], hot_keys(keys_like, [on]), group)
+    totals = salted.repartition(tasks, named(on), _SALT).groupBy(*group, _SALT).agg(total)
+    return totals.join(copied, [on, _SALT]).drop(_SALT)
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks share a stored table so that each holds few rows; none for a small table.
+
+    Adaptive execution sizes tasks by compressed bytes, which narrow rows outgrow many times over
+    once they are joined, sorted and grouped.
+    """
+    if fits_broadcast(rows):
+        return None
+    least_rows, _ = _slice_limits(rows)
+    needed = math.ceil(rows.count() / (least_rows * _SLICES_PER_TASK))
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def measured(dimension: DataFrame) -> DataFrame:
@@ -145,6 +183,20 @@ def _slice_limits(rows: DataFrame, row_weight: int = 1) -> tuple[int, int]:
     return max(least // row_weight, 1), min(most, _MAX_SLICES)
 
 
+def _salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    hot: dict[int, int],
+    spread_by: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    salts = _salt_count(key, hot)
+    return (
+        facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts)),
+        dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def _salt_count(key: Sequence[str], hot: dict[int, int]) -> Column:
     """Each key's number of slices, rounded up to a power of two so that a few tests find it."""
     tiers = defaultdict(list)

@@ -15,7 +15,7 @@ from tablewright.functions.text import LIST_SEPARATOR
 from tablewright.operators.constraints import REASON
 from tablewright.operators.duplicates import possibly_repeated
 from tablewright.operators.normalize import ListColumn, linked_names
-from tablewright.operators.skew import flag_matches, lookup, measured
+from tablewright.operators.skew import flag_matches, lookup, lookup_totals, measured, tasks_for
 from tablewright.operators.writes import quarantine_of
 from tablewright.plans.catalog import flat_catalog, load_catalog
 from tablewright.plans.model import (
@@ -57,8 +57,24 @@ def build_report(tables: Snapshot) -> DataFrame:
     the catalog is reduced to one row per movie and director, and the rentals to counted groups.
     """
     rentals = tables.read(RENTALS.name)
-    groups = rental_groups(rentals, tables.read(ACCOUNTS.name))
-    return report_rows(groups, movie_credits(tables), keys_like=rentals).select(*REPORT_COLUMNS)
+    counted = with_groups(counted_as(rentals, 1), tables.read(ACCOUNTS.name))
+    return report_rows(counted, movie_credits(tables), keys_like=rentals).select(*REPORT_COLUMNS)
+
+
+def counted_as(rentals: DataFrame, count: int) -> DataFrame:
+    """The rentals with the ``rental_count`` that each adds to its group."""
+    return rentals.select(
+        "customer_id",
+        "movie_id",
+        "rental_date",
+        "return_date",
+        F.lit(count).cast("long").alias("rental_count"),
+    )
+
+
+def with_groups(counted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `RENTAL_GROUP` and ``rental_count`` of each counted rental of a known account."""
+    return _with_customer(counted, accounts, "inner").select(*RENTAL_GROUP, "rental_count")
 
 
 def rental_groups(rentals: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -79,13 +95,20 @@ def movie_credits(tables: Snapshot) -> DataFrame:
     )
 
 
-def report_rows(groups: DataFrame, credits: DataFrame, keys_like: DataFrame) -> DataFrame:
-    """The report's columns for counted rental groups, beside ``movie_id`` and ``rental_count``."""
+def report_rows(counted: DataFrame, credits: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """The report's columns, beside ``movie_id`` and ``rental_count``, for groups with rentals.
+
+    A group's ``counted`` rows are added up. ``keys_like`` is a stored table with about as many
+    rows, and the same movies.
+    """
+    groups = lookup_totals(
+        counted, credits, "movie_id", "rental_count", keys_like, tasks_for(keys_like)
+    )
     repeats = F.expr("int(rental_count * director_links)")
     repeated = F.sort_array(F.flatten(F.array_repeat("genres", repeats)))
     genres = F.when(repeats == 1, F.col("genres")).otherwise(repeated)
     return (
-        lookup(groups, credits, "movie_id", keys_like=keys_like)
+        groups.where("rental_count > 0")
         .withColumn("genre_names", F.array_join(genres, LIST_SEPARATOR))
         .select(*REPORT_COLUMNS, "movie_id", "rental_count")
     )
@@ -225,4 +248,4 @@ def merged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_customer(rentals: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
     customers = accounts.select("customer_id", "customer_name", "age")
-    return lookup(rentals, customers, "customer_id", how)
+    return lookup(rentals, customers, "customer_id", how, tasks=tasks_for(rentals))

@@ -4,18 +4,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablewright import Warehouse
 from tablewright.operators.duplicates import pattern_matches
 from tablewright.operators.ordering import Timeline, first_per_key
 from tablewright.operators.recommend import ranks_to_try
-from tablewright.operators.skew import hot_keys, lookup
+from tablewright.operators.skew import MIN_SLICE_ROWS_SETTING, hot_keys, lookup
 from tablewright.plans import report
 from tablewright.sources.scratch import materialize
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, settings, store
 
 ROWS = 3_000
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+SMALL_TASKS = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="module")
 def skewed(spark):
@@ -119,3 +122,37 @@ def test_a_date_filter_on_the_report_reaches_the_rentals_scan(spark, small_dir,
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(rental_date,2025-12-01)" in plan
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "email"))
+
+
+@pytest.fixture(scope="module")
+def rental_model(spark, tmp_path_factory):
+    """Each rental makes one report row; half are of one movie, and a third by one customer."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("rental_model")))
+    few = spark.range(500, numPartitions=1)
+    store(
+        warehouse,
+        rentals=spark.range(ROWS, numPartitions=1).selectExpr(
+            "id AS rental_id",
+            "if(id % 3 = 0, 3, id % 499) AS customer_id",
+            "if(id % 2 = 0, 7, id % 500) AS movie_id",
+            "date_from_unix_date(int(id)) AS rental_date",
+            "date(NULL) AS return_date",
+        ),
+        rental_customers=few.selectExpr("id customer_id", "string(id) customer_name", "30 age"),
+        movies=few.selectExpr("id movie_id", "string(id) title", "date(NULL) release_date"),
+        genres=few.selectExpr("id genre_id", "string(id) name"),
+        directors=few.selectExpr("id director_id", "string(id) name"),
+        movie_genres=few.selectExpr("id movie_id", "id genre_id"),
+        movie_directors=few.selectExpr("id movie_id", "id director_id"),
+    )
+    return warehouse
+
+
+def assert_small_tasks(rows):
+    tasks = bag(rows.select(F.spark_partition_id(), F.hash("*")).toArrow().select([0]))
+    assert tasks.total() == ROWS and max(tasks.values()) < ROWS / 5
+
+
+def test_the_report_is_built_in_tasks_of_few_rentals(spark, rental_model):
+    with settings(spark, SMALL_TASKS):
+        assert_small_tasks(report.build_report(rental_model.snapshot()))
