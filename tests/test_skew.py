@@ -156,3 +156,10 @@ def assert_small_tasks(rows):
 def test_the_report_is_built_in_tasks_of_few_rentals(spark, rental_model):
     with settings(spark, SMALL_TASKS):
         assert_small_tasks(report.build_report(rental_model.snapshot()))
+
+
+def test_the_report_is_exported_by_tasks_of_few_rentals(spark, rental_model, tmp_path):
+    with settings(spark, SMALL_TASKS):
+        folder = report.export_report(rental_model.snapshot(), str(tmp_path))
+    files = bag(report.read_report_files(spark, folder).select(F.input_file_name()))
+    assert files.total() == ROWS and max(files.values()) < ROWS / 5
