@@ -24,11 +24,35 @@ from tablewright.sources.warehouse import Publication, Warehouse
 
 REPORT_VIEW = "live_rental_report"
 
-# As in `report.build_report`, rentals are counted and genres listed before the two meet.
+# As in `report.build_report`, rentals are counted and genres listed before the two meet. The
+# rentals of a busy customer or movie are dealt into lanes of about 50,000. The probe decides only
+# where rows are processed, never what the result is.
 _REPORT_QUERY = f"""
-    WITH rental_groups AS (
-        SELECT movie_id, customer_name, age, rental_date, return_date, count(*) AS rental_count
-        FROM {{rentals}} JOIN {{rental_customers}} USING (customer_id) GROUP BY ALL
+    WITH probe AS (
+        SELECT customer_id, movie_id FROM {{rentals}} WHERE pmod(xxhash64(rental_id), 500) = 0
+    ), busy_customers AS (
+        SELECT customer_id, int(ceil(count(*) / 100)) AS lanes
+        FROM probe GROUP BY customer_id HAVING lanes > 1
+    ), busy_movies AS (
+        SELECT movie_id, int(ceil(count(*) / 100)) AS lanes
+        FROM probe GROUP BY movie_id HAVING lanes > 1
+    ), customers AS (
+        SELECT /*+ BROADCAST(busy_customers) */ customer_id, customer_name, age,
+            explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
+        FROM {{rental_customers}} LEFT JOIN busy_customers USING (customer_id)
+    ), by_customer AS (
+        SELECT /*+ BROADCAST(busy_customers) */ customer_id, movie_id, rental_date, return_date,
+            pmod(hash(movie_id, rental_date, return_date), coalesce(lanes, 1)) AS lane
+        FROM {{rentals}} LEFT JOIN busy_customers USING (customer_id)
+    ), by_movie AS (
+        SELECT /*+ BROADCAST(busy_movies) */ movie_id, customer_name, age, rental_date, return_date,
+            pmod(hash(customer_name, rental_date, return_date), coalesce(lanes, 1)) AS lane
+        FROM (SELECT {{deal rentals by customer_id, lane}} * FROM by_customer)
+        JOIN customers USING (customer_id, lane) LEFT JOIN busy_movies USING (movie_id)
+    ), rental_groups AS (
+        SELECT movie_id, lane, customer_name, age, rental_date, return_date,
+            count(*) AS rental_count
+        FROM (SELECT {{deal rentals by movie_id, lane}} * FROM by_movie) GROUP BY ALL
     ), genre_lists AS (
         SELECT movie_id, collect_list(name) AS genres
         FROM {{movie_genres}} JOIN {{genres}} USING (genre_id) GROUP BY ALL
@@ -36,9 +60,11 @@ _REPORT_QUERY = f"""
         SELECT movie_id, name AS director_name, count(*) AS director_links
         FROM {{movie_directors}} JOIN {{directors}} USING (director_id) GROUP BY ALL
     ), credits AS (
-        SELECT movie_id, title, release_date, genres, director_name, director_links,
-            explode(sequence(0, 15)) AS lane
+        SELECT /*+ BROADCAST(busy_movies) */
+            movie_id, title, release_date, genres, director_name, director_links,
+            explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
         FROM {{movies}} JOIN genre_lists USING (movie_id) JOIN director_counts USING (movie_id)
+        LEFT JOIN busy_movies USING (movie_id)
     )
     SELECT title AS movie_title, release_date, director_name, customer_name, age,
         array_join(
@@ -46,9 +72,7 @@ _REPORT_QUERY = f"""
             '{LIST_SEPARATOR}'
         ) AS genre_names,
         rental_date, return_date
-    -- A view cannot look for hot movies first, so the rentals of each are dealt into lanes.
-    FROM (SELECT *, pmod(hash(customer_name, rental_date), 16) AS lane FROM rental_groups)
-    JOIN credits USING (movie_id, lane)
+    FROM rental_groups JOIN credits USING (movie_id, lane)
 """
 
 

@@ -34,6 +34,7 @@ from tablewright.errors import (
     TableNotFoundError,
 )
 from tablewright.functions.columns import quoted_all
+from tablewright.operators.skew import tasks_for
 from tablewright.schema import TableSpec
 from tablewright.session import CONCURRENT_JOBS, submit
 from tablewright.sources.filesystem import Folder, NewFolder, literal_path
@@ -52,6 +53,10 @@ _VIEW_PART = re.compile(
     r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|\{([^{}]+)\}"""
 )
 
+# A {part} that stands for a hint: deal a query's rows by some columns into as many tasks as a
+# table needs at the time of reading.
+_DEAL_HINT = re.compile(r"deal (?P<table>.+) by (?P<columns>.+)")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -184,6 +189,9 @@ class Snapshot:
         def bound(part: re.Match) -> str:
             if part[1] is None:
                 return part[0].replace("{", "{{").replace("}", "}}")
+            if deal := _DEAL_HINT.fullmatch(part[1]):
+                tasks = tasks_for(self.read(deal["table"]))
+                return f"/*+ REPARTITION({tasks}, {deal['columns']}) */" if tasks else ""
             sources[alias := f"source_{len(sources)}"] = self.read(part[1])
             return f"{{{alias}}}"
 
@@ -279,7 +287,11 @@ class Publication(Snapshot):
         return bool(found)
 
     def define_view(self, name: str, query: str) -> None:
-        """Create or replace a view: Spark SQL with tables as ``{table}``, run on each read."""
+        """Create or replace a view: Spark SQL with tables as ``{table}``, run on each read.
+
+        ``SELECT {deal table by a, b} ...`` shuffles that query's rows by the columns ``a`` and
+        ``b``, into more tasks as the table grows.
+        """
         if self.has(name):
             raise TableExistsError(f'"{name}" is a table.')
         self.views[name] = query

@@ -9,7 +9,7 @@ from tablewright.operators.duplicates import pattern_matches
 from tablewright.operators.ordering import Timeline, first_per_key
 from tablewright.operators.recommend import ranks_to_try
 from tablewright.operators.skew import MIN_SLICE_ROWS_SETTING, hot_keys, lookup
-from tablewright.plans import report
+from tablewright.plans import live_report, report
 from tablewright.sources.scratch import materialize
 from tests.support import bag, frame, settings, store
 
@@ -163,3 +163,12 @@ def test_the_report_is_exported_by_tasks_of_few_rentals(spark, rental_model, tmp
         folder = report.export_report(rental_model.snapshot(), str(tmp_path))
     files = bag(report.read_report_files(spark, folder).select(F.input_file_name()))
     assert files.total() == ROWS and max(files.values()) < ROWS / 5
+
+
+def test_the_stored_view_sizes_its_tasks_when_it_is_read(spark, rental_model):
+    with rental_model.publish() as publication:
+        live_report.define_report_view(publication)
+    with settings(spark, SMALL_TASKS):
+        view = rental_model.read(live_report.REPORT_VIEW)
+        tasks = bag(view.select(F.spark_partition_id(), F.hash("*")).toArrow().select([0]))
+    assert tasks.total() == ROWS and len(tasks) > 20
