@@ -16,14 +16,14 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import quoted_all
 from tablewright.llm.arrays import bounds_of, changes
+from tablewright.operators import screening
 from tablewright.sources.scratch import materialize, scratch_scope
 
 Compute = Callable[[pa.RecordBatch], Sequence]
 
 SLICE_SIZE = 2**20
 
-# The bound on the size of the broadcast bitmap. It screens well up to some ten million keys.
-_BITMAP_WORDS = 2**20
+_BITMAP_WORDS = screening.BITMAP_WORDS
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -82,17 +82,8 @@ def bundle(rows: DataFrame, keep: Sequence[str] | None, added: Iterable[str]) ->
 
 
 def screened(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` that may match one of the stored ``keys``, and those that surely do not.
-
-    The keys are hashed into a bitmap of fixed size, which screens the rows where they are read.
-    """
-    digest = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)).alias("bitmap_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits")))
-    marked = rows.select("*", word).join(bitmap, "bitmap_word", "left")
-    is_set = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
+    """The ``rows`` that may match one of the stored ``keys``, and those that surely do not."""
+    return screening.screened(rows, keys, on, _BITMAP_WORDS)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -3,6 +3,9 @@
 The first keyed write to a large table sorts it into ranges of about one input split each. Later
 writes work out from their own keys which ranges they touch, rewrite only those, and cut any that
 have grown. Only range numbers and sampled bounds reach the submitting process, never file names.
+
+A stream's batches often touch every range. They only record the keys that go, which readers skip,
+and the files are rewritten once enough of those have piled up.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from tablewright.operators.ordering import count_up_to
 from tablewright.operators.skew import quantile_points
 from tablewright.session import estimated_bytes, fits_one_split, split_bytes
 from tablewright.sources.filesystem import Folder
-from tablewright.sources.warehouse import Publication
+from tablewright.sources.warehouse import Publication, StoredTable
 
 # Given stored rows, returns those that go (True) or those that stay (False).
 Part = Callable[[DataFrame, bool], DataFrame]
@@ -34,6 +37,10 @@ USUAL_MAX_RANGES = 4096
 # This many small appended folders in a row are merged.
 FOLDERS_PER_MERGE = 16
 
+# Removed rows stay in the files for at most this many writes, and this many keys per stored row.
+MAX_REMOVALS = 8
+MAX_REMOVED_SHARE = 0.2
+
 _RANGE = "key_range"
 
 
@@ -52,7 +59,8 @@ def rewrite(
     added = [] if rows is None else [rows]
     known_key = publication.spec(table).key or stored.unique_on or stored.columns
     column = stored.ranged_by or (known_key if keys is None else keys.columns)[0]
-    if fits_one_split(whole) or not isinstance(whole.schema[column].dataType, AtomicType):
+    files = publication.read_as_written(table, stored.paths) if stored.removals else whole
+    if fits_one_split(files) or not isinstance(whole.schema[column].dataType, AtomicType):
         kept = part(whole, False)
         publication.retain_files(table, [])
         publication.append(table, union_all([kept, *added]), vetted=True)
@@ -66,12 +74,19 @@ def rewrite(
         values = union_all(each.select(value) for each in (going, loose, *added))
         numbers = values.select(_range_of(whole, column, ranges)).distinct()
         touched = {number for (number,) in numbers.collect()}
-    folders = [ranges[number][1] for number in sorted(touched)]
-    affected = publication.read_files(table, [*filter(None, folders), *stored.loose_paths])
+    paths = _paths_of(stored, touched)
+    if publication.defers_removals and keys is not None and _defer(publication, table, keys, paths):
+        for each in added:
+            publication.append(table, each, vetted=True)
+        return whole
+
+    touched |= {at for at, (_, path) in enumerate(ranges) if stored.first_removal(path) is not None}
+    paths = _paths_of(stored, touched)
+    affected, old = publication.read_files(table, paths), publication.read_as_written(table, paths)
     ranges = [(low, None if at in touched else folder) for at, (low, folder) in enumerate(ranges)]
-    target = max(split_bytes(whole), estimated_bytes(whole) // USUAL_MAX_RANGES)
-    if (pieces := estimated_bytes(affected) // target) >= 2 * max(len(touched), 1):
-        ranges = _cut_further(ranges, affected, column, pieces)
+    target = max(split_bytes(files), estimated_bytes(files) // USUAL_MAX_RANGES)
+    if (pieces := estimated_bytes(old) // target) >= 2 * max(len(touched), 1):
+        ranges = _cut_further(ranges, old, column, pieces)
     _write_ranges(publication, table, union_all([part(affected, False), *added]), column, ranges)
     return affected
 
@@ -96,6 +111,27 @@ def compact_small_appends(publication: Publication) -> None:
             compact(publication, table, small)
 
 
+def _paths_of(stored: StoredTable, touched: set[int]) -> list[str]:
+    """The folders of the ``touched`` ranges, and those of no range."""
+    ranged = (path for at, (_, path) in enumerate(stored.ranges or ()) if path and at in touched)
+    return [*ranged, *stored.loose_paths]
+
+
+def _defer(publication: Publication, table: str, keys: DataFrame, paths: Sequence[str]) -> bool:
+    """Record that the ``keys`` go from ``paths``, unless it is time to rewrite the files."""
+    stored = publication.stored(table)
+    pending, files = stored.removals or [], publication.read_as_written(table, stored.paths)
+    is_same_key = all(each["key"] == keys.columns for each in pending)
+    if len(pending) >= MAX_REMOVALS or not is_same_key or set(keys.dtypes) - set(files.dtypes):
+        return False
+    count = keys.count()
+    if count + sum(each["count"] for each in pending) > MAX_REMOVED_SHARE * files.count():
+        return False
+    if count:
+        publication.record_removal(table, keys, count, paths)
+    return True
+
+
 def _small_tail(publication: Publication, table: str) -> list[str]:
     limit = split_bytes(publication.read_files(table, []))
     newest_first = reversed(publication.stored(table).loose_paths)

@@ -33,7 +33,8 @@ from tablewright.errors import (
     TableExistsError,
     TableNotFoundError,
 )
-from tablewright.functions.columns import quoted_all
+from tablewright.functions.columns import quoted_all, struct_of, union_all
+from tablewright.operators.screening import not_matching
 from tablewright.operators.skew import tasks_for
 from tablewright.schema import TableSpec
 from tablewright.session import CONCURRENT_JOBS, submit
@@ -67,7 +68,8 @@ class StoredTable:
     that cannot vouch for them clears them. ``rules`` are its constraints, and ``audit`` names its
     ``key`` and ``log``. ``ranges`` pairs the lowest value of the column ``ranged_by`` with the
     folder that holds the rows from there on. In ``packed_path`` each row is one array of its
-    fields.
+    fields. ``removals`` are keys whose rows are gone but still lie in some ``folders``, oldest
+    first; each also has its ``key`` columns, its ``count`` and the ``path`` of its values.
     """
 
     paths: list[str]
@@ -80,6 +82,7 @@ class StoredTable:
     ranged_by: str | None = None
     ranges: list[tuple[Any, str | None]] | None = None
     packed_path: str | None = None
+    removals: list[dict[str, Any]] | None = None
 
     @property
     def loose_paths(self) -> list[str]:
@@ -87,6 +90,11 @@ class StoredTable:
         ranged = {folder for _, folder in self.ranges or ()}
         return [path for path in self.paths if path not in ranged]
 
+    def first_removal(self, path: str) -> int | None:
+        """The number of the oldest removal that a folder has not been rewritten for."""
+        pending = enumerate(self.removals or ())
+        return next((number for number, each in pending if path in each["folders"]), None)
+
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
 
@@ -134,7 +142,25 @@ class Snapshot:
         return rows if lineage else rows.select(*quoted_all(table.columns))
 
     def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
-        """Some of a table's folders, with lineage columns."""
+        """The rows in some of a table's folders, with lineage columns."""
+        table, by_age = self.stored(name), defaultdict(list)
+        if not table.removals or not paths:
+            return self.read_as_written(name, paths)
+        for path in paths:
+            by_age[table.first_removal(path)].append(path)
+        key = struct_of(table.removals[0]["key"]).alias("_removed_key")
+
+        def remaining(first: int | None, folders: list[str]) -> DataFrame:
+            rows = self.read_as_written(name, folders)
+            if first is None:
+                return rows
+            gone = self.scan(table.schema, [each["path"] for each in table.removals[first:]])
+            return not_matching(rows.select("*", key), gone.select(key)).drop("_removed_key")
+
+        return union_all(remaining(*group) for group in by_age.items())
+
+    def read_as_written(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """As `read_files`, but with the removed rows that the files still hold."""
         table = self.stored(name)
         rows = self.scan(table.schema, [path for path in paths if path != table.packed_path])
         if table.packed_path not in paths:
@@ -205,11 +231,13 @@ class Publication(Snapshot):
     Writes start at once and run side by side. Reading a table waits for the writes to it. The
     methods here store rows as they are, so they refuse to add to a table that has constraints or is
     audited, unless the caller has ``vetted`` the write, as `tablewright.operators.writes` does.
+    If it ``defers_removals``, a small keyed write to a large table leaves the files as they are.
     """
 
     def __init__(self, spark: SparkSession, state: str, root: str) -> None:
         super().__init__(spark, state)
         self.root = root
+        self.defers_removals = False
         self._pool = ThreadPoolExecutor(CONCURRENT_JOBS)
         self._writes: dict[str, list[Future]] = defaultdict(list)
         self._checks: list[Future] = []
@@ -268,10 +296,19 @@ class Publication(Snapshot):
 
     def retain_files(self, name: str, paths: Sequence[str]) -> None:
         """Take all other folders out of the table, and forget its ranges."""
-        self.stored(name)
+        pending = self.stored(name).removals or ()
+        removals = [each for each in pending if not set(each["folders"]).isdisjoint(paths)]
         self.amend(name, paths=list(paths), highest_id=None, ranged_by=None, ranges=None)
+        self.amend(name, removals=removals or None)
         self._new_paths[name] = []
 
+    def record_removal(self, name: str, keys: DataFrame, count: int, paths: Sequence[str]) -> None:
+        """Have readers skip the rows with these ``count`` keys, all of which lie in ``paths``."""
+        removal = {"key": keys.columns, "count": count, "folders": list(paths)}
+        pending = self.stored(name).removals or ()
+        removal["path"] = self._write(name, keys)
+        self.amend(name, removals=[*pending, removal], highest_id=None)
+
     def amend(self, name: str, **facts: Any) -> None:
         """Set fields of the table's `StoredTable`."""
         self.tables[name] = replace(self.tables[name], **facts)
@@ -411,6 +448,7 @@ class Warehouse:
         """
         state, data = self.snapshot(), Folder(self.spark, f"{self.root}/data")
         paths = [path for table in state.tables.values() for path in table.paths]
+        paths += [each["path"] for table in state.tables.values() for each in table.removals or ()]
         if IMPORT_CATALOG in state.tables:
             imports = state.read(IMPORT_CATALOG).select(F.regexp_replace("path", "/[^/]*$", ""))
             paths += [path for (path,) in imports.dropna().distinct().collect()]

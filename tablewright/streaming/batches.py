@@ -44,6 +44,7 @@ def publish_batches(
                 raise TablewrightError(f"{checkpoint} is not the checkpoint that {job} began with.")
             rows = materialize(batch) if stateful else batch
             if batch_id > last_batch_id:
+                publication.defers_removals = True
                 write(publication, rows)
                 compact_small_appends(publication)
                 publication.marks[mark] = (query_id, batch_id)

@@ -10,6 +10,7 @@ from tablewright.functions.columns import struct_of, union_all
 from tablewright.operators.constraints import REASON
 from tablewright.operators.ordering import last_per_key
 from tablewright.operators.probing import within_range_of
+from tablewright.operators.screening import matching
 from tablewright.operators.writes import append_checked, quarantine_of, swap_rows, upsert
 from tablewright.plans.model import (
     ACCOUNTS,
@@ -74,7 +75,7 @@ def maintain_rentals_and_report(files: DataFrame, warehouse: Warehouse) -> DataS
         publication.append(rejected_files_of(RENTALS.name), load.rejected)
         offered = materialize(last_per_key(load.rows, RENTALS.key, ARRIVAL_ORDER))
         stored = within_range_of(publication.read(RENTALS.name, lineage=True), offered, "rental_id")
-        affected = stored.join(offered, "rental_id", "left_semi")
+        affected = matching(stored, offered.select("rental_id"))
         rivals = union_all([affected, offered.limit(0)]).select(
             "rental_id", struct_of(RENTALS.columns).alias("old"), arrival.alias("old_arrival")
         )

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewright.operators import layout
+from tablewright.operators import layout, writes
 from tablewright.plans.model import CUSTOMER_CHANGES, MOVIE_FILE
 from tablewright.streaming import change_feed, files, results_sql
 from tablewright.streaming.batches import drain, publish_batches
@@ -163,3 +163,28 @@ def test_streamed_links_are_those_of_the_whole_file(spark, request, folder):
     assert bag(link[:3] for link in links) == bag(run_sql(data_dir, results_sql.LINKED_NAMES_SQL))
     named = {(link.kind, link.name, link.name_id) for link in links}
     assert len(named) == len({row[:2] for row in named}) == len({row[::2] for row in named})
+
+
+def test_scattered_changes_leave_a_large_table_in_place_until_they_pile_up(
+    spark, warehouse, arrivals, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(layout, "MAX_REMOVALS", 2)
+    schema, expected = "id long, edition int", dict.fromkeys([None, *range(1_000)], 0)
+    store(warehouse, t=frame(spark, schema, expected.items()).coalesce(1))
+
+    def write(publication, batch):
+        writes.swap_rows(publication, "t", batch.select("id"), batch.where("edition > 0"))
+
+    stream = spark.readStream.schema(schema).parquet(arrivals)
+    writer = publish_batches(stream, warehouse, "t", write)
+    for edition, files_stay in enumerate([True, True, False, True], start=1):
+        before = set(warehouse.snapshot().stored("t").paths)
+        changes = dict.fromkeys([None, 1, 999, 99 + edition, 2_000 + edition], edition)
+        changes[100 + edition] = -1
+        frame(spark, schema, changes.items()).coalesce(1).write.mode("append").parquet(arrivals)
+        drain(writer)
+        expected = {key: value for key, value in (expected | changes).items() if value >= 0}
+        table = warehouse.snapshot().stored("t")
+        assert (before <= set(table.paths)) == files_stay == bool(table.removals)
+        assert bag(warehouse.read("t")) == bag(expected.items())
+    assert table.removals[0]["path"] not in warehouse.unused_folders()
