@@ -77,12 +77,6 @@ def with_groups(counted: DataFrame, accounts: DataFrame) -> DataFrame:
     return _with_customer(counted, accounts, "inner").select(*RENTAL_GROUP, "rental_count")
 
 
-def rental_groups(rentals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The ``rental_count`` of each `RENTAL_GROUP`, among the rentals of known accounts."""
-    with_names = _with_customer(rentals, accounts, "inner")
-    return with_names.groupBy(*RENTAL_GROUP).agg(F.count("*").alias("rental_count"))
-
-
 def movie_credits(tables: Snapshot) -> DataFrame:
     """Per movie and director name: the number of ``director_links`` and the sorted ``genres``."""
     genres = linked_names(tables, GENRE).groupBy("movie_id")

@@ -11,6 +11,7 @@ from tablewright.operators.constraints import REASON
 from tablewright.operators.ordering import last_per_key
 from tablewright.operators.probing import within_range_of
 from tablewright.operators.screening import matching
+from tablewright.operators.skew import key_hash
 from tablewright.operators.writes import append_checked, quarantine_of, swap_rows, upsert
 from tablewright.plans.model import (
     ACCOUNTS,
@@ -25,11 +26,13 @@ from tablewright.plans.report import (
     RENTAL_GROUP,
     REPORT,
     REPORT_COLUMNS,
+    counted_as,
     movie_credits,
-    rental_groups,
     report_rows,
+    with_groups,
 )
 from tablewright.schema import TableSpec
+from tablewright.session import fits_broadcast
 from tablewright.sources.csv_load import load_by_position, rejected_files_of
 from tablewright.sources.csv_records import ARRIVAL_ORDER, split_records
 from tablewright.sources.scratch import materialize
@@ -97,28 +100,33 @@ def adjust_report(
 
     Only the groups of those rentals are rebuilt; one that is left without rentals loses its rows.
     """
-    accounts = publication.read(ACCOUNTS.name)
-    changed = rental_groups(added, accounts)
+    counted = counted_as(added, 1)
+    if removed is not None and publication.has(REPORT):
+        counted = counted.union(counted_as(removed, -1))
+    changed = with_groups(counted, publication.read(ACCOUNTS.name))
     if not publication.has(REPORT):
         rows = report_rows(changed, credits, keys_like=added)
         publication.declare(TableSpec.like(REPORT, rows.select(*REPORT_COLUMNS).schema))
         publication.append(REPORT, rows)
         return
-    if removed is not None:
-        left = rental_groups(removed, accounts).withColumn("rental_count", -F.col("rental_count"))
-        both = changed.union(left).groupBy(*RENTAL_GROUP)
-        changed = both.agg(F.sum("rental_count").alias("rental_count")).where("rental_count != 0")
     changed = materialize(changed)
-    group = struct_of(dict.fromkeys(["rental_date", *RENTAL_GROUP])).alias("_group")
-    stored = within_range_of(publication.read(REPORT, lineage=True), changed, "rental_date")
-    stored = stored.select(group, F.col("rental_count").alias("earlier"))
-    changed = changed.select(group, "rental_count")
-    known = materialize(stored.join(changed, "_group", "left_semi").distinct())
-    totals = changed.join(known, "_group", "left").selectExpr(
-        "_group.*", "rental_count + coalesce(earlier, 0) AS rental_count"
-    )
-    rows = report_rows(totals.where("rental_count > 0"), credits, keys_like=added)
-    swap_rows(publication, REPORT, known.select("_group.*"), rows)
+    known = materialize(_stored_groups(publication.read(REPORT, lineage=True), changed))
+    rows = report_rows(changed.unionByName(known), credits, keys_like=changed)
+    date_first = dict.fromkeys(["rental_date", *RENTAL_GROUP])
+    swap_rows(publication, REPORT, known.select(*date_first), rows)
+
+
+def _stored_groups(report: DataFrame, changed: DataFrame) -> DataFrame:
+    """The report's groups that ``changed`` has too, with their ``rental_count``.
+
+    Only hashes are compared. A group whose hash merely collides is rebuilt as it was.
+    """
+    digest = F.xxhash64(key_hash(RENTAL_GROUP), *map(F.isnull, RENTAL_GROUP)).alias("_digest")
+    stored = within_range_of(report, changed, "rental_date").select(*changed.columns, digest)
+    sought = changed.select(digest)
+    if not fits_broadcast(changed):
+        sought = materialize(matching(stored.select("_digest"), sought))
+    return matching(stored, sought).drop("_digest").distinct()
 
 
 def replay_rental_load(spark: SparkSession, data_dir: str) -> DataFrame:

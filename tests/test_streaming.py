@@ -1,14 +1,15 @@
 """Streaming jobs lose and double nothing, wherever they are stopped."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablewright.operators import layout, writes
-from tablewright.plans.model import CUSTOMER_CHANGES, MOVIE_FILE
-from tablewright.streaming import change_feed, files, results_sql
+from tablewright.plans.model import CUSTOMER_CHANGES, MOVIE_FILE, RENTALS
+from tablewright.streaming import change_feed, files, rentals, results_sql
 from tablewright.streaming.batches import drain, publish_batches
 from tests.awkward_tables import SKIPPED_HOUR, customer, movie
 from tests.feeds import (
@@ -188,3 +189,27 @@ def test_scattered_changes_leave_a_large_table_in_place_until_they_pile_up(
         assert (before <= set(table.paths)) == files_stay == bool(table.removals)
         assert bag(warehouse.read("t")) == bag(expected.items())
     assert table.removals[0]["path"] not in warehouse.unused_folders()
+
+
+def test_a_late_rental_lengthens_its_row_without_rewriting_the_report(
+    spark, warehouse, arrivals, as_if_large
+):
+    accounts = frame(spark, "customer_id long, customer_name string, age int", [(1, "Ann", None)])
+    store(warehouse, rental_customers=accounts)
+    credits = spark.sql(
+        "SELECT 1L movie_id, 'A' movie_title, date(NULL) release_date, array('Drama') genres,"
+        " 'Bo' director_name, 1L director_links"
+    )
+    stream = spark.readStream.schema(RENTALS.schema).parquet(arrivals)
+    writer = publish_batches(
+        stream, warehouse, "t", lambda to, batch: rentals.adjust_report(to, credits, batch)
+    )
+    folders = []
+    for days in (range(50), [0, 49, 50]):
+        rows = [(day, 1, 1, date.fromordinal(739_000 + day), None) for day in days]
+        frame(spark, RENTALS.schema, rows).coalesce(1).write.mode("append").parquet(arrivals)
+        drain(writer)
+        folders.append(set(warehouse.snapshot().stored(rentals.REPORT).paths))
+    assert folders[0] < folders[1]
+    genres = bag(warehouse.read(rentals.REPORT).select("genre_names"))
+    assert genres == {("Drama",): 49, ("Drama, Drama",): 2}
