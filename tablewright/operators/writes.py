@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tablewright.operators.constraints import (
 from tablewright.operators.layout import Part, rewrite
 from tablewright.operators.ordering import Timeline, first_per_key
 from tablewright.operators.probing import absent_from, highest_id, keys_near, within_range_of
+from tablewright.operators.screening import not_matching
 from tablewright.operators.skew import lookup
 from tablewright.schema import TableSpec
 from tablewright.sources.scratch import materialize
@@ -114,9 +116,11 @@ def swap_rows(
     removed = keys.select(key)
 
     def part(stored: DataFrame, goes: bool) -> DataFrame:
-        how = "left_semi" if goes else "left_anti"
         stored = within_range_of(stored, keys, keys.columns[0]) if goes else stored
-        return lookup(stored.select("*", key), removed, "_swapped_key", how).drop("_swapped_key")
+        keyed = stored.select("*", key)
+        if goes:
+            return lookup(keyed, removed, "_swapped_key", "left_semi").drop("_swapped_key")
+        return not_matching(keyed, removed, partial(lookup, keys_like=keyed)).drop("_swapped_key")
 
     _swap(publication, table, part, rows, keys, checked, logged_in)
 

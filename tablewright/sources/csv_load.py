@@ -18,9 +18,11 @@ from tablewright.operators.constraints import (
     value_problem,
     with_missing_parents,
 )
+from tablewright.operators.duplicates import possibly_repeated
 from tablewright.operators.skew import lookup
 from tablewright.operators.writes import insert
 from tablewright.schema import TableSpec
+from tablewright.session import fits_broadcast
 from tablewright.sources.csv_inspect import assess_files
 from tablewright.sources.csv_records import RECORD_COLUMNS, UNREADABLE, split_records
 from tablewright.sources.scratch import materialize
@@ -124,9 +126,12 @@ def load_by_name(files: DataFrame, columns: Sequence[str]) -> CsvLoad:
 
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A file's id can be a long URI, so a large load first groups only hashes of it and the key."""
+    keyed = rows.where(all_present(key) & F.isnull(REASON))
+    keyed = keyed.select("file_id", "record_no", *quoted_all(key))
+    suspects = keyed if fits_broadcast(rows) else possibly_repeated(keyed, ["file_id", *key])
     return (
-        rows.where(all_present(key) & F.isnull(REASON))
-        .groupBy("file_id", *quoted_all(key))
+        suspects.groupBy("file_id", *quoted_all(key))
         .agg(F.count("*").alias("_copies"), F.max("record_no").alias("record_no"))
         .where("_copies > 1")
         .select("file_id", "record_no", F.lit("repeated_key").alias(REASON))

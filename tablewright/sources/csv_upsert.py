@@ -6,7 +6,7 @@ does not depend on the files before it, so any number of them is applied in one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -47,10 +47,13 @@ def upsert_path(
     """As `upsert_csv`, also under the constraints of ``spec``; an absent table is created."""
     publication.declare(spec)
     records = read_records(publication.spark, path).withColumn("received_at", write_time())
-    load = upsert_records(publication, spec, records, log)
-    if example := load.rejected.orderBy("file_id").first():
-        message = f'"{spec.name}" cannot take {path}, for example {example.asDict()}'
-        raise ConstraintError(message, faults=load.faulty.count())
+
+    def require_sound(load: CsvLoad) -> None:
+        if example := load.rejected.orderBy("file_id").first():
+            message = f'"{spec.name}" cannot take {path}, for example {example.asDict()}'
+            raise ConstraintError(message, faults=load.faulty.count())
+
+    upsert_records(publication, spec, records, log, require_sound)
 
 
 def upsert_inbox(
@@ -80,9 +83,16 @@ def upsert_files(
 
 
 def upsert_records(
-    publication: Publication, spec: TableSpec, records: DataFrame, log: str | None = None
+    publication: Publication,
+    spec: TableSpec,
+    records: DataFrame,
+    log: str | None = None,
+    inspect: Callable[[CsvLoad], None] | None = None,
 ) -> CsvLoad:
-    """Merge CSV records, which carry their file's ``received_at``, into the table of ``spec``."""
+    """Merge CSV records, which carry their file's ``received_at``, into the table of ``spec``.
+
+    ``inspect`` sees the checked load before anything is merged, and may raise to refuse it.
+    """
     spec = spec.with_rules(publication.stored(spec.name).rules)
     checked, standing = covers_rules(publication, spec), audit_of(publication, spec.name)
     if log is None and standing and spec.key == (standing.key,):
@@ -96,6 +106,8 @@ def upsert_records(
     source = "file_uri" if dict(records.dtypes)["file_id"] == "string" else "file_id"
     with keeping_unique(publication, spec.name, spec.key):
         load = load_by_position(records, neutral, publication, refuse)
+        if inspect:
+            inspect(load)
         rejected = load.rejected.withColumnRenamed("file_id", source)
         publication.append(rejected_files_of(spec.name), rejected)
         row = struct_of(neutral.columns).cast(spec.schema).alias("row")

@@ -120,3 +120,13 @@ def test_once_switched_on_every_kind_of_write_is_logged_exactly_once(spark, ware
         with pytest.raises(ConstraintError, match="integer"), reopened.publish() as publication:
             writes.upsert(publication, "people", ["id"], people(spark, ("5", "e"), (key, "f")))
     assert reopened.version() == 4
+
+
+def test_a_large_file_with_a_repeated_key_is_refused_before_the_table_is_rewritten(
+    constrained, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(writes, "rewrite", lambda *_: pytest.fail("The table was rewritten."))
+    path = text_file(tmp_path, "people.csv", "id,name\n7,Cy\n8,Di\n7,Ed\n")
+    with pytest.raises(ConstraintError, match="repeated_key") as refusal:
+        upsert_csv(constrained, "people", ["id"], path)
+    assert refusal.value.faults == 1
