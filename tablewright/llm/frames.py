@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions.columns import quoted_all
 from tablewright.llm.arrays import bounds_of, changes
 from tablewright.operators import screening
+from tablewright.session import arrow_batch_bytes
 from tablewright.sources.scratch import materialize, scratch_scope
 
 Compute = Callable[[pa.RecordBatch], Sequence]
@@ -27,6 +28,10 @@ _BITMAP_WORDS = screening.BITMAP_WORDS
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch is held several times over outside the heap, in the JVM and in the Python worker.
+BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_slices(
     rows: DataFrame, compute: Compute, schema: str | StructType, slice_size: int = SLICE_SIZE
@@ -34,6 +39,8 @@ def map_slices(
     """The rows that ``compute`` returns, as a list of columns, for each slice of ``rows``.
 
     A slice holds about ``slice_size`` bytes or list items of the first column, or one larger row.
+    The session's limit on the size of Arrow batches is lowered to `BATCH_BYTES`, and stays so,
+    because Spark reads it only when the rows are computed.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
@@ -42,7 +49,11 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch, slice_size):
                 yield pa.record_batch(list(compute(part)), schema=arrow_schema)
+        # Workers outlive their tasks, and would keep what the largest of them needed.
+        pa.default_memory_pool().release_unused()
 
+    if not 0 < arrow_batch_bytes(rows) <= BATCH_BYTES:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(run, schema)
 
 

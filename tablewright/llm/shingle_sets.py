@@ -81,7 +81,9 @@ def _private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     postings = map_slices(texts.select("text"), post, _POSTINGS, _SLICE_SIZE)
 
     def count(bucket: pa.Table) -> pa.Table:
-        return _packed_by_owner(*_count_private(bucket), buckets)
+        packed = _packed_by_owner(*_count_private(bucket), buckets)
+        pa.default_memory_pool().release_unused()
+        return packed
 
     def by_bucket(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(buckets, "bucket").groupBy("bucket")

@@ -94,5 +94,10 @@ def split_bytes(rows: DataFrame) -> int:
     return _sql_settings(rows).filesMaxPartitionBytes()
 
 
+def arrow_batch_bytes(rows: DataFrame) -> int:
+    """How much goes to a Python worker at once: ``spark.sql.execution.arrow.maxBytesPerBatch``."""
+    return _sql_settings(rows).arrowMaxBytesPerBatch()
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
