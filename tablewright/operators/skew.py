@@ -29,6 +29,7 @@ _SLICES_PER_TASK = 25
 _MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 40
 _FEW_TASKS_BYTES = 8 * 2**20
+_HASHED_BYTES_PER_TASK = 2 * 2**20
 _SALT = "_salt"
 
 
@@ -62,14 +63,18 @@ def hot_hashes(points: Sequence[dict[str, Any]]) -> dict[int, int]:
     return {value: count + 1 for value, count in cuts.items() if count > 1}
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> dict[int, int]:
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], row_weight: int = 1, tasks: int | None = None
+) -> dict[int, int]:
     """The hashes of the keys that overfill a slice, with the number of slices that each needs.
 
     ``rows`` is read once. The sampling rate follows from the smallest slice, so the size of the
     table need not be known first, and at most one key per slice is collected. A row counts as
-    ``row_weight`` ordinary ones.
+    ``row_weight`` ordinary ones. Rows that are dealt into ``tasks`` get several slices for each,
+    however few shuffle partitions the session has, so that slices don't grow with the table.
     """
     least_rows, most_slices = _slice_limits(rows, row_weight)
+    most_slices = max(most_slices, _SLICES_PER_PARTITION * (tasks or 0))
     least_drawn = min(least_rows, _SAMPLES_PER_SLICE)
     sample = rows.select(key_hash(key).alias(KEY_HASH)).sample(least_drawn / least_rows, seed=0)
     counts = sample.rollup(KEY_HASH).count().where(F.col("count") > least_drawn)
@@ -106,9 +111,12 @@ def lookup(
     """
     key = [on] if isinstance(on, str) else list(on)
     is_small = fits_broadcast(dimension, expansion)
-    hot = {} if is_small else hot_keys(facts if keys_like is None else keys_like, key, row_weight)
+    probed = facts if keys_like is None else keys_like
+    hot = {} if is_small else hot_keys(probed, key, row_weight, tasks)
     if expansion > 1:
         dimension = dimension.hint("broadcast" if is_small else "merge")
+    elif tasks:
+        dimension = _hashed_by(dimension, tasks)
     if hot:
         facts, dimension = _salted(facts, dimension, key, hot, spread_by)
         key = [*key, _SALT]
@@ -134,7 +142,8 @@ def lookup_totals(
     total = F.sum(named(amount)).alias(amount)
     if not tasks:
         return lookup(facts.groupBy(*group).agg(total), dimension, on, keys_like=keys_like)
-    salted, copied = _salted(facts, dimension, [on], hot_keys(keys_like, [on]), group)
+    hot = hot_keys(keys_like, [on], tasks=tasks)
+    salted, copied = _salted(facts, _hashed_by(dimension, tasks), [on], hot, group)
     totals = salted.repartition(tasks, named(on), _SALT).groupBy(*group, _SALT).agg(total)
     return totals.join(copied, [on, _SALT]).drop(_SALT)
 
@@ -183,6 +192,16 @@ def _slice_limits(rows: DataFrame, row_weight: int = 1) -> tuple[int, int]:
     return max(least // row_weight, 1), min(most, _MAX_SLICES)
 
 
+def _hashed_by(dimension: DataFrame, tasks: int) -> DataFrame:
+    """Have each task hash its share of the dimension, so that it need not hold and sort its facts.
+
+    A hash table cannot spill, so large shares are left to a sort-merge join.
+    """
+    if fits_broadcast(dimension) or estimated_bytes(dimension) > tasks * _HASHED_BYTES_PER_TASK:
+        return dimension
+    return dimension.hint("shuffle_hash")
+
+
 def _salted(
     facts: DataFrame,
     dimension: DataFrame,
@@ -192,7 +211,7 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     salts = _salt_count(key, hot)
     return (
-        facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts)),
+        facts.withColumn(_SALT, F.hash(*spread_by).bitwiseAND(salts - 1)),
         dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

@@ -165,6 +165,28 @@ def test_the_report_is_exported_by_tasks_of_few_rentals(spark, rental_model, tmp
     assert files.total() == ROWS and max(files.values()) < ROWS / 5
 
 
+def test_a_hot_movie_is_exported_in_small_files_whatever_the_shuffle_partitions(
+    spark, rental_model, tmp_path
+):
+    with settings(spark, {**SMALL_TASKS, "spark.sql.shuffle.partitions": "1"}):
+        folder = report.export_report(rental_model.snapshot(), str(tmp_path))
+    files = bag(report.read_report_files(spark, folder).select(F.input_file_name()))
+    assert files.total() == ROWS and max(files.values()) < ROWS / 10
+
+
+def test_the_report_joins_its_rentals_without_sorting_them(spark, rental_model, capsys):
+    with settings(spark, SMALL_TASKS):
+        report.build_report(rental_model.snapshot()).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_a_dimension_too_large_for_the_tasks_is_not_hashed(spark, skewed, capsys):
+    dimension = spark.range(10**8).selectExpr("id AS key")
+    lookup(skewed, dimension, "key", "left", tasks=4).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_the_stored_view_sizes_its_tasks_when_it_is_read(spark, rental_model):
     with rental_model.publish() as publication:
         live_report.define_report_view(publication)
