@@ -74,7 +74,9 @@ def log_changes(
     for keys that are none. ``changes`` is read several times, so pass it stored.
     """
     before, after = F.col("before"), F.col("after")
-    keyed = changes.withColumn("row_key", F.coalesce(before, after)[table.key].cast("string"))
+    # Taken from each side on its own, the key can be read without the other fields.
+    row_key = F.when(before.isNull(), after[table.key]).otherwise(before[table.key])
+    keyed = changes.withColumn("row_key", row_key.cast("string"))
     number = to_bigint("row_key")
     if "logged_under" in changes.columns:
         number = F.coalesce(number, "logged_under")

@@ -25,11 +25,12 @@ from tablewright.functions.columns import (
     unused_name,
 )
 from tablewright.functions.text import fit_width, split_items, used_width
+from tablewright.operators.id_sets import are_ids, flag_members, possibly_repeated_ids, small_bitmap
 from tablewright.operators.probing import absent_from, keys_near
 from tablewright.operators.profiling import cells, measure_columns
 from tablewright.operators.skew import flag_matches, measured
 from tablewright.schema import Field, ForeignKey, TableSpec
-from tablewright.session import concurrently, fits_broadcast
+from tablewright.session import concurrently, estimated_bytes, fits_broadcast
 from tablewright.sources.warehouse import Publication, Snapshot
 
 # The column that says why a row or file was refused. It stands beside the table's own columns.
@@ -217,18 +218,23 @@ def value_problem(rows: DataFrame, spec: TableSpec) -> Column:
 def with_missing_parents(rows: DataFrame, spec: TableSpec, tables: Snapshot) -> DataFrame:
     """Give rows that have no `REASON` yet that of their first reference without a parent.
 
-    Against a large parent only the distinct ids are checked. Few of them are usually missing, and
-    then the rows themselves need no shuffle.
+    A large parent is sent to still more rows as a bitmap of its ids, if that is small. Otherwise
+    only the distinct ids are checked against it. Few of them are usually missing, and then the
+    rows themselves need no shuffle either.
     """
     checked = rows
     for reference in spec.references:
         parents = parent_keys(tables.read(reference.parent.name), reference)
+        used = rows.select(named(reference.column))
+        orphan = named(reference.column).isNotNull() & ~F.col("_listed")
         if fits_broadcast(parents):
-            listed, orphan = parents, named(reference.column).isNotNull() & ~F.col("_listed")
+            checked = flag_matches(checked, parents, "_listed", keys_like=rows)
+        elif (bitmap := _parent_bitmap(parents, used)) is not None:
+            checked = flag_members(checked, reference.column, bitmap, "_listed")
         else:
-            used = rows.select(named(reference.column)).dropna().distinct()
-            listed, orphan = measured(absent_from(used, parents, used.columns)), F.col("_listed")
-        checked = flag_matches(checked, listed, "_listed", keys_like=rows)
+            missing = measured(absent_from(used.dropna().distinct(), parents, used.columns))
+            checked = flag_matches(checked, missing, "_listed", keys_like=rows)
+            orphan = F.col("_listed")
         checked = refuse_where(checked, orphan, reference.problem).drop("_listed")
     return checked.select(*quoted_all(rows.columns))
 
@@ -247,6 +253,8 @@ def with_reason(
         keys = rows.select(*quoted_all(spec.key))
         if not are_stored:
             keys = keys.union(keys_near(tables.read(spec.name), rows, spec.key))
+        if are_ids(keys) and not fits_broadcast(keys):
+            keys = possibly_repeated_ids(keys)
         repeated = measured(repeated_values(keys, spec.key).select(*quoted_all(spec.key)))
         checked = flag_matches(checked, repeated, "_repeated", keys_like=rows)
         checked = refuse_where(checked, F.col("_repeated"), "repeated_key")
@@ -258,6 +266,13 @@ def refuse_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(REASON, F.when(condition, reason)))
 
 
+def _parent_bitmap(parents: DataFrame, used: DataFrame) -> DataFrame | None:
+    """A bitmap costs a pass over all parents, which a smaller batch does not repay."""
+    if are_ids(parents) and are_ids(used) and estimated_bytes(used) >= estimated_bytes(parents):
+        return small_bitmap(parents)
+    return None
+
+
 def _to_parse(rows: DataFrame, spec: TableSpec) -> list[Field]:
     text = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
     return [f for f in spec.fields if f.name in text and not isinstance(f.type, StringType)]

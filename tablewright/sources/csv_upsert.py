@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintError
 from tablewright.functions.casts import to_bigint
-from tablewright.functions.columns import all_present, struct_of
+from tablewright.functions.columns import all_present
 from tablewright.functions.dates import write_time
 from tablewright.operators.change_log import AuditedTable, audit_of
 from tablewright.operators.changes import apply_writes
@@ -110,7 +110,9 @@ def upsert_records(
             inspect(load)
         rejected = load.rejected.withColumnRenamed("file_id", source)
         publication.append(rejected_files_of(spec.name), rejected)
-        row = struct_of(neutral.columns).cast(spec.schema).alias("row")
+        # A cast of the whole struct would make a step that needs only the key read every column.
+        fields = zip(neutral.columns, spec.fields)
+        row = F.struct(*(F.col(name).cast(f.type).alias(f.name) for name, f in fields)).alias("row")
         rows = load.rows.select(*neutral.key, "received_at", F.col("file_id").alias(source), row)
         if log is None:
             written = materialize(_last_arrivals(spec, rows, neutral.key, source))
